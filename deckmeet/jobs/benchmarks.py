@@ -7,10 +7,10 @@ folder, if any, are the summary.
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from deckmeet.functions import exprs
 from deckmeet.operators.job_metrics import extract_job_metrics, upsert_metrics, with_run_settings
+from deckmeet.operators.measuring import measure_during
 from deckmeet.sources.batches import Batches
 from deckmeet.sources.lines import write_lines
 from deckmeet.sources.scratch import materialize
@@ -24,13 +24,10 @@ PREVIEW_ROWS = 10
 def mine_logs(logs: DataFrame, output: str) -> DataFrame:
     """Extract and return the job rows of logs, and list badly named logs as text under ``output/misnamed``."""
     misnamed = with_run_settings(logs).where("NOT well_named").selectExpr("log_file AS raw")
-    found = Observation()
-    write_lines(misnamed.observe(found, *exprs("count(*) AS logs", "min(raw) AS example")), f"{output}/misnamed")
-    if found.get["logs"]:
-        log.warning(
-            "%(logs)d logs are not named PREFIX_DATASET_MINSIZE[_VARIANT].log, such as %(example)s; see %(list)s",
-            {**found.get, "list": f"{output}/misnamed"},
-        )
+    listing = f"{output}/misnamed"
+    count, example = measure_during(lambda names: write_lines(names, listing), misnamed, "count(*) n", "min(raw) one")
+    if count:
+        log.warning("%d logs, such as %s, are not named PREFIX_DATASET_MINSIZE.log; see %s", count, example, listing)
     return materialize(extract_job_metrics(logs))
 
 

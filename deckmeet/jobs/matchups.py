@@ -14,13 +14,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from deckmeet.functions import exprs
 from deckmeet.functions.decks import CARDS_PER_DECK, sizes_from
 from deckmeet.functions.times import seconds_as_micros
 from deckmeet.operators.dedup import DUPLICATE_SECONDS, clean_matches, drop_repeated_reports
 from deckmeet.operators.graph import build_graph, deck_tables
+from deckmeet.operators.measuring import measure_during
 from deckmeet.operators.report import MIN_COUNT, report_of_graph, sub_deck_report
 from deckmeet.operators.validation import rejection_reasons, screen_lines, valid_reports
 from deckmeet.schemas import REPORT_FIELDS, ddl
@@ -127,12 +127,13 @@ def describe_outputs(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _clean(spark: SparkSession, input_path: str, folder: str, settings: Settings) -> dict[str, int]:
-    rejected = Observation()
+    def write_clean(screened: DataFrame) -> None:
+        reports = valid_reports(screened).select(*REPORT_FIELDS)
+        drop_repeated_reports(reports, settings.seconds).write.parquet(folder)
+
     counters = (f"count_if(reason = '{reason}') AS {reason}" for reason in rejection_reasons(settings.distinct_cards))
-    screened = screen_lines(read_lines(spark, input_path), distinct_cards=settings.distinct_cards)
-    reports = valid_reports(screened.observe(rejected, *exprs(*counters))).select(*REPORT_FIELDS)
-    drop_repeated_reports(reports, settings.seconds).write.parquet(folder)
-    return rejected.get
+    lines = screen_lines(read_lines(spark, input_path), distinct_cards=settings.distinct_cards)
+    return measure_during(write_clean, lines, *counters).asDict()
 
 
 def _graph(spark: SparkSession, output: str, folder: str, settings: Settings) -> None:

@@ -6,11 +6,13 @@ depend on the data, and unseen cards need no special case.
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
+from deckmeet.sources.scratch import scratch_folder
+
 
 def with_features(rows: DataFrame, numbers: Sequence[str], token_features: int) -> DataFrame:
     """Add the ``features`` vector from numeric columns and the array column ``tokens``."""
@@ -28,5 +30,8 @@ def with_probability(training: DataFrame, scored: DataFrame, penalty: float, pas
     if not examples:
         return scored.selectExpr("*", "0.5d AS p")
     learner = LogisticRegression(regParam=penalty / examples, standardization=False, maxIter=passes, tol=1e-5)
-    predicted = learner.fit(training).transform(scored)
+    # The stored model leaves its training summary behind, which holds the session and cannot go to executors.
+    folder = scratch_folder(training.sparkSession)
+    learner.fit(training).save(folder)
+    predicted = LogisticRegressionModel.load(folder).transform(scored)
     return predicted.select(*scored.columns, vector_to_array("probability")[1].alias("p"))

@@ -1,0 +1,19 @@
+"""Taking measurements of rows while they are being written, without a second pass."""
+
+from collections.abc import Callable
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, Row
+
+from deckmeet.functions import exprs
+
+
+def measure_during(action: Callable[[DataFrame], None], rows: DataFrame, *measures: str) -> Row:
+    """Run an action on rows and return SQL aggregates over them, gathered on the way."""
+    observation = Observation()
+    action(rows.observe(observation, *exprs(*measures)))
+    try:
+        return Row(**observation.get)
+    except Py4JJavaError:
+        # Adaptive execution drops a stage whose output is empty, and its measurements with it.
+        return rows.selectExpr(*measures).first()

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deckmeet.sources.folders import file_system, require
 
 _READ_OPTIONS = {"wholetext": True, "pathGlobFilter": "*.log"}
+_EXPORT_PREFIX = "run-"
 
 
 def read_logs(spark: SparkSession, folder: str, *, exported: bool = False) -> DataFrame:
@@ -33,7 +34,7 @@ def stream_logs(
 def export_logs(logs: DataFrame, folder: str) -> None:
     """Write each row's ``log_text`` to a file of its own in a new folder, from the executors.
 
-    File names are percent-encoded, so that no ``file_name`` can leave the folder or hide in it. A retried
+    Names are prefixed and percent-encoded, so that none can leave the folder or hide in it. A retried
     task writes the same files again.
     """
     files, location = file_system(logs.sparkSession, folder)
@@ -46,16 +47,17 @@ def export_logs(logs: DataFrame, folder: str) -> None:
         target, root = FileSystem.from_uri(uri)
         for batch in batches:
             for name, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                first = f"%{ord(name[0]):X}" if name[0] in "._" else quote(name[0], "")
-                with target.open_output_stream(f"{root}/{first}{quote(name[1:], '')}", compression=None) as file:
+                with target.open_output_stream(f"{root}/{_EXPORT_PREFIX}{quote(name, '')}", compression=None) as file:
                     file.write(text.encode())
         yield from ()
 
-    named = logs.where("file_name != ''").select("file_name", "log_text")
-    named.mapInArrow(write_files, "file_name string").write.format("noop").mode("append").save()
+    written = logs.select("file_name", "log_text").mapInArrow(write_files, "file_name string")
+    written.write.format("noop").mode("append").save()
 
 
 def _with_names(files: DataFrame, exported: bool) -> DataFrame:
     # Spark reports file names in URL form.
     name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    return files.selectExpr(f"{f'url_decode({name})' if exported else name} AS file_name", "value AS log_text")
+    if exported:
+        name = f"url_decode(substring({name}, {len(_EXPORT_PREFIX) + 1}))"
+    return files.selectExpr(f"{name} AS file_name", "value AS log_text")

@@ -13,9 +13,9 @@ from contextvars import ContextVar
 from functools import cache
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from deckmeet.functions import exprs
+from deckmeet.operators.measuring import measure_during
 from deckmeet.sources.folders import file_system
 
 _APPLICATION_FOLDER = f"deckmeet-{uuid.uuid4().hex}"
@@ -35,20 +35,16 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, store them in scratch space and return the stored table."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
+    folder = scratch_folder(rows.sparkSession)
     rows.write.parquet(folder)
-    table = spark.read.schema(rows.schema).parquet(folder)
-    _table_folders[table] = folder
-    _tables_of_block.get([]).append(table)
-    return table
+    return _stored_table(rows, folder)
 
 
 def materialize_measuring(rows: DataFrame, *measures: str) -> tuple[DataFrame, Row]:
     """Like ``materialize``, and also evaluate SQL aggregates over the rows as they are written."""
-    observation = Observation()
-    table = materialize(rows.observe(observation, *exprs(*measures)))
-    return table, Row(**observation.get)
+    folder = scratch_folder(rows.sparkSession)
+    measured = measure_during(lambda observed: observed.write.parquet(folder), rows, *measures)
+    return _stored_table(rows, folder), measured
 
 
 def release(*tables: DataFrame) -> None:
@@ -72,6 +68,13 @@ def releasing_tables() -> Iterator[None]:
         release(*tables)
 
 
+def _stored_table(rows: DataFrame, folder: str) -> DataFrame:
+    table = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _table_folders[table] = folder
+    _tables_of_block.get([]).append(table)
+    return table
+
+
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
