@@ -5,25 +5,25 @@ from math import comb
 from pyspark.sql import DataFrame
 
 from deckmeet.functions import exprs
-from deckmeet.functions.decks import CARDS_PER_DECK, chosen_cards, repeats_a_card, sizes_from, slot_choices
+from deckmeet.functions.decks import CARDS_PER_DECK, archetypes_per_deck, repeats_a_card, sizes_from
+from deckmeet.operators.deck_counts import both_ways, count_decks, deck_tables
 from deckmeet.operators.frames import for_each_value, spread
-from deckmeet.operators.graph import both_ways, count_decks, count_nodes, deck_tables, with_archetypes
+from deckmeet.operators.graph import count_nodes
 from deckmeet.operators.matches import deck_matches, match_seats
-from deckmeet.operators.report import MIN_COUNT, edges_among, frequent_nodes
-from deckmeet.sources.scratch import materialize, materialize_measuring
+from deckmeet.operators.report import MIN_COUNT, frequent_nodes
+from deckmeet.operators.sub_decks import member_edges, twin_groups, with_archetypes, with_meetings
+from deckmeet.sources.scratch import materialize_measuring
 
 # HyperLogLog sketches of 2^14 buckets have a relative standard error of 0.8%, and stay small while they
 # have seen few values.
 SKETCH_BITS = 14
 
-_CHOICES = f"map({', '.join(f'{size}, {comb(CARDS_PER_DECK, size)}L' for size in sizes_from(1))})[size]"
-
 
 def frequent_sub_decks(archive: DataFrame, min_size: int = 1, min_count: int = MIN_COUNT) -> DataFrame:
     """Every frequent archetype with its wins and ``size_total``, the appearances of all of its size."""
     decks, total = materialize_measuring(count_decks(deck_matches(archive)), "coalesce(sum(seats), 0) AS seats")
     nodes = frequent_nodes(count_nodes(decks, min_size), min_count)
-    return nodes.selectExpr("*", f"{total.seats} * {_CHOICES} AS size_total")
+    return nodes.selectExpr("*", f"{total.seats} * {archetypes_per_deck('size')} AS size_total")
 
 
 def estimate_graph_size(archive: DataFrame, min_size: int = 6) -> DataFrame:
@@ -33,27 +33,11 @@ def estimate_graph_size(archive: DataFrame, min_size: int = 6) -> DataFrame:
     """
     decks, pairs = deck_tables(deck_matches(archive))
     sizes = sizes_from(min_size)
-    distinct = f"hll_sketch_estimate(hll_sketch_agg({{}}, {SKETCH_BITS}))"
-    nodes = (
-        with_archetypes(decks, sizes)
-        .groupBy("size")
-        .agg(*exprs(f"sum(seats) div 2 * {_CHOICES} AS meetings", f"{distinct.format('archetype')} AS nodes"))
-    )
-    per_size = ", ".join(f"struct({size} AS size, {slot_choices([size])} AS choices)" for size in sizes)
-    hashes = (
-        f"transform(choices, choice -> xxhash64({chosen_cards(end, 'choice')}) div 2) AS of_{end}"
-        for end in ("source", "target")
-    )
-    edges = (
-        spread(pairs, "source", "target")
-        .selectExpr("*", f"inline(array({per_size}))")
-        .selectExpr("size", *hashes)
-        .selectExpr("size", "of_target", "explode_outer(of_source) AS a")
-        .selectExpr("size", "a", "explode_outer(of_target) AS b")
-        .groupBy("size")
-        # The sum of two hashes identifies the pair in either order.
-        .agg(*exprs(f"{distinct.format('a + b')} AS edges"))
-    )
+    meetings = f"sum(seats) div 2 * {archetypes_per_deck('size')} AS meetings"
+    nodes = with_archetypes(decks, sizes).groupBy("size").agg(*exprs(meetings, f"{_distinct('archetype')} AS nodes"))
+    hashed = with_meetings(spread(pairs, "source", "target"), sizes, form="xxhash64({}) div 2")
+    # The sum of two hashes identifies the pair in either order.
+    edges = hashed.groupBy("size").agg(*exprs(f"{_distinct('a + b')} AS edges"))
     return for_each_value(nodes.join(edges, "size"), "size", sizes, ["meetings", "nodes", "edges"])
 
 
@@ -86,11 +70,11 @@ def heavy_matchups(archive: DataFrame, size: int = 6, one_in: int = 500, at_leas
     tables = deck_tables(deck_matches(archive))
     matches = tables.pairs.selectExpr("coalesce(sum(count), 0)").first()[0]
     threshold = max(-(-matches // one_in), at_least)
-    room = f"sum(count * if({repeats_a_card('rival')}, {comb(CARDS_PER_DECK, size)}, 1)) AS room"
-    candidates = (
-        with_archetypes(spread(both_ways(tables.pairs).groupBy("deck").agg(*exprs(room)), "deck"), [size])
-        .groupBy("size", "archetype")
-        .agg(*exprs("sum(room) AS count"))
-    )
-    edges = edges_among(tables, materialize(frequent_nodes(candidates, threshold)), [size])
+    room = f"sum(count * if({repeats_a_card('rival')}, {comb(CARDS_PER_DECK, size)}, 1))"
+    decks = both_ways(tables.pairs).groupBy("deck").agg(*exprs(f"{room} AS seats", "sum(wins) AS wins"))
+    edges = member_edges(tables, twin_groups(decks, [size], threshold), [size])
     return edges.where(f"count >= {threshold}").selectExpr("source", "target", "count AS meetings")
+
+
+def _distinct(value: str) -> str:
+    return f"hll_sketch_estimate(hll_sketch_agg({value}, {SKETCH_BITS}))"

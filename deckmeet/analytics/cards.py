@@ -10,10 +10,11 @@ from deckmeet.functions import exprs, sums
 from deckmeet.functions.decks import cards, repeats_a_card, sizes_from
 from deckmeet.functions.statistics import chance_meetings
 from deckmeet.operators.card_sets import count_card_sets, with_one_card_out
+from deckmeet.operators.deck_counts import count_decks, deck_tables
 from deckmeet.operators.frames import scalar, spread, with_both_ends
-from deckmeet.operators.graph import EDGE_WINS, count_decks, deck_tables
 from deckmeet.operators.matches import deck_matches
 from deckmeet.operators.report import MIN_COUNT
+from deckmeet.operators.sub_decks import EDGE_ENDS, EDGE_WINS
 from deckmeet.sources.scratch import materialize, materialize_measuring
 
 _ALL_SEATS = "coalesce(sum(seats), 0) AS seats"
@@ -28,7 +29,7 @@ def card_matchups(archive: DataFrame) -> DataFrame:
         .selectExpr("*", f"{cards('target')} AS of_target")
         .selectExpr("*", f"explode({cards('source')}) AS a")
         .selectExpr("*", "explode(of_target) AS b")
-        .groupBy(*exprs("least(a, b) AS source", "greatest(a, b) AS target"))
+        .groupBy(*exprs(*EDGE_ENDS))
         .agg(*exprs("sum(count) AS count", f"sum({EDGE_WINS}) AS wins"))
     )
     expected = chance_meetings("seats_source", "seats_target", "all_seats", "source = target")

@@ -8,8 +8,8 @@ from deckmeet.functions.decks import distinct_cards
 from deckmeet.functions.statistics import wilson_interval
 from deckmeet.functions.times import week_start
 from deckmeet.operators.card_sets import with_card_sets
+from deckmeet.operators.deck_counts import both_ways, count_decks, deck_tables
 from deckmeet.operators.frames import spread, top_per_group, with_both_ends
-from deckmeet.operators.graph import both_ways, count_decks, deck_tables
 from deckmeet.operators.matches import deck_matches
 from deckmeet.operators.ordering import number_rows
 from deckmeet.operators.report import MIN_COUNT

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from deckmeet.functions import exprs, sums
 from deckmeet.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, seconds_as_micros, to_micros
+from deckmeet.operators.deck_counts import both_ways, count_deck_pairs
 from deckmeet.operators.dedup import DUPLICATE_SECONDS
-from deckmeet.operators.graph import both_ways, count_deck_pairs
 from deckmeet.operators.matches import deck_matches, match_seats, player_matches, trophy_matches
 from deckmeet.operators.ordering import exact_median, number_rows, with_preceding
 from deckmeet.operators.streaks import with_streaks

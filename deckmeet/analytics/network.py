@@ -7,9 +7,9 @@ from deckmeet.functions.statistics import chance_meetings
 from deckmeet.operators.card_sets import with_one_card_out
 from deckmeet.operators.communities import louvain
 from deckmeet.operators.components import connected_components, k_core
+from deckmeet.operators.deck_counts import both_ways, count_deck_pairs, count_decks, deck_tables
 from deckmeet.operators.fixed_point import solve_fixed_point
 from deckmeet.operators.frames import scalar, with_both_ends
-from deckmeet.operators.graph import both_ways, count_deck_pairs, count_decks, deck_tables
 from deckmeet.operators.matches import deck_matches
 from deckmeet.operators.report import MIN_COUNT
 from deckmeet.sources.scratch import materialize

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from deckmeet.functions import exprs, sums
 from deckmeet.functions.statistics import chance_meetings, correlation, prediction, slope
 from deckmeet.functions.times import week_start
+from deckmeet.operators.deck_counts import count_decks, deck_tables
 from deckmeet.operators.frames import for_each_value, scalar, with_both_ends
-from deckmeet.operators.graph import count_decks, deck_tables
 from deckmeet.operators.matches import deck_matches
 from deckmeet.operators.ordering import number_rows
 from deckmeet.operators.report import MIN_COUNT, full_deck_report

@@ -6,6 +6,7 @@ sorted and joined. Cards are plain text: they are never decoded, and case matter
 
 from collections.abc import Iterable
 from itertools import combinations
+from math import comb
 
 CARDS_PER_DECK = 8
 CARD_LENGTH = 2
@@ -49,6 +50,11 @@ def archetype_size(archetype: str) -> str:
     return f"int(length({archetype}) div {CARD_LENGTH})"
 
 
+def archetypes_per_deck(size: str) -> str:
+    """How many archetypes of a size one deck has, which is (8 choose size); null for an impossible size."""
+    return f"get(array({', '.join(f'{comb(CARDS_PER_DECK, k)}L' for k in sizes_from(1))}), {size} - 1)"
+
+
 def slot_choices(sizes: Iterable[int]) -> str:
     """Every way to choose that many of a deck's slots, as a constant array of bit sets."""
     choices = (chosen for size in sizes for chosen in combinations(range(CARDS_PER_DECK), size))

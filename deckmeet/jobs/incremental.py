@@ -19,7 +19,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from deckmeet.functions import exprs, sums
-from deckmeet.operators.graph import Graph, count_deck_pairs, graph_of_pairs, merge_graphs
+from deckmeet.operators.deck_counts import count_deck_pairs
+from deckmeet.operators.graph import Graph, full_deck_graph, merge_graphs
 from deckmeet.operators.report import report_of_graph
 from deckmeet.operators.revision import CHANGE_FIELDS, current_matches, revise_matches
 from deckmeet.operators.validation import accepted_reports
@@ -105,7 +106,7 @@ def _counts_after_each(batches: Batches, changes: DataFrame, first: int, last: i
     lasting = changes.selectExpr(
         "deck0", "deck1", "winner", "change", f"explode(sequence(delivery, {last}L)) AS delivery"
     )
-    differences = graph_of_pairs(count_deck_pairs(lasting, ["delivery"], weight="change"), by=["delivery"])
+    differences = full_deck_graph(count_deck_pairs(lasting, ["delivery"], weight="change"), by=["delivery"])
     before = Graph(carried_over("nodes", NODES), carried_over("edges", EDGES))
     return Graph(*(table.where("count > 0") for table in merge_graphs(before, differences, by=["delivery"])))
 

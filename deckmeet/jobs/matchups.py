@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deckmeet.functions.decks import CARDS_PER_DECK, sizes_from
 from deckmeet.functions.times import seconds_as_micros
+from deckmeet.operators.deck_counts import deck_tables
 from deckmeet.operators.dedup import DUPLICATE_SECONDS, clean_matches, drop_repeated_reports
-from deckmeet.operators.graph import build_graph, deck_tables
+from deckmeet.operators.graph import build_graph
 from deckmeet.operators.measuring import measure_during
 from deckmeet.operators.report import MIN_COUNT, report_of_graph, sub_deck_report
 from deckmeet.operators.validation import rejection_reasons, screen_lines, valid_reports

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from deckmeet.functions import exprs
 from deckmeet.functions.decks import distinct_cards
-from deckmeet.operators.graph import count_decks
+from deckmeet.operators.deck_counts import count_decks
 from deckmeet.operators.matches import deck_matches
 from deckmeet.sources.scratch import materialize, materialize_measuring
 

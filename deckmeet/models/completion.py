@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from deckmeet.functions import exprs, sums
 from deckmeet.functions.decks import CARDS_PER_DECK, cards, repeats_a_card
 from deckmeet.operators.card_sets import with_one_card_out
+from deckmeet.operators.deck_counts import count_decks
 from deckmeet.operators.frames import spread
-from deckmeet.operators.graph import count_decks, with_archetypes
 from deckmeet.operators.matches import deck_matches
+from deckmeet.operators.sub_decks import with_archetypes
 from deckmeet.sources.scratch import materialize
 
 # The sizes of the card sets consulted at each level of backing off.

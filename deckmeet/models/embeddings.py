@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from deckmeet.functions import exprs, let
 from deckmeet.functions.decks import CARDS_PER_DECK
 from deckmeet.operators.card_sets import count_card_sets, with_one_card_out
+from deckmeet.operators.deck_counts import count_decks
 from deckmeet.operators.frames import scalar, top_per_group, with_both_ends
-from deckmeet.operators.graph import count_decks
 from deckmeet.operators.matches import deck_matches
 from deckmeet.sources.scratch import materialize, materialize_measuring
 from deckmeet.sources.tables import empty_table

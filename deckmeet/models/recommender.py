@@ -8,7 +8,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 
 from deckmeet.functions import exprs, sums
-from deckmeet.operators.graph import count_decks
+from deckmeet.operators.deck_counts import count_decks
 from deckmeet.operators.matches import deck_matches
 from deckmeet.operators.ordering import number_rows
 from deckmeet.operators.report import MIN_COUNT

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from deckmeet.functions.decks import CARD_LENGTH, CARDS_PER_DECK, card_at
+from deckmeet.functions.decks import CARDS_PER_DECK, CARD_LENGTH, card_at
 from deckmeet.models.features import with_features, with_probability
 from deckmeet.operators.matches import deck_matches
 

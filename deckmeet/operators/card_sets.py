@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from deckmeet.functions import sums
 from deckmeet.functions.decks import CARD_LENGTH, archetype_size, distinct_cards
 from deckmeet.operators.frames import spread
-from deckmeet.operators.graph import with_archetypes
+from deckmeet.operators.sub_decks import with_archetypes
 
 
 def with_card_sets(rows: DataFrame, sizes: Iterable[int]) -> DataFrame:

@@ -3,7 +3,6 @@
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 
 def scalar(rows: DataFrame, aggregate: str) -> Column:

@@ -1,7 +1,7 @@
 """The match-up graph: archetypes are nodes, and their meetings are edges.
 
-At minimum size 6 one match holds 74 archetypes and 849 meetings. So matches are first counted by deck
-and by deck pair, and only the distinct decks and pairs are expanded, carrying their counts as weights.
+Matches are first counted by deck and by deck pair, and only the distinct decks and pairs are taken apart,
+carrying their counts as weights.
 
 An edge runs from the smaller archetype to the larger, and its ``wins`` are those of the source's seat.
 When both seats hold the same archetype, the source is seat 1.
@@ -14,14 +14,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from deckmeet.functions import exprs, sums
-from deckmeet.functions.decks import CARDS_PER_DECK, archetype_size, chosen_cards, sizes_from, slot_choices
+from deckmeet.functions.decks import CARDS_PER_DECK, sizes_from
+from deckmeet.operators.deck_counts import count_deck_pairs, deck_tables, decks_of_pairs
 from deckmeet.operators.frames import spread
-from deckmeet.operators.matches import match_seats
+from deckmeet.operators.sub_decks import member_edges, member_nodes, twin_groups, with_archetypes
 from deckmeet.sources.scratch import materialize
 
-# The wins that a deck pair passes to the edge between archetype `a` of its source and `b` of its target.
-EDGE_WINS = "CASE WHEN a < b THEN wins WHEN a > b THEN target_wins ELSE seat1_wins END"
-
 
 class Graph(NamedTuple):
     """Nodes ``(size, archetype, count, wins)`` and edges ``(size, source, target, count, wins)``."""
@@ -31,69 +29,9 @@ class Graph(NamedTuple):
 
     def as_rows(self, *by: str) -> DataFrame:
         """Both tables in one, told apart by ``kind``. A node has its archetype as source and no target."""
-        nodes = self.nodes.selectExpr(*by, "'node' AS kind", "size", "archetype AS source", "'' AS target", "count", "wins")
-        return nodes.union(self.edges.selectExpr(*by, "'edge'", "size", "source", "target", "count", "wins"))
-
-
-class DeckTables(NamedTuple):
-    """The results of ``count_decks`` and ``count_deck_pairs``, stored so that both can be read freely."""
-
-    decks: DataFrame
-    pairs: DataFrame
-
-
-def count_decks(matches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The ``seats`` that each ``deck`` fills and the ``wins`` among them."""
-    return match_seats(matches).groupBy(*by, "deck").agg(*exprs("count(*) AS seats", "count_if(won) AS wins"))
-
-
-def count_deck_pairs(matches: DataFrame, by: Sequence[str] = (), weight: str = "1") -> DataFrame:
-    """Per deck pair ``source <= target``: ``count``, ``wins``, ``target_wins`` and ``seat1_wins``.
-
-    A ``weight`` of -1 takes a match back.
-    """
-    ends = exprs("least(deck0, deck1) AS source", "greatest(deck0, deck1) AS target")
-    return matches.groupBy(*by, *ends).agg(
-        *exprs(
-            f"sum({weight}) AS count",
-            f"sum(if(winner = if(deck0 < deck1, 0, 1), {weight}, 0)) AS wins",
-            f"sum(if(winner = if(deck0 < deck1, 1, 0), {weight}, 0)) AS target_wins",
-            f"sum(if(winner = 1, {weight}, 0)) AS seat1_wins",
-        )
-    )
-
-
-def both_ways(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each deck pair from both sides: ``deck``, ``rival``, ``count``, ``wins`` and ``losses``."""
-    sides = (
-        "struct(source AS deck, target AS rival, wins AS wins, target_wins AS losses)",
-        "struct(target AS deck, source AS rival, target_wins AS wins, wins AS losses)",
-    )
-    return pairs.selectExpr(*by, "count", f"inline(array({', '.join(sides)}))")
-
-
-def decks_of_pairs(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """What ``count_decks`` gives, from deck pairs that are already counted."""
-    return both_ways(pairs, by).groupBy(*by, "deck").agg(*exprs("sum(count) AS seats", "sum(wins) AS wins"))
-
-
-def deck_tables(matches: DataFrame, by: Sequence[str] = ()) -> DeckTables:
-    """Count decks and deck pairs with one pass over the matches."""
-    pairs = materialize(count_deck_pairs(matches, by))
-    return DeckTables(materialize(decks_of_pairs(pairs, by)), pairs)
-
-
-def with_archetypes(rows: DataFrame, sizes: Iterable[int], deck: str = "deck") -> DataFrame:
-    """One row per choice of slots among the sorted cards in a column, with its ``size`` and ``archetype``.
-
-    A repeated card makes some choices give the same archetype, and each of them counts.
-    """
-    return (
-        rows.selectExpr("*", f"{archetype_size(deck)} AS slots")
-        .selectExpr("*", f"explode({slot_choices(sizes)}) AS choice")
-        .where("choice < shiftleft(1, slots)")
-        .selectExpr(*rows.columns, "bit_count(choice) AS size", f"{chosen_cards(deck, 'choice')} AS archetype")
-    )
+        counts = ("count", "wins")
+        nodes = self.nodes.selectExpr(*by, "'node' AS kind", "size", "archetype AS source", "'' AS target", *counts)
+        return nodes.union(self.edges.selectExpr(*by, "'edge'", "size", "source", "target", *counts))
 
 
 def count_nodes(decks: DataFrame, min_size: int = CARDS_PER_DECK, by: Sequence[str] = ()) -> DataFrame:
@@ -104,39 +42,24 @@ def count_nodes(decks: DataFrame, min_size: int = CARDS_PER_DECK, by: Sequence[s
     return appearances.groupBy(*by, "size", "archetype").agg(*exprs("sum(seats) AS count", "sum(wins) AS wins"))
 
 
-def archetype_meetings(pairs: DataFrame, min_size: int = CARDS_PER_DECK, by: Sequence[str] = ()) -> DataFrame:
-    """One edge row for each archetype of a pair's one deck with each same-size archetype of the other."""
-    per_size = ", ".join(f"struct({size} AS size, {slot_choices([size])} AS choices)" for size in sizes_from(min_size))
-    return (
-        pairs.selectExpr("*", f"inline(array({per_size}))")
-        .selectExpr(
-            "*",
-            f"transform(choices, choice -> {chosen_cards('source', 'choice')}) AS of_source",
-            f"transform(choices, choice -> {chosen_cards('target', 'choice')}) AS of_target",
-        )
-        .selectExpr("*", "explode_outer(of_source) AS a")
-        .selectExpr("*", "explode_outer(of_target) AS b")
-        .selectExpr(*by, "size", "least(a, b) AS source", "greatest(a, b) AS target", "count", f"{EDGE_WINS} AS wins")
-    )
-
-
-def count_edges(pairs: DataFrame, min_size: int = CARDS_PER_DECK, by: Sequence[str] = ()) -> DataFrame:
-    """Meetings and wins of every archetype pair of counted deck pairs, from ``min_size`` cards up."""
-    if min_size == CARDS_PER_DECK:
-        return pairs.selectExpr(*by, f"{CARDS_PER_DECK} AS size", "source", "target", "count", "wins")
-    meetings = archetype_meetings(spread(pairs, "source", "target"), min_size, by)
-    return meetings.groupBy(*by, "size", "source", "target").agg(*sums("count", "wins"))
+def full_deck_edges(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Counted deck pairs as edges."""
+    return pairs.selectExpr(*by, f"{CARDS_PER_DECK} AS size", "source", "target", "count", "wins")
 
 
-def graph_of_pairs(pairs: DataFrame, min_size: int = CARDS_PER_DECK, by: Sequence[str] = ()) -> Graph:
-    """The whole graph of counted deck pairs, without any threshold."""
-    return Graph(count_nodes(decks_of_pairs(pairs, by), min_size, by), count_edges(pairs, min_size, by))
+def full_deck_graph(pairs: DataFrame, by: Sequence[str] = ()) -> Graph:
+    """The graph of full decks, from counted deck pairs."""
+    return Graph(count_nodes(decks_of_pairs(pairs, by), by=by), full_deck_edges(pairs, by))
 
 
 def build_graph(matches: DataFrame, min_size: int = CARDS_PER_DECK) -> Graph:
     """The whole graph of matches with ``deck0``, ``deck1`` and ``winner``, from one pass over them."""
-    sizes_from(min_size)
-    return graph_of_pairs(materialize(count_deck_pairs(matches)), min_size)
+    if min_size == CARDS_PER_DECK:
+        return full_deck_graph(materialize(count_deck_pairs(matches)))
+    sizes = sizes_from(min_size)
+    tables = deck_tables(matches)
+    groups = twin_groups(tables.decks, sizes)
+    return Graph(member_nodes(groups), member_edges(tables, groups, sizes).drop("count_source", "count_target"))
 
 
 def merge_graphs(*graphs: Graph, by: Sequence[str] = ()) -> Graph:

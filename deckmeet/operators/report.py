@@ -12,11 +12,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from deckmeet.functions import exprs, sums
-from deckmeet.functions.decks import CARDS_PER_DECK, sizes_from
+from deckmeet.functions import exprs
+from deckmeet.functions.decks import archetypes_per_deck, sizes_from
 from deckmeet.functions.statistics import prediction
-from deckmeet.operators.frames import spread, with_both_ends
-from deckmeet.operators.graph import EDGE_WINS, DeckTables, Graph, count_edges, count_nodes, with_archetypes
+from deckmeet.operators.deck_counts import DeckTables
+from deckmeet.operators.frames import scalar, with_both_ends
+from deckmeet.operators.graph import Graph, count_nodes, full_deck_edges
+from deckmeet.operators.sub_decks import member_edges, twin_groups
 from deckmeet.sources.scratch import materialize
 
 MIN_COUNT = 10
@@ -58,47 +60,16 @@ def report_of_graph(graph: Graph, min_count: int = MIN_COUNT, by: Sequence[str]
 def full_deck_report(tables: DeckTables, min_count: int = MIN_COUNT, by: Sequence[str] = ()) -> DataFrame:
     """The report on full decks."""
     nodes = count_nodes(tables.decks, by=by)
-    edges = with_both_ends(
-        count_edges(tables.pairs, by=by), frequent_nodes(nodes, min_count), "archetype", "count", by=by
-    )
+    frequent = frequent_nodes(nodes, min_count)
+    edges = with_both_ends(full_deck_edges(tables.pairs, by), frequent, "archetype", "count", by=by)
     return with_prediction(edges, size_totals(nodes, by), by)
 
 
 def sub_deck_report(tables: DeckTables, min_size: int, min_count: int = MIN_COUNT) -> DataFrame:
     """The report from ``min_size`` cards up, without building the edges that it would discard."""
-    nodes = materialize(count_nodes(tables.decks, min_size))
-    edges = edges_among(tables, frequent_nodes(nodes, min_count), sizes_from(min_size))
-    # There is one total per size, so at most eight.
-    return with_prediction(edges, size_totals(nodes).hint("broadcast"))
-
-
-def edges_among(tables: DeckTables, nodes: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Count only the edges between the given nodes, with ``count_source`` and ``count_target``.
-
-    Each deck is reduced to the list of its wanted archetypes (at most 70 of one size) before decks are
-    paired. The node counts travel along, so the large edge table is shuffled once and never joined.
-    """
-    wanted = materialize(
-        with_archetypes(spread(tables.decks.select("deck"), "deck"), sizes)
-        .join(nodes, ["size", "archetype"])
-        .groupBy("deck", "size")
-        .agg(*exprs("collect_list(struct(archetype, count)) AS archetypes"))
-    )
-    return (
-        spread(tables.pairs, "source", "target")
-        .join(wanted.selectExpr("deck AS source", "size", "archetypes AS of_source"), "source")
-        .join(wanted.selectExpr("deck AS target", "size", "archetypes AS of_target"), ["target", "size"])
-        .selectExpr("*", "inline(of_source) AS (a, count_a)")
-        .selectExpr("*", "inline(of_target) AS (b, count_b)")
-        .selectExpr(
-            "size",
-            "if(a < b, a, b) AS source",
-            "if(a < b, b, a) AS target",
-            "if(a < b, count_a, count_b) AS count_source",
-            "if(a < b, count_b, count_a) AS count_target",
-            "count",
-            f"{EDGE_WINS} AS wins",
-        )
-        .groupBy("size", "source", "target", "count_source", "count_target")
-        .agg(*sums("count", "wins"))
+    sizes = sizes_from(min_size)
+    edges = member_edges(tables, twin_groups(tables.decks, sizes, min_count), sizes)
+    expected = prediction("count_source", "count_target", f"(all_seats * {archetypes_per_deck('size')})")
+    return edges.withColumn("all_seats", scalar(tables.decks, "sum(seats)")).selectExpr(
+        "size", *REPORT_COLUMNS[:-1], f"{expected} AS prediction"
     )

@@ -66,7 +66,8 @@ def dropped_instants(
     ``block_us``, which only bounds how many instants one row holds.
     """
     blocks = (
-        instants.groupBy(*keys, *exprs(f"{floor_to('at_us', block_us)} AS block"))
+        instants.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+        .groupBy(*keys, *exprs(f"{floor_to('at_us', block_us)} AS block"))
         .agg(*exprs("sort_array(collect_set(at_us)) AS instants"))
         .selectExpr("*", f"explode(array({', '.join(f'{gap}L' for gap in gaps_us)})) AS gap_us")
     )
@@ -78,8 +79,8 @@ def dropped_instants(
         .where("size(chain) > 1")
         .selectExpr(*keys, "gap_us", f"inline({_ANCHORS})")
     )
-    # Joining on a struct, which is never null, adds no null filter to one side only. Both sides then
-    # share a single shuffle of the blocks.
+    # Blocks are read twice but shuffled once, as long as no join adds a null filter to just one of the two
+    # readers. Hence the filter on the keys above, and the join on a struct, which is never null.
     place = f"struct({', '.join(keys)}, gap_us, block) AS place"
     return (
         blocks.where(f"size(instants) > 1 OR {near_an_end}")

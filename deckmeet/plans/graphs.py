@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deckmeet.analytics import archetypes as sub_decks
+from deckmeet.analytics.archetypes import estimate_graph_size, estimate_players, frequent_sub_decks, heavy_matchups
 from deckmeet.analytics.graph_audit import audit_graphs
 from deckmeet.functions.decks import sizes_from
 from deckmeet.jobs.graphs import RUN_KEY, graph_archive, merge_runs
-from deckmeet.operators import graph, report
+from deckmeet.operators import report
+from deckmeet.operators.deck_counts import count_deck_pairs, count_decks
+from deckmeet.operators.graph import count_nodes, full_deck_edges, merge_graphs
 from deckmeet.operators.matches import deck_matches, match_seats
+from deckmeet.operators.sub_decks import archetype_meetings, with_archetypes
 from deckmeet.plans import exports
 from deckmeet.sources.graph_files import graph_from_lines, read_graph
 from deckmeet.sources.lines import read_lines
@@ -39,22 +42,22 @@ def audit_graph_files(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def frequent_archetypes(spark: SparkSession, table_dir: str) -> DataFrame:
     """List every sub-deck of one to eight cards that appears at least ten times."""
-    return sub_decks.frequent_sub_decks(_archive(spark, table_dir))
+    return frequent_sub_decks(_archive(spark, table_dir))
 
 
 def approx_graph_size(spark: SparkSession, table_dir: str) -> DataFrame:
     """Estimate the nodes and edges at sizes six to eight, before paying for the graph."""
-    return sub_decks.estimate_graph_size(_archive(spark, table_dir))
+    return estimate_graph_size(_archive(spark, table_dir))
 
 
 def approx_deck_players(spark: SparkSession, table_dir: str) -> DataFrame:
     """Estimate how many different players use each popular archetype."""
-    return sub_decks.estimate_players(_archive(spark, table_dir))
+    return estimate_players(_archive(spark, table_dir))
 
 
 def approx_heavy_matchups(spark: SparkSession, table_dir: str) -> DataFrame:
     """Find the most common match-ups of six-card archetypes without building all their edges."""
-    return sub_decks.heavy_matchups(_archive(spark, table_dir))
+    return heavy_matchups(_archive(spark, table_dir))
 
 
 def match_sides(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -64,23 +67,23 @@ def match_sides(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def archetypes(spark: SparkSession, table_dir: str) -> DataFrame:
     """Expand each distinct deck into its archetypes of seven and eight cards."""
-    decks = graph.count_decks(_matches(spark, table_dir)).select("deck")
-    return graph.with_archetypes(decks, sizes_from(NEAR_DECK_SIZE))
+    decks = count_decks(_matches(spark, table_dir)).select("deck")
+    return with_archetypes(decks, sizes_from(NEAR_DECK_SIZE))
 
 
 def archetype_pairs(spark: SparkSession, table_dir: str) -> DataFrame:
     """Expand each distinct deck pair into its meetings of seven- and eight-card archetypes, not yet summed."""
-    return graph.archetype_meetings(graph.count_deck_pairs(_matches(spark, table_dir)), NEAR_DECK_SIZE)
+    return archetype_meetings(count_deck_pairs(_matches(spark, table_dir)), sizes_from(NEAR_DECK_SIZE))
 
 
 def node_stats(spark: SparkSession, table_dir: str) -> DataFrame:
     """Count the appearances and wins of each archetype of seven and eight cards."""
-    return graph.count_nodes(graph.count_decks(_matches(spark, table_dir)), NEAR_DECK_SIZE)
+    return count_nodes(count_decks(_matches(spark, table_dir)), NEAR_DECK_SIZE)
 
 
 def edge_stats(spark: SparkSession, table_dir: str) -> DataFrame:
     """Count the meetings and wins of each pair of full decks."""
-    return graph.count_edges(graph.count_deck_pairs(_matches(spark, table_dir)))
+    return full_deck_edges(count_deck_pairs(_matches(spark, table_dir)))
 
 
 def frequent_nodes(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -96,7 +99,7 @@ def size_totals(spark: SparkSession, table_dir: str) -> DataFrame:
 def merge_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Add up the readable nodes and edges of all stored runs."""
     stored = graph_from_lines(read_table(spark, table_dir, "node_lines"), read_table(spark, table_dir, "edge_lines"))
-    return graph.merge_graphs(stored).as_rows()
+    return merge_graphs(stored).as_rows()
 
 
 def write_graph_tables(spark: SparkSession, table_dir: str) -> DataFrame:
