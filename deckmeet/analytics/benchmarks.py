@@ -22,7 +22,8 @@ def compare_shuffled_rows(metrics: DataFrame, keywords: Sequence[str] = COMPARED
     """Mean rows sent over the network with the combiner off and on, per job keyword and input size."""
     shuffled = "if(combiner = 'ON' AND combine_output > 0, combine_output, map_output)"
     runs = _full_deck_runs(metrics, keywords).where("map_input IS NOT NULL")
-    return runs.groupBy("keyword", "map_input").agg(*_means_by_combiner(shuffled, "rows")).orderBy("keyword", "map_input")
+    means = runs.groupBy("keyword", "map_input").agg(*_means_by_combiner(shuffled, "rows"))
+    return means.orderBy("keyword", "map_input")
 
 
 def compare_slot_time(metrics: DataFrame, keywords: Sequence[str] = COMPARED_JOBS) -> DataFrame:
@@ -39,10 +40,10 @@ def compare_slot_time(metrics: DataFrame, keywords: Sequence[str] = COMPARED_JOB
 
 def compare_generators(metrics: DataFrame, min_size: int = GENERATOR_MIN_SIZE) -> DataFrame:
     """Mean time of the graph job under each sub-deck generator, per input size, with the combiner on."""
-    cases = " ".join(f"WHEN {contains_any_case('log_file', word)} THEN '{name}'" for name, word in GENERATOR_WORDS.items())
+    cases = (f"WHEN {contains_any_case('log_file', word)} THEN '{name}'" for name, word in GENERATOR_WORDS.items())
     return (
         metrics.where(f"contains(job_name, '{GRAPH_JOB}') AND min_size = {min_size} AND combiner = 'ON'")
-        .selectExpr("map_input", "total_ms", f"CASE {cases} END AS generator")
+        .selectExpr("map_input", "total_ms", f"CASE {' '.join(cases)} END AS generator")
         .where("map_input IS NOT NULL AND generator IS NOT NULL")
         .groupBy("map_input")
         .agg(*exprs(*(f"avg(total_ms) FILTER (WHERE generator = '{name}') AS {name}_ms" for name in GENERATOR_WORDS)))
@@ -80,4 +81,7 @@ def _full_deck_runs(metrics: DataFrame, keywords: Sequence[str]) -> DataFrame:
 
 
 def _means_by_combiner(value: str, unit: str) -> list[Column]:
-    return exprs(*(f"avg({value}) FILTER (WHERE combiner = '{state}') AS {state.lower()}_{unit}" for state in ("OFF", "ON")))
+    return exprs(
+        f"avg({value}) FILTER (WHERE combiner = 'OFF') AS off_{unit}",
+        f"avg({value}) FILTER (WHERE combiner = 'ON') AS on_{unit}",
+    )

@@ -40,9 +40,8 @@ def best_counters(archive: DataFrame, places: int = 3, min_meetings: int = 3, mi
     candidates = (
         both_ways(with_both_ends(contested, decks.where(f"seats >= {min_seats}"), "deck"))
         .where("losses > wins")
-        .selectExpr(
-            "deck", "rival AS counter", "count AS meetings", "losses AS counter_wins", "(losses + 1) / (count + 2) AS score"
-        )
+        .selectExpr("deck", "rival AS counter", "count AS meetings", "losses AS counter_wins")
+        .selectExpr("*", "(counter_wins + 1) / (meetings + 2) AS score")
     )
     best = top_per_group(candidates, ["deck"], "score DESC, meetings DESC, counter", places)
     return best.select("deck", "position", "counter", "meetings", "counter_wins", "score")
@@ -64,7 +63,7 @@ def weekly_chart(archive: DataFrame, places: int = 20) -> DataFrame:
         ranked.where(f"position <= {places}")
         .join(previous, ["week", "deck"], "left")
         .fillna(0, ["previous_share"])
-        .selectExpr("week", "int(position) AS position", "deck", "seats", "share", "previous_position", "previous_share")
+        .selectExpr("week", "int(position) AS position", "* EXCEPT (week, position)")
     )
 
 

@@ -94,9 +94,8 @@ def threat_by_streak(archive: DataFrame, longest: int = LONGEST_STREAK) -> DataF
     the streak, winners are being handed counters.
     """
     matches = deck_matches(archive, "utag")
-    records = materialize(
-        both_ways(count_deck_pairs(matches)).groupBy(*exprs("deck", "rival AS rival_deck")).agg(*sums("count", "losses"))
-    )
+    sides = both_ways(count_deck_pairs(matches)).withColumnRenamed("rival", "rival_deck")
+    records = materialize(sides.groupBy("deck", "rival_deck").agg(*sums("count", "losses")))
     # In a mirror match both seats belong to the record, and both must be taken out again.
     own_losses = "int(winner = 1 - seat) + int(won AND deck = rival_deck)"
     threat = f"try_divide(losses - ({own_losses}), count - if(deck = rival_deck, 2, 1))"

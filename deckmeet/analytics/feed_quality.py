@@ -10,16 +10,17 @@ from pyspark.sql import DataFrame
 from deckmeet.functions import exprs, once
 from deckmeet.functions.json_values import json_type
 from deckmeet.functions.text import digest
-from deckmeet.functions.times import MICROS_PER_SECOND, from_micros, seconds_as_micros, to_micros
+from deckmeet.functions.times import MICROS_PER_MINUTE, MICROS_PER_SECOND, from_micros, seconds_as_micros, to_micros
 from deckmeet.operators.corroboration import corroborated_buckets
 from deckmeet.operators.dedup import DUPLICATE_SECONDS, clean_matches
 from deckmeet.operators.frames import for_each_value
 from deckmeet.operators.ordering import with_run_start
 from deckmeet.operators.thinning import dropped_instants
-from deckmeet.operators.validation import PAIR_KEY, accepted_reports
+from deckmeet.operators.validation import PAIR_KEY, VALID, accepted_reports, screen_lines
 from deckmeet.sources.scratch import materialize, materialize_measuring
 
 SWEEP_SECONDS = (0, 1, 2, 3, 5, 10, 300)
+DELAY_MINUTES = (1, 5, 15, 60, 6 * 60, 24 * 60, 3 * 24 * 60, 7 * 24 * 60)
 
 _INSTANT = [*PAIR_KEY, "at_us"]
 _AT_US = f"{to_micros('played_at')} AS at_us"
@@ -32,7 +33,8 @@ def trace_duplicates(lines: DataFrame, seconds: float = DUPLICATE_SECONDS) -> Da
     ``conflicts`` otherwise.
     """
     seats = ", ".join(f"struct(utag{seat} AS utag, deck{seat} AS deck, winner = {seat} AS won)" for seat in (0, 1))
-    reports = accepted_reports(lines).selectExpr(*PAIR_KEY, _AT_US, "raw", "line_id", f"sort_array(array({seats})) claim")
+    claim = f"sort_array(array({seats})) AS claim"
+    reports = accepted_reports(lines).selectExpr(*PAIR_KEY, _AT_US, "raw", "line_id", claim)
     firsts = materialize(
         reports.groupBy(*_INSTANT)
         .agg(*exprs("min(struct(raw, line_id, claim)) AS first"))
@@ -100,7 +102,7 @@ def long_bursts(lines: DataFrame, seconds: float = DUPLICATE_SECONDS) -> DataFra
     )
     dropped = materialize(dropped_instants(instants, PAIR_KEY, [gap_us]).select(*_INSTANT, "kept_us"))
     # The second instant of a burst is always dropped, so keys without a dropped instant have no burst.
-    suspects = instants.join(dropped.select(*PAIR_KEY).distinct(), list(PAIR_KEY), "left_semi")
+    suspects = instants.join(materialize(dropped.select(*PAIR_KEY).distinct()), list(PAIR_KEY), "left_semi")
     return (
         with_run_start(suspects.join(dropped, _INSTANT, "left"), PAIR_KEY, gap_us)
         .groupBy(*PAIR_KEY, "run_start")
@@ -124,6 +126,36 @@ def long_bursts(lines: DataFrame, seconds: float = DUPLICATE_SECONDS) -> DataFra
     )
 
 
+def rate_reporters(lines: DataFrame, seconds: float = DUPLICATE_SECONDS) -> DataFrame:
+    """What became of each ``reporter``'s lines, to find sources that send junk, repeat or contradict others.
+
+    Every line counts once: as ``rejected``, as ``kept``, or by its relation to the line kept instead.
+    """
+    fates = {"rejected": "rejected", "kept": "kept", "copy": "copies", "agrees": "agreeing", "conflicts": "conflicting"}
+    return (
+        screen_lines(lines)
+        .join(trace_duplicates(lines, seconds), "line_id", "left")
+        .selectExpr("reporter", f"coalesce(relation, if(reason = '{VALID}', 'kept', 'rejected')) AS fate")
+        .groupBy("reporter")
+        .agg(*exprs("count(*) AS lines", *(f"count_if(fate = '{fate}') AS {name}" for fate, name in fates.items())))
+    )
+
+
+def delivery_delays(lines: DataFrame, limits: Sequence[int] = DELAY_MINUTES) -> DataFrame:
+    """The accepted ``lines``, and their ``share``, that arrived ``within_minutes`` of their match.
+
+    This tells how long to wait before the figures of a day of play can be taken as final.
+    """
+    delay = f"{to_micros('received_at')} - {to_micros('played_at')}"
+    arrived = ", ".join(f"struct({limit}, count_if({delay} <= {limit * MICROS_PER_MINUTE}))" for limit in limits)
+    return (
+        accepted_reports(lines)
+        .selectExpr("count(*) AS all_lines", f"array({arrived}) AS arrived")
+        .selectExpr("all_lines", "inline(arrived) AS (within_minutes, lines)")
+        .selectExpr("within_minutes", "lines", "try_divide(lines, all_lines) AS share")
+    )
+
+
 def field_census(lines: DataFrame) -> DataFrame:
     """Which keys, with which JSON types, occur in matches and in players, how often, and when.
 

@@ -91,7 +91,9 @@ def count_cycles(archive: DataFrame, min_seats: int = MIN_COUNT) -> DataFrame:
         )
     )
     thirds = "array_intersect(beats_source || loses_source, beats_target || loses_target)"
-    closing = "if(source_wins, array_intersect(beats_target, loses_source), array_intersect(beats_source, loses_target))"
+    # A third deck closes a cycle if it loses to the pair's loser and beats the pair's winner.
+    closing = """if(source_wins,
+        array_intersect(beats_target, loses_source), array_intersect(beats_source, loses_target))"""
     memberships = (
         with_both_ends(links, lists, "deck", "beats", "loses")
         .selectExpr("source", "target", f"posexplode(array({thirds}, {closing})) AS (is_cycle, thirds)")

@@ -51,6 +51,51 @@ def chi_square_by_mode(archive: DataFrame, min_seats: int = MIN_COUNT) -> DataFr
     )
 
 
+def fit_against_chance(archive: DataFrame, min_seats: int = MIN_COUNT) -> DataFrame:
+    """Per game mode, the fit of meetings on their true expectation over all pairs of popular decks.
+
+    The main report has no row for a pair that never met and doubles the expectation of mirror matches, so
+    its line is off even under random pairing. Here random pairing gives slope 1 and intercept 0.
+
+    Pairs that never met are not listed: they add nothing to any sum with a count in it, and the sums of the
+    expectations and of their squares follow from power sums of the decks' seats.
+    """
+    mode = ["game_mode"]
+    decks, pairs = deck_tables(deck_matches(archive), by=mode)
+    powers = (f"sum(if(seats >= {min_seats}, pow(seats, {power}), 0)) AS power{power}" for power in (1, 2, 4))
+    expected = (
+        decks.groupBy(*mode)
+        .agg(*exprs("sum(seats) AS all_seats", f"count_if(seats >= {min_seats}) AS decks", *powers))
+        .selectExpr(
+            "*",
+            "decks * (decks + 1) div 2 AS pairs",
+            "power1 * power1 / 2 / all_seats AS x",
+            "(power2 * power2 / 2 - power4 / 4) / all_seats / all_seats AS xx",
+        )
+    )
+    product = chance_meetings("seats_source", "seats_target", "1", "source = target")
+    observed = (
+        with_both_ends(pairs, decks.where(f"seats >= {min_seats}"), "deck", "seats", by=mode)
+        .groupBy(*mode)
+        .agg(*exprs("count(*) AS pairs_met", "sum(count) AS y", "sum(pow(count, 2)) yy", f"sum(count * {product}) xy"))
+    )
+    return (
+        expected.join(observed, mode, "left")
+        .fillna(0)
+        .where("decks > 1")
+        .selectExpr("*", "xx - x * x / pairs AS sxx", "yy - y / pairs * y AS syy", "xy / all_seats - x * y / pairs sxy")
+        .selectExpr(
+            *mode,
+            "decks",
+            "pairs",
+            "pairs_met",
+            "try_divide(sxy, sqrt(sxx * syy)) AS correlation",
+            "sxy / sxx AS slope",
+            "(y - slope * x) / pairs AS intercept",
+        )
+    )
+
+
 def most_surprising(archive: DataFrame, limit: int = 100, min_seats: int = MIN_COUNT) -> DataFrame:
     """The pairs of popular decks that meet most in excess of chance, by their Pearson residual ``z``."""
     decks, pairs = deck_tables(deck_matches(archive))
@@ -103,8 +148,8 @@ def expected_within_trophy_bands(archive: DataFrame, band: int = TROPHY_BAND, mi
     explains a count and the plain one does not, the decks meet because their players stand level.
     """
     stratum = ["game_mode", "band"]
-    matches = deck_matches(archive, "trophies").selectExpr("*", f"floor((bigint(trophies0) + trophies1) / {band}) AS level")
-    matches = matches.selectExpr("*", "coalesce(string(level), 'unknown') AS band")
+    band_name = f"coalesce(string(floor((bigint(trophies0) + trophies1) / {band})), 'unknown')"
+    matches = deck_matches(archive, "trophies").selectExpr("*", f"{band_name} AS band")
     decks, pairs = deck_tables(matches)
     local = materialize(count_decks(matches, by=stratum))
     totals = local.groupBy(*stratum).agg(*exprs("sum(seats) AS all_seats"))

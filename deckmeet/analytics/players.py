@@ -74,8 +74,8 @@ def daily_ratings(archive: DataFrame, step: float = DAILY_STEP) -> DataFrame:
             .selectExpr("*", f"{surprise} AS source_surprise")
             .selectExpr("stack(2, source, source_surprise, target, -source_surprise) AS (utag, surprise)", "played")
         )
-        previous = ratings
-        ratings = materialize(ratings.unionByName(results, allowMissingColumns=True).groupBy("utag").agg(*after_the_day))
+        updated = ratings.unionByName(results, allowMissingColumns=True).groupBy("utag").agg(*after_the_day)
+        ratings, previous = materialize(updated), ratings
         release(previous)
     return ratings
 
@@ -84,7 +84,7 @@ def pools(archive: DataFrame) -> DataFrame:
     """Group players who are connected by chains of matches; a ``pool`` is named by its smallest tag."""
     links = materialize(player_matches(archive).groupBy(*exprs(*_ENDS)).count())
     members = materialize(connected_components(links))
-    matches = links.join(members.withColumnRenamed("vertex", "source"), "source").groupBy("component").agg(*sums("count"))
+    matches = links.join(members, links.source == members.vertex).groupBy("component").agg(*sums("count"))
     totals = members.groupBy("component").agg(*exprs("min(vertex) AS pool", "count(*) AS pool_players"))
     return members.join(materialize(totals.join(matches, "component")), "component").selectExpr(
         "vertex AS utag", "pool", "pool_players", "count AS pool_matches"

@@ -60,6 +60,7 @@ def overlap_permutation_test(
     blocks = _in_blocks(hands.join(modes, "game_mode"), "game_mode", "match_id", "matches", block_rows, seed)
     # Distances are compared as whole numbers, times the number of matches, so that ties stay ties.
     distance = "abs(cast({} AS decimal(18)) * matches - chances)"
+    means = ("shared / matches AS observed", "chances / pow(matches, 2) AS expected")
     return (
         spread(blocks.select("game_mode", "block_seed", "match_id", "cards0", "cards1"), "game_mode", "block_seed")
         .groupBy("game_mode", "block_seed")
@@ -67,7 +68,7 @@ def overlap_permutation_test(
         .groupBy("game_mode", "replicate")
         .agg(*sums("dealt"))
         .join(modes, "game_mode")
-        .groupBy(*exprs("game_mode", "matches", "shared / matches AS observed", "chances / pow(matches, 2) AS expected"))
+        .groupBy(*exprs("game_mode", "matches", *means))
         .agg(*exprs(f"avg(int({distance.format('dealt')} >= {distance.format('shared')})) AS p_value"))
     )
 
@@ -102,7 +103,8 @@ def bootstrap_correlation(
         else:
             drawn = random.poisson(weights, (replicates, len(weights)))
         totals = drawn.astype(float) @ np.column_stack([np.ones(len(x)), x, y, x * x, y * y, x * y])
-        return pd.DataFrame(totals, columns=moments).assign(report_id=block.report_id.iloc[0], replicate=range(replicates))
+        labels = {"report_id": block.report_id.iloc[0], "replicate": range(replicates)}
+        return pd.DataFrame(totals, columns=moments).assign(**labels)
 
     blocks = _in_blocks(merged.join(centres, "report_id"), "report_id", "prediction, count", "n", block_rows, seed)
     tail = (1 - level) / 2

@@ -9,8 +9,8 @@ MISFIT = "_misfit"
 
 def strict_json(text: str, schema: str) -> str:
     """Parse strict JSON into a struct. Its extra field ``MISFIT`` is set if the text does not fit the schema."""
-    options = f"'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '{MISFIT}'"
-    return f"from_json({text}, '{schema}, {MISFIT} string', map({options}))"
+    options = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
+    return f"from_json({text}, '{schema}, {MISFIT} string', map({options}, 'columnNameOfCorruptRecord', '{MISFIT}'))"
 
 
 def json_type(value: str) -> str:

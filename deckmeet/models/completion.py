@@ -46,7 +46,8 @@ def suggest_cards(decks: DataFrame, cores: DataFrame) -> DataFrame:
     state = materialize(cores.selectExpr("core", "string(NULL) AS suggestion"))
     for sizes in CONTEXT_SIZES:
         found = _vote(examples, state.where("suggestion IS NULL").select("core"), sizes)
-        state = materialize(state.join(found, "core", "left").selectExpr("core", "coalesce(suggestion, card) suggestion"))
+        filled = state.join(found, "core", "left").selectExpr("core", "coalesce(suggestion, card) AS suggestion")
+        state = materialize(filled)
 
     # A core holds seven cards, so one of the eight most played is always free.
     played = examples.groupBy("card").agg(*sums("seats")).orderBy(F.desc("seats"), "card")

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckmeet.functions import exprs, let
-from deckmeet.functions.decks import CARDS_PER_DECK
 from deckmeet.operators.card_sets import count_card_sets, with_one_card_out
 from deckmeet.operators.deck_counts import count_decks
 from deckmeet.operators.frames import scalar, top_per_group, with_both_ends
@@ -21,7 +20,9 @@ from deckmeet.sources.tables import empty_table
 DIMENSIONS = 32
 
 # The most played cards serve as the context that every card is described by.
-CONTEXT_CARDS = 64 * CARDS_PER_DECK
+CONTEXT_CARDS = 512
+
+_RESULT = "card string, seats bigint, vector array<double>, substitute string, similarity double, together double"
 
 
 def card_vectors(archive: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
@@ -35,8 +36,7 @@ def card_vectors(archive: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     cards = sets.where("size = 1").selectExpr("archetype AS card", "seats")
     context = [row.card for row in cards.orderBy(F.desc("seats"), "card").take(CONTEXT_CARDS)]
     if len(context) < 2:
-        schema = "card string, seats bigint, vector array<double>, substitute string, similarity double, together double"
-        return empty_table(archive.sparkSession, schema)
+        return empty_table(archive.sparkSession, _RESULT)
 
     pairs = with_one_card_out(sets.where("size = 2"), "archetype").selectExpr("card source", "core target", "seats")
     company = materialize(
@@ -67,7 +67,8 @@ def _principal_components(cards: DataFrame, company: DataFrame, context: list[st
 
 
 def _substitutes(vectors: DataFrame, company: DataFrame, context: list[str]) -> DataFrame:
-    options = scalar(vectors.where(F.col("card").isin(context)), "collect_list(struct(card AS other, vector AS toward))")
+    common = vectors.where(F.col("card").isin(context))
+    options = scalar(common, "collect_list(struct(card AS other, vector AS toward))")
     cosine = "aggregate(zip_with(vector, toward, (a, b) -> a * b), 0d, (total, x) -> total + x)"
     rated = (
         vectors.withColumn("options", options)

@@ -11,13 +11,17 @@ from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
-from deckmeet.sources.scratch import scratch_folder
+from deckmeet.sources.scratch import materialize_measuring, release, scratch_folder
 
 
-def with_features(rows: DataFrame, numbers: Sequence[str], token_features: int) -> DataFrame:
-    """Add the ``features`` vector from numeric columns and the array column ``tokens``."""
+def with_features(rows: DataFrame, token_features: int, numbers: Sequence[str] = ()) -> DataFrame:
+    """Add the ``features`` vector from the array column ``tokens`` and any numeric columns."""
     hashed = HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=token_features).transform(rows)
-    return VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features").transform(hashed).drop("hashed")
+    if not numbers:
+        return hashed.withColumnRenamed("hashed", "features")
+    assembled = VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features").transform(hashed)
+    # The assembler names every feature in the column's metadata, which each task would then have to load.
+    return assembled.withMetadata("features", {}).drop("hashed")
 
 
 def with_probability(training: DataFrame, scored: DataFrame, penalty: float, passes: int) -> DataFrame:
@@ -26,12 +30,13 @@ def with_probability(training: DataFrame, scored: DataFrame, penalty: float, pas
     ``penalty`` is the precision of a normal prior on each weight, so its pull fades as the data grow. The
     classes are balanced by construction, and without training rows the answer is one half.
     """
-    examples = training.count()
-    if not examples:
+    examples, measured = materialize_measuring(training.select("label", "features"), "count(*) AS examples")
+    if not measured.examples:
         return scored.selectExpr("*", "0.5d AS p")
-    learner = LogisticRegression(regParam=penalty / examples, standardization=False, maxIter=passes, tol=1e-5)
+    learner = LogisticRegression(regParam=penalty / measured.examples, standardization=False, maxIter=passes, tol=1e-4)
     # The stored model leaves its training summary behind, which holds the session and cannot go to executors.
     folder = scratch_folder(training.sparkSession)
-    learner.fit(training).save(folder)
+    learner.fit(examples).save(folder)
+    release(examples)
     predicted = LogisticRegressionModel.load(folder).transform(scored)
     return predicted.select(*scored.columns, vector_to_array("probability")[1].alias("p"))

@@ -59,10 +59,10 @@ def recommend(archive: DataFrame, places: int = 3, seed: int = 0) -> DataFrame:
             for row, tried in enumerate(batch.tried):
                 scores[row, [] if tried is None else tried] = -np.inf
             best = np.argsort(-scores, axis=1, kind="stable")[:, :places]
-            rows, places_taken = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
-            items = best[rows, places_taken]
-            tags = batch.utag.to_numpy()[rows]
-            yield pd.DataFrame({"utag": tags, "position": places_taken + 1, "deck": names[items], "score": scores[rows, items]})
+            for position, items in enumerate(best.T, start=1):
+                score = scores[np.arange(len(batch)), items]
+                picks = pd.DataFrame({"utag": batch.utag, "position": position, "deck": names[items], "score": score})
+                yield picks[np.isfinite(score)]
 
     tried = ratings.groupBy("id").agg(*exprs("collect_list(item) AS tried"))
     return players.join(model.userFactors, "id", "left").join(tried, "id", "left").mapInPandas(best_untried, _RESULT)

@@ -34,12 +34,13 @@ def detect_deck_aware_pairing(archive: DataFrame, seed: int = 0, band: int = TRO
     pairings = (
         spread(trials, "match_id")
         .selectExpr("*", "stack(2, 1d, deck1, 0d, decoy) AS (label, rival)")
-        .selectExpr("*", f"{cards('deck0')} AS own_cards", f"{cards('rival')} AS rival_cards")
+        .selectExpr("*", f"inline(array(struct({cards('deck0')}, {cards('rival')}))) AS (own_cards, rival_cards)")
     )
-    facing = "flatten(transform(own_cards, a -> transform(rival_cards, b -> hash(game_mode, least(a, b), greatest(a, b)))))"
+    card_pair = "hash(game_mode, least(a, b), greatest(a, b))"
+    facing = f"flatten(transform(own_cards, a -> transform(rival_cards, b -> {card_pair})))"
     # The overlap is repeated so that one token can outweigh the 64 card pairs under the same penalty.
     overlap = "array_repeat(hash(game_mode, size(array_intersect(own_cards, rival_cards))), 8)"
-    examples = with_features(pairings.selectExpr("*", f"{facing} || {overlap} AS tokens"), [], _TOKEN_FEATURES)
+    examples = with_features(pairings.selectExpr("*", f"{facing} || {overlap} AS tokens"), _TOKEN_FEATURES)
     scored = with_probability(examples.where("NOT held_out"), examples.where("held_out"), _PENALTY, _PASSES)
     return (
         scored.groupBy("game_mode", "match_id")
@@ -78,10 +79,7 @@ def _with_decoys(archive: DataFrame, seed: int, band: int) -> DataFrame:
     groups = archive.count() // _GROUP_ROWS + 1
     players = "least(utag0, utag1), greatest(utag0, utag1), if(utag0 IS NULL AND utag1 IS NULL, match_id, 0)"
     ring = f"OVER (PARTITION BY game_mode, band0, band1, held_out, pmod(lot, {groups}) ORDER BY lot)"
-    return pairings.selectExpr(
-        "*",
-        f"pmod(xxhash64({seed}, {players}), 100) < {HELD_OUT_PERCENT} AS held_out",
-        f"xxhash64({seed}, match_id) AS lot",
-    ).selectExpr(
-        "match_id", "game_mode", "held_out", "deck0", "deck1", f"coalesce(lead(deck1) {ring}, first(deck1) {ring}) decoy"
-    )
+    held_out = f"pmod(xxhash64({seed}, {players}), 100) < {HELD_OUT_PERCENT} AS held_out"
+    decoy = f"coalesce(lead(deck1) {ring}, first(deck1) {ring}) AS decoy"
+    drawn = pairings.selectExpr("*", held_out, f"xxhash64({seed}, match_id) AS lot")
+    return drawn.selectExpr("match_id", "game_mode", "held_out", "deck0", "deck1", decoy)

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 
 from deckmeet.functions.decks import CARDS_PER_DECK, CARD_LENGTH, card_at
 from deckmeet.models.features import with_features, with_probability
+from deckmeet.operators.frames import use_all_cores
 from deckmeet.operators.matches import deck_matches
 
 # Player fields that enter as the difference between the seats, with the size of an ordinary difference.
 STANDING_SCALES = {"trophies": 1000, "exp": 10, "league": 2, "bestleague": 2, "strength": 1}
 
 _LARGEST_LEAD = 6
-_TOKEN_FEATURES = 2**14
+_TOKEN_FEATURES = 2**12
 _PENALTY = 200
 _PASSES = 30
 _LEAST_PROBABILITY = 1e-6
@@ -22,12 +23,13 @@ def predict_winners(archive: DataFrame, cutoff: str) -> DataFrame:
     The model is a logistic regression on the leads in standing and on each side's cards, tower and number
     of upgrades. Every training match is also shown with its seats swapped, so both sides share evidence.
     """
-    matches = deck_matches(archive.where("winner IN (0, 1)"), "evo", "tower", *STANDING_SCALES)
+    matches = use_all_cores(deck_matches(archive.where("winner IN (0, 1)"), "evo", "tower", *STANDING_SCALES))
     is_earlier = f"played_at < TIMESTAMP_NTZ'{cutoff}'"
     training = _seen_from(matches.where(is_earlier).selectExpr("*", "explode(array(0, 1)) AS side"))
     later = _seen_from(matches.where(f"NOT {is_earlier}").selectExpr("*", "0 AS side"))
     bounded = f"greatest({_LEAST_PROBABILITY}d, least(1 - {_LEAST_PROBABILITY}d, p))"
-    return with_probability(training, later, _PENALTY, _PASSES).selectExpr("match_id", "winner", f"{bounded} AS p_seat0")
+    predicted = with_probability(training, later, _PENALTY, _PASSES)
+    return predicted.selectExpr("match_id", "winner", f"{bounded} AS p_seat0")
 
 
 def _seen_from(matches: DataFrame) -> DataFrame:
@@ -40,8 +42,8 @@ def _seen_from(matches: DataFrame) -> DataFrame:
     for seat in (0, 1):
         traits = [card_at(f"deck{seat}", slot) for slot in range(CARDS_PER_DECK)]
         traits += [f"'tower', tower{seat}", f"'upgrades', length(evo{seat}) div {CARD_LENGTH}"]
-        tokens += [f"concat_ws(':', if(side = {seat}, 'own', 'rival'), {trait})" for trait in traits]
+        tokens += [f"hash(side = {seat}, {trait})" for trait in traits]
     described = matches.selectExpr(
         "match_id", "winner", "double(winner = side) AS label", *leads, f"array({', '.join(tokens)}) AS tokens"
     )
-    return with_features(described, list(STANDING_SCALES), _TOKEN_FEATURES)
+    return with_features(described, _TOKEN_FEATURES, list(STANDING_SCALES))

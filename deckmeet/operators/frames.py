@@ -19,6 +19,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def use_all_cores(scanned: DataFrame) -> DataFrame:
+    """Deal a scan out to all cores ahead of costly work per row, if it has too few splits to keep them busy.
+
+    A large table has splits enough and is returned as it is.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if 2 * scanned.rdd.getNumPartitions() < cores else scanned
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, limit: int) -> DataFrame:
     """The first ``limit`` rows of each group in a SQL ``order``, with their ``position`` from 1.
 

@@ -35,41 +35,47 @@ def size_totals(nodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return nodes.groupBy(*by, "size").agg(*exprs("sum(count) AS size_total"))
 
 
+def with_size_total(rows: DataFrame, nodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Give rows the ``size_total`` of their size among the nodes."""
+    totals = size_totals(nodes, by)
+    if by:
+        return rows.join(materialize(totals), [*by, "size"])
+    # A join on the size alone would send all rows to a handful of tasks, so the few totals become a map.
+    lookup = scalar(totals, "map_from_entries(collect_list(struct(size, size_total)))")
+    return rows.withColumn("totals", lookup).selectExpr(*rows.columns, "totals[size] AS size_total")
+
+
 def frequent_edges(graph: Graph, min_count: int = MIN_COUNT, by: Sequence[str] = ()) -> DataFrame:
-    """The edges between two frequent nodes, with ``count_source`` and ``count_target``.
+    """The edges between two frequent nodes, with ``count_source``, ``count_target`` and ``size_total``.
 
     An archetype listed on several node rows takes its largest count. The node table grows with the data,
     so it is stored first: Spark broadcasts it only if its measured size allows, and otherwise shuffles
     both sides and splits the partitions of popular archetypes.
     """
-    counts = frequent_nodes(graph.nodes, min_count).groupBy(*by, "archetype").agg(*exprs("max(count) AS count"))
-    return with_both_ends(graph.edges, materialize(counts), "archetype", "count", by=by)
-
-
-def with_prediction(edges: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Complete edges that carry both node counts to report rows."""
-    expected = prediction("count_source", "count_target", "size_total")
-    return edges.join(totals, [*by, "size"]).selectExpr(*by, "size", *REPORT_COLUMNS[:-1], f"{expected} AS prediction")
+    frequent = frequent_nodes(graph.nodes, min_count).groupBy(*by, "size", "archetype")
+    ends = materialize(with_size_total(frequent.agg(*exprs("max(count) AS count")), graph.nodes, by))
+    edges = with_both_ends(graph.edges, ends, "archetype", "count", "size_total", by=by)
+    return edges.withColumnRenamed("size_total_source", "size_total").drop("size_total_target")
 
 
 def report_of_graph(graph: Graph, min_count: int = MIN_COUNT, by: Sequence[str] = ()) -> DataFrame:
     """The report of a graph, or of several graphs told apart by the ``by`` columns."""
-    return with_prediction(frequent_edges(graph, min_count, by), size_totals(graph.nodes, by), by)
+    return _with_prediction(frequent_edges(graph, min_count, by), "size_total", by)
 
 
 def full_deck_report(tables: DeckTables, min_count: int = MIN_COUNT, by: Sequence[str] = ()) -> DataFrame:
     """The report on full decks."""
-    nodes = count_nodes(tables.decks, by=by)
-    frequent = frequent_nodes(nodes, min_count)
-    edges = with_both_ends(full_deck_edges(tables.pairs, by), frequent, "archetype", "count", by=by)
-    return with_prediction(edges, size_totals(nodes, by), by)
+    return report_of_graph(Graph(count_nodes(tables.decks, by=by), full_deck_edges(tables.pairs, by)), min_count, by)
 
 
 def sub_deck_report(tables: DeckTables, min_size: int, min_count: int = MIN_COUNT) -> DataFrame:
     """The report from ``min_size`` cards up, without building the edges that it would discard."""
     sizes = sizes_from(min_size)
     edges = member_edges(tables, twin_groups(tables.decks, sizes, min_count), sizes)
-    expected = prediction("count_source", "count_target", f"(all_seats * {archetypes_per_deck('size')})")
-    return edges.withColumn("all_seats", scalar(tables.decks, "sum(seats)")).selectExpr(
-        "size", *REPORT_COLUMNS[:-1], f"{expected} AS prediction"
-    )
+    edges = edges.withColumn("all_seats", scalar(tables.decks, "sum(seats)"))
+    return _with_prediction(edges, f"(all_seats * {archetypes_per_deck('size')})")
+
+
+def _with_prediction(edges: DataFrame, size_total: str, by: Sequence[str] = ()) -> DataFrame:
+    expected = prediction("count_source", "count_target", size_total)
+    return edges.selectExpr(*by, "size", *REPORT_COLUMNS[:-1], f"{expected} AS prediction")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deckmeet.analytics import feed_quality
 from deckmeet.jobs import archive, feed, incremental, matchups
 from deckmeet.operators import corroboration, dedup, validation
+from deckmeet.operators.frames import use_all_cores
 from deckmeet.operators.validation import PAIR_KEY
 from deckmeet.plans import exports
 from deckmeet.sources.lines import read_lines
@@ -49,7 +50,7 @@ def quality_counters(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def parse_match_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     """Decode the accepted lines into typed rows, one per seat."""
-    return validation.report_seats(_reports(spark, table_dir))
+    return validation.report_seats(validation.accepted_reports(use_all_cores(_lines(spark, table_dir))))
 
 
 def append_to_archive(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -93,7 +94,17 @@ def report_bursts(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def json_field_census(spark: SparkSession, table_dir: str) -> DataFrame:
     """List the keys and value types that the feed really holds, to catch changes of schema."""
-    return feed_quality.field_census(_lines(spark, table_dir))
+    return feed_quality.field_census(use_all_cores(_lines(spark, table_dir)))
+
+
+def reporter_quality(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Count each reporter's lines that were rejected, kept, repeated, or at odds with the kept report."""
+    return feed_quality.rate_reporters(_lines(spark, table_dir))
+
+
+def delivery_delays(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Show what share of the lines has arrived a minute, an hour or some days after the match."""
+    return feed_quality.delivery_delays(_lines(spark, table_dir))
 
 
 def scan_matches(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -13,6 +13,11 @@ def matchup_chi_square(spark: SparkSession, table_dir: str) -> DataFrame:
     return pairing.chi_square_by_mode(_archive(spark, table_dir))
 
 
+def unbiased_matchup_fit(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Fit meetings on their true expectation in each game mode, counting the pairs that never met too."""
+    return pairing.fit_against_chance(_archive(spark, table_dir))
+
+
 def surprising_matchups(spark: SparkSession, table_dir: str) -> DataFrame:
     """Rank the hundred deck pairs that meet most in excess of chance."""
     return pairing.most_surprising(_archive(spark, table_dir))

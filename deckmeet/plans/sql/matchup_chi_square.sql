@@ -1,14 +1,4 @@
 -- uses: deck_classes
 SELECT game_mode, sum(observed)::BIGINT AS matches, count(DISTINCT source) AS classes,
-    sum(pow(coalesce(observed, 0) - expected, 2) / expected) AS chi_square,
-    count(*) FILTER (source < target) AS degrees_of_freedom
-FROM (
-    SELECT game_mode, a.class AS source, b.class AS target,
-        a.seats * b.seats / a.all_seats / if(a.class = b.class, 2, 1) AS expected
-    FROM classes a JOIN classes b USING (game_mode) WHERE a.class <= b.class
-) LEFT JOIN (
-    SELECT game_mode, source, target, count(*) AS observed
-    FROM (SELECT game_mode, min(class) AS source, max(class) AS target FROM classed GROUP BY game_mode, match_id)
-    GROUP BY ALL
-) USING (game_mode, source, target)
-GROUP BY game_mode
+    sum(pow(observed - expected, 2) / expected) AS chi_square, count(*) FILTER (source < target) AS degrees_of_freedom
+FROM class_pairs GROUP BY game_mode

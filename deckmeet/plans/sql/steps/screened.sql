@@ -13,7 +13,8 @@ line_values AS (
 ),
 decoded AS (
     SELECT *, doc IS NOT NULL AS is_json,
-        CASE WHEN json_type(doc, '$.players') = 'ARRAY' THEN json_array_length(doc, '$.players')::INT END AS player_count,
+        CASE WHEN json_type(doc, '$.players') = 'ARRAY'
+            THEN json_array_length(doc, '$.players')::INT END AS player_count,
         CASE WHEN regexp_full_match(date_text, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,9})?Z')
             AND date_text >= '0001' THEN try_cast(left(rtrim(date_text, 'Z'), 26) AS TIMESTAMP) END AS played_at
     FROM json_lines JOIN (

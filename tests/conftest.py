@@ -20,6 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # A join that the optimizer reduces to a cross join is an error.
+        "spark.sql.crossJoin.enabled": "false",
         # A zone with daylight saving, which no result may depend on.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -43,10 +45,13 @@ class Results:
     def __init__(self, spark: SparkSession, kind: str, table_dir: str, names: Iterable[str]) -> None:
         self.kind = kind
         self.table_dir = table_dir
-        queries = named_queries()
+
+        def compute(name: str) -> pa.Table:
+            return named_queries()[name](spark, table_dir).toArrow()
+
         # On tables this small a query mostly waits, so several run side by side.
         with ThreadPoolExecutor(max_workers=6) as pool:
-            self._results = {name: pool.submit(lambda q: q(spark, table_dir).toArrow(), queries[name]) for name in names}
+            self._results = {name: pool.submit(compute, name) for name in names}
 
     def __getitem__(self, name: str) -> pa.Table:
         return self._results[name].result()

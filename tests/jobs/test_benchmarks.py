@@ -37,7 +37,10 @@ def test_settings_come_from_the_file_name(spark):
 
 def test_an_update_replaces_only_logs_with_new_rows_and_can_be_repeated(spark, logs, tmp_path):
     folder = tmp_path / "summary"
-    stored = ["bench_2M_7_a+b é%20.log;2M;7;ON;Old;1;1;1;1;1;1", "notes.log;0010;0;ON;;12.0;;0.0;9007199254740993.0;1;2\r"]
+    stored = [
+        "bench_2M_7_a+b é%20.log;2M;7;ON;Old;1;1;1;1;1;1",
+        "notes.log;0010;0;ON;;12.0;;0.0;9007199254740993.0;1;2\r",
+    ]
     write_text(folder / "earlier.csv", [";".join(HEADER), *stored])
     for _ in range(2):
         update_summary(logs, str(folder))

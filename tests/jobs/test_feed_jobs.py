@@ -50,8 +50,9 @@ def test_archive_gains_each_new_match_once(spark, tmp_path, monkeypatch):
     first, second = date(2024, 1, 1), date(2024, 1, 2)
     assert rows_of(archive.append_matches(lines, folder)) == [(first, 2, 1, 2, 3), (second, 0, 1, 0, 1)]
     assert rows_of(archive.append_matches(lines, folder)) == [(first, 3, 0, 3, 3), (second, 1, 0, 1, 1)]
-    stored = archive.read_archive(spark, folder).selectExpr("match_id", "game_mode", "players[0].deck", "players[0].trophies")
-    assert rows_of(stored)[2:] == [(2, None, DECK_A, None), (3, "open", "0706050403020100", 30)]
+    stored = archive.read_archive(spark, folder).selectExpr("*", "players[0].deck deck", "players[0].trophies trophies")
+    added = [(2, None, DECK_A, None), (3, "open", "0706050403020100", 30)]
+    assert rows_of(stored, "match_id", "game_mode", "deck", "trophies")[2:] == added
 
 
 @pytest.mark.parametrize("days_per_batch", [1, 3])

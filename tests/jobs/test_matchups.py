@@ -9,7 +9,8 @@ from deckmeet.jobs import matchups
 from tests.builders import ABSENT, DECK_A, DECK_B, DECK_C, line, write_text
 from tests.support import rows_of, text_lines
 
-GAMES = [*[(DECK_A, DECK_B, 0)] * 6, *[(DECK_B, DECK_A, 0)] * 4, (DECK_A, DECK_B, 2), (DECK_A, DECK_A, 0), (DECK_A, DECK_C, 1)]
+GAMES = [(DECK_A, DECK_B, 0)] * 6 + [(DECK_B, DECK_A, 0)] * 4
+GAMES += [(DECK_A, DECK_B, 2), (DECK_A, DECK_A, 0), (DECK_A, DECK_C, 1)]
 CLEAN = [line(60 * number, decks=decks, winner=winner) for number, (*decks, winner) in enumerate(GAMES)]
 # Made-up repeats and broken lines.
 NOISE = [CLEAN[0], line(2, tags=("#P2", "#P1")), "", '{"date":', line(round=ABSENT), line(decks=("00", "01"))]

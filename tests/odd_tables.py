@@ -47,6 +47,8 @@ def _deck(draw: random.Random) -> str:
 def _match_lines(draw: random.Random) -> list[tuple]:
     full = {"utag": "#F", "deck": DECK_A}
     misfits = {"trophies": "many", "exp": 2.5, "league": 2**31, "strength": "NaN", "elixir": 3, "evo": 12, "ctag": [1]}
+    odd_winners = (None, "x", "1", "1.9", -1.9, True, False, [1], {}, 2)
+    bad_times = ("24:00:00Z", "23:59:60Z", "01:00:00+01:00", "01:00:00Z\n", "01:00:00.Z")
     texts = [
         *("", " \t", "42", "null", '"ok"', "[]", "{}", '{"a":', "{'date': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": 01}'),
         f"[{line()}]",
@@ -56,14 +58,15 @@ def _match_lines(draw: random.Random) -> list[tuple]:
         *(line(200 + n, winner=ABSENT, Winner=0) for n in range(2)),
         *(line(300, players=odd) for odd in (None, full, [full], [full, 1], [full, None], [full, {"utag": "#G"}])),
         *(line(310 + n, players=[full, full, extra]) for n, extra in enumerate((full, 7))),
-        *(line(400, decks=(DECK_A, odd)) for odd in (None, "", DECK_A[:14], DECK_A + "0", [DECK_A[:12]], {"a": "12345678"})),
+        *(line(400, decks=(DECK_A, odd)) for odd in (None, "", DECK_A[:14], DECK_A + "0")),
+        *(line(400, decks=(DECK_A, odd)) for odd in ([DECK_A[:12]], {"a": "12345678"})),
         line(410, decks=(DECK_A, 1234567890123456)),
         line(420, decks=("[0123456789abcd]", "{0123456789abcd}")),
-        *(line(500 + 10 * n, winner=odd) for n, odd in enumerate((None, "x", "1", "1.9", -1.9, True, False, [1], {}, 2))),
+        *(line(500 + 10 * n, winner=odd) for n, odd in enumerate(odd_winners)),
         *(line(700, round=odd) for odd in (None, "0", "2", 1.5, "true")),
         *(line(800, tags=(odd, "#P2")) for odd in (None, 17, 1.5, True, [1], {"a": 1}, "[1]")),
         *(line(date=odd) for odd in (None, 5, "2024-01-01", "2024-01-01 00:00:00", "2023-02-29T00:00:00Z")),
-        *(line(date=f"2024-01-01T{odd}") for odd in ("24:00:00Z", "23:59:60Z", "01:00:00+01:00", "01:00:00Z\n", "01:00:00.Z")),
+        *(line(date=f"2024-01-01T{odd}") for odd in bad_times),
         *(line(date=f"2024-02-29T10:00:0{odd}Z") for odd in ("0.000000999", "3.000000001", "3.000001", "6.1234567890")),
         line(900, game=5, mode=None, type="duel", extra={"é": [1]}, players=[full | misfits, full | {"score": -3}]),
     ]
@@ -100,7 +103,8 @@ def _archive(draw: random.Random) -> list[dict]:
     rows += [[player(f"#L{n:02}", deck), player(f"#L{n + 1:02}", DECK_C)] for n, deck in enumerate(chain)]
     whole = player("#P1", DECK_A)
     rows += [None, [], [whole], [whole] * 4, [whole, None], [whole, player("#P2", None)], [whole, player("#P2", "00")]]
-    moments = [890, CLOCK_CHANGE - 1800, CLOCK_CHANGE, CLOCK_CHANGE + 86400, BEFORE_EPOCH, HOLD_OUT - 10, HOLD_OUT + 3590]
+    moments = [890, CLOCK_CHANGE - 1800, CLOCK_CHANGE, CLOCK_CHANGE + 86400, BEFORE_EPOCH]
+    moments += [HOLD_OUT - 10, HOLD_OUT + 3590]
     return [
         {
             "match_id": 5000 - 3 * n,
@@ -117,13 +121,16 @@ def _archive(draw: random.Random) -> list[dict]:
 def _node_lines(draw: random.Random) -> list[tuple]:
     names = [DECK_A, DECK_B, DECK_C, DECK_A + "0", "0010", "1e10", " 0010", "", "x"]
     rows = [(run, f"{name};{draw.choice([0, 9, 10, 201])};1") for run in (1, -2) for name in names for _ in range(2)]
-    damaged = ["", ";", "aa", "aa;10", "aa;10;", "aa;n/a;1", "aa;-10;1", "aa; 10;1", "bb;12;n/a", "cc;012;;x", "dd;11;2;x"]
+    damaged = ["", ";", "aa", "aa;10", "aa;10;", "aa;n/a;1", "aa;-10;1", "aa; 10;1"]
+    damaged += ["bb;12;n/a", "cc;012;;x", "dd;11;2;x"]
     return [*rows, *((1, text) for text in damaged), (2**40, f"{DECK_A};4000000000;7"), (3, "")]
 
 
 def _edge_lines(draw: random.Random) -> list[tuple]:
     names = [DECK_A, DECK_B, DECK_C, "0010", "1e10", "", "bb", "cc", "unknown"]
-    rows = [(draw.choice([1, -2]), f"{draw.choice(names)};{draw.choice(names)};{draw.randrange(9)};1") for _ in range(90)]
+    rows = [
+        (draw.choice([1, -2]), f"{draw.choice(names)};{draw.choice(names)};{draw.randrange(9)};1") for _ in range(90)
+    ]
     damaged = ["", ";;;", "bb;cc;1", "bb;cc;1;", "bb;cc;n/a;1", "bb;cc;1;n/a", "bb;cc;1.0;1", "bb;cc;3;2;x;;"]
     return [*rows, *((1, text) for text in damaged), (2**40, f"{DECK_A};{DECK_A};2000000000;3"), (4, "aa;bb;1;1")]
 

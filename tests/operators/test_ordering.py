@@ -30,7 +30,11 @@ def test_positions_follow_the_order_and_a_large_key_is_split(rows):
 
 
 def test_preceding_aggregates_carry_over_chunks(rows):
-    aggregates = {"total": ("sum", "at_us"), "first": ("min", "at_us"), "rare": ("max", "if(at_us < -850, at_us, NULL)")}
+    aggregates = {
+        "total": ("sum", "at_us"),
+        "first": ("min", "at_us"),
+        "rare": ("max", "if(at_us < -850, at_us, NULL)"),
+    }
     found = with_preceding(number_rows(rows, "key", "at_us"), ["key"], **aggregates)
     expected, seen = [], defaultdict(list)
     for key, value in ROWS:

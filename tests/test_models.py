@@ -82,7 +82,10 @@ def test_cards_that_fill_the_same_slot_are_each_others_substitutes(spark):
 
 def test_a_bot_and_two_win_traders_score_highest(spark):
     draw, people = random.Random(2), [f"#{n}" for n in range(80)]
-    rows = [match(winner=draw.randrange(2), seconds=draw.randrange(9 * DAY), tags=draw.sample(people, 2)) for _ in range(900)]
+    rows = [
+        match(winner=draw.randrange(2), seconds=draw.randrange(9 * DAY), tags=draw.sample(people, 2))
+        for _ in range(900)
+    ]
     rows += [match(winner=n % 2, seconds=1800 * n, tags=("#bot", draw.choice(people))) for n in range(200)]
     rows += [match(winner=0, seconds=DAY * (n % 9), tags=("#buyer", "#seller")) for n in range(30)]
     highest = rows_of(score_accounts(archive_frame(spark, rows)), "score", "utag", "main_trait")[-3:]
