@@ -57,8 +57,7 @@ def daily_ratings(archive: DataFrame, step: float = DAILY_STEP) -> DataFrame:
     score = "CASE winner WHEN 0 THEN int(utag0 < utag1) WHEN 1 THEN int(utag0 > utag1) ELSE 0.5d END"
     games = player_matches(archive).groupBy(*exprs("date(played_at) AS day", *_ENDS))
     games = games.agg(*exprs("count(*) AS played", f"sum({score}) AS score"))
-    # Stored in day order, so that a day's scan skips the other days' data.
-    games = materialize(games.orderBy("day", "source", "target"))
+    games = materialize(games.hint("rebalance", "day"), partition_by="day")
     players = games.selectExpr("explode(array(source, target)) AS utag").distinct()
     ratings = materialize(players.selectExpr("utag", "0L AS matches", "0L AS days", f"{START_RATING}d AS rating"))
 

@@ -6,12 +6,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deckmeet.jobs import benchmarks, feed, graphs, matchups
+from deckmeet.jobs import archive, benchmarks, feed, graphs, incremental, matchups
 from deckmeet.operators.fit import fit_by_size, fit_reports
 from deckmeet.plans import named_queries
 from deckmeet.session import build_session
+from deckmeet.sources.lines import read_lines
 from deckmeet.sources.log_files import read_logs
 from deckmeet.sources.report_files import read_report
+from deckmeet.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -55,6 +57,32 @@ def _corroborate(spark: SparkSession, arguments: argparse.Namespace) -> None:
     feed.keep_corroborated(spark, arguments.input, arguments.output)
 
 
+def _quarantine(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Split raw lines into accepted and rejected ones, and count the reasons."""
+    return feed.quarantine(read_lines(spark, arguments.input), arguments.output).groupBy("reason").count()
+
+
+def _sample(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Cut a sample of a tenth of the feed, and one of a hundredth inside it."""
+    feed.cut_samples(read_lines(spark, arguments.input), arguments.output, arguments.seed)
+
+
+def _archive(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Clean raw lines and add the new matches to an archive folder."""
+    return archive.append_matches(read_lines(spark, arguments.input), arguments.archive).orderBy("day", ascending=False)
+
+
+def _daily(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Apply the new days of a table folder's match lines to the stored clean matches, graph and report."""
+    incremental.apply_deliveries(read_table(spark, arguments.tables, "match_lines"), arguments.output)
+    return incremental.delivery_figures(spark, arguments.output).orderBy("day", ascending=False)
+
+
+def _merge(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Add the matches of a table folder's archive to stored graphs."""
+    graphs.merge_runs(arguments.graph, read_table(spark, arguments.tables, "match_archive"), arguments.output)
+
+
 def _report_runs(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Write the report of each run in a folder of node and edge files."""
     graphs.report_runs(spark, arguments.graph, arguments.output)
@@ -99,6 +127,11 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--distinct-cards", action="store_true", help="reject decks that hold a card twice")
     add("fit", _fit, "report")
     add("corroborate", _corroborate, "input", "output")
+    add("quarantine", _quarantine, "input", "output")
+    add("sample", _sample, "input", "output").add_argument("--seed", type=int, default=0)
+    add("archive", _archive, "input", "archive")
+    add("daily", _daily, "tables", "output")
+    add("merge", _merge, "graph", "tables", "output")
     add("report-runs", _report_runs, "graph", "output")
     add("metrics", _metrics, "logs", "summary")
     query = add("query", _query)

@@ -14,14 +14,9 @@ def strict_json(text: str, schema: str) -> str:
 
 
 def json_type(value: str) -> str:
-    """One of ``string``, ``number``, ``boolean``, ``null``, ``array`` and ``object``."""
-    return f"""CASE left(schema_of_variant({value}), 4)
-        WHEN 'STRI' THEN 'string'
-        WHEN 'BOOL' THEN 'boolean'
-        WHEN 'VOID' THEN 'null'
-        WHEN 'ARRA' THEN 'array'
-        WHEN 'OBJE' THEN 'object'
-        ELSE if({value} IS NULL, NULL, 'number') END"""
+    """One of ``string``, ``number``, ``boolean``, ``null``, ``array`` and ``object``, for a value that is there."""
+    names = "map('STRI', 'string', 'BOOL', 'boolean', 'VOID', 'null', 'ARRA', 'array', 'OBJE', 'object')"
+    return f"coalesce({names}[left(schema_of_variant({value}), 4)], 'number')"
 
 
 def lenient_text(value: str, document: str, path: str) -> str:

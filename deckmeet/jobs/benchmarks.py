@@ -9,7 +9,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deckmeet.operators.job_metrics import extract_job_metrics, upsert_metrics, with_run_settings
+from deckmeet.operators.job_metrics import job_sections, log_sections, upsert_metrics
 from deckmeet.operators.measuring import measure_during
 from deckmeet.sources.batches import Batches
 from deckmeet.sources.lines import write_lines
@@ -23,12 +23,13 @@ PREVIEW_ROWS = 10
 
 def mine_logs(logs: DataFrame, output: str) -> DataFrame:
     """Extract and return the job rows of logs, and list badly named logs as text under ``output/misnamed``."""
-    misnamed = with_run_settings(logs).where("NOT well_named").selectExpr("log_file AS raw")
+    sections = materialize(log_sections(logs))
+    misnamed = sections.where("job_no = 0 AND NOT well_named").selectExpr("log_file AS raw")
     listing = f"{output}/misnamed"
     count, example = measure_during(lambda names: write_lines(names, listing), misnamed, "count(*) n", "min(raw) one")
     if count:
         log.warning("%d logs, such as %s, are not named PREFIX_DATASET_MINSIZE.log; see %s", count, example, listing)
-    return materialize(extract_job_metrics(logs))
+    return job_sections(sections)
 
 
 def update_summary(logs: DataFrame, summary_folder: str) -> DataFrame:

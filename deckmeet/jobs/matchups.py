@@ -160,6 +160,6 @@ def _run_stage(
             raise ValueError(f"{folder} was made with {stored}, not {recipe}; choose another output folder")
         log.info("keeping %s, which is finished", folder)
         return
-    with folders.writing(spark, folder) as facts:
+    with folders.writing(spark, folder, redo=True) as facts:
         facts.update(recipe=recipe, counters=work() or {})
     log.info("wrote %s %s", folder, facts["counters"] or "")

@@ -12,6 +12,7 @@ from deckmeet.operators.deck_counts import count_decks
 from deckmeet.operators.matches import deck_matches
 from deckmeet.operators.ordering import number_rows
 from deckmeet.operators.report import MIN_COUNT
+from deckmeet.session import task_count
 from deckmeet.sources.scratch import materialize, materialize_measuring
 from deckmeet.sources.tables import empty_table
 
@@ -45,11 +46,8 @@ def recommend(archive: DataFrame, places: int = 3, seed: int = 0) -> DataFrame:
     ratings = materialize(
         usage.join(catalogue, "deck").join(players, "utag").selectExpr("id", "item", "log1p(seats + wins) AS rating")
     )
-    blocks = archive.sparkSession.sparkContext.defaultParallelism
-    learner = ALS(
-        userCol="id", implicitPrefs=True, alpha=10, regParam=0.3, rank=_FACTORS, maxIter=_PASSES, seed=seed
-    ).setNumBlocks(blocks)
-    model = learner.fit(ratings)
+    learner = ALS(userCol="id", implicitPrefs=True, alpha=10, regParam=0.3, rank=_FACTORS, maxIter=_PASSES, seed=seed)
+    model = learner.setNumBlocks(task_count(archive.sparkSession)).fit(ratings)
     deck_factors = np.array([row.features for row in model.itemFactors.orderBy("id").collect()])
     mean_taste = np.array(model.userFactors.selectExpr(*(f"avg(features[{i}])" for i in range(_FACTORS))).first())
 

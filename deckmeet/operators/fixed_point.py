@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame
 
 from deckmeet.sources.scratch import materialize_measuring, release
 
+# If a squared residual is this many times the best one remembered, the history misleads and is dropped.
+_OVERSHOOT = 4
+
 
 def solve_fixed_point(
     start: DataFrame,
@@ -30,33 +33,36 @@ def solve_fixed_point(
     value, over the old ``value`` and the gathered columns, which are null where there is no row. The
     tolerance is relative for values above 1. Raises ``ArithmeticError`` rather than return early.
     """
-    state, stored = start, start
-    remembered: list[int] = []
-    products: dict[tuple[int, int], float] = {}
-    for number in range(max_passes):
-        history = [f"{name}_{earlier}" for earlier in remembered for name in ("result", "residual")]
-        remembered.append(number)
+    # Each row remembers its latest results and residuals, newest first.
+    state = start.selectExpr(key, "value", "array() AS results", "array() AS residuals")
+    measures = [
+        "coalesce(max(abs(residuals[0]) / greatest(1d, abs(results[0]))), 0) AS error",
+        *(f"sum(residuals[0] * get(residuals, {age})) AS product{age}" for age in range(memory)),
+    ]
+    products, previous = np.empty((0, 0)), state
+    for _ in range(max_passes):
+        kept = len(products)
         updated = state.hint("shuffle_hash").join(gather(state.select(key, "value")), key, "left")
-        table, measured = materialize_measuring(
-            updated.selectExpr(key, *history, f"{update} AS result_{number}", f"{update} - value AS residual_{number}"),
-            f"max(abs(residual_{number}) / greatest(1d, abs(result_{number}))) AS error",
-            *(f"sum(residual_{earlier} * residual_{number}) AS product_{earlier}" for earlier in remembered),
+        table, (error, *newest) = materialize_measuring(
+            updated.selectExpr(
+                key,
+                f"array({update}) || slice(results, 1, {kept}) AS results",
+                f"array({update} - value) || slice(residuals, 1, {kept}) AS residuals",
+            ),
+            *measures,
         )
-        if stored is not start:
-            release(stored)
-        stored = table
-        if measured.error is None or measured.error <= tolerance:
-            return stored.selectExpr(key, f"result_{number} AS value")
+        release(previous)
+        if error <= tolerance:
+            return table.selectExpr(key, "results[0] AS value")
 
-        for earlier in remembered:
-            products[earlier, number] = products[number, earlier] = measured[f"product_{earlier}"]
-        if products[number, number] > 4 * min(products[earlier, earlier] for earlier in remembered):
-            # The last mix overshot: forget the history and take a plain step.
-            remembered = [number]
-        weights = _mixing_weights(np.array([[products[a, b] for a in remembered] for b in remembered]))
-        mix = " + ".join(f"{weight!r}d * result_{n}" for n, weight in zip(remembered, weights, strict=True))
-        state = stored.selectExpr("*", f"{mix} AS value")
-        remembered = remembered[max(0, len(remembered) + 1 - memory) :]
+        products = np.pad(products, (1, 0))
+        products[0, :] = products[:, 0] = newest[: kept + 1]
+        if products[0, 0] > _OVERSHOOT * products.diagonal().min():
+            products = products[:1, :1]
+        weights = f"array({', '.join(f'{weight!r}d' for weight in _mixing_weights(products))})"
+        mix = f"aggregate(transform({weights}, (weight, age) -> weight * results[age]), 0d, (a, b) -> a + b)"
+        state, previous = table.selectExpr("*", f"{mix} AS value"), table
+        products = products[: memory - 1, : memory - 1]
     raise ArithmeticError(f"no fixed point within {max_passes} passes")
 
 

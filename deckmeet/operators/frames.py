@@ -4,6 +4,8 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 
+from deckmeet.session import task_count
+
 
 def scalar(rows: DataFrame, aggregate: str) -> Column:
     """One SQL aggregate over all rows, as a subquery that any other DataFrame can use as a column."""
@@ -16,7 +18,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution sizes tasks by their input, and would hand a small input with a large output to
     a single task.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def use_all_cores(scanned: DataFrame) -> DataFrame:

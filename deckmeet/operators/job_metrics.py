@@ -41,8 +41,8 @@ def with_run_settings(logs: DataFrame) -> DataFrame:
     )
 
 
-def extract_job_metrics(logs: DataFrame) -> DataFrame:
-    """One row per job section of each log, numbered by ``job_no``. Text before the first job is ignored.
+def log_sections(logs: DataFrame) -> DataFrame:
+    """One row per section of each log, numbered by ``job_no``; number 0 is the text before the first job.
 
     The job's name is the section's first non-blank line. A counter takes its first value, or else 0.
     """
@@ -53,11 +53,20 @@ def extract_job_metrics(logs: DataFrame) -> DataFrame:
     return (
         with_run_settings(logs)
         .selectExpr("*", f"posexplode(split(log_text, '{JOB_MARKER}')) AS (job_no, section)")
-        .where("job_no > 0")
-        .selectExpr("log_file", "job_no", *RUN_SETTINGS, f"{_FIRST_LINE} AS job_name", *counters)
+        .selectExpr("log_file", "well_named", "job_no", *RUN_SETTINGS, f"{_FIRST_LINE} AS job_name", *counters)
     )
 
 
+def job_sections(sections: DataFrame) -> DataFrame:
+    """The ``log_sections`` that are jobs."""
+    return sections.where("job_no > 0").drop("well_named")
+
+
+def extract_job_metrics(logs: DataFrame) -> DataFrame:
+    """One row per job of each log, with the run's settings and the job's name and counters."""
+    return job_sections(log_sections(logs))
+
+
 def upsert_metrics(stored: DataFrame, new: DataFrame) -> DataFrame:
     """All new rows, and the stored rows of the logs that have no new row."""
     kept = stored.join(new.select("log_file").distinct(), "log_file", "left_anti")

@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame
 from deckmeet.functions import exprs
 from deckmeet.sources.scratch import materialize
 
+# Chunks are hashed to tasks, and several smaller ones per task even out better than one.
+_CHUNKS_PER_PARTITION = 8
+
 # How the value of an aggregate over earlier chunks combines with its value inside the chunk.
 _COMBINE = {"sum": "coalesce({0}, 0) + coalesce({1}, 0)", "min": "least({0}, {1})", "max": "greatest({0}, {1})"}
 
@@ -20,21 +23,22 @@ def number_rows(rows: DataFrame, *order: str | Column) -> DataFrame:
     """Add each row's ``position`` in the order, from 1, and the ``chunk`` it falls in.
 
     Range partitioning samples its bounds, so the sorted rows are stored before anything is derived from
-    them. Only one row per chunk is collected.
+    them. Only one row per partition is collected.
     """
     stored = materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .selectExpr("*", "spark_partition_id() AS chunk", "monotonically_increasing_id() AS serial")
+        .selectExpr("*", "spark_partition_id() AS part", "monotonically_increasing_id() AS serial")
     )
-    sizes = stored.groupBy("chunk").agg(*exprs("min(serial)", "count(*)")).collect()
-    shifts = [0] * (max((chunk for chunk, _, _ in sizes), default=0) + 1)
-    position = 1
-    for chunk, first_serial, size in sorted(sizes):
-        shifts[chunk] = position - first_serial
-        position += size
-    shift = f"array({', '.join(f'{value}L' for value in shifts)})[chunk]"
-    return stored.selectExpr("* EXCEPT (serial)", f"serial + {shift} AS position")
+    parts = sorted(stored.groupBy("part").agg(*exprs("min(serial)", "count(*)")).collect())
+    shifts = [0] * (parts[-1].part + 1 if parts else 1)
+    total = 0
+    for part, first_serial, size in parts:
+        shifts[part] = total + 1 - first_serial
+        total += size
+    position = f"serial + array({', '.join(f'{shift}L' for shift in shifts)})[part] AS position"
+    chunk_rows = total // (_CHUNKS_PER_PARTITION * len(shifts)) + 1
+    return stored.selectExpr("* EXCEPT (part, serial)", position, f"position div {chunk_rows} AS chunk")
 
 
 def with_preceding(numbered: DataFrame, keys: Sequence[str], **aggregates: tuple[str, str]) -> DataFrame:

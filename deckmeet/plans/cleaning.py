@@ -9,31 +9,32 @@ from deckmeet.operators.frames import use_all_cores
 from deckmeet.operators.validation import PAIR_KEY
 from deckmeet.plans import exports
 from deckmeet.sources.lines import read_lines
-from deckmeet.sources.scratch import scratch_folder
+from deckmeet.sources.scratch import scratch_folder, temporary_scratch
 from deckmeet.sources.tables import read_table
 
+_CLEAN_COLUMNS = (*PAIR_KEY, "played_at", "raw")
+
 
 def clean_matches(spark: SparkSession, table_dir: str) -> DataFrame:
     """Run the cleaning stage: validate raw lines and keep one report of each match."""
-    return _cleaned(spark, table_dir, matchups.Settings())
+    return _cleaned(spark, table_dir, matchups.Settings()).select(*_CLEAN_COLUMNS)
 
 
 def clean_matches_distinct_cards(spark: SparkSession, table_dir: str) -> DataFrame:
     """Run the cleaning stage with the optional rule that no deck may hold a card twice."""
-    return _cleaned(spark, table_dir, matchups.Settings(distinct_cards=True))
+    return _cleaned(spark, table_dir, matchups.Settings(distinct_cards=True)).select(*_CLEAN_COLUMNS)
 
 
 def clean_store(spark: SparkSession, table_dir: str) -> DataFrame:
     """Store the clean matches and read back the decoded columns that the graph stage starts from."""
-    output = scratch_folder(spark)
-    matchups.run(spark, exports.match_files(spark, table_dir), output, stage="clean")
-    return matchups.stored_matches(spark, output).drop("raw")
+    return _cleaned(spark, table_dir, matchups.Settings()).drop("raw")
 
 
 def clean_corroborated_matches(spark: SparkSession, table_dir: str) -> DataFrame:
     """Run the alternative cleaner, which keeps only matches reported in two different forms."""
     output = scratch_folder(spark)
-    feed.keep_corroborated(spark, exports.match_files(spark, table_dir), output)
+    with temporary_scratch(spark):
+        feed.keep_corroborated(spark, exports.match_files(spark, table_dir), output)
     return read_lines(spark, output)
 
 
@@ -178,5 +179,6 @@ def _passing(spark: SparkSession, table_dir: str, last_check: str) -> DataFrame:
 
 def _cleaned(spark: SparkSession, table_dir: str, settings: matchups.Settings) -> DataFrame:
     output = scratch_folder(spark)
-    matchups.run(spark, exports.match_files(spark, table_dir), output, settings, stage="clean")
-    return matchups.stored_matches(spark, output).select(*PAIR_KEY, "played_at", "raw")
+    with temporary_scratch(spark):
+        matchups.run(spark, exports.match_files(spark, table_dir), output, settings, stage="clean")
+    return matchups.stored_matches(spark, output)

@@ -14,7 +14,7 @@ from deckmeet.operators.sub_decks import archetype_meetings, with_archetypes
 from deckmeet.plans import exports
 from deckmeet.sources.graph_files import graph_from_lines, read_graph
 from deckmeet.sources.lines import read_lines
-from deckmeet.sources.scratch import scratch_folder
+from deckmeet.sources.scratch import scratch_folder, temporary_scratch
 from deckmeet.sources.tables import read_table
 
 # Decks that differ by one card share an archetype of this size.
@@ -31,7 +31,8 @@ def build_archetype_graph(spark: SparkSession, table_dir: str) -> DataFrame:
 def merge_graph_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Merge the stored graphs of all runs with the archive's matches into one stored graph."""
     output = scratch_folder(spark)
-    merge_runs(exports.graph_files(spark, table_dir), _archive(spark, table_dir), output)
+    with temporary_scratch(spark):
+        merge_runs(exports.graph_files(spark, table_dir), _archive(spark, table_dir), output)
     return read_graph(spark, output).as_rows().drop("size")
 
 

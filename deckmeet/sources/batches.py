@@ -13,6 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from deckmeet.sources import folders
+from deckmeet.sources.paths import file_system
 from deckmeet.sources.tables import empty_table
 
 _PREFIX = "batch="
@@ -31,7 +32,7 @@ class Batches:
 
     def finished(self) -> list[int]:
         """The numbers of the finished batches, ascending."""
-        files, markers = folders.file_system(self.spark, f"{self.root}/{_PREFIX}*/{folders.MARKER}")
+        files, markers = file_system(self.spark, f"{self.root}/{_PREFIX}*/{folders.MARKER}")
         names = (marker.getPath().getParent().getName() for marker in files.globStatus(markers) or ())
         return sorted(int(name.removeprefix(_PREFIX)) for name in names)
 
@@ -45,7 +46,7 @@ class Batches:
 
     def writing(self, number: int) -> AbstractContextManager[dict[str, Any]]:
         """Write the tables of a batch inside the block; see ``folders.writing``."""
-        return folders.writing(self.spark, self.folder(number))
+        return folders.writing(self.spark, self.folder(number), redo=True)
 
     def write(self, number: int, table: str, rows: DataFrame) -> DataFrame:
         """Write one Parquet table of a batch and return it as stored."""

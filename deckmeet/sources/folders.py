@@ -1,10 +1,7 @@
 """Output folders that are either finished or ignored.
 
 A folder counts as finished once it holds a marker file, which is written last and records a few facts
-about the run. A job that finds an unfinished folder in its way renames it to a hidden name beside it,
-where it stays for inspection; output is never overwritten or deleted.
-
-All paths go through Hadoop's file system layer, so they may be local, HDFS or object store paths.
+about the run. Output is never overwritten or deleted.
 """
 
 import json
@@ -15,34 +12,10 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-MARKER = "_FINISHED.json"
-
-
-def file_system(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    """The Hadoop ``FileSystem`` that serves a path, and the path as a Hadoop ``Path``."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is there."""
-    files, location = file_system(spark, path)
-    return files.exists(location)
-
-
-def require(spark: SparkSession, path: str, what: str) -> None:
-    """Raise ``FileNotFoundError`` unless a path, or a glob pattern, matches something."""
-    files, location = file_system(spark, path)
-    if not files.globStatus(location):
-        raise FileNotFoundError(f"{what} not found: {path}")
-
+from deckmeet.sources.paths import exists, file_system
+from deckmeet.sources.scratch import temporary_scratch
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder; none if the folder is missing."""
-    files, location = file_system(spark, folder)
-    if not files.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in files.listStatus(location))
+MARKER = "_FINISHED.json"
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:
@@ -61,18 +34,21 @@ def read_facts(spark: SparkSession, folder: str) -> dict[str, Any]:
 
 
 @contextmanager
-def writing(spark: SparkSession, folder: str) -> Iterator[dict[str, Any]]:
-    """Write a folder inside the block; it is marked finished only if the block succeeds.
+def writing(spark: SparkSession, folder: str, *, redo: bool = False) -> Iterator[dict[str, Any]]:
+    """Write a new folder inside the block; it is marked finished only if the block succeeds.
 
-    Whatever the block puts into the yielded dictionary is stored in the marker.
+    Whatever the block puts into the yielded dictionary is stored in the marker, and the scratch space that
+    it used is freed. ``redo`` is for the sub-folders that a restartable job names itself: an unfinished one
+    is renamed to a hidden name, under which it stays for inspection, instead of being an error.
     """
-    if is_finished(spark, folder):
-        raise FileExistsError(f"{folder} already holds finished output")
     if exists(spark, folder):
-        parent, _, name = folder.rstrip("/").rpartition("/")
+        if not redo or is_finished(spark, folder):
+            raise FileExistsError(f"{folder} already exists")
+        parent, name = folder.rsplit("/", 1)
         _rename(spark, folder, f"{parent}/_unfinished-{name.replace('=', '-')}-{uuid.uuid4().hex[:8]}")
     facts: dict[str, Any] = {}
-    yield facts
+    with temporary_scratch(spark):
+        yield facts
     draft = f"{folder}/{MARKER}.draft"
     files, location = file_system(spark, draft)
     stream = files.create(location, False)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deckmeet.sources.folders import require
+from deckmeet.sources.paths import require
 
 # Only a line feed ends a line: a carriage return is legal white space inside a JSON document.
 _LINE_END = "\n"

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from deckmeet.sources.folders import file_system, require
+from deckmeet.sources.paths import file_system, require
 
 _READ_OPTIONS = {"wholetext": True, "pathGlobFilter": "*.log"}
 _EXPORT_PREFIX = "run-"

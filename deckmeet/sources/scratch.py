@@ -16,11 +16,11 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from deckmeet.operators.measuring import measure_during
-from deckmeet.sources.folders import file_system
+from deckmeet.sources.paths import file_system
 
 _APPLICATION_FOLDER = f"deckmeet-{uuid.uuid4().hex}"
 _table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
-_tables_of_block: ContextVar[list[DataFrame]] = ContextVar("tables_of_block")
+_folders_of_block: ContextVar[list[str]] = ContextVar("folders_of_block")
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -30,13 +30,15 @@ def scratch_folder(spark: SparkSession) -> str:
     if not files.exists(location):
         files.mkdirs(location)
         files.deleteOnExit(location)
-    return f"{root}/{uuid.uuid4().hex[:12]}"
+    folder = f"{root}/{uuid.uuid4().hex[:12]}"
+    _folders_of_block.get([]).append(folder)
+    return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute rows once, store them in scratch space and return the stored table."""
     folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     return _stored_table(rows, folder)
 
 
@@ -50,28 +52,32 @@ def materialize_measuring(rows: DataFrame, *measures: str) -> tuple[DataFrame, R
 def release(*tables: DataFrame) -> None:
     """Free tables that ``materialize`` returned and nothing will read again. Others are left alone."""
     for table in tables:
-        folder = _table_folders.pop(table, None)
-        if folder:
-            files, location = file_system(table.sparkSession, folder)
-            files.delete(location, True)
+        if folder := _table_folders.pop(table, None):
+            _remove(table.sparkSession, folder)
 
 
 @contextmanager
-def releasing_tables() -> Iterator[None]:
-    """Free every table materialized inside the block when it ends, so a long-running job stays lean."""
-    tables: list[DataFrame] = []
-    token = _tables_of_block.set(tables)
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free all scratch folders and tables made inside the block when it ends."""
+    made: list[str] = []
+    token = _folders_of_block.set(made)
     try:
         yield
     finally:
-        _tables_of_block.reset(token)
-        release(*tables)
+        _folders_of_block.reset(token)
+        for folder in made:
+            _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder whose name ``scratch_folder`` made up in this application."""
+    files, location = file_system(spark, folder)
+    files.delete(location, True)
 
 
 def _stored_table(rows: DataFrame, folder: str) -> DataFrame:
     table = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     _table_folders[table] = folder
-    _tables_of_block.get([]).append(table)
     return table
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deckmeet.schemas import JOB_METRIC_FIELDS, ddl
-from deckmeet.sources.folders import child_names
+from deckmeet.sources.paths import child_names
 from deckmeet.sources.tables import empty_table
 
 # Column titles of the summary file, in the order of JOB_METRIC_FIELDS.

@@ -8,12 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deckmeet.functions import exprs
 from deckmeet.schemas import ddl
-from deckmeet.session import temporary_settings
+from deckmeet.session import SHUFFLE_PARTITIONS, task_count, temporary_settings
 from deckmeet.sources.batches import Batches
-from deckmeet.sources.scratch import releasing_tables
 
 BatchWriter = Callable[[Batches, int, DataFrame], object]
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -35,12 +35,15 @@ def start_batches(
             # but the rows must still flow for the stream's own state to catch up.
             rows.write.format("noop").mode("append").save()
             return
-        with batches.writing(number), releasing_tables():
+        with batches.writing(number):
             write_batch(batches, number, rows)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_once)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with temporary_settings(spark, _STATE_SETTINGS):
+    # The number of state partitions is fixed for good at the first start, and is never adapted to the data.
+    # Looking up a micro-batch's files would by default take one task per file.
+    task_counts = dict.fromkeys((SHUFFLE_PARTITIONS, _LISTING_TASKS), str(task_count(spark)))
+    with temporary_settings(spark, _STATE_SETTINGS | task_counts):
         return writer.start(checkpointLocation=f"{folder}/_checkpoint")
 
 

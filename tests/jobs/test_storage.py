@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 import pytest
 
 from deckmeet.sources import folders
-from deckmeet.sources.scratch import materialize, release, releasing_tables
+from deckmeet.sources.scratch import materialize, release, temporary_scratch
 from tests.builders import write_text
 
 
@@ -19,19 +19,21 @@ def test_finished_output_is_not_written_again(spark, tmp_path):
     with folders.writing(spark, folder) as facts:
         facts["rows"] = 3
     assert folders.read_facts(spark, folder) == {"rows": 3}
-    with pytest.raises(FileExistsError), folders.writing(spark, folder):
+    with pytest.raises(FileExistsError), folders.writing(spark, folder, redo=True):
         pass
 
 
-def test_unfinished_output_is_set_aside_intact(spark, tmp_path):
+def test_an_unfinished_folder_is_refused_or_on_request_set_aside_intact(spark, tmp_path):
     write_text(tmp_path / "output" / "part-0.txt", ["half"])
-    with folders.writing(spark, str(tmp_path / "output")):
+    with pytest.raises(FileExistsError), folders.writing(spark, str(tmp_path / "output")):
+        pass
+    with folders.writing(spark, str(tmp_path / "output"), redo=True):
         assert not (tmp_path / "output").exists()
     assert [path.read_text() for path in tmp_path.glob("_unfinished-output-*/part-0.txt")] == ["half\n"]
 
 
 def test_scratch_tables_live_in_the_checkpoint_folder_until_released(spark):
-    with releasing_tables():
+    with temporary_scratch(spark):
         stored = local(materialize(spark.range(5)).inputFiles()[0])
         assert stored.exists()
     assert not stored.exists()
