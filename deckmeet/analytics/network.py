@@ -1,6 +1,7 @@
 """The structure of the match-up graph of full decks: rankings, cycles, families, core and communities."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from deckmeet.functions import exprs, sums
 from deckmeet.functions.statistics import chance_meetings
@@ -18,6 +19,9 @@ DAMPING = 0.85
 PRIOR_WINS = 5
 CORE_NEIGHBOURS = 4
 
+# Steps of the walk between two stored states. An even number also damps the swing within pairs of decks.
+_STEPS_PER_PASS = 4
+
 
 def pagerank(archive: DataFrame, damping: float = DAMPING) -> DataFrame:
     """Each deck's PageRank ``score``, where every lost match is a link from the loser to the winner.
@@ -28,13 +32,23 @@ def pagerank(archive: DataFrame, damping: float = DAMPING) -> DataFrame:
     decks, pairs = deck_tables(deck_matches(archive))
     defeats = both_ways(pairs).where("deck != rival AND losses > 0")
     totals = materialize(defeats.groupBy("deck").agg(*exprs("sum(losses) AS all_losses")))
-    links = materialize(defeats.join(totals, "deck").selectExpr("deck", "rival", "losses / all_losses AS share"))
-
-    def inflow(values: DataFrame) -> DataFrame:
-        return links.join(values, "deck").groupBy(*exprs("rival AS deck")).agg(*exprs("sum(value * share) AS inflow"))
+    shares = defeats.join(totals, "deck").selectExpr("deck", "rival", "losses / all_losses AS share")
+    # An empty link to itself keeps a deck that beat no other among the values.
+    links = materialize(shares.union(decks.selectExpr("deck", "deck", "0d")))
+
+    def walk(values: DataFrame) -> DataFrame:
+        values = values.withColumnRenamed("deck", "vertex")
+        for _ in range(_STEPS_PER_PASS):
+            # Unlike plain equality, <=> has both sides shuffled afresh, and only then can Spark split the links of
+            # a popular deck over several tasks. All steps share one shuffle of the links.
+            values = (
+                links.join(values, F.expr("deck <=> vertex"))
+                .groupBy(*exprs("rival AS vertex"))
+                .agg(*exprs(f"1 + {damping}d * sum(share * value) AS value"))
+            )
+        return values.toDF("deck", "walked")
 
-    start = decks.selectExpr("deck", "1d + wins AS value")
-    values = solve_fixed_point(start, "deck", inflow, f"(1 + {damping}d * coalesce(inflow, 0))")
+    values = solve_fixed_point(decks.selectExpr("deck", "1d + wins AS value"), "deck", walk, "walked")
     return values.withColumn("total", scalar(values, "sum(value)")).selectExpr("deck", "value / total AS score")
 
 
@@ -45,8 +59,7 @@ def bradley_terry(archive: DataFrame, prior_wins: int = PRIOR_WINS) -> DataFrame
     optimum a deck's wins and losses, each weighted by how unexpected it was, balance. Every pass moves
     the log strength by part of the log of their ratio (Newman, 2023).
     """
-    games = count_deck_pairs(deck_matches(archive).where("winner IN (0, 1)")).where("source != target")
-    games = materialize(games.select("source", "target", "count", "wins", "target_wins"))
+    games = materialize(count_deck_pairs(deck_matches(archive).where("winner IN (0, 1)"))).where("source != target")
     records = materialize(both_ways(games).groupBy("deck").agg(*exprs("sum(count) AS games", "sum(wins) AS wins")))
 
     def upsets(values: DataFrame) -> DataFrame:
@@ -126,18 +139,18 @@ def families(archive: DataFrame) -> DataFrame:
 
 def core(archive: DataFrame, min_neighbours: int = CORE_NEIGHBOURS) -> DataFrame:
     """The largest set of decks that have each met at least ``min_neighbours`` others of the set."""
-    pairs = count_deck_pairs(deck_matches(archive)).where("source != target")
+    pairs = count_deck_pairs(deck_matches(archive))
     return k_core(pairs, min_neighbours).selectExpr("vertex AS deck", "neighbours", "count AS meetings")
 
 
-def communities(archive: DataFrame, seed: int = 0) -> DataFrame:
+def communities(archive: DataFrame) -> DataFrame:
     """Assign every deck to a ``community``, named by its smallest deck, whose decks meet above chance.
 
     ``inner_meetings`` are the matches within the community, ``expected_meetings`` what random pairing
     would give it, and ``lift`` their ratio. Some lift arises from choosing the groups to fit the data.
     """
     decks, pairs = deck_tables(deck_matches(archive))
-    members = materialize(decks.join(louvain(pairs, seed).selectExpr("vertex AS deck", "community AS label"), "deck"))
+    members = materialize(decks.join(louvain(pairs).selectExpr("vertex AS deck", "community AS label"), "deck"))
     inner = (
         with_both_ends(pairs, members, "deck", "label")
         .where("label_source = label_target")

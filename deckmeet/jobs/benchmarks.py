@@ -10,9 +10,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from deckmeet.operators.job_metrics import job_sections, log_sections, upsert_metrics
-from deckmeet.operators.measuring import measure_during
 from deckmeet.sources.batches import Batches
 from deckmeet.sources.lines import write_lines
+from deckmeet.sources.measuring import measure_during
 from deckmeet.sources.scratch import materialize
 from deckmeet.sources.summary_files import SUMMARY_ORDER, read_summary, write_summary
 

@@ -16,12 +16,12 @@ def quarantine(lines: DataFrame, output: str) -> DataFrame:
     Both are Parquet, with the input's columns and the ``reason``. Returns the stored rejected lines.
     """
     spark = lines.sparkSession
-    judged = screen_lines(lines).selectExpr(
+    screened = screen_lines(lines).selectExpr(
         *lines.columns, "reason", f"if(reason = '{VALID}', 'accepted', 'rejected') AS verdict"
     )
     with folders.writing(spark, output):
-        judged.write.partitionBy("verdict").parquet(output)
-    return spark.read.schema(judged.schema).parquet(output).where("verdict = 'rejected'").drop("verdict")
+        screened.write.partitionBy("verdict").parquet(output)
+    return spark.read.schema(screened.schema).parquet(output).where("verdict = 'rejected'").drop("verdict")
 
 
 def keep_corroborated(spark: SparkSession, input_path: str, output: str) -> None:

@@ -103,10 +103,10 @@ def _counts_after_each(batches: Batches, changes: DataFrame, first: int, last: i
         stored = batches.read_latest(table, f"delivery bigint, {schema}").where(f"delivery = {first - 1}")
         return stored.selectExpr("* EXCEPT (delivery)", f"explode(sequence({first}L, {last}L)) AS delivery")
 
-    lasting = changes.selectExpr(
-        "deck0", "deck1", "winner", "change", f"explode(sequence(delivery, {last}L)) AS delivery"
+    lasting = count_deck_pairs(changes, ["delivery"], weight="change").selectExpr(
+        "* EXCEPT (delivery)", f"explode(sequence(delivery, {last}L)) AS delivery"
     )
-    differences = full_deck_graph(count_deck_pairs(lasting, ["delivery"], weight="change"), by=["delivery"])
+    differences = full_deck_graph(lasting, by=["delivery"])
     before = Graph(carried_over("nodes", NODES), carried_over("edges", EDGES))
     return Graph(*(table.where("count > 0") for table in merge_graphs(before, differences, by=["delivery"])))
 

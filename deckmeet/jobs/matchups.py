@@ -21,13 +21,13 @@ from deckmeet.functions.times import seconds_as_micros
 from deckmeet.operators.deck_counts import deck_tables
 from deckmeet.operators.dedup import DUPLICATE_SECONDS, clean_matches, drop_repeated_reports
 from deckmeet.operators.graph import build_graph
-from deckmeet.operators.measuring import measure_during
 from deckmeet.operators.report import MIN_COUNT, report_of_graph, sub_deck_report
 from deckmeet.operators.validation import rejection_reasons, screen_lines, valid_reports
 from deckmeet.schemas import REPORT_FIELDS, ddl
 from deckmeet.sources import folders
 from deckmeet.sources.graph_files import read_graph, write_graph
 from deckmeet.sources.lines import read_lines
+from deckmeet.sources.measuring import measure_during
 from deckmeet.sources.report_files import read_report, write_report
 
 log = logging.getLogger(__name__)

@@ -10,7 +10,7 @@ from deckmeet.functions import exprs
 from deckmeet.operators.matches import match_seats, two_player_matches
 from deckmeet.sources.scratch import materialize
 
-# Each trait with the least spread it is judged by, so that a trait which hardly varies cannot turn a small
+# Each trait with the least spread it is measured in, so that a trait which hardly varies cannot turn a small
 # difference into a large score.
 TRAITS = {
     # Seats per day of play.

@@ -2,7 +2,7 @@
 
 Each match gets a decoy: the same seat-0 deck against the seat-1 deck of another match of the same game
 mode in which both players had about the same trophies. If pairing ignores decks, nothing tells the two
-apart. A model is trained to try, and judged on player pairs that it has never seen.
+apart. A model is trained to try, and scored on player pairs that it has never seen.
 """
 
 from pyspark.sql import DataFrame

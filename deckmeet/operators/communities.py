@@ -4,11 +4,11 @@ Modularity is the share of edge weight inside communities, less the share that r
 same degrees would put there. Vertices move to the neighbouring community that raises it most; then each
 community becomes one vertex, and the same is done on that smaller graph.
 
-All vertices decide at the same time, so two might just trade places. Only a random part of them moves
-in a sweep, and a sweep that lowers modularity is discarded.
+All vertices decide at the same time, so two might just trade places. To rule that out, a vertex only
+moves to a community that is larger than its own. A sweep that still lowers modularity is discarded.
 """
 
-from itertools import count
+import math
 
 from pyspark.sql import DataFrame
 
@@ -17,10 +17,9 @@ from deckmeet.operators.components import BOTH_DIRECTIONS, compose_labels
 from deckmeet.sources.scratch import materialize, materialize_measuring, release
 
 MIN_GAIN = 0.005
-_MOVING_PERCENT = 70
 
 
-def louvain(edges: DataFrame, seed: int = 0, min_gain: float = MIN_GAIN) -> DataFrame:
+def louvain(edges: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
     """Label each ``vertex`` of edges ``(source, target, count)`` with a ``community``.
 
     Moving, and then merging, goes on while it adds at least ``min_gain`` to the modularity.
@@ -28,7 +27,7 @@ def louvain(edges: DataFrame, seed: int = 0, min_gain: float = MIN_GAIN) -> Data
     links, measured = materialize_measuring(edges.selectExpr(BOTH_DIRECTIONS, "count"), "sum(count) AS volume")
     levels: list[DataFrame] = []
     while True:
-        labels, gain = _move_vertices(links, measured.volume or 1, f"{seed}, {len(levels)}", min_gain)
+        labels, gain = _move_vertices(links, measured.volume or 1, min_gain)
         levels.append(labels)
         if gain < min_gain:
             return compose_labels(levels, "community")
@@ -42,35 +41,35 @@ def louvain(edges: DataFrame, seed: int = 0, min_gain: float = MIN_GAIN) -> Data
         release(previous)
 
 
-def _move_vertices(links: DataFrame, volume: int, seeds: str, min_gain: float) -> tuple[DataFrame, float]:
+def _move_vertices(links: DataFrame, volume: int, min_gain: float) -> tuple[DataFrame, float]:
     """Improve on one community per vertex; returns the best labels found and the modularity they add."""
     state = materialize(
         links.groupBy("vertex").agg(*exprs("double(sum(count)) AS degree")).selectExpr("*", "vertex AS community")
     )
     between = links.where("vertex != neighbour")
-    best, best_gain = state, 0.0
-    for sweep in count():
+    best, best_gain = state, -math.inf
+    while True:
         choices, measured = materialize_measuring(
-            _choices(between, state, volume), f"coalesce(sum(own_surplus), 0) / {volume} AS gain"
+            _choices(between, state, volume),
+            f"coalesce(sum(own_surplus), 0) / {volume} AS gain",
+            f"coalesce(sum(best_surplus - own_surplus), 0) / {volume} AS promised",
         )
         improvement = measured.gain - best_gain
         if improvement > 0:
             best, best_gain = choices, measured.gain
-        # The first sweep only measures the start, and on a small graph the next may be unlucky.
-        if sweep >= 2 and improvement < min_gain:
-            break
-        moves = f"pmod(xxhash64({seeds}, {sweep}, vertex), 100) < {_MOVING_PERCENT}"
-        state = choices.selectExpr("vertex", "degree", f"if({moves}, wanted, community) AS community")
-    return best.select("vertex", "community"), best_gain
+        if min(improvement, measured.promised) < min_gain:
+            return best.select("vertex", "community"), best_gain
+        state = choices.selectExpr("vertex", "degree", "next_community AS community")
 
 
 def _choices(links: DataFrame, state: DataFrame, volume: int) -> DataFrame:
-    """Add the community each vertex ``wanted`` and its ``own_surplus``.
+    """Add each vertex's ``next_community``, its ``own_surplus`` and the ``best_surplus`` that it could have.
 
     A surplus is the weight between a vertex and the other members of a community, less its chance value.
     """
     volumes = state.groupBy(*exprs("community AS option")).agg(*exprs("sum(degree) AS option_degree"))
     others = "(option_degree - if(option = community, degree, 0))"
+    rank = "struct(option_degree, option) AS rank"
     return (
         links.join(state.selectExpr("vertex AS neighbour", "community AS option"), "neighbour")
         .select("vertex", "option", "count")
@@ -83,8 +82,16 @@ def _choices(links: DataFrame, state: DataFrame, volume: int) -> DataFrame:
         .groupBy("vertex", "degree", "community")
         .agg(
             *exprs(
-                "max(struct(surplus, option = community AS stays, option)).option AS wanted",
-                "max(if(option = community, surplus, NULL)) AS own_surplus",
+                f"max(struct(surplus, option = community AS stays, {rank})) AS best",
+                f"max(struct(surplus, {rank})) FILTER (WHERE option = community) AS own",
             )
         )
+        .selectExpr(
+            "vertex",
+            "degree",
+            "community",
+            "greatest(best.rank, own.rank).option AS next_community",
+            "own.surplus AS own_surplus",
+            "best.surplus AS best_surplus",
+        )
     )

@@ -41,11 +41,11 @@ def compose_labels(levels: list[DataFrame], label: str) -> DataFrame:
 def k_core(edges: DataFrame, k: int) -> DataFrame:
     """The largest set of vertices that each have at least ``k`` neighbours within it.
 
-    ``edges`` has one row per pair of different vertices, with a ``count``. The result gives each ``vertex``
+    ``edges`` has one row per pair, with a ``count``; loops are ignored. The result gives each ``vertex``
     its ``neighbours`` inside the core and the summed ``count`` of those edges. Vertices with too few
     neighbours are peeled off in waves until none is left.
     """
-    edges = materialize(edges.select("source", "target", "count"))
+    edges = materialize(edges.select("source", "target", "count")).where("source != target")
     inside, previous = edges, None
     while True:
         degrees, measured = materialize_measuring(

@@ -34,13 +34,17 @@ _HOPS = """transform(
     (place, i) -> if(place - i < size(instants), place - i, i))"""
 
 # Composing the hops with themselves doubles their reach, so log2(n) passes lead to the last kept instant.
+# Of neighbouring routes that end alike only the last is listed, as a lookup takes the first that fits.
 _ROUTES = f"""aggregate(
     sequence(0, int(log2(size(instants)))),
     {_HOPS},
     (hops, pass) -> transform(hops, i -> hops[i]),
-    hops -> transform(
+    hops -> array_compact(transform(
         filter(instants, (t, i) -> i = 0 OR get(instants, i - 1) - block < gap_us),
-        (t, i) -> struct(t AS first_kept, instants[hops[i]] AS last_kept)))"""
+        (t, i) -> if(
+            t - block < gap_us AND hops[i] = get(hops, i + 1),
+            NULL,
+            struct(t AS first_kept, instants[hops[i]] AS last_kept)))))"""
 
 _ANCHORS = f"""aggregate(
     chain,

@@ -15,7 +15,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from deckmeet.operators.measuring import measure_during
+from deckmeet.sources.measuring import measure_during
 from deckmeet.sources.paths import file_system
 
 _APPLICATION_FOLDER = f"deckmeet-{uuid.uuid4().hex}"

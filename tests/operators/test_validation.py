@@ -1,5 +1,8 @@
 """Worked cases for decoding and validation. The broken lines are made up for the tests."""
 
+import json
+import random
+import re
 from datetime import datetime
 
 from deckmeet.operators.validation import accepted_reports, count_outcomes, report_seats, screen_lines
@@ -40,11 +43,43 @@ def values(rows, column):
     return [value for _, value in rows_of(rows, "line_id", column)]
 
 
+def strict_reason(raw):
+    """The outcome by Python's own parser; None for text after the value, for which there is no rule."""
+    try:
+        document = json.loads(raw)
+    except json.JSONDecodeError as error:
+        return None if error.msg == "Extra data" else "INVALID_JSON"
+    match document:
+        case {"date": date, "round": _, "winner": _, "players": [{"utag": _, "deck": a}, {"utag": _, "deck": b}]}:
+            if not all(isinstance(deck, str | int) and len(str(deck)) == 16 for deck in (a, b)):
+                return "INVALID_DECK_SIZE"
+            try:
+                datetime.fromisoformat(re.fullmatch(r"(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)(\.\d{1,9})?Z", date)[1])
+            except (TypeError, ValueError):
+                return "INVALID_DATE"
+            return "VALID"
+    return "INVALID_FIELDS"
+
+
 def test_each_line_gets_the_first_reason_that_applies(spark):
     cases = [(raw, reason) for reason, lines in OUTCOMES.items() for raw in lines]
     assert rows_of(screen_lines(lines_frame(spark, [raw for raw, _ in cases])), "raw", "reason") == sorted(cases)
 
 
+def test_randomly_damaged_lines_get_the_reason_that_a_strict_parser_gives(spark):
+    draw, lines = random.Random(9), []
+    whole = line(extra={"list": [1.5e3, True, None, 'a\\"é'], "n": -10}, players=[PLAYER | {"exp": 3}, PLAYER])
+    for _ in range(20_000):
+        text = whole
+        for _ in range(draw.randint(1, 2)):
+            start = draw.randrange(len(text))
+            inserted, removed = draw.choice(["", *"{}[]\",:\\0-.eE \t'/x"]), draw.choice([0, 1, 1, len(text)])
+            text = text[:start] + inserted + text[start + removed :] or " "
+        lines.append(text)
+    expected = sorted((raw, reason) for raw in lines if (reason := strict_reason(raw)))
+    assert rows_of(screen_lines(lines_frame(spark, [raw for raw, _ in expected])), "raw", "reason") == expected
+
+
 def test_repeated_cards_are_rejected_only_on_request(spark):
     lines = lines_frame(spark, [line(decks=(DECK_A, deck)) for deck in (REPEATING_DECK, "0a0A020304050607")])
     assert values(screen_lines(lines), "reason") == ["VALID", "VALID"]
@@ -57,6 +92,12 @@ def test_winner_is_coerced_to_an_integer(spark):
     assert values(reports, "winner") == [read for _, read in cases]
 
 
+def test_extreme_values_do_not_fail_the_job(spark):
+    extremes = ["1e999", '"1e999999999"', '"NaN"', "9" * 60, '"\\ud800"', "[" * 500 + "]" * 500]
+    lines = [line(winner="?", round="?", tags=("?", "#P2")).replace('"?"', extreme) for extreme in extremes]
+    assert values(report_seats(accepted_reports(lines_frame(spark, lines))), "winner") == [0] * 2 * len(lines)
+
+
 def test_tags_are_coerced_to_text(spark):
     cases = [(" #a ", " #a "), (None, "null"), (False, "false"), (17, "17"), (1.0, "1.0"), ([1], ""), ("[1]", "[1]")]
     reports = accepted_reports(lines_frame(spark, [line(tags=(written, "#P2")) for written, _ in cases]))

@@ -1,6 +1,7 @@
 """Comparing results, and plain single-machine models of the central rules."""
 
 import math
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -75,3 +76,26 @@ def smallest_connected(links: Iterable[tuple]) -> dict:
             larger |= smaller
             groups.update(dict.fromkeys(smaller, larger))
     return {item: min(group) for item, group in groups.items()}
+
+
+def sequential_modularity(links: list[tuple]) -> float:
+    """The modularity that the Louvain method reaches when it moves one vertex at a time."""
+    volume = 2 * len(links)
+    while True:
+        around = defaultdict(Counter)
+        for a, b in links:
+            around[a][b] += 1
+            around[b][a] += 1
+        label = {vertex: vertex for vertex in around}
+        mass = {vertex: others.total() for vertex, others in around.items()}
+        for vertex in list(around) * 10:
+            degree, pull = around[vertex].total(), Counter({label[vertex]: 0})
+            for other, weight in around[vertex].items():
+                pull[label[other]] += weight * (other != vertex)
+            mass[label[vertex]] -= degree
+            surplus = {option: weight - degree * mass[option] / volume for option, weight in pull.items()}
+            label[vertex] = max(surplus, key=surplus.get)
+            mass[label[vertex]] += degree
+        if len(set(label.values())) == len(label):
+            return sum(around[vertex][vertex] / volume - (mass[vertex] / volume) ** 2 for vertex in around)
+        links = [(label[a], label[b]) for a, b in links]
