@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from deckmeet.functions import exprs, once
+from deckmeet.functions.decks import sorted_deck
 from deckmeet.functions.json_values import json_type
 from deckmeet.functions.text import digest
 from deckmeet.functions.times import MICROS_PER_MINUTE, MICROS_PER_SECOND, from_micros, seconds_as_micros, to_micros
@@ -16,7 +17,7 @@ from deckmeet.operators.dedup import DUPLICATE_SECONDS, clean_matches
 from deckmeet.operators.frames import for_each_value
 from deckmeet.operators.ordering import with_run_start
 from deckmeet.operators.thinning import dropped_instants
-from deckmeet.operators.validation import PAIR_KEY, VALID, accepted_reports, screen_lines
+from deckmeet.operators.validation import ORDERED_TAGS, PAIR_KEY, VALID, accepted_reports, screen_lines
 from deckmeet.sources.scratch import materialize, materialize_measuring
 
 SWEEP_SECONDS = (0, 1, 2, 3, 5, 10, 300)
@@ -26,17 +27,18 @@ _INSTANT = [*PAIR_KEY, "at_us"]
 _AT_US = f"{to_micros('played_at')} AS at_us"
 
 
-def trace_duplicates(lines: DataFrame, seconds: float = DUPLICATE_SECONDS) -> DataFrame:
-    """For each line dropped as a duplicate: the ``kept_line_id``, the ``gap_us`` to it and their ``relation``.
+def line_fates(lines: DataFrame, seconds: float = DUPLICATE_SECONDS) -> DataFrame:
+    """Replace ``raw`` by what cleaning does to the line: its ``fate``, the ``kept_line_id`` and the ``gap_us`` to it.
 
-    The relation is ``copy`` for the same text, ``agrees`` for the same players, decks and result, and
-    ``conflicts`` otherwise.
+    A line is ``rejected``, ``kept``, or dropped for a kept line. It is then a ``copy`` if it has the same
+    text, ``agrees`` if it has the same players, decks and result, and otherwise ``conflicts``.
     """
-    seats = ", ".join(f"struct(utag{seat} AS utag, deck{seat} AS deck, winner = {seat} AS won)" for seat in (0, 1))
-    claim = f"sort_array(array({seats})) AS claim"
-    reports = accepted_reports(lines).selectExpr(*PAIR_KEY, _AT_US, "raw", "line_id", claim)
+    seats = (f"struct(utag{n} AS utag, {sorted_deck(f'deck{n}')} AS deck, winner = {n} AS won)" for n in (0, 1))
+    claim = f"sort_array(array({', '.join(seats)})) AS claim"
+    screened = screen_lines(lines).selectExpr("*", *ORDERED_TAGS, _AT_US, claim)
     firsts = materialize(
-        reports.groupBy(*_INSTANT)
+        screened.where(f"reason = '{VALID}'")
+        .groupBy(*_INSTANT)
         .agg(*exprs("min(struct(raw, line_id, claim)) AS first"))
         .selectExpr(*_INSTANT, f"struct(first.line_id, {digest('first.raw')} AS digest, first.claim) AS kept")
     )
@@ -46,15 +48,26 @@ def trace_duplicates(lines: DataFrame, seconds: float = DUPLICATE_SECONDS) -> Da
         .selectExpr(*_INSTANT, "coalesce(kept_us, at_us) AS kept_us")
         .join(firsts.withColumnRenamed("at_us", "kept_us"), [*PAIR_KEY, "kept_us"])
     )
-    relation = "CASE WHEN digest = kept.digest THEN 'copy' WHEN claim = kept.claim THEN 'agrees' ELSE 'conflicts' END"
+    fate = f"""CASE
+        WHEN reason != '{VALID}' THEN 'rejected'
+        WHEN line_id = kept.line_id THEN 'kept'
+        WHEN digest = kept.digest THEN 'copy'
+        WHEN claim = kept.claim THEN 'agrees'
+        ELSE 'conflicts' END"""
     return (
-        reports.selectExpr(*_INSTANT, "line_id", f"{digest('raw')} AS digest", "claim")
-        .join(anchors, _INSTANT)
-        .where("line_id != kept.line_id")
-        .selectExpr("line_id", "kept.line_id AS kept_line_id", "at_us - kept_us AS gap_us", f"{relation} AS relation")
+        screened.selectExpr("*", f"{digest('raw')} AS digest")
+        .join(anchors, _INSTANT, "left")
+        .selectExpr(*lines.columns, f"{fate} AS fate", "kept.line_id AS kept_line_id", "at_us - kept_us AS gap_us")
+        .drop("raw")
     )
 
 
+def trace_duplicates(lines: DataFrame, seconds: float = DUPLICATE_SECONDS) -> DataFrame:
+    """The lines dropped as duplicates, with their fate as their ``relation`` to the kept line."""
+    dropped = line_fates(lines, seconds).where("fate NOT IN ('rejected', 'kept')")
+    return dropped.selectExpr("line_id", "kept_line_id", "gap_us", "fate AS relation")
+
+
 def sweep_duplicate_threshold(lines: DataFrame, seconds: Sequence[int] = SWEEP_SECONDS) -> DataFrame:
     """The accepted lines ``kept`` and ``dropped`` under each threshold, all from one pass over the feed."""
     instants, totals = materialize_measuring(
@@ -127,18 +140,10 @@ def long_bursts(lines: DataFrame, seconds: float = DUPLICATE_SECONDS) -> DataFra
 
 
 def rate_reporters(lines: DataFrame, seconds: float = DUPLICATE_SECONDS) -> DataFrame:
-    """What became of each ``reporter``'s lines, to find sources that send junk, repeat or contradict others.
-
-    Every line counts once: as ``rejected``, as ``kept``, or by its relation to the line kept instead.
-    """
-    fates = {"rejected": "rejected", "kept": "kept", "copy": "copies", "agrees": "agreeing", "conflicts": "conflicting"}
-    return (
-        screen_lines(lines)
-        .join(trace_duplicates(lines, seconds), "line_id", "left")
-        .selectExpr("reporter", f"coalesce(relation, if(reason = '{VALID}', 'kept', 'rejected')) AS fate")
-        .groupBy("reporter")
-        .agg(*exprs("count(*) AS lines", *(f"count_if(fate = '{fate}') AS {name}" for fate, name in fates.items())))
-    )
+    """Count the ``line_fates`` of each ``reporter``, to find sources that send junk, repeat or contradict others."""
+    names = {"rejected": "rejected", "kept": "kept", "copy": "copies", "agrees": "agreeing", "conflicts": "conflicting"}
+    counts = (f"count_if(fate = '{fate}') AS {name}" for fate, name in names.items())
+    return line_fates(lines, seconds).groupBy("reporter").agg(*exprs("count(*) AS lines", *counts))
 
 
 def delivery_delays(lines: DataFrame, limits: Sequence[int] = DELAY_MINUTES) -> DataFrame:
@@ -172,7 +177,7 @@ def field_census(lines: DataFrame) -> DataFrame:
     shape = f"{fields_of('tree', 'match')} || flatten(transform({players}, player -> {fields_of('player', 'player')}))"
     seen = ("min(first_seen) AS first_seen", "max(last_seen) AS last_seen")
     return (
-        lines.selectExpr("received_at", f"{once('try_parse_json(raw)')} AS tree")
+        lines.selectExpr("received_at", once("try_parse_json(raw) AS tree"))
         .groupBy(*exprs(f"{shape} AS shape"))
         .agg(*exprs("count(*) AS n", "min(received_at) AS first_seen", "max(received_at) AS last_seen"))
         .selectExpr("*", "stack(2, shape, n, 0L, array_distinct(shape), 0L, n) AS (fields, occurrences, lines)")

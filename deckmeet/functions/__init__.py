@@ -18,13 +18,13 @@ def sums(*columns: str) -> list[Column]:
     return exprs(*(f"sum({name}) AS {name}" for name in columns))
 
 
-def once(expression: str) -> str:
-    """Select a costly expression so that it is evaluated once per row.
+def once(*columns: str) -> str:
+    """Select costly ``expression AS name`` columns so that they are evaluated once per row.
 
     The optimizer copies a plain expression into every filter that uses its value, but it does not
     look through a generator.
     """
-    return f"explode(array({expression}))"
+    return f"inline(array(struct({', '.join(columns)})))"
 
 
 def let(name: str, value: str, body: str) -> str:

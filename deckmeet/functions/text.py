@@ -27,7 +27,8 @@ def contains_any_case(text: str, keyword: str) -> str:
 
 def whole_number(text: str) -> str:
     """One or more digits, with no sign and no spaces."""
-    return rf"if({text} RLIKE r'\A\d+\z', try_cast({text} AS bigint), NULL)"
+    # Most counts have one digit, which the cast alone can check.
+    return rf"if(octet_length({text}) = 1 OR {text} RLIKE r'\A\d+\z', try_cast({text} AS bigint), NULL)"
 
 
 def decimal_number(text: str) -> str:

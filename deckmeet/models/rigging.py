@@ -7,7 +7,7 @@ apart. A model is trained to try, and scored on player pairs that it has never s
 
 from pyspark.sql import DataFrame
 
-from deckmeet.functions import exprs
+from deckmeet.functions import exprs, once
 from deckmeet.functions.decks import cards
 from deckmeet.models.features import with_features, with_probability
 from deckmeet.operators.frames import spread
@@ -34,7 +34,7 @@ def detect_deck_aware_pairing(archive: DataFrame, seed: int = 0, band: int = TRO
     pairings = (
         spread(trials, "match_id")
         .selectExpr("*", "stack(2, 1d, deck1, 0d, decoy) AS (label, rival)")
-        .selectExpr("*", f"inline(array(struct({cards('deck0')}, {cards('rival')}))) AS (own_cards, rival_cards)")
+        .selectExpr("*", once(f"{cards('deck0')} AS own_cards", f"{cards('rival')} AS rival_cards"))
     )
     card_pair = "hash(game_mode, least(a, b), greatest(a, b))"
     facing = f"flatten(transform(own_cards, a -> transform(rival_cards, b -> {card_pair})))"

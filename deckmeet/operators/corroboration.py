@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from deckmeet.functions import exprs
 from deckmeet.functions.decks import CARDS_PER_DECK, archetype_size
+from deckmeet.functions.text import digest
 from deckmeet.functions.times import floor_to, to_micros
 from deckmeet.operators.dedup import drop_exact_copies
 from deckmeet.operators.validation import ORDERED_TAGS, PAIR_KEY, decode_lines
@@ -33,14 +34,15 @@ def with_time_buckets(reports: DataFrame, bucket_millis: int = BUCKET_MILLIS) ->
 def corroborated_buckets(lines: DataFrame, bucket_millis: int = BUCKET_MILLIS) -> DataFrame:
     """The smallest ``raw`` text of each pair key and bucket that holds at least two different texts.
 
-    Comparing the smallest text with the largest needs no list of a bucket's lines.
+    Comparing the smallest digest with the largest needs no list of a bucket's lines.
     """
+    reports = loosely_accepted_reports(lines.select("raw")).selectExpr("*", f"{digest('raw')} AS digest")
     return (
-        with_time_buckets(loosely_accepted_reports(lines.select("raw")), bucket_millis)
+        with_time_buckets(reports, bucket_millis)
         .groupBy(*PAIR_KEY, "grid", "bucket")
-        .agg(*exprs("min_by(played_at, raw) AS played_at", "min(raw) AS raw", "max(raw) AS largest"))
-        .where("raw < largest")
-        .drop("largest")
+        .agg(*exprs("min(struct(raw, played_at)) AS survivor", "min(digest) < max(digest) AS corroborated"))
+        .where("corroborated")
+        .select(*PAIR_KEY, "grid", "bucket", "survivor.played_at", "survivor.raw")
     )
 
 

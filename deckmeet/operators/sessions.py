@@ -7,8 +7,8 @@ chains of slots, and even an account that plays without pause has only 48 of the
 from pyspark.sql import DataFrame
 
 from deckmeet.functions import exprs, sums
-from deckmeet.functions.times import floor_to, interval, seconds_as_micros, to_micros
-from deckmeet.sources.scratch import materialize
+from deckmeet.functions.times import floor_to, interval, near_extent, seconds_as_micros, time_extent, to_micros
+from deckmeet.sources.scratch import materialize_measuring
 
 PAUSE_SECONDS = 30 * 60
 
@@ -46,10 +46,8 @@ def sessions_of(slots: DataFrame) -> DataFrame:
 
 def revised_sessions(new_slots: DataFrame, known_slots: DataFrame, known_sessions: DataFrame) -> DataFrame:
     """The sessions that new slots start, extend or join, and those of the same players after them."""
-    first_new = materialize(new_slots.groupBy("utag").agg(*exprs("min(started_at) AS since")))
-    reached = known_sessions.join(first_new, "utag").where(f"ended_at >= since - {interval(PAUSE_SECONDS)}")
-    reopened = materialize(reached.groupBy("utag").agg(*exprs("min(started_at) AS since")))
-    earlier = known_slots.join(reopened, "utag").where("started_at >= since").drop("since")
+    reopened = _reaching(known_sessions, new_slots, PAUSE_SECONDS)
+    earlier = _reaching(known_slots, reopened, 0)
     return sessions_of(new_slots.unionByName(earlier))
 
 
@@ -60,3 +58,12 @@ def newest_sessions(versions: DataFrame) -> DataFrame:
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
     marked = versions.selectExpr("*", f"ended_at <= {covered_until} AS outdated")
     return marked.where("outdated IS NOT TRUE").drop("outdated")
+
+
+def _reaching(spans: DataFrame, others: DataFrame, seconds: float) -> DataFrame:
+    """The spans that end at most ``seconds`` before the same player's first start among the others."""
+    starts, extent = materialize_measuring(
+        others.groupBy("utag").agg(*exprs("min(started_at) AS since")), *time_extent("since")
+    )
+    recent = spans.where(near_extent("ended_at", extent, seconds, open_ended=True))
+    return recent.join(starts, "utag").where(f"ended_at >= since - {interval(seconds)}").drop("since")

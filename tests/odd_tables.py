@@ -81,7 +81,7 @@ def _match_lines(draw: random.Random) -> list[tuple]:
     texts += [*draw.sample(texts, 80), *[line(50)] * 60, json.dumps(json.loads(line(50)), sort_keys=True)]
     draw.shuffle(texts)
     received = (at(CLOCK_CHANGE) + timedelta(days=draw.choice([0, 1, 3]), minutes=draw.randrange(90)) for _ in texts)
-    return [(7 * n - 100, None, when, raw) for n, (when, raw) in enumerate(zip(received, texts, strict=True))]
+    return [(7 * n - 100, TAGS[n % 10], *row) for n, row in enumerate(zip(received, texts, strict=True))]
 
 
 def _archive(draw: random.Random) -> list[dict]:

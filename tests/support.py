@@ -75,7 +75,8 @@ def smallest_connected(links: Iterable[tuple]) -> dict:
         if larger is not smaller:
             larger |= smaller
             groups.update(dict.fromkeys(smaller, larger))
-    return {item: min(group) for item, group in groups.items()}
+    smallest: dict = {}
+    return {item: smallest.setdefault(id(groups[item]), item) for item in sorted(groups)}
 
 
 def sequential_modularity(links: list[tuple]) -> float:
