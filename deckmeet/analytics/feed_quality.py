@@ -17,7 +17,7 @@ from deckmeet.operators.dedup import DUPLICATE_SECONDS, clean_matches
 from deckmeet.operators.frames import for_each_value
 from deckmeet.operators.ordering import with_run_start
 from deckmeet.operators.thinning import dropped_instants
-from deckmeet.operators.validation import ORDERED_TAGS, PAIR_KEY, VALID, accepted_reports, screen_lines
+from deckmeet.operators.validation import IS_VALID, ORDERED_TAGS, PAIR_KEY, accepted_reports, screen_lines
 from deckmeet.sources.scratch import materialize, materialize_measuring
 
 SWEEP_SECONDS = (0, 1, 2, 3, 5, 10, 300)
@@ -37,7 +37,7 @@ def line_fates(lines: DataFrame, seconds: float = DUPLICATE_SECONDS) -> DataFram
     claim = f"sort_array(array({', '.join(seats)})) AS claim"
     screened = screen_lines(lines).selectExpr("*", *ORDERED_TAGS, _AT_US, claim)
     firsts = materialize(
-        screened.where(f"reason = '{VALID}'")
+        screened.where(IS_VALID)
         .groupBy(*_INSTANT)
         .agg(*exprs("min(struct(raw, line_id, claim)) AS first"))
         .selectExpr(*_INSTANT, f"struct(first.line_id, {digest('first.raw')} AS digest, first.claim) AS kept")
@@ -49,7 +49,7 @@ def line_fates(lines: DataFrame, seconds: float = DUPLICATE_SECONDS) -> DataFram
         .join(firsts.withColumnRenamed("at_us", "kept_us"), [*PAIR_KEY, "kept_us"])
     )
     fate = f"""CASE
-        WHEN reason != '{VALID}' THEN 'rejected'
+        WHEN NOT {IS_VALID} THEN 'rejected'
         WHEN line_id = kept.line_id THEN 'kept'
         WHEN digest = kept.digest THEN 'copy'
         WHEN claim = kept.claim THEN 'agrees'

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deckmeet.operators.corroboration import corroborated_matches
 from deckmeet.operators.sampling import nested_samples
-from deckmeet.operators.validation import VALID, screen_lines
+from deckmeet.operators.validation import IS_VALID, screen_lines
 from deckmeet.sources import folders
 from deckmeet.sources.lines import read_lines, write_lines
 from deckmeet.sources.scratch import materialize
@@ -17,7 +17,7 @@ def quarantine(lines: DataFrame, output: str) -> DataFrame:
     """
     spark = lines.sparkSession
     screened = screen_lines(lines).selectExpr(
-        *lines.columns, "reason", f"if(reason = '{VALID}', 'accepted', 'rejected') AS verdict"
+        *lines.columns, "reason", f"if({IS_VALID}, 'accepted', 'rejected') AS verdict"
     )
     with folders.writing(spark, output):
         screened.write.partitionBy("verdict").parquet(output)

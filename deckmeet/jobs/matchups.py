@@ -22,7 +22,7 @@ from deckmeet.operators.deck_counts import deck_tables
 from deckmeet.operators.dedup import DUPLICATE_SECONDS, clean_matches, drop_repeated_reports
 from deckmeet.operators.graph import build_graph
 from deckmeet.operators.report import MIN_COUNT, report_of_graph, sub_deck_report
-from deckmeet.operators.validation import rejection_reasons, screen_lines, valid_reports
+from deckmeet.operators.validation import IS_VALID, PAIR_KEY, as_reports, rejection_reasons, screen_lines
 from deckmeet.schemas import REPORT_FIELDS, ddl
 from deckmeet.sources import folders
 from deckmeet.sources.graph_files import read_graph, write_graph
@@ -106,11 +106,7 @@ def stored_report(spark: SparkSession, output: str) -> DataFrame:
 
 
 def rejected_counts(spark: SparkSession, output: str) -> dict[str, int]:
-    """How many lines the cleaning stage of a run rejected, by reason.
-
-    These are counted in passing, so a task that had to be rerun counts twice. For figures that are exact
-    under failures too, use ``validation.count_outcomes``.
-    """
+    """How many lines the cleaning stage of a run rejected, by reason."""
     return folders.read_facts(spark, stage_folder(output, "clean"))["counters"]
 
 
@@ -128,13 +124,21 @@ def describe_outputs(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _clean(spark: SparkSession, input_path: str, folder: str, settings: Settings) -> dict[str, int]:
-    def write_clean(screened: DataFrame) -> None:
-        reports = valid_reports(screened).select(*REPORT_FIELDS)
-        drop_repeated_reports(reports, settings.seconds).write.parquet(folder)
+    """Write the clean matches and count the rejected lines, in one pass over the input.
+
+    Rejected lines go through the same shuffle, emptied and merged into one row per reason, and are counted
+    in the last stage. A counter in an earlier stage would count again whenever a lost task is rerun.
+    """
+    screened = as_reports(screen_lines(read_lines(spark, input_path), distinct_cards=settings.distinct_cards))
+    emptied = screened.selectExpr("reason", *(f"if({IS_VALID}, {name}, NULL) AS {name}" for name in REPORT_FIELDS))
+    kept = drop_repeated_reports(emptied, settings.seconds, (*PAIR_KEY, "reason"), tally=True)
+    reasons = rejection_reasons(settings.distinct_cards)
+    counters = (f"coalesce(sum(if(reason = '{reason}', tally, 0)), 0) AS {reason}" for reason in reasons)
+
+    def write_valid(rows: DataFrame) -> None:
+        rows.where(IS_VALID).select(*REPORT_FIELDS).write.parquet(folder)
 
-    counters = (f"count_if(reason = '{reason}') AS {reason}" for reason in rejection_reasons(settings.distinct_cards))
-    lines = screen_lines(read_lines(spark, input_path), distinct_cards=settings.distinct_cards)
-    return measure_during(write_clean, lines, *counters).asDict()
+    return measure_during(write_valid, kept, *counters).asDict()
 
 
 def _graph(spark: SparkSession, output: str, folder: str, settings: Settings) -> None:

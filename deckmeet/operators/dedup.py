@@ -23,22 +23,25 @@ def drop_exact_copies(lines: DataFrame) -> DataFrame:
 
 
 def drop_repeated_reports(
-    reports: DataFrame, seconds: float = DUPLICATE_SECONDS, keys: Sequence[str] = PAIR_KEY
+    reports: DataFrame, seconds: float = DUPLICATE_SECONDS, keys: Sequence[str] = PAIR_KEY, *, tally: bool = False
 ) -> DataFrame:
     """Per key, keep the first report and each one more than ``seconds`` after the last one kept.
 
-    Of several reports with the same ``played_at``, the smallest ``raw`` text comes first. The lines cross
-    the network once, spread by key and time and with copies already merged on the sending side.
+    Of several reports with the same key and ``played_at``, the smallest ``raw`` text comes first; ``tally``
+    adds their number as a column. The lines cross the network once, spread by key and time and with copies
+    already merged on the sending side.
     """
-    others = [name for name in reports.columns if name != "raw"]
+    others = ", ".join(name for name in reports.columns if name != "raw")
     firsts = reports.groupBy(*keys, *exprs(f"{to_micros('played_at')} AS at_us")).agg(
-        *exprs(f"min(struct(raw, {', '.join(others)})) AS report")
+        *exprs(f"min(struct(raw, {others})) AS report", "count(*) AS tally")
     )
-    # Key and time are taken from the aggregate rather than the grouping columns, so that this branch
-    # reuses the shuffle above instead of parsing the input again.
-    instants = firsts.selectExpr(*(f"report.{key}" for key in keys), f"{to_micros('report.played_at')} AS at_us")
-    dropped = dropped_instants(instants, keys, [seconds_as_micros(seconds)])
-    return firsts.join(dropped, [*keys, "at_us"], "left_anti").select(*(f"report.{name}" for name in reports.columns))
+    # This branch is written to need the same aggregates as the other, down to taking key and time from the
+    # report. It then reuses the shuffle above instead of parsing the input again.
+    instants = (firsts.where("tally > 0") if tally else firsts).selectExpr(
+        *(f"report.{key}" for key in keys), f"{to_micros('report.played_at')} AS at_us"
+    )
+    kept = firsts.join(dropped_instants(instants, keys, [seconds_as_micros(seconds)]), [*keys, "at_us"], "left_anti")
+    return kept.select(*(f"report.{name}" for name in reports.columns), *(["tally"] if tally else []))
 
 
 def clean_matches(lines: DataFrame, *, seconds: float = DUPLICATE_SECONDS, distinct_cards: bool = False) -> DataFrame:

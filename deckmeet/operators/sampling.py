@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from deckmeet.operators.validation import VALID, screen_lines
+from deckmeet.operators.validation import IS_VALID, screen_lines
 
 _LOTS = 1_000_000_000
 
@@ -17,6 +17,6 @@ def nested_samples(lines: DataFrame, seed: int = 0, large: float = 0.1, small: f
     if not 0 <= small <= large <= 1:
         raise ValueError(f"expected 0 <= small <= large <= 1, got {small} and {large}")
     by_pair = f"xxhash64({seed}L, least(utag0, utag1), greatest(utag0, utag1))"
-    lot = f"pmod(if(reason = '{VALID}', {by_pair}, xxhash64({seed}L, raw)), {_LOTS})"
+    lot = f"pmod(if({IS_VALID}, {by_pair}, xxhash64({seed}L, raw)), {_LOTS})"
     drawn = screen_lines(lines).where(f"{lot} < {round(large * _LOTS)}")
     return drawn.selectExpr(*lines.columns, f"{lot} < {round(small * _LOTS)} AS in_small")

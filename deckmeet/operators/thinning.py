@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from deckmeet.functions import exprs
+from deckmeet.functions.arrays import states_before
 from deckmeet.functions.times import MICROS_PER_MINUTE, floor_to
 
 BLOCK_US = 15 * MICROS_PER_MINUTE
@@ -46,13 +47,8 @@ _ROUTES = f"""aggregate(
             NULL,
             struct(t AS first_kept, instants[hops[i]] AS last_kept)))))"""
 
-_ANCHORS = f"""aggregate(
-    chain,
-    array({_NO_ANCHOR}),
-    (anchors, link) -> array_append(anchors, coalesce(
-        get(filter(link.routes, route -> route.first_kept - element_at(anchors, -1) > gap_us), 0).last_kept,
-        element_at(anchors, -1))),
-    anchors -> transform(chain, (link, i) -> struct(link.block AS block, anchors[i] AS anchor)))"""
+_NEXT_ANCHOR = "coalesce(get(filter(item.routes, route -> route.first_kept - state > gap_us), 0).last_kept, state)"
+_ANCHORS = states_before("chain", _NO_ANCHOR, _NEXT_ANCHOR)
 
 _KEPT = f"""aggregate(
     instants,
@@ -81,7 +77,7 @@ def dropped_instants(
         .groupBy(*keys, "gap_us")
         .agg(*exprs(f"sort_array(collect_list(struct(block, {_ROUTES} AS routes))) AS chain"))
         .where("size(chain) > 1")
-        .selectExpr(*keys, "gap_us", f"inline({_ANCHORS})")
+        .selectExpr(*keys, "gap_us", f"inline(arrays_zip(chain.block, {_ANCHORS})) AS (block, anchor)")
     )
     # Blocks are read twice but shuffled once, as long as no join adds a null filter to just one of the two
     # readers. Hence the filter on the keys above, and the join on a struct, which is never null.

@@ -21,6 +21,8 @@ INVALID_DECK_SIZE = "INVALID_DECK_SIZE"
 INVALID_DATE = "INVALID_DATE"
 INVALID_DECK_DUPLICATE = "INVALID_DECK_DUPLICATE"
 
+IS_VALID = f"reason = '{VALID}'"
+
 # What a decoded line must satisfy, in the order checked, under the reason given when it does not.
 CHECKS = {
     INVALID_JSON: "is_json",
@@ -88,19 +90,15 @@ def screen_lines(lines: DataFrame, *, distinct_cards: bool = False) -> DataFrame
     )
 
 
-def valid_reports(screened: DataFrame) -> DataFrame:
-    """The valid ones among screened lines, with sorted decks and the ``PAIR_KEY`` columns."""
-    return screened.where(f"reason = '{VALID}'").selectExpr(
-        "* EXCEPT (reason, deck0, deck1)",
-        f"{sorted_deck('deck0')} AS deck0",
-        f"{sorted_deck('deck1')} AS deck1",
-        *ORDERED_TAGS,
-    )
+def as_reports(screened: DataFrame) -> DataFrame:
+    """Sort the decks of screened lines and add the ``PAIR_KEY`` columns."""
+    decks = (f"{sorted_deck(deck)} AS {deck}" for deck in ("deck0", "deck1"))
+    return screened.selectExpr("* EXCEPT (deck0, deck1)", *decks, *ORDERED_TAGS)
 
 
 def accepted_reports(lines: DataFrame, *, distinct_cards: bool = False) -> DataFrame:
-    """Screen raw lines and keep the valid ones; see ``screen_lines`` and ``valid_reports``."""
-    return valid_reports(screen_lines(lines, distinct_cards=distinct_cards))
+    """Screen raw lines and keep the valid ones; see ``screen_lines`` and ``as_reports``."""
+    return as_reports(screen_lines(lines, distinct_cards=distinct_cards).where(IS_VALID).drop("reason"))
 
 
 def passing_up_to(lines: DataFrame, last_check: str) -> DataFrame:

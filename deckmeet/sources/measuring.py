@@ -9,7 +9,10 @@ from deckmeet.functions import exprs
 
 
 def measure_during(action: Callable[[DataFrame], None], rows: DataFrame, *measures: str) -> Row:
-    """Run an action on rows and return SQL aggregates over them, gathered on the way."""
+    """Run an action on rows and return SQL aggregates over them, gathered on the way.
+
+    The action should not shuffle the rows: only in its last stage does a task that is rerun count once.
+    """
     observation = Observation()
     action(rows.observe(observation, *exprs(*measures)))
     try:

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from deckmeet.operators.corroboration import corroborated_matches
 from deckmeet.operators.dedup import clean_matches
-from deckmeet.operators.thinning import dropped_instants
+from deckmeet.operators.thinning import BLOCK_US, dropped_instants
 from tests.builders import ABSENT, DECK_A, DECK_B, DECK_C, frame, line, lines_frame
 from tests.support import rows_of, thin
 
@@ -80,8 +80,9 @@ def test_thinning_in_blocks_equals_thinning_in_sequence(spark, histories, block)
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-def test_a_key_that_never_pauses_is_thinned_exactly(spark):
+@pytest.mark.parametrize("block", [BLOCK_US, 7_000_000])
+def test_a_key_that_never_pauses_is_thinned_exactly(spark, block):
     draw = random.Random(5)
     steady = range(0, 40_000_000_000, 2_000_000)
     dense = [draw.randrange(1_900_000_000) for _ in range(60_000)]
-    assert_thinned_in_sequence(spark, [steady, dense], [3_000_000], 900_000_000)
+    assert_thinned_in_sequence(spark, [steady, dense], [3_000_000], block)

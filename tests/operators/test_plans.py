@@ -5,9 +5,10 @@ import re
 import pytest
 
 from deckmeet.operators.deck_counts import count_decks
-from deckmeet.operators.dedup import clean_matches
+from deckmeet.operators.dedup import drop_repeated_reports
 from deckmeet.operators.frames import top_per_group
 from deckmeet.operators.matches import deck_matches
+from deckmeet.operators.validation import accepted_reports
 from deckmeet.session import temporary_settings
 from deckmeet.sources.tables import read_table
 from tests.builders import write_tables
@@ -28,8 +29,10 @@ def executed_plan(rows, capsys):
     return capsys.readouterr().out.split("== Initial Plan ==")[0]
 
 
-def test_cleaning_reads_and_parses_the_feed_once_inside_the_jvm(spark, table_dir, capsys):
-    plan = executed_plan(clean_matches(read_table(spark, table_dir, "match_lines")), capsys)
+@pytest.mark.parametrize("tally", [False, True])
+def test_cleaning_reads_and_parses_the_feed_once_inside_the_jvm(spark, table_dir, capsys, tally):
+    reports = accepted_reports(read_table(spark, table_dir, "match_lines"))
+    plan = executed_plan(drop_repeated_reports(reports, tally=tally), capsys)
     assert plan.count("FileScan") == 1
     assert plan.count("from_json") == 1
     assert plan.count("partial_collect_set") == 1
