@@ -43,9 +43,13 @@ def revise_matches(
         *time_extent("since"),
     )
     recent = near_extent("played_at", extent, seconds, open_ended=True)
+    # The join is on a struct so that no later step can reuse its partitioning, which leaves Spark free to
+    # split the partition of a crowded key.
+    key = f"struct({', '.join(PAIR_KEY)}) AS key"
+    touched = touched.selectExpr(key, "since", "deliveries")
 
     def affected(reports: DataFrame, arrival: str, condition: str) -> DataFrame:
-        rows = reports.where(recent).join(touched, list(PAIR_KEY)).where(condition)
+        rows = reports.where(recent).selectExpr("*", key).join(touched, "key").where(condition)
         return rows.selectExpr(*REPORT_FIELDS, f"{arrival} AS arrival", "deliveries")
 
     # A clean match just before the first new report cannot change, but may suppress what follows it.
