@@ -27,8 +27,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def task_count(spark: SparkSession) -> int:
-    """Tasks for a stage that Spark cannot size itself: the shuffle partitions if they were set, else the cores."""
-    return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+    """Tasks for a stage that Spark cannot size itself: the session's shuffle partitions."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 @contextmanager

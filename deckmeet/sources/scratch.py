@@ -5,20 +5,21 @@ optimizer its true size, on which the choice between a broadcast and a shuffled
 Each application works in a folder of its own, which is removed when the application ends.
 """
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from deckmeet.session import temporary_settings
 from deckmeet.sources.measuring import measure_during
 from deckmeet.sources.paths import file_system
 
 _APPLICATION_FOLDER = f"deckmeet-{uuid.uuid4().hex}"
+# Nothing reads the shuffles behind a stored table again, so they need not wait for a garbage collection.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _folders_of_block: ContextVar[list[str]] = ContextVar("folders_of_block")
 
@@ -38,14 +39,14 @@ def scratch_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute rows once, store them in scratch space and return the stored table."""
     folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder, partitionBy=partition_by)
+    _write(rows, folder, partition_by)
     return _stored_table(rows, folder)
 
 
 def materialize_measuring(rows: DataFrame, *measures: str) -> tuple[DataFrame, Row]:
     """Like ``materialize``, and also evaluate SQL aggregates over the rows as they are written."""
     folder = scratch_folder(rows.sparkSession)
-    measured = measure_during(lambda observed: observed.write.parquet(folder), rows, *measures)
+    measured = measure_during(lambda observed: _write(observed, folder), rows, *measures)
     return _stored_table(rows, folder), measured
 
 
@@ -75,6 +76,11 @@ def _remove(spark: SparkSession, folder: str) -> None:
     files.delete(location, True)
 
 
+def _write(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
+    with temporary_settings(rows.sparkSession, _DROP_SHUFFLE_FILES):
+        rows.write.parquet(folder, partitionBy=partition_by)
+
+
 def _stored_table(rows: DataFrame, folder: str) -> DataFrame:
     table = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     _table_folders[table] = folder
@@ -82,14 +88,10 @@ def _stored_table(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
+    """The session's checkpoint folder or, if it has none, a hidden folder in its warehouse."""
+    if configured := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
         return configured
-    if not spark.sparkContext.master.startswith("local"):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return _single_machine_folder()
-
-
-@cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="deckmeet-")
+    return f"{warehouse}/_checkpoints"
