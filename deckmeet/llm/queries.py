@@ -9,12 +9,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from deckmeet.functions import once
+from deckmeet.llm import quality, secret_scan
 from deckmeet.llm.columns import WORDS
+from deckmeet.llm.decontamination import find_leaks, split_items
 from deckmeet.llm.near_dedup import near_duplicate_groups
 from deckmeet.llm.packing import SEQUENCE_TOKENS, pack
+from deckmeet.llm.secret_examples import starter_findings
 from deckmeet.llm.substring_dedup import remove_repeats
 from deckmeet.llm.tokenizing import token_pieces
+from deckmeet.llm.top_k import quantize, top_k
+from deckmeet.llm.warc import payload_digest, read_captures, write_archive
 from deckmeet.operators.frames import use_all_cores
+from deckmeet.sources.scratch import scratch_folder
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
@@ -37,6 +43,22 @@ FROM split LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
 """
 
+# What ``nearest_vectors`` returns.
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS weights
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+scored AS (
+    SELECT asking.vec_id AS query_id, other.vec_id, list_dot_product(asking.weights, other.weights)::BIGINT AS score
+    FROM vectors AS asking JOIN vectors AS other ON asking.vec_id % 50 = 0 AND asking.vec_id != other.vec_id
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scored
+QUALIFY rank <= 5
+"""
+
 
 def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     """One Parquet table of the folder, in enough splits to keep all cores busy."""
@@ -63,7 +85,52 @@ def simhash_groups(spark: SparkSession, table_dir: str) -> DataFrame:
     return groups.selectExpr("doc_id", "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint", "component_id")
 
 
+def secret_findings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every candidate for a secret, with its place, the forest's score and verdict, and a digest instead of its value."""
+    model = secret_scan.fit_secret_model(starter_findings(spark))
+    candidates = secret_scan.find_candidates(read_table(spark, table_dir, "documents"), model, path="source")
+    return candidates.selectExpr(
+        "doc_id",
+        "start",
+        "length(value) AS length",
+        "sha2(value, 256) AS value_sha256",
+        "score",
+        f"score >= {secret_scan.MIN_SCORE} AS is_secret",
+    )
+
+
+def quality_scores(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per document, its probability of being good under a model learned from the corpus itself, and whether it stays."""
+    docs = read_table(spark, table_dir, "documents")
+    scored = docs.select("doc_id", quality.quality_score("text", quality.fit_quality_model(docs)).alias("score"))
+    return scored.selectExpr("*", f"score >= {quality.MIN_SCORE} AS keep")
+
+
+def archived_pages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Write all pages as a web archive, fetch each back through the index, and describe the record and its payload."""
+    pages, folder = read_table(spark, table_dir, "pages"), scratch_folder(spark)
+    write_archive(pages, folder)
+    return read_captures(pages, folder).selectExpr(
+        "page_id",
+        "bigint(length(payload)) AS payload_bytes",
+        f"{payload_digest('payload')} AS payload_digest",
+        "record_type",
+        "refers_to",
+    )
+
+
+def nearest_vectors(spark: SparkSession, table_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product, in steps of 1/256."""
+    vectors = quantize(read_table(spark, table_dir, "embeddings"), scale=256)
+    return top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
 def packed_pieces(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per piece of a tokenized document, a checksum of its ids and its place in a sequence of 1,024 tokens."""
     pieces = default_pieces(read_table(spark, table_dir, "documents"))
     return pack(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"))
+
+
+def benchmark_leaks(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each pair of a document and a benchmark item that it holds, with the shares of question and answer found."""
+    return find_leaks(read_table(spark, table_dir, "documents"), split_items(read_table(spark, table_dir, "benchmark")))
