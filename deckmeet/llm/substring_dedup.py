@@ -8,8 +8,9 @@ edges. An edge is named by its *source*, the document and position where it firs
 2. A join of each repeated edge with its successor finds the junctions, where a walk joins or leaves a path. The
    nonbranching paths between junctions become *unitigs*. Source positions rise by one along such a path, so it is
    compacted at once instead of by pointer jumping.
-3. Each pass through a unitig is spelled out at its own and at the source's coordinates, and the two are compared.
-   Where they differ, fingerprints have collided, and the few documents concerned are compared window by window.
+3. The unitigs that a document passes in step with one source form a *stretch*, which is spelled out at its own and
+   at the source's coordinates. Where the two differ, fingerprints have collided, and the few documents concerned
+   are compared window by window.
 """
 
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from deckmeet.functions import exprs, let, once
+from deckmeet.functions import exprs, let
 from deckmeet.llm.arrays import SLICE_BYTES, hash_strings, run_starts, split_words, text_slices
 from deckmeet.llm.columns import ROW_KEY, WORDS, put_back, set_aside
 from deckmeet.session import task_count
@@ -32,6 +33,8 @@ _EDGE = ["doc_id", "position", *_SOURCE]
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Buckets are hashed to tasks, and several smaller ones per task even out better than one.
 _BUCKETS_PER_TASK = 4
+# However often a text is copied from, a row lists at most the square of this many places in it.
+_PLACES_SIDE = 1024
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -65,11 +68,11 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, fingerprint_bits
         raise ValueError("window must be positive and fingerprint_bits between 1 and 64")
     texts = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "text", ROW_KEY)
     edges = materialize(repeated_edges(texts, window, fingerprint_bits))
-    passes = materialize(unitig_passes(edges, window))
+    stretches = materialize(_stretches(unitig_passes(edges), window))
     release(edges)
-    spelled = materialize(_spell(passes, texts))
-    checked, measured = materialize_measuring(_compare(passes, spelled), "count_if(NOT verified) AS failed")
-    release(passes, spelled)
+    spelled = materialize(_spell(stretches, texts))
+    checked, measured = materialize_measuring(_compare(stretches, spelled), "count_if(NOT verified) AS failed")
+    release(stretches, spelled)
     spans = checked.where("verified").select("doc_id", "row_key", "position", "words")
     if measured.failed:
         spans = spans.unionByName(_repeated_windows(texts.join(_suspects(checked), "doc_id", "semi"), window))
@@ -85,15 +88,15 @@ def repeated_edges(texts: DataFrame, window: int, fingerprint_bits: int = 64) ->
     return blocks.groupBy("bucket").applyInArrow(_settle_bucket, ", ".join(f"{name} bigint" for name in _EDGE))
 
 
-def unitig_passes(edges: DataFrame, window: int) -> DataFrame:
-    """Compact repeated edges: one row for each pass of a document through a unitig of ``words`` words."""
+def unitig_passes(edges: DataFrame) -> DataFrame:
+    """Compact repeated edges: one row for each pass of a document through a unitig of ``length`` edges."""
     leaving = edges.selectExpr(*_EDGE, "true AS leaves")
     entering = edges.selectExpr(
         "doc_id", "position + 1 AS position", "source_id", "source_position + 1 AS source_position", "true AS enters"
     )
     junctions = leaving.join(entering, _EDGE, "full").where("leaves IS NULL OR enters IS NULL").select(_SOURCE)
     next_junction = "lead(source_position) OVER (PARTITION BY source_id ORDER BY source_position)"
-    unitigs = junctions.distinct().selectExpr(*_SOURCE, f"{next_junction} - source_position + {window - 1} AS words")
+    unitigs = junctions.distinct().selectExpr(*_SOURCE, f"{next_junction} - source_position AS length")
     return edges.join(materialize(unitigs), _SOURCE)
 
 
@@ -154,7 +157,21 @@ def _pack(rows: np.ndarray) -> bytes:
 
 def _unpack(blocks: pa.ChunkedArray, columns: int) -> np.ndarray:
     planes = [np.frombuffer(block.as_buffer(), np.uint8).reshape(8 * columns, -1).T for block in blocks]
-    return np.concatenate([np.ascontiguousarray(block).reshape(-1) for block in planes]).view(np.int64).reshape(-1, columns)
+    return np.concatenate([block.ravel() for block in planes]).view(np.int64).reshape(-1, columns)
+
+
+def _stretches(passes: DataFrame, window: int) -> DataFrame:
+    """Join passes that follow one another. Along a stretch, the position less the edges passed stays the same."""
+    passed = "sum(length) OVER (PARTITION BY doc_id, source_id, shift ORDER BY position ROWS UNBOUNDED PRECEDING)"
+    return (
+        passes.selectExpr("doc_id", "source_id", "source_position - position AS shift", "position", "length")
+        .repartition("doc_id", "source_id", "shift")
+        .distinct()
+        .selectExpr("*", f"position + length - {passed} AS stretch")
+        .groupBy("doc_id", "source_id", "shift", "stretch")
+        .agg(*exprs("min(position) AS position", f"sum(length) + {window - 1} AS words"))
+        .selectExpr("doc_id", "position", "source_id", "position + shift AS source_position", "words")
+    )
 
 
 def _digest(position: str, length: str) -> str:
@@ -163,26 +180,27 @@ def _digest(position: str, length: str) -> str:
     return f"if({position} + {length} <= size(spelling), unhex(sha2({run}, 256)), NULL)"
 
 
-def _spell(passes: DataFrame, texts: DataFrame) -> DataFrame:
-    """The digest at both ends of every pass. Unitigs share no edge, so a text has at most two places per word."""
-    places = passes.selectExpr("stack(2, doc_id, position, source_id, source_position) AS (doc_id, position)", "words")
-    places = places.groupBy("doc_id").agg(*exprs("collect_set(struct(position, words)) AS places"))
+def _spell(stretches: DataFrame, texts: DataFrame) -> DataFrame:
+    """The digest at both ends of every stretch. A text is split once for all its places of a like start and length."""
+    places = stretches.selectExpr("stack(2, doc_id, position, source_id, source_position) AS (doc_id, position)", "words")
+    places = places.groupBy(*exprs("doc_id", f"position div {_PLACES_SIDE}", f"words div {_PLACES_SIDE}"))
+    places = places.agg(*exprs("collect_set(struct(position, words)) AS places"))
     digest = _digest("place.position", "place.words")
     spelled = f"transform(places, place -> struct(place.position AS position, place.words AS words, {digest} AS digest))"
     return texts.join(places, "doc_id").selectExpr("doc_id", "row_key", f"inline({let('spelling', WORDS, spelled)})")
 
 
-def _compare(passes: DataFrame, spelled: DataFrame) -> DataFrame:
+def _compare(stretches: DataFrame, spelled: DataFrame) -> DataFrame:
     sources = spelled.selectExpr("doc_id AS source_id", "position AS source_position", "words", "digest", "1 AS found")
     return (
-        passes.join(spelled, ["doc_id", "position", "words"])
+        stretches.join(spelled, ["doc_id", "position", "words"])
         .join(sources, [*_SOURCE, "words", "digest"], "left")
         .selectExpr("doc_id", "row_key", "position", "words", "source_id", "found IS NOT NULL AS verified")
     )
 
 
 def _suspects(checked: DataFrame) -> DataFrame:
-    """The documents among which every window of a failed pass has its true first occurrence.
+    """The documents among which every window of a failed stretch has its true first occurrence.
 
     That occurrence either failed too or lies in a source. A slice's source may have a source in another slice.
     """
@@ -203,7 +221,7 @@ def _merge_overlaps(spans: DataFrame) -> DataFrame:
     in_order = "PARTITION BY row_key ORDER BY start, stop"
     reach = f"max(stop) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
-        spans.selectExpr("doc_id", "row_key", once("int(position) AS start", "int(position + words) AS stop"))
+        spans.selectExpr("doc_id", "row_key", "int(position) AS start", "int(position + words) AS stop")
         .selectExpr("*", f"start > {reach} AS after_gap")
         .selectExpr("*", f"count_if(after_gap) OVER ({in_order}) AS span")
         .groupBy("doc_id", "row_key", "span")
