@@ -20,6 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # A join that the optimizer reduces to a cross join is an error.
         "spark.sql.crossJoin.enabled": "false",
         # A zone with daylight saving, which no result may depend on.
@@ -31,6 +32,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def sample_tables() -> str:
+    """The folder that holds the table folders of each scale."""
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return folder
+
+
 @pytest.fixture
 def like_a_cluster(spark: SparkSession) -> Iterator[None]:
     """Keep small shuffles apart and broadcast nothing by size, as happens with large data."""
@@ -61,7 +70,7 @@ class Results:
 def tables(request: pytest.FixtureRequest, spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Results:
     """A table folder, with the results of the queries that the selected tests ask about."""
     if request.param == "sample":
-        table_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+        table_dir = f"{request.getfixturevalue('sample_tables')}/sf0.01"
     else:
         table_dir = write_tables(tmp_path_factory.mktemp("tables"), odd_tables() if request.param == "odd" else {})
     names = {mark.args[0] for item in request.session.items for mark in item.iter_markers("query")}
