@@ -4,4 +4,11 @@ The library cleans a raw feed of match reports, counts how often decks and sub-d
 compares those counts with what random pairing would give. README.md is the guided tour.
 """
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the code that they run, so executors need the third-party libraries but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

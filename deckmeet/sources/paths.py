@@ -11,6 +11,12 @@ def file_system(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def folder_uri(spark: SparkSession, folder: str) -> str:
+    """The full URI under which ``pyarrow.fs`` finds the same folder as Spark does."""
+    files, location = file_system(spark, folder)
+    return files.makeQualified(location).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     files, location = file_system(spark, path)
