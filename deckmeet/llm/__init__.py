@@ -2,10 +2,3 @@
 
 Nothing else in the library depends on this subpackage. Its README.md is the guided tour.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code that they run, so executors need the third-party libraries but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -67,7 +67,9 @@ def _write_shard(batches: Iterator[pa.RecordBatch], uri: str, block_lines: int)
     yield pa.RecordBatch.from_pylist([shard._asdict()])
 
 
-def _search_directories(batches: Iterator[pa.RecordBatch], uri: str, shards: Sequence[Shard]) -> Iterator[pa.RecordBatch]:
+def _search_directories(
+    batches: Iterator[pa.RecordBatch], uri: str, shards: Sequence[Shard]
+) -> Iterator[pa.RecordBatch]:
     first_keys = [shard.first_key for shard in shards]
     with SharedFolder(uri) as folder:
         for batch in batches:

@@ -14,9 +14,6 @@ from typing import NamedTuple, Self
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import SparkSession
-
-from deckmeet.sources.paths import file_system
 
 _GZIP_LEVEL = 4
 _OPEN_FILES = 16
@@ -76,9 +73,3 @@ class SharedFolder:
                 self._open.pop(next(iter(self._open))).close()
             self._open[file] = self._files.open_input_file(f"{self._root}/{file}")
         return gzip.decompress(self._open[file].read_at(length, offset))
-
-
-def folder_uri(spark: SparkSession, folder: str) -> str:
-    """The full URI of a folder, so that tasks find the same one as Spark does."""
-    files, location = file_system(spark, folder)
-    return files.makeQualified(location).toUri().toASCIIString()

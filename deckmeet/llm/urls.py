@@ -37,7 +37,8 @@ def sort_key(url: str) -> str:
     name = rf"regexp_replace({host(url)}, r'^(.*@)?(www\.)?|:(80|443)$', '')"
     labels = rf"array_join(reverse(split(substring_index(name, ':', 1), r'\.')), ',')"
     site = let("name", name, f"concat({labels}, regexp_extract(name, ':.*', 0))")
-    return rf"regexp_replace(concat({site}, ')', nvl(nullif({path(url)}, ''), '/'), {query(url)}), r'[\x00-\x20]', '%20')"
+    key = f"concat({site}, ')', nvl(nullif({path(url)}, ''), '/'), {query(url)})"
+    return rf"regexp_replace({key}, r'[\x00-\x20]', '%20')"
 
 
 def resolve(base: str, link: str) -> str:

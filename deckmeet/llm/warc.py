@@ -7,7 +7,7 @@ archive's table of contents: a file left by a task that was run again is not par
 
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from functools import partial
+from functools import lru_cache, partial
 from itertools import batched, chain
 from uuid import NAMESPACE_URL, uuid5
 
@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from deckmeet.functions import exprs, let, once
 from deckmeet.llm import urls
 from deckmeet.llm.capture_index import BLOCK_LINES, Shard, look_up, write_index
-from deckmeet.llm.shared_files import SharedFolder, folder_uri
+from deckmeet.llm.shared_files import SharedFolder
 from deckmeet.session import task_count
 from deckmeet.sources.folders import read_facts, writing
+from deckmeet.sources.paths import folder_uri
 from deckmeet.sources.scratch import materialize
 
 FILE_BYTES = 1 << 30
@@ -30,6 +31,8 @@ _BLANK_LINE = b"\r\n\r\n"
 _EXTENT = "struct<file string, offset bigint, length bigint>"
 _BATCH_ROWS = 10_000
 _BATCH_BYTES = 16 << 20
+# Spares the storage a read for each revisit of a very common page.
+_CACHED_RECORDS = 32
 
 
 def write_archive(
@@ -58,7 +61,7 @@ def write_archive(
         responses = written.where("original_id IS NULL")
         originals = responses.groupBy(*exprs("id AS original_id")).agg(*exprs("min(record) AS original"))
         entries = responses.unionByName(written.join(materialize(originals), "original_id"), allowMissingColumns=True)
-        line = f"concat({urls.sort_key('url')}, ' {date:%Y%m%d%H%M%S} ', to_json(struct(url, record, original))) AS line"
+        line = f"concat({urls.sort_key('url')}, ' {date:%Y%m%d%H%M%S} ', to_json(struct(url, record, original))) line"
         facts["shards"] = write_index(materialize(entries.selectExpr(line)), uri, block_lines)
 
 
@@ -192,9 +195,10 @@ def _read_records(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.Re
     schema = pa.schema({"url": pa.string(), "header": pa.string(), "original": pa.string(), "payload": pa.binary()})
     captures, size = [], 0
     with SharedFolder(uri) as folder:
+        read = lru_cache(_CACHED_RECORDS)(folder.read)
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-            header, payload = _split_record(folder.read(**entry["record"]))
-            original, payload = _split_record(folder.read(**entry["original"])) if entry["original"] else (None, payload)
+            header, payload = _split_record(read(**entry["record"]))
+            original, payload = _split_record(read(**entry["original"])) if entry["original"] else (None, payload)
             captures.append({"url": entry["url"], "header": header, "original": original, "payload": payload})
             size += len(header) + len(payload)
             if size >= _BATCH_BYTES:
