@@ -16,6 +16,10 @@ from pyspark.sql import DataFrame
 
 from deckmeet.functions import exprs, let, once
 from deckmeet.llm.columns import literal, running_sums
+from deckmeet.operators.ordering import number_rows, with_preceding
+from deckmeet.sources.scratch import materialize, materialize_measuring
+
+MAX_TURNS = 2000
 
 
 @dataclass(frozen=True)
@@ -49,42 +53,52 @@ class ChatTemplate:
         return literal("|".join(places))
 
 
+DEFAULT_TEMPLATE = ChatTemplate()
+
+
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), trained_role: str = "assistant", train_on_end: bool = False
+    turns: DataFrame,
+    template: ChatTemplate = DEFAULT_TEMPLATE,
+    trained_role: str = "assistant",
+    train_on_end: bool = False,
+    max_turns: int = MAX_TURNS,
 ) -> DataFrame:
-    """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one row per conversation; no other column is read.
+    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``; no other column is read.
 
-    Returns ``conv_id``, ``formatted`` and ``loss_spans``: the ``start`` (from 0) and ``length``, in UTF-8 bytes, of
-    each text of the trained role. With ``train_on_end``, a span also covers the control string that ends its text.
+    Returns ``conv_id``, ``part``, ``formatted`` and ``loss_spans``: the ``start`` (from 0) and ``length``, in UTF-8
+    bytes, of each text of the trained role. With ``train_on_end``, a span also covers the control string after it.
+    A conversation is one row with a null ``part``. One of more than ``max_turns`` turns is not gathered in one place:
+    it comes as parts 0, 1, … of that many turns, each formatted like a conversation.
 
     A null role or text is empty. Turns without a number come last, ties are ordered by role and text, and repeated
-    rows are all kept. A row without a ``conv_id`` is a conversation of its own. A conversation becomes one string,
-    so it must fit one row, as a document does; the time taken is nearly linear in its size.
+    rows are all kept. A row without a ``conv_id`` is a conversation of its own.
     """
-    turn = "struct(turn IS NULL AS last, turn, nvl(role, '') AS role, nvl(text, '') AS text)"
-    collected = turns.where("conv_id IS NOT NULL").groupBy("conv_id").agg(*exprs(f"collect_list({turn}) AS turns"))
-    collected = collected.union(turns.where("conv_id IS NULL").selectExpr("conv_id", f"array({turn})"))
     begin, before_role, after_role, separator, end = map(literal, astuple(template))
-
-    # A turn opens a block unless the one before has its role, and closes it unless the one after has.
-    header = f"concat({before_role}, {template.escape('own.role')}, {after_role})"
-    merged = f"""transform(turns, (own, at) -> named_struct(
-        'opening', if(own.role <=> get(turns, at - 1).role, '', {header}),
-        'text', {template.escape('own.text')},
-        'closing', if(own.role <=> get(turns, at + 1).role, {separator}, {end}),
-        'trained', own.role = {literal(trained_role)}))"""
-    sizes = "transform(parts, part -> bigint(octet_length(concat(part.opening, part.text, part.closing))))"
+    blocks = """aggregate(
+        sort_array(turns), cast(array() AS array<struct<role string, texts array<string>>>),
+        (blocks, turn) -> if(
+            try_element_at(blocks, -1).role = turn.role,
+            array_append(slice(blocks, 1, size(blocks) - 1), named_struct(
+                'role', turn.role, 'texts', array_append(element_at(blocks, -1).texts, turn.text))),
+            array_append(blocks, named_struct('role', turn.role, 'texts', array(turn.text)))))"""
+    framed = f"""flatten(transform({blocks}, block -> transform(block.texts, (text, at) -> named_struct(
+        'opening', if(at = 0, concat({before_role}, {template.escape("block.role")}, {after_role}), ''),
+        'text', {template.escape("text")},
+        'closing', if(at + 1 < size(block.texts), {separator}, {end}),
+        'trained', block.role = {literal(trained_role)}))))"""
+    spelled = "transform(framed, own -> concat(own.opening, own.text, own.closing))"
+    stops = let("sizes", f"transform({spelled}, own -> bigint(octet_length(own)))", running_sums("sizes"))
     span = f"""named_struct(
-        'start', octet_length({begin}) + stop - octet_length(part.text) - octet_length(part.closing),
-        'length', bigint(octet_length(part.text) + if({train_on_end}, octet_length(part.closing), 0)))"""
-    spans = f"zip_with(parts, {let('sizes', sizes, running_sums('sizes'))}, (part, stop) -> if(part.trained, {span}, NULL))"
+        'start', octet_length({begin}) + stop - octet_length(own.text) - octet_length(own.closing),
+        'length', bigint(octet_length(own.text) + if({train_on_end}, octet_length(own.closing), 0)))"""
     return (
-        collected.selectExpr("conv_id", once("sort_array(turns) AS turns"))
-        .selectExpr("conv_id", once(f"{merged} AS parts"))
+        _collect_turns(turns, max_turns)
+        .selectExpr("conv_id", "part", once(f"{framed} AS framed"))
         .selectExpr(
             "conv_id",
-            f"concat_ws('', {begin}, transform(parts, part -> concat(part.opening, part.text, part.closing))) AS formatted",
-            f"array_compact({spans}) AS loss_spans",
+            "part",
+            f"concat_ws('', {begin}, {spelled}) AS formatted",
+            f"array_compact(zip_with(framed, {stops}, (own, stop) -> if(own.trained, {span}, NULL))) AS loss_spans",
         )
     )
 
@@ -106,3 +120,17 @@ def masked_texts(formatted: str, spans: str, template: ChatTemplate = ChatTempla
     """SQL for the array of unescaped texts under the loss spans."""
     text = template.unescape("string(substring(encoded, int(span.start) + 1, int(span.length)))")
     return let("encoded", f"binary({formatted})", f"transform({spans}, span -> {text})")
+
+
+def _collect_turns(turns: DataFrame, max_turns: int) -> DataFrame:
+    turn = "struct(turn IS NULL AS last, turn, nvl(role, '') AS role, nvl(text, '') AS text) AS turn"
+    said = turns.selectExpr("conv_id", turn, "bigint(NULL) AS part")
+    alone, said = said.where("conv_id IS NULL"), said.where("conv_id IS NOT NULL")
+    long, measured = materialize_measuring(said.groupBy("conv_id").count().where(f"count > {max_turns}"), "count(*) n")
+    if measured.n:
+        # The serial number lets the range sort split even a run of identical turns.
+        many = materialize(said.join(long, "conv_id", "semi").selectExpr("*", "monotonically_increasing_id() AS copy"))
+        ranked = with_preceding(number_rows(many, "conv_id", "turn", "copy"), ["conv_id"], rank=("sum", "1"))
+        said = said.join(long, "conv_id", "anti").union(ranked.selectExpr("conv_id", "turn", f"rank div {max_turns}"))
+    collected = said.groupBy("conv_id", "part").agg(*exprs("collect_list(turn) AS turns"))
+    return collected.union(alone.selectExpr("conv_id", "part", "array(turn)"))
