@@ -40,8 +40,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row, unchanged, of each of the ``near_duplicate_groups``: that with the smallest ``doc_id``."""
     kept = near_duplicate_groups(docs, shingle_words, max_distance).where("is_first").select("row_key")
-    firsts = set_aside(docs, ROW_KEY).join(materialize(kept), "row_key", "semi")
-    return put_back(firsts.dropDuplicates(["row_key"]), docs)
+    distinct_rows = set_aside(docs, ROW_KEY).dropDuplicates(["row_key"])
+    return put_back(distinct_rows.join(materialize(kept), "row_key", "semi"), docs)
 
 
 def near_duplicate_groups(
@@ -87,11 +87,9 @@ def hamming_links(rows: DataFrame, max_distance: int = MAX_DISTANCE, tree_size:
     points, measured = materialize_measuring(rows.select("fingerprint").distinct(), "count(*) AS points")
     trees = materialize(_shard_trees(points, shard_masks(measured.points, max_distance), tree_size))
     release(points)
-    meeting = ["shard", "part", "probe_part"]
-    sent = trees.selectExpr("shard", "part", "points", "edges", "explode(sequence(part, parts - 1)) AS probe_part")
-    probes = trees.selectExpr("shard", "part AS probe_part", "points AS probes")
-    probes = spread(probes.selectExpr("*", "explode(sequence(0, probe_part)) AS part"), *meeting)
-    return probes.join(sent, meeting).mapInArrow(partial(_link, radius=max_distance), "source bigint, target bigint")
+    probes = trees.selectExpr("shard", "part AS probe_part", "points AS probes", "explode(sequence(0, part)) AS part")
+    searches = spread(probes.join(trees.drop("parts"), ["shard", "part"]), "shard", "part", "probe_part")
+    return searches.mapInArrow(partial(_link, radius=max_distance), "source bigint, target bigint")
 
 
 def shard_masks(points: int, max_distance: int) -> list[int]:
