@@ -58,11 +58,10 @@ class _Items(NamedTuple):
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
-    """Read items that come as one ``text``: a last sentence after others is the ``answer``, the rest the ``question``."""
+    """Split items that come as one ``text``: of several sentences, the last is the ``answer`` to the ``question``."""
     question = r"regexp_extract(text, r'(?s)^(.*[.?!]\s)\s*\S', 1)"
-    return benchmark.selectExpr("item_id", "text", once(f"coalesce(nullif({question}, ''), text) AS question")).selectExpr(
-        "item_id", "question", "substring(text, length(question) + 1) AS answer"
-    )
+    asked = benchmark.selectExpr("item_id", "text", once(f"coalesce(nullif({question}, ''), text) AS question"))
+    return asked.selectExpr("item_id", "question", "substring(text, length(question) + 1) AS answer")
 
 
 def find_leaks(
@@ -105,7 +104,7 @@ def decontaminate(
 
 def _shard_scans(items: DataFrame, min_words: int, min_share: float, index_bytes: int) -> list[Callable[[str], Column]]:
     """For each shard of the items, a function from a text column to the array of its leaks."""
-    distinct = items.selectExpr("bigint(item_id)", "nvl(question, '') AS question", "nvl(answer, '') AS answer").distinct()
+    distinct = items.selectExpr("bigint(item_id)", "nvl(question, '') question", "nvl(answer, '') answer").distinct()
     stored, measured = materialize_measuring(distinct, "sum(octet_length(question) + octet_length(answer) + 8) AS size")
     shards = (measured.size or 0) // index_bytes + 1
     shard = f"pmod(xxhash64(item_id, question, answer), {shards})"
@@ -134,7 +133,8 @@ def _index_items(rows: list[Row], min_words: int, min_share: float) -> _Items:
     questions, answers = [numbered(row.question) for row in rows], [numbered(row.answer) for row in rows]
     wholes = [question + answer for question, answer in zip(questions, answers)]
     needed = [min(min_words, ceil(min_share * len(whole))) for whole in wholes]
-    in_runs = [max(RUN_WORDS, words - len(answer) * (len(answer) < RUN_WORDS)) for words, answer in zip(needed, answers)]
+    short_answers = (len(answer) if len(answer) < RUN_WORDS else 0 for answer in answers)
+    in_runs = [max(RUN_WORDS, words - short) for words, short in zip(needed, short_answers)]
     least_terms = -(-np.array(in_runs, np.int64) * (RUN_WORDS - _TERM_WORDS + 1) // RUN_WORDS)
     index = _bm25_index([_terms(np.array(whole, np.uint64))[1] for whole in wholes], least_terms)
     return _Items([row.item_id for row in rows], vocabulary, questions, answers, needed, tuple(index))

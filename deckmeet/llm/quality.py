@@ -30,7 +30,7 @@ _ROWS_PER_FIT = 2500
 
 
 class Labeller(NamedTuple):
-    """A heuristic: SQL conditions on the ``STATISTICS`` under which a text is bad, or else good. Otherwise it abstains."""
+    """A heuristic: SQL conditions on the ``STATISTICS`` for voting bad, or else good. Otherwise it abstains."""
 
     name: str
     bad_if: str
@@ -91,7 +91,8 @@ def with_votes(docs: DataFrame, labellers: Sequence[Labeller] = LABELLERS) -> Da
     @F.arrow_udf(f"struct<{', '.join(f'{name} double' for name in STATISTICS)}>")
     def statistics(texts: pa.Array) -> pa.Array:
         parts = [TextProfiles(texts[part]).statistics() for part in text_slices(texts)]
-        return pa.StructArray.from_arrays([np.concatenate([own[name] for own in parts]) for name in STATISTICS], STATISTICS)
+        columns = [np.concatenate([own[name] for own in parts]) for name in STATISTICS]
+        return pa.StructArray.from_arrays(columns, STATISTICS)
 
     votes = (f"CASE WHEN {bad} THEN {BAD} WHEN {good} THEN {GOOD} ELSE {ABSTAIN} END" for _, bad, good in labellers)
     profiled = _texts_with_words(docs).select("text", statistics("text").alias("statistics"))

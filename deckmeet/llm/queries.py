@@ -86,7 +86,7 @@ def simhash_groups(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Every candidate for a secret, with its place, the forest's score and verdict, and a digest instead of its value."""
+    """Every candidate for a secret, with its place, a digest of its value, and the forest's score and verdict."""
     model = secret_scan.fit_secret_model(starter_findings(spark))
     candidates = secret_scan.find_candidates(read_table(spark, table_dir, "documents"), model, path="source")
     return candidates.selectExpr(
@@ -100,7 +100,7 @@ def secret_findings(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Per document, its probability of being good under a model learned from the corpus itself, and whether it stays."""
+    """Per document, its chance of being good under a model learned from the corpus itself, and whether it stays."""
     docs = read_table(spark, table_dir, "documents")
     scored = docs.select("doc_id", quality.quality_score("text", quality.fit_quality_model(docs)).alias("score"))
     return scored.selectExpr("*", f"score >= {quality.MIN_SCORE} AS keep")

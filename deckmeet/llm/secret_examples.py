@@ -65,7 +65,8 @@ def _secrets() -> list[tuple[str, str]]:
 
 
 def _look_alikes() -> list[tuple[str, str]]:
-    unannounced, anywhere = _one_of("disclaimed", "assigned", "bare"), _one_of("announced", "announced", "assigned", "bare")
+    unannounced = _one_of("disclaimed", "assigned", "bare")
+    anywhere = _one_of("announced", "announced", "assigned", "bare")
     masked = f"repeat({_choice('xX*0', 7)}, {_between(8, 40)})"
     return [
         (_random(_HEX, 16, 64), unannounced),

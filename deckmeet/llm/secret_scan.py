@@ -35,9 +35,12 @@ todo token true type undefined update url user util value version view with word
 """.split()
 
 # Words before a value that announce a credential, and words near it that announce something harmless.
-SECRET_WORDS = "password passwd passphrase pwd secret token key credential credentials bearer authorization auth".split()
+SECRET_WORDS = """
+password passwd passphrase pwd secret token key credential credentials bearer authorization auth
+""".split()
 HARMLESS_WORDS = """
-checksum commit digest etag example hash id integrity md5 order public revision sample sha sha1 sha256 sha512 uuid version
+checksum commit digest etag example hash id integrity md5 order public revision sample sha sha1 sha256 sha512 uuid
+version
 """.split()
 
 # Parts of a path that mark illustrations, and parts that mark live configuration.
@@ -45,7 +48,9 @@ SAMPLE_PATHS = "test example sample fixture mock doc readme tutorial lock".split
 CONFIG_PATHS = "env config credential secret settings deploy prod".split()
 
 # How the keys of well-known services, web tokens and private key files begin.
-KEY_PREFIXES = "AKIA ASIA AIza ghp_ gho_ ghs_ github_pat_ glpat- hf_ npm_ sk- sk_live_ xoxb- xoxp- eyJ -----BEGIN".split()
+KEY_PREFIXES = """
+AKIA ASIA AIza ghp_ gho_ ghs_ github_pat_ glpat- hf_ npm_ sk- sk_live_ xoxb- xoxp- eyJ -----BEGIN
+""".split()
 
 _CONTEXT_CHARS = 48
 _CANDIDATES = (
@@ -64,7 +69,7 @@ class SecretModel(NamedTuple):
     dictionary: tuple[str, ...]
 
     def score(self, finding: str) -> str:
-        """SQL for the share of trees that take a struct of ``value``, ``before``, ``after`` and ``path`` for a secret."""
+        """SQL for the share of trees that see a secret in a struct of ``value``, ``before``, ``after`` and ``path``."""
         votes = f"aggregate(array({', '.join(self.trees)}), 0D, (votes, vote) -> votes + vote)"
         return let("x", _features(finding, self.dictionary), f"{votes} / {len(self.trees)}")
 
@@ -80,11 +85,13 @@ def fit_secret_model(
     labelled = findings.where("value != '' AND is_secret IS NOT NULL")
     labelled = labelled.selectExpr("struct(value, before, after, path) AS finding", "double(is_secret) AS label")
     sample = labelled.distinct().orderBy(F.xxhash64("finding", "label")).limit(max_rows)
-    examples = sample.select(array_to_vector(F.expr(_features("finding", dictionary))).alias("features"), "label").cache()
+    features = array_to_vector(F.expr(_features("finding", dictionary)))
+    examples = sample.select(features.alias("features"), "label").cache()
+    learner = RandomForestClassifier(numTrees=TREES, maxDepth=MAX_DEPTH, minInstancesPerNode=2, seed=seed)
     try:
         if not examples.count():
             raise ValueError("there are no labelled findings to learn from")
-        forest = RandomForestClassifier(numTrees=TREES, maxDepth=MAX_DEPTH, minInstancesPerNode=2, seed=seed).fit(examples)
+        forest = learner.fit(examples)
     finally:
         examples.unpersist()
     trees = (_tree_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in forest.trees)

@@ -26,13 +26,13 @@ _REFRESH = literal(r"""(?is)^<meta(?=.*?\shttp-equiv\s*=\s*["']?refresh\b).*?[;,
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> DataFrame:
     """A table of ``verdict``, ``host`` and ``path`` from pairs such as ``(BLOCK, "example.org/ads/")``."""
     parts = ((verdict, *rule.partition("/")) for verdict, rule in rules)
-    rows = (f"struct({literal(verdict)}, {literal(host)}, {literal(slash + path)})" for verdict, host, slash, path in parts)
+    rows = (f"struct({literal(verdict)}, {literal(host)}, {literal(''.join(path))})" for verdict, host, *path in parts)
     listed = f"cast(array({', '.join(rows)}) AS array<struct<verdict string, host string, path string>>)"
     return spark.range(1, numPartitions=1).selectExpr(f"inline({listed})")
 
 
 def page_links(pages: DataFrame) -> DataFrame:
-    """The canonical links and refresh redirects in each page's ``html``, from its ``url`` (``source``) to a ``target``."""
+    """The canonical links and refresh redirects in each ``html``, from the ``url`` (``source``) to a ``target``."""
     found = f"concat(regexp_extract(tag, {_CANONICAL}), regexp_extract(tag, {_REFRESH}))"
     return (
         pages.selectExpr("url AS source", f"explode(regexp_extract_all(html, {_TAGS}, 0)) AS tag")
@@ -43,7 +43,7 @@ def page_links(pages: DataFrame) -> DataFrame:
 
 
 def judge_urls(rows: DataFrame, rules: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``verdict`` and ``blocked_alias`` to rows with a ``url``, replacing such columns.
+    """Add or replace ``host``, ``path``, ``rule``, ``verdict`` and ``blocked_alias`` in rows with a ``url``.
 
     A rule (``verdict``, ``host``, ``path``) fits its host and all subdomains where the URL's path starts with its own.
     The longest one that fits decides, and allow wins a tie. So an explicit allow holds whatever a URL's aliases are.
