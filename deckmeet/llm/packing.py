@@ -22,6 +22,9 @@ from deckmeet.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 1024
 
+# Smaller bundles would save few steps, and pass over gaps that their pieces fill well one by one.
+_SMALLEST_BUNDLE = 4
+
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Give every row a ``sequence_id`` and an ``offset`` there, by its ``length``; sequences are gapless from 0.
@@ -141,8 +144,9 @@ def _bundle_size(pieces: np.ndarray, gaps: np.ndarray) -> int:
     It is the number of pieces per gap, as far as the longest such bundle still fits half of the gaps.
     """
     longest, gaps_from = np.flatnonzero(pieces)[-1], _at_least(gaps)
-    median_gap = np.flatnonzero(2 * gaps_from >= gaps_from[longest])[-1]
-    return int(max(1, min(pieces.sum() // gaps_from[longest], median_gap // longest)))
+    median_gap = np.flatnonzero(2 * gaps_from >= gaps.sum())[-1]
+    bundle = int(min(pieces.sum() // gaps.sum(), median_gap // longest))
+    return bundle if bundle >= _SMALLEST_BUNDLE else 1
 
 
 def _at_least(counts: np.ndarray) -> np.ndarray:
