@@ -2,7 +2,7 @@
 
 from deckmeet.functions import let
 
-_PART_LENGTH = 256
+_PART_LENGTH = 40
 
 
 def states_before(items: str, start: str, step: str) -> str:
@@ -25,3 +25,8 @@ def states_before(items: str, start: str, step: str) -> str:
             (starts, part) -> array_append(starts, {after_part}),
             starts -> flatten(transform(parts, (part, number) -> {within_part})))""",
     )
+
+
+def dot_product(left: str, right: str) -> str:
+    """The inner product of two arrays of equal length."""
+    return f"aggregate(zip_with({left}, {right}, (a, b) -> a * b), 0d, (total, term) -> total + term)"

@@ -1,81 +1,61 @@
 """Card vectors from the company that cards keep.
 
-A card is described by its positive pointwise mutual information with each of the common cards, and these
-descriptions are reduced to their principal components (Levy and Goldberg, 2014).
+A card is described by its positive pointwise mutual information with every other card, and these
+descriptions are reduced to their principal axes (Levy and Goldberg, 2014).
 """
 
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from deckmeet.functions import exprs, let
+from deckmeet.functions import let
+from deckmeet.functions.arrays import dot_product
+from deckmeet.models.factors import factorize
 from deckmeet.operators.card_sets import count_card_sets, with_one_card_out
 from deckmeet.operators.deck_counts import count_decks
-from deckmeet.operators.frames import scalar, top_per_group, with_both_ends
+from deckmeet.operators.frames import top_per_group, with_both_ends
 from deckmeet.operators.matches import deck_matches
 from deckmeet.sources.scratch import materialize, materialize_measuring
-from deckmeet.sources.tables import empty_table
 
 DIMENSIONS = 32
+COMPANIONS = 24
 
-# The most played cards serve as the context that every card is described by.
-CONTEXT_CARDS = 512
 
-_RESULT = "card string, seats bigint, vector array<double>, substitute string, similarity double, together double"
-
-
-def card_vectors(archive: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
+def card_vectors(archive: DataFrame, dimensions: int = DIMENSIONS, companions: int = COMPANIONS) -> DataFrame:
     """Every ``card`` with its ``seats``, a ``vector`` of unit length and its best ``substitute``.
 
-    A substitute is a context card with a similar vector that is seldom in the same deck: the cosine
-    ``similarity`` is discounted by ``together``, the share of the rarer card's seats that hold both.
+    A substitute has a similar vector and is seldom in the same deck: the cosine ``similarity`` is discounted by
+    ``together``, the share of the rarer card's seats that hold both. It is sought among the closest ``companions``
+    of the card's own closest companions, however rare. A card that favours no company has a zero vector.
     """
-    decks, total = materialize_measuring(count_decks(deck_matches(archive)), "sum(seats) AS seats")
+    decks, total = materialize_measuring(count_decks(deck_matches(archive)), "coalesce(sum(seats), 0) AS seats")
     sets = materialize(count_card_sets(decks, [1, 2]))
     cards = sets.where("size = 1").selectExpr("archetype AS card", "seats")
-    context = [row.card for row in cards.orderBy(F.desc("seats"), "card").take(CONTEXT_CARDS)]
-    if len(context) < 2:
-        return empty_table(archive.sparkSession, _RESULT)
-
     pairs = with_one_card_out(sets.where("size = 2"), "archetype").selectExpr("card source", "core target", "seats")
     company = materialize(
-        with_both_ends(pairs, cards, "card", "seats")
-        .where(F.col("target").isin(context))
-        .selectExpr(
-            "source AS card",
-            "target AS other",
-            f"greatest(0, ln(seats / seats_source * {total.seats} / seats_target)) AS information",
+        with_both_ends(pairs, cards, "card", "seats").selectExpr(
+            "source",
+            "target",
+            f"greatest(0, ln(seats / seats_source * {total.seats} / seats_target)) AS value",
             "seats / least(seats_source, seats_target) AS together",
+            "seats / sqrt(seats_source) / sqrt(seats_target) AS closeness",
         )
     )
-    vectors = materialize(_principal_components(cards, company, context, dimensions))
-    return vectors.join(_substitutes(vectors, company, context), "card", "left")
-
-
-def _principal_components(cards: DataFrame, company: DataFrame, context: list[str], dimensions: int) -> DataFrame:
-    known = company.groupBy("card").agg(*exprs("map_from_entries(collect_list(struct(other, information))) AS known"))
-    description = F.transform(F.lit(context), lambda other: F.coalesce(F.col("known")[other], F.lit(0.0)))
-    described = materialize(cards.join(known, "card", "left").select("card", "seats", description.alias("description")))
-    described = described.withColumn("description", array_to_vector("description"))
-    components = min(dimensions, len(context))
-    model = PCA(k=components, inputCol="description", outputCol="reduced").fit(described)
-    norm = "sqrt(aggregate(reduced, 0d, (squares, x) -> squares + x * x))"
-    unit = let("norm", norm, "transform(reduced, x -> coalesce(try_divide(x, norm), 0d))")
-    reduced = model.transform(described).withColumn("reduced", vector_to_array("reduced"))
-    return reduced.selectExpr("card", "seats", f"{unit} || array_repeat(0d, {dimensions - components}) AS vector")
-
-
-def _substitutes(vectors: DataFrame, company: DataFrame, context: list[str]) -> DataFrame:
-    common = vectors.where(F.col("card").isin(context))
-    options = scalar(common, "collect_list(struct(card AS other, vector AS toward))")
-    cosine = "aggregate(zip_with(vector, toward, (a, b) -> a * b), 0d, (total, x) -> total + x)"
-    rated = (
-        vectors.withColumn("options", options)
-        .selectExpr("card", "vector", "inline(options)")
-        .where("card != other")
-        .selectExpr("card", "other", f"{cosine} AS similarity")
-        .join(company, ["card", "other"], "left")
-        .selectExpr("card", "other AS substitute", "similarity", "coalesce(together, 0) AS together")
+    reduced = factorize(company, "source", "target", dimensions).rows.toDF("card", "reduced")
+    scaled = "transform(reduced, x -> coalesce(try_divide(x, norm), 0d))"
+    unit = let("norm", f"sqrt({dot_product('reduced', 'reduced')})", scaled)
+    vector = f"coalesce({unit}, array_repeat(0d, {dimensions})) AS vector"
+    vectors = materialize(cards.join(reduced, "card", "left").selectExpr("card", "seats", vector))
+    return vectors.join(_substitutes(vectors, company, companions), "card", "left")
+
+
+def _substitutes(vectors: DataFrame, company: DataFrame, companions: int) -> DataFrame:
+    closest = materialize(top_per_group(company, ["source"], "closeness DESC, target", companions))
+    two_steps = closest.selectExpr("source", "target AS via").join(closest.selectExpr("source AS via", "target"), "via")
+    candidates = two_steps.where("source != target").select("source", "target").distinct()
+    candidates = candidates.join(company, ["source", "target"], "left")
+    rated = with_both_ends(candidates, vectors, "card", "vector").selectExpr(
+        "source AS card",
+        "target AS substitute",
+        f"{dot_product('vector_source', 'vector_target')} AS similarity",
+        "coalesce(together, 0) AS together",
     )
     return top_per_group(rated, ["card"], "similarity * (1 - together) DESC, substitute", 1).drop("position")

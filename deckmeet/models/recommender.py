@@ -1,66 +1,80 @@
-"""Recommending decks by implicit-feedback matrix factorisation (Hu, Koren and Volinsky, 2008)."""
-
-from collections.abc import Iterator
+"""Recommending decks by what similar players use, with similarity measured in a low-rank model of tastes."""
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 
 from deckmeet.functions import exprs, sums
+from deckmeet.models.factors import factorize
 from deckmeet.operators.deck_counts import count_decks
+from deckmeet.operators.frames import spread, top_per_group
 from deckmeet.operators.matches import deck_matches
-from deckmeet.operators.ordering import number_rows
 from deckmeet.operators.report import MIN_COUNT
-from deckmeet.session import task_count
 from deckmeet.sources.scratch import materialize, materialize_measuring
-from deckmeet.sources.tables import empty_table
 
-# A deck is worth recommending if it fills one seat in this many. That is also the most such decks there
-# can be, so their factors fit in every task.
-POPULAR_ONE_IN = 2000
+FACTORS = 12
+BLOCK_ROWS = 4000
 
-_FACTORS = 12
-_PASSES = 6
-_RESULT = "utag string, position int, deck string, score double"
+_KEYS = {"player": "utag", "deck": "deck"}
 
 
-def recommend(archive: DataFrame, places: int = 3, seed: int = 0) -> DataFrame:
+def recommend(
+    archive: DataFrame, places: int = 3, factors: int = FACTORS, seed: int = 0, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """For every player, the popular decks they have not played, best ``score`` first.
 
-    A seat is evidence of liking a deck, and a won seat counts twice. Players who have used no popular deck
-    are given the mean player's taste.
+    Every seat is evidence of liking its deck, rare decks included, and a won seat counts twice. Any deck that fills
+    ten seats can be recommended. Each task scores one block of players against one block of decks.
     """
-    usage, total = materialize_measuring(
-        count_decks(deck_matches(archive, "utag"), by=["utag"]).where("utag IS NOT NULL"),
-        "coalesce(sum(seats), 0) AS seats",
-    )
-    popular = usage.groupBy("deck").agg(*sums("seats"))
-    popular = popular.where(f"seats >= {MIN_COUNT} AND seats * {POPULAR_ONE_IN} >= {total.seats}")
-    catalogue = number_rows(popular, "deck").selectExpr("deck", "int(position - 1) AS item")
-    names = np.array([row.deck for row in catalogue.orderBy("item").collect()], dtype=object)
-    if not len(names):
-        return empty_table(archive.sparkSession, _RESULT)
+    usage = materialize(count_decks(deck_matches(archive, "utag"), by=["utag"]))
+    ratings = usage.where("utag IS NOT NULL").selectExpr("utag", "deck", "log1p(seats + wins) AS value")
+    # Every player weighs the same, so that an account that plays everything does not set the taste of all.
+    lengths = materialize(ratings.groupBy("utag").agg(*exprs("sqrt(sum(value * value)) AS length")))
+    ratings = materialize(ratings.join(lengths, "utag").selectExpr("utag", "deck", "value / length AS value"))
+    tastes, _ = factorize(ratings, "utag", "deck", factors, seed)
 
-    players = number_rows(usage.select("utag").distinct(), "utag").selectExpr("utag", "int(position) AS id")
-    ratings = materialize(
-        usage.join(catalogue, "deck").join(players, "utag").selectExpr("id", "item", "log1p(seats + wins) AS rating")
+    # A deck's vector adds up the tastes of its players, so its score is high where similar players use it.
+    appeal = ", ".join(f"coalesce(sum(value * vector[{axis}]), 0)" for axis in range(factors))
+    popular = usage.groupBy("deck").agg(*sums("seats")).where(f"seats >= {MIN_COUNT}")
+    decks, listed = materialize_measuring(
+        ratings.join(tastes, "utag")
+        .unionByName(popular, allowMissingColumns=True)
+        .groupBy("deck")
+        .agg(*exprs(f"array({appeal}) AS vector", "count(seats) > 0 AS is_popular"))
+        .where("is_popular"),
+        "count(*) AS decks",
     )
-    learner = ALS(userCol="id", implicitPrefs=True, alpha=10, regParam=0.3, rank=_FACTORS, maxIter=_PASSES, seed=seed)
-    model = learner.setNumBlocks(task_count(archive.sparkSession)).fit(ratings)
-    deck_factors = np.array([row.features for row in model.itemFactors.orderBy("id").collect()])
-    mean_taste = np.array(model.userFactors.selectExpr(*(f"avg(features[{i}])" for i in range(_FACTORS))).first())
+    blocks = {"player": tastes.count() // block_rows + 1, "deck": listed.decks // block_rows + 1}
+    best = top_per_group(_best_per_block(tastes, decks, ratings, blocks, places), ["utag"], "score DESC, deck", places)
+    return best.select("utag", "position", "deck", "score")
+
+
+def _best_per_block(
+    tastes: DataFrame, decks: DataFrame, ratings: DataFrame, blocks: dict[str, int], places: int
+) -> DataFrame:
+    """Each player's best untried decks in every block of decks."""
+    cell = ["player_block", "deck_block"]
+    own_player, own_deck = (f"int(pmod(hash({key}), {blocks[side]})) AS {side}_block" for side, key in _KEYS.items())
+    every_player, every_deck = (f"explode(sequence(0, {blocks[side] - 1})) AS {side}_block" for side in _KEYS)
+    tried = ratings.join(decks, "deck", "left_semi").groupBy(*exprs("utag", own_deck))
+    tried = tried.agg(*exprs("collect_list(deck) AS tried"))
+    asking = tastes.selectExpr("*", own_player, every_deck).join(tried, ["utag", "deck_block"], "left")
+    offered = decks.selectExpr("deck", "vector", own_deck, every_player)
 
-    def best_untried(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            scores = np.stack([mean_taste if taste is None else taste for taste in batch.features]) @ deck_factors.T
-            for row, tried in enumerate(batch.tried):
-                scores[row, [] if tried is None else tried] = -np.inf
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :places]
-            for position, items in enumerate(best.T, start=1):
-                score = scores[np.arange(len(batch)), items]
-                picks = pd.DataFrame({"utag": batch.utag, "position": position, "deck": names[items], "score": score})
-                yield picks[np.isfinite(score)]
+    def score_cell(players: pd.DataFrame, options: pd.DataFrame) -> pd.DataFrame:
+        if players.empty or options.empty:
+            return pd.DataFrame()
+        options = options.set_index("deck").sort_index()
+        scores = np.stack(players.vector) @ np.stack(options.vector).T
+        played = players.tried.explode().dropna()
+        scores[played.index, options.index.get_indexer(played)] = -np.inf
+        picks = []
+        for _ in range(places):
+            best = players.index, scores.argmax(axis=1)
+            picks.append(pd.DataFrame({"utag": players.utag, "deck": options.index[best[1]], "score": scores[best]}))
+            scores[best] = -np.inf
+        picks = pd.concat(picks)
+        return picks[np.isfinite(picks.score)]
 
-    tried = ratings.groupBy("id").agg(*exprs("collect_list(item) AS tried"))
-    return players.join(model.userFactors, "id", "left").join(tried, "id", "left").mapInPandas(best_untried, _RESULT)
+    cells = spread(asking, *cell).groupBy(*cell).cogroup(spread(offered, *cell).groupBy(*cell))
+    return cells.applyInPandas(score_cell, "utag string, deck string, score double")

@@ -12,13 +12,13 @@ from deckmeet.functions.decks import cards
 from deckmeet.models.features import with_features, with_probability
 from deckmeet.operators.frames import spread
 from deckmeet.operators.matches import deck_matches
+from deckmeet.operators.ordering import number_rows
 from deckmeet.sources.scratch import materialize
 
 TROPHY_BAND = 250
 HELD_OUT_PERCENT = 30
 SUSPICIOUS_Z = 3
 
-_GROUP_ROWS = 100_000
 _TOKEN_FEATURES = 2**16
 _PENALTY = 2000
 _PASSES = 15
@@ -28,11 +28,12 @@ def detect_deck_aware_pairing(archive: DataFrame, seed: int = 0, band: int = TRO
     """Per game mode, how often the model rates a held-out match as more real than its decoy.
 
     ``accuracy`` counts ties as half and is 0.5 under deck-blind pairing. ``z`` is the sign test of the
-    difference, and ``deck_aware`` says whether it is beyond ``SUSPICIOUS_Z``.
+    difference, and ``deck_aware`` says whether it is beyond ``SUSPICIOUS_Z``. ``without_decoy`` counts the
+    pairings that are alone at their trophies and cannot be tested; with no others, ``accuracy`` is null.
     """
     trials = materialize(_with_decoys(archive, seed, band))
     pairings = (
-        spread(trials, "match_id")
+        spread(trials.where("decoy IS NOT NULL"), "match_id")
         .selectExpr("*", "stack(2, 1d, deck1, 0d, decoy) AS (label, rival)")
         .selectExpr("*", once(f"{cards('deck0')} AS own_cards", f"{cards('rival')} AS rival_cards"))
     )
@@ -45,10 +46,12 @@ def detect_deck_aware_pairing(archive: DataFrame, seed: int = 0, band: int = TRO
     return (
         scored.groupBy("game_mode", "match_id")
         .agg(*exprs("signum(sum(if(label = 1, p, -p))) AS verdict"))
+        .unionByName(trials.where("decoy IS NULL").select("game_mode", "match_id"), allowMissingColumns=True)
         .groupBy("game_mode")
         .agg(
             *exprs(
-                "count(*) AS held_out_matches",
+                "count(verdict) AS held_out_matches",
+                "count_if(verdict IS NULL) AS without_decoy",
                 "(1 + avg(verdict)) / 2 AS accuracy",
                 "coalesce(try_divide(sum(verdict), sqrt(sum(abs(verdict)))), 0) AS z",
             )
@@ -60,8 +63,8 @@ def detect_deck_aware_pairing(archive: DataFrame, seed: int = 0, band: int = TRO
 def _with_decoys(archive: DataFrame, seed: int, band: int) -> DataFrame:
     """Distinct pairings with a ``decoy`` deck and a ``held_out`` flag.
 
-    Within a group in random order, each pairing takes the seat-1 deck of the next, and the last that of
-    the first, so real and decoy decks are equally popular. Crowded strata are hashed into several groups.
+    A stratum is one ring in random order: each pairing takes the seat-1 deck of the next, and the last that
+    of the first, so real and decoy decks are equally popular. A pairing alone in its stratum gets none.
     """
     # Repeated rows and further rounds with the same decks are one decision of the matchmaker.
     pairings = (
@@ -76,10 +79,15 @@ def _with_decoys(archive: DataFrame, seed: int, band: int) -> DataFrame:
         )
         .agg(*exprs("min(match_id) AS match_id"))
     )
-    groups = archive.count() // _GROUP_ROWS + 1
     players = "least(utag0, utag1), greatest(utag0, utag1), if(utag0 IS NULL AND utag1 IS NULL, match_id, 0)"
-    ring = f"OVER (PARTITION BY game_mode, band0, band1, held_out, pmod(lot, {groups}) ORDER BY lot)"
-    held_out = f"pmod(xxhash64({seed}, {players}), 100) < {HELD_OUT_PERCENT} AS held_out"
-    decoy = f"coalesce(lead(deck1) {ring}, first(deck1) {ring}) AS decoy"
-    drawn = pairings.selectExpr("*", held_out, f"xxhash64({seed}, match_id) AS lot")
-    return drawn.selectExpr("match_id", "game_mode", "held_out", "deck0", "deck1", decoy)
+    drawn = pairings.selectExpr(
+        *("match_id", "game_mode", "deck0", "deck1"),
+        f"pmod(xxhash64({seed}, {players}), 100) < {HELD_OUT_PERCENT} AS held_out",
+        "struct(game_mode, band0, band1, held_out) AS stratum",
+        f"xxhash64({seed}, match_id) AS lot",
+    )
+    rings = number_rows(drawn, "stratum", "lot")
+    ends = exprs("max(position) AS position", "if(count(*) > 1, min_by(deck1, position), NULL) AS decoy")
+    decoys = rings.groupBy("stratum").agg(*ends).union(rings.selectExpr("stratum", "position - 1", "deck1"))
+    trials = rings.join(decoys, ["position", "stratum"], "left")
+    return trials.select("match_id", "game_mode", "held_out", "deck0", "deck1", "decoy")

@@ -1,6 +1,7 @@
 """Models find what was planted in made-up matches, and nothing where nothing was."""
 
 import random
+import string
 
 import pytest
 
@@ -90,3 +91,41 @@ def test_a_bot_and_two_win_traders_score_highest(spark):
     rows += [match(winner=0, seconds=DAY * (n % 9), tags=("#buyer", "#seller")) for n in range(30)]
     highest = rows_of(score_accounts(archive_frame(spark, rows)), "score", "utag", "main_trait")[-3:]
     assert {tag: trait for _, tag, trait in highest} == {"#bot": "hours", "#buyer": "opponents", "#seller": "opponents"}
+
+
+def test_a_small_rigged_mode_is_found_beside_a_far_larger_fair_one(spark):
+    draw = random.Random(3)
+    rigged = [
+        match(DECKS[own], DECKS[(own + 1) % 6], tags=(f"#{n}", "#b"), trophies=(n % 100 * 250, 0)) | {"game_mode": "x"}
+        for n, own in enumerate(draw.choices(range(6), k=1500))
+    ]
+    fair = [match(*draw.choices(DECKS, k=2), tags=(f"#{n}", "#c")) for n in range(30_000)]
+    verdicts = detect_deck_aware_pairing(archive_frame(spark, [*rigged, *fair, match() | {"game_mode": "lone"}]))
+    found = {mode: rest for mode, *rest in rows_of(verdicts, "game_mode", "deck_aware", "without_decoy", "accuracy")}
+    assert found["lone"] == [False, 1, None] and found["open"][:2] == [False, 0]
+    assert found["x"][0] and found["x"][1] < 20 and found["x"][2] > 0.75
+
+
+def test_any_of_thousands_of_popular_decks_can_be_recommended(spark):
+    decks = ["".join(f"{slot}{digit}" for slot, digit in enumerate(f"{number:08d}")) for number in range(2100)]
+    rows = [match(deck, deck, tags=("#all", None)) for deck in decks] * 5
+    rows += [match(deck, deck, tags=(f"#{own}", None)) for own in (0, 2099) for deck in decks if deck != decks[own]]
+    best = recommend(archive_frame(spark, rows), block_rows=500)
+    assert rows_of(best, "utag", "deck") == [("#0", decks[0]), ("#2099", decks[2099])]
+
+
+def test_rare_decks_tell_a_players_taste_too(spark):
+    rare = ["e0" * 8, "f0" * 8]
+    rows = [match(DECKS[n % 2], DECKS[n % 2], tags=(f"#{n}", None)) for n in range(20)]
+    rows += [match(rare[n], rare[n], tags=(f"#{n}", f"#fan{n}")) for n in (0, 1)]
+    best = dict(rows_of(recommend(archive_frame(spark, rows), places=1, block_rows=5), "utag", "deck"))
+    assert (best["#fan0"], best["#fan1"]) == (DECKS[0], DECKS[1])
+
+
+def test_the_rarest_of_many_hundred_cards_still_find_their_substitutes(spark):
+    cards = [first + second for first in string.ascii_letters for second in string.digits + "+-*"][:630]
+    families = [cards[start : start + 9] for start in range(0, 630, 9)]
+    decks = ["".join(family[:7]) + option for family in families for option in family[7:]]
+    vectors = card_vectors(archive_frame(spark, [match(deck, deck) for deck in decks]))
+    substitutes = dict(rows_of(vectors, "card", "substitute"))
+    assert all((substitutes[first], substitutes[second]) == (second, first) for *_, first, second in families)
