@@ -1,6 +1,6 @@
 """A permutation test and a bootstrap.
 
-Both need hundreds of random replicates of a whole table. Rather than multiply the rows, they hash them
+Both need hundreds of random replicates of a whole table. Rather than multiply the rows, they cut them
 into blocks of bounded size. One task draws all replicates of a block with NumPy and returns only sums
 per replicate, which Spark adds up across blocks. Seeds depend on the block and rows are sorted within
 it, so a task that is run again draws the same numbers.
@@ -15,6 +15,7 @@ from deckmeet.functions.decks import distinct_cards
 from deckmeet.functions.statistics import correlation
 from deckmeet.operators.frames import spread
 from deckmeet.operators.matches import deck_matches, match_seats
+from deckmeet.operators.ordering import number_rows, with_preceding
 from deckmeet.sources.scratch import materialize
 
 REPLICATES = 1000
@@ -28,8 +29,11 @@ def overlap_permutation_test(
     """Per game mode, test whether opposing decks share more or fewer cards than re-paired ones would.
 
     ``observed`` and ``expected`` are exact mean overlaps, and ``p_value`` is the estimated share of
-    re-pairings that lie at least as far from the expected value. Decks are dealt out anew within random
-    blocks, which changes the variance of the mean by only one part in ``block_rows``.
+    re-pairings that lie at least as far from the expected value.
+
+    The decks of either seat are put in a random order of their own and cut into blocks, and each replicate
+    shuffles every block again. So in each replicate all permutations of a mode are equally likely. That the
+    replicates share their blocks correlates them by only one part in ``block_rows``.
     """
     matches = deck_matches(archive)
     held = (
@@ -46,24 +50,26 @@ def overlap_permutation_test(
     )
 
     def deal_block(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("match_id")
-        decks = [*block.cards0, *block.cards1]
+        decks = list(block.sort_values(["seat", "lot"]).cards)
         cards, names = pd.factorize(np.concatenate(decks))
         holds = np.zeros((len(decks), -(-len(names) // 64) * 64), dtype=bool)
         holds[np.repeat(np.arange(len(decks)), [len(deck) for deck in decks]), cards] = True
         seat0, seat1 = np.split(np.packbits(holds, axis=1).view(np.uint64), 2)
-        random = np.random.default_rng(block.block_seed.iloc[0])
+        random = np.random.default_rng(block.seed.iloc[0])
         deals = (seat1.take(random.permutation(len(seat1)), axis=0) for _ in range(replicates))
         dealt = [int(np.bitwise_count(seat0 & deal).sum()) for deal in deals]
         return pd.DataFrame({"game_mode": block.game_mode.iloc[0], "replicate": range(replicates), "dealt": dealt})
 
-    blocks = _in_blocks(hands.join(modes, "game_mode"), "game_mode", "match_id", "matches", block_rows, seed)
+    seats = match_seats(matches).selectExpr("game_mode", "seat", "deck", f"xxhash64({seed}, seat, match_id) AS lot")
+    blocks = _in_blocks(seats, ["game_mode", "seat"], ["lot"], block_rows).selectExpr(
+        "game_mode", "seat", "lot", f"{distinct_cards('deck')} AS cards", f"{_seed(seed, 'game_mode, block')} AS seed"
+    )
     # Distances are compared as whole numbers, times the number of matches, so that ties stay ties.
     distance = "abs(cast({} AS decimal(18)) * matches - chances)"
     means = ("shared / matches AS observed", "chances / pow(matches, 2) AS expected")
     return (
-        spread(blocks.select("game_mode", "block_seed", "match_id", "cards0", "cards1"), "game_mode", "block_seed")
-        .groupBy("game_mode", "block_seed")
+        spread(blocks, "game_mode", "seed")
+        .groupBy("game_mode", "seed")
         .applyInPandas(deal_block, "game_mode string, replicate int, dealt bigint")
         .groupBy("game_mode", "replicate")
         .agg(*sums("dealt"))
@@ -78,39 +84,38 @@ def bootstrap_correlation(
 ) -> DataFrame:
     """A percentile interval around the correlation of each ``report_id`` among parsed report lines.
 
-    Equal points are merged first and drawn by weight. A report that fits one block is resampled exactly.
-    A larger one gives each point a Poisson weight, which is the same up to the total number drawn.
+    Each replicate draws exactly as many points as the report has: first how many fall to each block, and
+    then which of the block's points they are.
     """
-    points = lines.where("readable")
+    serial = "monotonically_increasing_id() AS line"
+    points = materialize(lines.where("readable").selectExpr("report_id", "prediction", "count", serial))
+    centres = ("round(avg(prediction)) AS mid_x", "round(avg(count)) AS mid_y")
     reports = materialize(
         points.groupBy("report_id")
-        .agg(*exprs("count(*) AS points", f"{correlation('count', 'prediction')} AS correlation"))
+        .agg(*exprs("count(*) AS points", f"{correlation('count', 'prediction')} AS correlation", *centres))
         .where(f"points >= {MIN_POINTS} AND correlation IS NOT NULL")
     )
-    merged = materialize(points.groupBy("report_id", "prediction", "count").agg(*exprs("count(*) AS weight")))
-    centres = materialize(
-        merged.groupBy("report_id").agg(*exprs("count(*) AS n", "avg(prediction) AS mid_x", "avg(count) AS mid_y"))
-    )
     moments = ("n", "x", "y", "xx", "yy", "xy")
 
-    def resample_block(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values(["prediction", "count"])
-        x, y = (block.prediction - block.mid_x).to_numpy(), (block["count"] - block.mid_y).to_numpy()
-        weights = block.weight.to_numpy()
-        random = np.random.default_rng(block.block_seed.iloc[0])
-        if len(block) == block.n.iloc[0]:
-            drawn = random.multinomial(weights.sum(), weights / weights.sum(), replicates)
-        else:
-            drawn = random.poisson(weights, (replicates, len(weights)))
+    def resample_block(blocks: pd.DataFrame) -> pd.DataFrame:
+        (block,) = blocks.itertuples()
+        distinct, weights = np.unique(np.stack(block.pairs), axis=0, return_counts=True)
+        x, y = (distinct - [block.mid_x, block.mid_y]).T
+        draws = draws_of_block(block.block, block.points, block_rows, replicates, block.seed)
+        drawn = np.random.default_rng([block.seed, block.block]).multinomial(draws, weights / weights.sum())
         totals = drawn.astype(float) @ np.column_stack([np.ones(len(x)), x, y, x * x, y * y, x * y])
-        labels = {"report_id": block.report_id.iloc[0], "replicate": range(replicates)}
-        return pd.DataFrame(totals, columns=moments).assign(**labels)
+        return pd.DataFrame(totals, columns=moments).assign(report_id=block.report_id, replicate=range(replicates))
 
-    blocks = _in_blocks(merged.join(centres, "report_id"), "report_id", "prediction, count", "n", block_rows, seed)
+    blocks = (
+        _in_blocks(points, ["report_id"], ["prediction", "count", "line"], block_rows)
+        .groupBy("report_id", "block")
+        .agg(*exprs("collect_list(array(prediction, count)) AS pairs", f"{_seed(seed, 'report_id')} AS seed"))
+        .join(reports, "report_id")
+    )
     tail = (1 - level) / 2
     intervals = (
-        spread(blocks, "report_id", "block_seed")
-        .groupBy("report_id", "block_seed")
+        spread(blocks, "report_id", "block")
+        .groupBy("report_id", "block")
         .applyInPandas(resample_block, f"{' double, '.join(moments)} double, report_id bigint, replicate int")
         .groupBy("report_id", "replicate")
         .agg(*sums(*moments))
@@ -120,10 +125,30 @@ def bootstrap_correlation(
         .groupBy("report_id")
         .agg(*exprs(f"percentile(greatest(-1d, least(1d, r)), array({tail}d, {1 - tail}d)) AS ends"))
     )
-    return reports.join(intervals, "report_id").selectExpr(*reports.columns, "ends[0] corr_low", "ends[1] corr_high")
+    bounded = reports.join(intervals, "report_id")
+    return bounded.selectExpr("report_id", "points", "correlation", "ends[0] AS corr_low", "ends[1] AS corr_high")
+
+
+def draws_of_block(block: int, rows: int, block_rows: int, replicates: int, seed: int) -> np.ndarray:
+    """Per replicate, how many of ``rows`` draws with replacement fall to one block.
+
+    The range of blocks is halved until one is left, and each time its draws are split binomially. Blocks seed
+    a split that they share alike, so without talking to each other they arrive at one multinomial sample.
+    """
+    first, end, draws = 0, -(-rows // block_rows), np.full(replicates, rows)
+    while end - first > 1:
+        middle = (first + end) // 2
+        share = (middle - first) * block_rows / (min(end * block_rows, rows) - first * block_rows)
+        below = np.random.default_rng([seed, first, end]).binomial(draws, share)
+        first, end, draws = (first, middle, below) if block < middle else (middle, end, draws - below)
+    return draws
+
+
+def _in_blocks(rows: DataFrame, keys: list[str], order: list[str], block_rows: int) -> DataFrame:
+    """Cut the rows of each key, in order, into a ``block`` 0, 1, … of ``block_rows`` each."""
+    ranked = with_preceding(number_rows(rows, *keys, *order), keys, rank=("sum", "1"))
+    return ranked.selectExpr(*rows.columns, f"rank div {block_rows} AS block")
 
 
-def _in_blocks(rows: DataFrame, group: str, identity: str, group_rows: str, block_rows: int, seed: int) -> DataFrame:
-    """Hash each group's rows into blocks of about ``block_rows`` at most, each known by its ``block_seed``."""
-    block = f"pmod(xxhash64({seed}, {identity}), ceil({group_rows} / {block_rows}))"
-    return rows.selectExpr("*", f"shiftrightunsigned(xxhash64({seed}, {group}, {block}), 1) AS block_seed")
+def _seed(seed: int, identity: str) -> str:
+    return f"shiftrightunsigned(xxhash64({seed}, {identity}), 1)"
