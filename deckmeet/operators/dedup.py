@@ -13,6 +13,7 @@ from deckmeet.functions.times import seconds_as_micros, to_micros
 from deckmeet.operators.thinning import dropped_instants
 from deckmeet.operators.validation import PAIR_KEY, accepted_reports
 from deckmeet.schemas import REPORT_FIELDS
+from deckmeet.sources.scratch import materialize
 
 DUPLICATE_SECONDS = 3
 
@@ -28,19 +29,13 @@ def drop_repeated_reports(
     """Per key, keep the first report and each one more than ``seconds`` after the last one kept.
 
     Of several reports with the same key and ``played_at``, the smallest ``raw`` text comes first; ``tally``
-    adds their number as a column. The lines cross the network once, spread by key and time and with copies
-    already merged on the sending side.
+    adds their number as a column. The reports are stored first, so that deciding reads only keys and times.
+    The lines cross the network once, spread by key and time and with copies already merged on the sending side.
     """
+    timed = materialize(reports.selectExpr("*", f"{to_micros('played_at')} AS at_us"))
     others = ", ".join(name for name in reports.columns if name != "raw")
-    firsts = reports.groupBy(*keys, *exprs(f"{to_micros('played_at')} AS at_us")).agg(
-        *exprs(f"min(struct(raw, {others})) AS report", "count(*) AS tally")
-    )
-    # This branch is written to need the same aggregates as the other, down to taking key and time from the
-    # report. It then reuses the shuffle above instead of parsing the input again.
-    instants = (firsts.where("tally > 0") if tally else firsts).selectExpr(
-        *(f"report.{key}" for key in keys), f"{to_micros('report.played_at')} AS at_us"
-    )
-    kept = firsts.join(dropped_instants(instants, keys, [seconds_as_micros(seconds)]), [*keys, "at_us"], "left_anti")
+    firsts = timed.groupBy("at_us", *keys).agg(*exprs(f"min(struct(raw, {others})) AS report", "count(*) AS tally"))
+    kept = firsts.join(dropped_instants(timed, keys, [seconds_as_micros(seconds)]), ["at_us", *keys], "left_anti")
     return kept.select(*(f"report.{name}" for name in reports.columns), *(["tally"] if tally else []))
 
 

@@ -1,15 +1,14 @@
 """Greedy thinning of instants: keep the first, then each one more than a gap after the last one kept.
 
 The rule is sequential: with a gap of 3, the instants 0, 2, 4, 6 keep 0 and 4, and removing the 0 changes
-every later decision. No window frame expresses it, and scanning a key from start to end would put a key
-that never pauses into one task. So time is cut into blocks, which are thinned in parallel:
-
-1. All that a block needs to know about the past is its *anchor*, the last instant kept before it. The
-   anchor matters only if the block has an instant within one gap of its start.
-2. A block with an instant that close to either end works out its *routes*: for each instant that could
-   be the first one kept in it, the last one that it would then keep.
-3. Following the routes from block to block gives every anchor. This is the only step that sees a whole
-   key, and it sees one summary per quarter of an hour, however many rows the key has.
+every later decision. No window frame expresses it, so the instants of a key are folded as an array. A key
+with too many for one array is cut into blocks of a fixed number of rows, which are thinned in parallel:
+
+1. All that a block needs to know about the past is its *anchor*, the last instant kept before it.
+2. Each block works out its *routes*: for each instant that could be the first one kept in it, the last one
+   that it would then keep, which is a possible anchor.
+3. An anchor leads to the next by the first route that starts more than a gap after it. Pointer jumping
+   follows these links from the start of the key, in a number of passes logarithmic in its blocks.
 4. Each block is thinned from its anchor.
 """
 
@@ -19,9 +18,11 @@ from pyspark.sql import DataFrame
 
 from deckmeet.functions import exprs
 from deckmeet.functions.arrays import states_before
-from deckmeet.functions.times import MICROS_PER_MINUTE, floor_to
+from deckmeet.operators.frames import spread
+from deckmeet.operators.ordering import number_rows, with_preceding
+from deckmeet.sources.scratch import materialize, materialize_measuring, release
 
-BLOCK_US = 15 * MICROS_PER_MINUTE
+BLOCK_ROWS = 32_768
 
 _NO_ANCHOR = f"{-(2**62)}L"
 
@@ -34,59 +35,87 @@ _HOPS = """transform(
         (mark, place) -> if(mark & 1 = 1, place, NULL))),
     (place, i) -> if(place - i < size(instants), place - i, i))"""
 
-# Composing the hops with themselves doubles their reach, so log2(n) passes lead to the last kept instant.
-# Of neighbouring routes that end alike only the last is listed, as a lookup takes the first that fits.
+# Composing the hops with themselves doubles their reach, so the log of the most instants that the block
+# can keep is enough passes to reach the last. Of neighbouring routes that end alike only the last is
+# listed, as a lookup takes the first that fits.
 _ROUTES = f"""aggregate(
-    sequence(0, int(log2(size(instants)))),
+    sequence(0, int(log2(least(size(instants), 1 + (element_at(instants, -1) - start) div (gap_us + 1))))),
     {_HOPS},
     (hops, pass) -> transform(hops, i -> hops[i]),
     hops -> array_compact(transform(
-        filter(instants, (t, i) -> i = 0 OR get(instants, i - 1) - block < gap_us),
+        filter(instants, (t, i) -> i = 0 OR get(instants, i - 1) - start < gap_us),
         (t, i) -> if(
-            t - block < gap_us AND hops[i] = get(hops, i + 1),
+            t - start < gap_us AND hops[i] = get(hops, i + 1),
             NULL,
             struct(t AS first_kept, instants[hops[i]] AS last_kept)))))"""
 
-_NEXT_ANCHOR = "coalesce(get(filter(item.routes, route -> route.first_kept - state > gap_us), 0).last_kept, state)"
-_ANCHORS = states_before("chain", _NO_ANCHOR, _NEXT_ANCHOR)
-
-_KEPT = f"""aggregate(
-    instants,
-    array(coalesce(anchor, {_NO_ANCHOR})),
-    (kept, t) -> if(t - element_at(kept, -1) > gap_us, array_append(kept, t), kept))"""
+_LAST_KEPT = states_before("instants", "anchor", "if(item - state > gap_us, item, state)")
 
 
 def dropped_instants(
-    instants: DataFrame, keys: Sequence[str], gaps_us: Sequence[int], block_us: int = BLOCK_US
+    instants: DataFrame, keys: Sequence[str], gaps_us: Sequence[int], block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """The instants that thinning removes, for each of several gaps.
 
-    ``instants`` has the ``keys`` and ``at_us``, a time in microseconds. The result has the ``keys``,
-    ``gap_us``, ``at_us`` and ``kept_us``, the kept instant that was too close. It does not depend on
-    ``block_us``, which only bounds how many instants one row holds.
+    ``instants``, which is read more than once, has the ``keys`` and ``at_us``, a time in microseconds. The
+    result has the ``keys``, ``gap_us``, ``at_us`` and ``kept_us``, the kept instant that was too close. It
+    does not depend on ``block_rows``, the most instants that one row holds.
     """
-    blocks = (
-        instants.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-        .groupBy(*keys, *exprs(f"{floor_to('at_us', block_us)} AS block"))
-        .agg(*exprs("sort_array(collect_set(at_us)) AS instants"))
-        .selectExpr("*", f"explode(array({', '.join(f'{gap}L' for gap in gaps_us)})) AS gap_us")
-    )
-    near_an_end = f"(instants[0] - block < gap_us OR block + {block_us} - element_at(instants, -1) <= gap_us)"
-    anchors = (
-        blocks.where(near_an_end)
-        .groupBy(*keys, "gap_us")
-        .agg(*exprs(f"sort_array(collect_list(struct(block, {_ROUTES} AS routes))) AS chain"))
-        .where("size(chain) > 1")
-        .selectExpr(*keys, "gap_us", f"inline(arrays_zip(chain.block, {_ANCHORS})) AS (block, anchor)")
-    )
-    # Blocks are read twice but shuffled once, as long as no join adds a null filter to just one of the two
-    # readers. Hence the filter on the keys above, and the join on a struct, which is never null.
-    place = f"struct({', '.join(keys)}, gap_us, block) AS place"
-    return (
-        blocks.where(f"size(instants) > 1 OR {near_an_end}")
-        .selectExpr("*", place)
-        .join(anchors.selectExpr(place, "anchor"), "place", "left")
-        .selectExpr(*keys, "gap_us", "instants", f"{_KEPT} AS kept")
-        .selectExpr(*keys, "gap_us", "kept", "explode(array_except(instants, kept)) AS at_us")
-        .selectExpr(*keys, "gap_us", "at_us", "array_max(filter(kept, t -> t < at_us)) AS kept_us")
+    instants = instants.select(*keys, "at_us").dropna()
+    gaps = f"explode(array_remove(array({', '.join(f'{gap}L' for gap in gaps_us)}), 0)) AS gap_us"
+    crowded = instants.groupBy(*keys).count().where(f"count > {block_rows}")
+    crowded, measured = materialize_measuring(crowded, "count(*) AS keys")
+    few = instants.join(crowded, list(keys), "left_anti") if measured.keys else instants
+    blocks = _as_arrays(few, keys).where("size(instants) > 1").selectExpr("*", gaps, f"{_NO_ANCHOR} AS anchor")
+    if measured.keys:
+        many = materialize(instants.join(crowded, list(keys), "left_semi").distinct())
+        numbered = number_rows(many, *keys, "at_us").selectExpr("*", f"position div {block_rows} AS block")
+        cut = _as_arrays(numbered, [*keys, "block"]).selectExpr(*keys, "instants", "instants[0] AS start", gaps)
+        blocks = blocks.unionByName(_with_anchors(materialize(cut), [*keys, "gap_us"]))
+    followed = f"inline(arrays_zip(instants, {_LAST_KEPT})) AS (at_us, kept_us)"
+    return blocks.selectExpr(*keys, "gap_us", followed).where("at_us - kept_us <= gap_us")
+
+
+def _as_arrays(instants: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return instants.groupBy(*keys).agg(*exprs("sort_array(collect_set(at_us)) AS instants"))
+
+
+def _with_anchors(blocks: DataFrame, keys: list[str]) -> DataFrame:
+    """Give each block its ``anchor``: the latest instant before its ``start`` on the path of its key."""
+    routes = materialize(spread(blocks, *keys, "start").selectExpr(*keys, f"inline({_ROUTES})"))
+    path = _path_from_start(_links(routes, keys), keys).selectExpr(*keys, "anchor AS start", "anchor AS passed")
+    marks = blocks.select(*keys, "start").unionByName(path, allowMissingColumns=True)
+    anchors = with_preceding(number_rows(marks, *keys, "start", "passed"), keys, anchor=("max", "passed"))
+    anchors = materialize(anchors.where("passed IS NULL").select(*keys, "start", "anchor"))
+    return spread(blocks.join(anchors, [*keys, "start"]), *keys, "start").drop("start")
+
+
+def _links(routes: DataFrame, keys: list[str]) -> DataFrame:
+    """For every possible ``anchor``, the ``target`` that follows it; null at the end of the key."""
+    anchors = routes.selectExpr(*keys, f"explode(array(last_kept, {_NO_ANCHOR})) AS anchor").distinct()
+    marks = routes.selectExpr("*", "-first_kept AS mark").unionByName(
+        anchors.selectExpr("*", "-(anchor + gap_us) AS mark"), allowMissingColumns=True
     )
+    # Time runs backwards here, so the routes that start after an anchor's gap are those that precede it.
+    route = "if(anchor IS NULL, struct(first_kept, last_kept), NULL)"
+    linked = with_preceding(number_rows(marks, *keys, "mark", "first_kept"), keys, route=("min", route))
+    return linked.where("anchor IS NOT NULL").selectExpr(*keys, "anchor", "route.last_kept AS target")
+
+
+def _path_from_start(links: DataFrame, keys: list[str]) -> DataFrame:
+    """The anchors that the links lead through. Each pass doubles both the known path and the links' reach."""
+    goes_on = "count_if(reached AND target IS NOT NULL) AS open_ends"
+    links, measured = materialize_measuring(links.selectExpr("*", f"anchor = {_NO_ANCHOR} AS reached"), goes_on)
+    while measured.open_ends:
+        arrived = links.where("reached").selectExpr(*keys, "target AS anchor", "true AS arrived")
+        onward = links.where("target IS NOT NULL").selectExpr(*keys, "anchor AS via", "target AS further")
+        # An anchor at the end looks itself up and finds nothing, where a null would make a crowded key.
+        doubled = (
+            links.selectExpr("*", "coalesce(target, anchor) AS via")
+            .join(onward, [*keys, "via"], "left")
+            .join(arrived, [*keys, "anchor"], "left")
+            .selectExpr(*keys, "anchor", "further AS target", "reached OR arrived IS NOT NULL AS reached")
+        )
+        previous, (links, measured) = links, materialize_measuring(doubled, goes_on)
+        release(previous)
+    return links.where("reached")

@@ -3,13 +3,16 @@
 import random
 from bisect import bisect
 
+import pyarrow as pa
 import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
+from deckmeet.analytics.feed_quality import SWEEP_SECONDS
 from deckmeet.operators.corroboration import corroborated_matches
 from deckmeet.operators.dedup import clean_matches
-from deckmeet.operators.thinning import BLOCK_US, dropped_instants
+from deckmeet.operators.thinning import BLOCK_ROWS, dropped_instants
+from deckmeet.sources.scratch import materialize
 from tests.builders import ABSENT, DECK_A, DECK_B, DECK_C, frame, line, lines_frame
 from tests.support import rows_of, thin
 
@@ -80,9 +83,17 @@ def test_thinning_in_blocks_equals_thinning_in_sequence(spark, histories, block)
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-@pytest.mark.parametrize("block", [BLOCK_US, 7_000_000])
+@pytest.mark.parametrize("block", [BLOCK_ROWS, 70])
 def test_a_key_that_never_pauses_is_thinned_exactly(spark, block):
     draw = random.Random(5)
     steady = range(0, 40_000_000_000, 2_000_000)
     dense = [draw.randrange(1_900_000_000) for _ in range(60_000)]
     assert_thinned_in_sequence(spark, [steady, dense], [3_000_000], block)
+
+
+def test_a_million_instants_in_a_quarter_of_an_hour_pass_all_thresholds(spark):
+    times = random.Random(6).sample(range(900_000_000), 1_000_000)
+    gaps = [seconds * 1_000_000 for seconds in SWEEP_SECONDS]
+    instants = spark.createDataFrame(pa.table({"at_us": times})).selectExpr("1 AS key", "at_us")
+    dropped = dropped_instants(materialize(instants), ["key"], gaps).groupBy("gap_us").sum("at_us")
+    assert rows_of(dropped) == [(gap, sum(times) - sum(thin(times, gap))) for gap in gaps if gap]
