@@ -13,6 +13,7 @@ from deckmeet.operators.card_sets import count_card_sets, with_one_card_out
 from deckmeet.operators.deck_counts import count_decks, deck_tables
 from deckmeet.operators.frames import scalar, spread, with_both_ends
 from deckmeet.operators.matches import deck_matches
+from deckmeet.operators.pairs import join_in_blocks
 from deckmeet.operators.report import MIN_COUNT
 from deckmeet.operators.sub_decks import EDGE_ENDS, EDGE_WINS
 from deckmeet.sources.scratch import materialize, materialize_measuring
@@ -59,14 +60,13 @@ def pair_synergy(archive: DataFrame, min_seats: int = MIN_COUNT) -> DataFrame:
 def swap_effects(archive: DataFrame) -> DataFrame:
     """Compare two cards by the win rates of decks that agree in their other seven cards.
 
-    Each shared core weighs na * nb / (na + nb), the precision of its comparison. A core has at most one
-    deck per card of the game, whatever the number of matches, which bounds the join on it.
+    Each shared core weighs na * nb / (na + nb), the precision of its comparison.
     """
     decks = count_decks(deck_matches(archive)).where(f"NOT {repeats_a_card('deck')}")
     variants = materialize(with_one_card_out(decks, "deck").selectExpr("core", "card", "seats", "wins / seats AS rate"))
     a, b = (variants.toDF("core", f"card_{side}", f"seats_{side}", f"rate_{side}") for side in "ab")
     return (
-        a.join(b, "core")
+        join_in_blocks(a, b, ["core"])
         .where("card_a < card_b")
         .selectExpr("*", "double(seats_a) * seats_b / (seats_a + seats_b) AS weight")
         .groupBy("card_a", "card_b")

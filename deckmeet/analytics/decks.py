@@ -12,6 +12,7 @@ from deckmeet.operators.deck_counts import both_ways, count_decks, deck_tables
 from deckmeet.operators.frames import spread, top_per_group, with_both_ends
 from deckmeet.operators.matches import deck_matches
 from deckmeet.operators.ordering import number_rows
+from deckmeet.operators.pairs import join_in_blocks
 from deckmeet.operators.report import MIN_COUNT
 from deckmeet.sources.scratch import materialize
 
@@ -104,8 +105,7 @@ def similar_decks(archive: DataFrame, min_shared: int = 6, min_seats: int = MIN_
     sets = materialize(with_card_sets(spread(popular, "deck"), [min_shared]).select("archetype", "deck"))
     common = f"array_intersect({distinct_cards('deck_a')}, {distinct_cards('deck_b')})"
     return (
-        sets.withColumnRenamed("deck", "deck_a")
-        .join(sets.withColumnRenamed("deck", "deck_b"), "archetype")
+        join_in_blocks(sets.toDF("archetype", "deck_a"), sets.toDF("archetype", "deck_b"), ["archetype"])
         .where(f"deck_a < deck_b AND archetype = concat_ws('', slice({common}, 1, {min_shared}))")
         .selectExpr("deck_a", "deck_b", f"size({common}) AS shared")
     )

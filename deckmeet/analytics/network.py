@@ -79,11 +79,12 @@ def bradley_terry(archive: DataFrame, prior_wins: int = PRIOR_WINS) -> DataFrame
     return records.join(values, "deck").selectExpr("deck", "games", "wins", "exp(value) AS strength")
 
 
-def count_cycles(archive: DataFrame, min_seats: int = MIN_COUNT) -> DataFrame:
+def count_cycles(archive: DataFrame, min_seats: int = MIN_COUNT, list_length: int = 1000) -> DataFrame:
     """Per popular deck, the ``triangles`` of decided pairs it is in, and the ``cycles`` among them.
 
     Each pair is listed under whichever of its decks has fewer seats. A triangle is then found once, where
-    the lists of two paired decks overlap, and no list is longer than the square root of all seats.
+    the lists of two paired decks overlap. The listed decks are hashed into as many lanes as it takes to keep
+    every list at about ``list_length``, and lists are compared lane by lane.
     """
     decks, pairs = deck_tables(deck_matches(archive))
     popular = decks.where(f"seats >= {min_seats}")
@@ -95,8 +96,9 @@ def count_cycles(archive: DataFrame, min_seats: int = MIN_COUNT) -> DataFrame:
             f"(wins > target_wins) = ({upward}) AS source_wins",
         )
     )
+    longest = links.groupBy("source").count().selectExpr("coalesce(max(count), 0)").first()[0]
     lists = materialize(
-        links.groupBy(*exprs("source AS deck")).agg(
+        links.groupBy(*exprs("source AS deck", f"pmod(hash(target), {longest // list_length + 1}) AS lane")).agg(
             *exprs(
                 "collect_list(target) FILTER (WHERE source_wins) AS beats",
                 "collect_list(target) FILTER (WHERE NOT source_wins) AS loses",
@@ -108,7 +110,8 @@ def count_cycles(archive: DataFrame, min_seats: int = MIN_COUNT) -> DataFrame:
     closing = """if(source_wins,
         array_intersect(beats_target, loses_source), array_intersect(beats_source, loses_target))"""
     memberships = (
-        with_both_ends(links, lists, "deck", "beats", "loses")
+        links.join(lists.toDF("source", "lane", "beats_source", "loses_source"), "source")
+        .join(lists.toDF("target", "lane", "beats_target", "loses_target"), ["target", "lane"])
         .selectExpr("source", "target", f"posexplode(array({thirds}, {closing})) AS (is_cycle, thirds)")
         .selectExpr("is_cycle", "size(thirds) AS found", "posexplode(array(source, target) || thirds) AS (place, deck)")
         .selectExpr("deck", "is_cycle", "if(place < 2, found, 1) AS found")

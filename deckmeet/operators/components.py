@@ -43,22 +43,20 @@ def k_core(edges: DataFrame, k: int) -> DataFrame:
 
     ``edges`` has one row per pair, with a ``count``; loops are ignored. The result gives each ``vertex``
     its ``neighbours`` inside the core and the summed ``count`` of those edges. Vertices with too few
-    neighbours are peeled off in waves until none is left.
+    neighbours are peeled off in waves until none is left, and each wave works on the surviving edges only.
     """
-    edges = materialize(edges.select("source", "target", "count")).where("source != target")
-    inside, previous = edges, None
+    edges = materialize(edges.select("source", "target", "count").where("source != target"))
     while True:
         degrees, measured = materialize_measuring(
-            inside.selectExpr(BOTH_DIRECTIONS, "count")
+            edges.selectExpr(BOTH_DIRECTIONS, "count")
             .groupBy("vertex")
             .agg(*exprs("count(*) AS neighbours", "sum(count) AS count")),
             f"count_if(neighbours < {k}) AS too_few",
         )
-        if previous is not None:
-            release(previous)
         if not measured.too_few:
             return degrees
-        inside, previous = with_both_ends(edges, degrees.where(f"neighbours >= {k}"), "vertex"), degrees
+        previous, edges = edges, materialize(with_both_ends(edges, degrees.where(f"neighbours >= {k}"), "vertex"))
+        release(previous, degrees)
 
 
 def _simple_graph(edges: DataFrame) -> tuple[DataFrame, int]:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from deckmeet.functions.times import floor_to, seconds_as_micros, to_micros
 from deckmeet.operators.dedup import DUPLICATE_SECONDS
+from deckmeet.operators.pairs import join_in_blocks
 from deckmeet.operators.validation import PAIR_KEY
 
 SIDES = (
@@ -49,7 +50,7 @@ def pair_reports(new: DataFrame, earlier: DataFrame, seconds: float = DUPLICATE_
         )
     )
     return (
-        seeking.join(sought, [*PAIR_KEY, "slot", "lo_sits_first"])
+        join_in_blocks(seeking, sought, [*PAIR_KEY, "slot", "lo_sits_first"])
         .where(f"abs(own.at_us - other.at_us) <= {gap} AND (lo_sits_first OR NOT is_new)")
         .selectExpr("if(lo_sits_first, own, other) AS lo", "if(lo_sits_first, other, own) AS hi")
         .selectExpr(

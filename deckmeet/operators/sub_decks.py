@@ -11,7 +11,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from deckmeet.functions import exprs, sums
-from deckmeet.functions.decks import archetype_size, chosen_cards, slot_choices
+from deckmeet.functions.decks import CARD_LENGTH, archetype_size, chosen_cards, slot_choices
 from deckmeet.operators.deck_counts import PAIR_COUNTS, DeckTables
 from deckmeet.operators.frames import spread
 from deckmeet.sources.scratch import materialize
@@ -85,9 +85,10 @@ def member_edges(tables: DeckTables, groups: DataFrame, sizes: Sequence[int]) ->
     """The edges between all members of twin groups, with their ``count_source`` and ``count_target``.
 
     Decks are reduced to their groups before they are paired, so archetypes outside the groups cost nothing.
-    Members and node counts travel along in the key, so the edges are never joined with anything.
+    Members and node counts travel along in the key, so the edges are never joined with anything. The
+    pairs are spread just before they fan out, because the joins gather those of a popular deck.
     """
-    leaders = groups.selectExpr("members[0] AS archetype", "struct(members, count) AS group")
+    leaders = groups.selectExpr("members[0] AS archetype", "struct(array_join(members, ''), count) AS group")
     held = materialize(
         with_archetypes(spread(tables.decks.select("deck"), "deck"), sizes)
         # The optimizer does not count what an explode adds, and would take that side for small enough to broadcast.
@@ -95,10 +96,10 @@ def member_edges(tables: DeckTables, groups: DataFrame, sizes: Sequence[int]) ->
         .groupBy("deck", "size")
         .agg(*exprs("collect_list(group) AS groups"))
     )
+    pairs = tables.pairs.join(held.selectExpr("deck AS source", "size", "groups AS of_source"), "source")
+    pairs = pairs.join(held.selectExpr("deck AS target", "size", "groups AS of_target"), ["target", "size"])
     between_groups = (
-        spread(tables.pairs, "source", "target")
-        .join(held.selectExpr("deck AS source", "size", "groups AS of_source"), "source")
-        .join(held.selectExpr("deck AS target", "size", "groups AS of_target"), ["target", "size"])
+        spread(pairs, "source", "target")
         .selectExpr("*", "inline(of_source) AS (a, count_a)")
         .selectExpr("*", "inline(of_target) AS (b, count_b)")
         .selectExpr(
@@ -120,12 +121,15 @@ def member_edges(tables: DeckTables, groups: DataFrame, sizes: Sequence[int]) ->
 def _spelled_out(between_groups: DataFrame) -> DataFrame:
     """Turn each edge between two groups into the edges between their members.
 
-    Where a group meets itself, both seats hold all members, so two different ones meet in both directions.
+    A group is the text of its members, one after the other. Where it meets itself, both seats hold all
+    members, so two different ones meet in both directions.
     """
+    width = f"{CARD_LENGTH} * size"
     return (
-        between_groups.selectExpr("*", "source[0] = target[0] AS is_loop")
-        .selectExpr("*", "explode_outer(source) AS a")
-        .selectExpr("*", "explode_outer(target) AS b")
+        between_groups.selectExpr("*", "source = target AS is_loop")
+        .selectExpr("*", f"explode(sequence(1, length(source), {width})) AS at_a")
+        .selectExpr("*", f"explode(sequence(1, length(target), {width})) AS at_b")
+        .selectExpr("*", f"substring(source, at_a, {width}) AS a", f"substring(target, at_b, {width}) AS b")
         .where("NOT is_loop OR a <= b")
         .selectExpr("*", "is_loop AND a < b AS meets_twice")
         .selectExpr(

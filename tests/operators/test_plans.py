@@ -1,18 +1,22 @@
 """Properties of the physical plans that the library's speed at scale depends on."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from deckmeet.operators.deck_counts import count_decks
 from deckmeet.operators.dedup import drop_repeated_reports
 from deckmeet.operators.frames import top_per_group
+from deckmeet.operators.graph import build_graph
 from deckmeet.operators.matches import deck_matches
+from deckmeet.operators.pairs import join_in_blocks
 from deckmeet.operators.validation import accepted_reports
 from deckmeet.session import temporary_settings
 from deckmeet.sources.tables import read_table
 from tests.builders import write_tables
 from tests.odd_tables import odd_tables
+from tests.support import rows_of
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -32,13 +36,31 @@ def executed_plan(rows, capsys):
 @pytest.mark.parametrize("tally", [False, True])
 def test_cleaning_reads_and_parses_the_feed_once_inside_the_jvm(spark, table_dir, capsys, tally):
     reports = accepted_reports(read_table(spark, table_dir, "match_lines"))
-    plan = executed_plan(drop_repeated_reports(reports, tally=tally), capsys)
-    assert plan.count("FileScan") == 1
+    parsing, cleaning = (executed_plan(rows, capsys) for rows in (reports, drop_repeated_reports(reports, tally=tally)))
+    plan = parsing + cleaning
+    assert plan.count("match_lines.parquet") == 1
     assert plan.count("from_json") == 1
+    assert len(re.findall("ReadSchema: .*raw:string", cleaning)) == 1
     assert plan.count("partial_collect_set") == 1
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition|Window", plan)
 
 
+def test_deck_pairs_are_spread_right_before_they_fan_out(spark, table_dir, capsys):
+    edges = build_graph(deck_matches(read_table(spark, table_dir, "match_archive")), min_size=7).edges
+    plan = re.sub(r"#\d+", "", executed_plan(edges, capsys))
+    steps = re.findall(r"Generate inline|\w+Join|Exchange \w+\(.*?\)", plan)
+    assert steps[1:4] == ["Generate inline", "Generate inline", "Exchange hashpartitioning(source, target, 4)"]
+    assert steps.count(steps[3]) == 1
+
+
+def test_the_pairs_of_a_crowded_key_are_shared_evenly_among_tasks(spark):
+    left, right = (spark.range(900).selectExpr("if(id < 600, 0, id) AS key", f"id AS {side}") for side in "ab")
+    joined = join_in_blocks(left, right, ["key"], block_rows=40)
+    pairs = joined.selectExpr("*", "spark_partition_id() AS task").toArrow()
+    assert rows_of(pairs, "key", "a", "b") == rows_of(left.join(right, "key"))
+    assert max(Counter(pairs["task"].to_pylist()).values()) < 0.35 * pairs.num_rows
+
+
 def test_only_the_needed_player_fields_are_read(spark, table_dir, capsys):
     plan = executed_plan(count_decks(deck_matches(read_table(spark, table_dir, "match_archive"))), capsys)
     assert "ReadSchema: struct<winner:int,players:array<struct<deck:string>>>" in plan
