@@ -22,8 +22,9 @@ def json_type(value: str) -> str:
 def lenient_text(value: str, document: str, path: str) -> str:
     """A string unchanged, any other scalar as its JSON text, an array or object as ``''``.
 
-    A variant forgets how a number was written (``1.0`` becomes ``1``), so numbers are looked up again
-    under ``path`` in the JSON text ``document``.
+    A variant forgets whether a number had a fraction (``1.0`` becomes ``1``), so numbers are looked up again
+    under ``path`` in the JSON text ``document``. They come in their normal form, not as they were written:
+    ``1.50`` reads as ``1.5``, ``1e3`` as ``1000.0`` and ``-0`` as ``0``.
     """
     return f"""CASE left(schema_of_variant({value}), 4)
         WHEN 'STRI' THEN cast({value} AS string)

@@ -1,22 +1,33 @@
 """Fields of text files. Text that does not fit a number's form gives null, never an error."""
 
-# Cards are unchecked text, so one may hold a field or line separator. In files, two code points that
-# Unicode reserves for internal use stand in for the semicolon and the line feed.
-_STAND_INS = {";": r"\uFDD0", r"\n": r"\uFDD1"}
+from collections.abc import Sequence
 
+ENCODED = "percent-encoded"
 
-def escaped(field: str) -> str:
-    """Text made safe for a semicolon-separated line, at the same length."""
-    for separator, stand_in in _STAND_INS.items():
-        field = f"replace({field}, '{separator}', '{stand_in}')"
-    return field
+# What a line cannot carry: the field separator, the line feed, and the mark that readers strip from a file's start.
+_ESCAPES = {";": "%3B", r"\n": "%0A", r"\uFEFF": "%EF%BB%BF"}
 
 
-def unescaped(field: str) -> str:
-    """The inverse of ``escaped``."""
-    for separator, stand_in in _STAND_INS.items():
-        field = f"replace({field}, '{stand_in}', '{separator}')"
-    return field
+def joined_line(texts: Sequence[str], numbers: Sequence[str]) -> str:
+    """Texts and then numbers as one semicolon-separated line.
+
+    Cards are unchecked text, so one may hold a character that a line cannot. The texts of such a line are
+    percent-encoded, and it gets the extra last field ``ENCODED``. All other lines hold their texts exactly.
+    """
+    awkward = " OR ".join(f"contains({text}, '{character}')" for text in texts for character in _ESCAPES)
+    encoded = list(texts)
+    for character, escape in {"%": "%25", **_ESCAPES}.items():
+        encoded = [f"replace({text}, '{character}', '{escape}')" for text in encoded]
+    marked, plain = ", ".join([*encoded, *numbers, f"'{ENCODED}'"]), ", ".join([*texts, *numbers])
+    return f"if({awkward}, concat_ws(';', {marked}), concat_ws(';', {plain}))"
+
+
+def text_field(fields: str, index: int, width: int) -> str:
+    """One of the texts of a split ``joined_line`` that was made of ``width`` texts and numbers."""
+    decoded = field = f"get({fields}, {index})"
+    for character, escape in {**_ESCAPES, "%": "%25"}.items():
+        decoded = f"replace({decoded}, '{escape}', '{character}')"
+    return f"if(get({fields}, {width}) = '{ENCODED}', {decoded}, {field})"
 
 
 def contains_any_case(text: str, keyword: str) -> str:

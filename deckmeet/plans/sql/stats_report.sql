@@ -1,6 +1,10 @@
 -- uses: archive_matches, deck_graph
-SELECT printf('%s;%s;%d;%d;%d;%d;%.2f',
-    translate(source, ';' || chr(10), chr(64976) || chr(64977)),
-    translate(target, ';' || chr(10), chr(64976) || chr(64977)),
-    count, wins, count_source, count_target, prediction) AS raw
-FROM deck_report
+SELECT CASE WHEN regexp_matches(array_to_string(fields, ''), '[;\n\x{FEFF}]') THEN array_to_string([
+        replace(replace(replace(replace(f, '%', '%25'), ';', '%3B'), chr(10), '%0A'), chr(65279), '%EF%BB%BF')
+        FOR f IN fields
+    ], ';') || ';percent-encoded' ELSE array_to_string(fields, ';') END AS raw
+FROM (
+    SELECT [source, target] || [count, wins, count_source, count_target]::VARCHAR[] || [printf('%.2f', prediction)]
+        AS fields
+    FROM deck_report
+)

@@ -1,5 +1,8 @@
 -- uses: archive_matches, deck_graph
-SELECT folder, array_to_string([translate(f, ';' || chr(10), chr(64976) || chr(64977)) FOR f IN fields], ';') AS raw
+SELECT folder, CASE WHEN regexp_matches(array_to_string(fields, ''), '[;\n\x{FEFF}]') THEN array_to_string([
+        replace(replace(replace(replace(f, '%', '%25'), ';', '%3B'), chr(10), '%0A'), chr(65279), '%EF%BB%BF')
+        FOR f IN fields
+    ], ';') || ';percent-encoded' ELSE array_to_string(fields, ';') END AS raw
 FROM (
     SELECT 'nodes' AS folder, [deck, seats::VARCHAR, wins::VARCHAR] AS fields FROM decks
     UNION ALL
