@@ -44,10 +44,11 @@ def with_run_settings(logs: DataFrame) -> DataFrame:
 def log_sections(logs: DataFrame) -> DataFrame:
     """One row per section of each log, numbered by ``job_no``; number 0 is the text before the first job.
 
-    The job's name is the section's first non-blank line. A counter takes its first value, or else 0.
+    The job's name is the section's first non-blank line. A counter takes its first value, or else 0;
+    a value too large for a ``bigint`` is null.
     """
     counters = (
-        rf"coalesce(try_cast(regexp_extract(section, r'{re.escape(label)}=(\d+)', 1) AS bigint), 0) AS {name}"
+        rf"try_cast('0' || regexp_extract(section, r'{re.escape(label)}=(\d+)', 1) AS bigint) AS {name}"
         for name, label in COUNTER_LABELS.items()
     )
     return (

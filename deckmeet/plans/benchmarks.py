@@ -14,12 +14,12 @@ from deckmeet.sources.tables import read_table
 
 def log_job_metrics(spark: SparkSession, table_dir: str) -> DataFrame:
     """Turn a folder of run logs into one row per job, with the run's settings and six counters."""
-    return mine_logs(read_logs(spark, exports.log_files(spark, table_dir), exported=True), scratch_folder(spark))
+    return mine_logs(read_logs(spark, exports.log_files(spark, table_dir)), scratch_folder(spark))
 
 
 def update_job_metrics(spark: SparkSession, table_dir: str) -> DataFrame:
     """Bring the stored benchmark summary up to date with a folder of run logs."""
-    logs = read_logs(spark, exports.log_files(spark, table_dir), exported=True)
+    logs = read_logs(spark, exports.log_files(spark, table_dir))
     return update_summary(logs, exports.summary_files(spark, table_dir))
 
 

@@ -67,7 +67,8 @@ def stream_player_sessions(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def stream_job_costs(spark: SparkSession, table_dir: str) -> DataFrame:
     """Watch a folder of run logs and keep cost totals for each setting and job."""
-    folder = _catch_up(logs.start_cost_totals, stream_logs(spark, exports.log_files(spark, table_dir), exported=True))
+    arriving = stream_logs(spark, exports.log_files(spark, table_dir), ledger=scratch_folder(spark))
+    folder = _catch_up(logs.start_cost_totals, arriving)
     return logs.cost_totals(spark, folder)
 
 

@@ -1,63 +1,160 @@
-"""Folders of run logs, one text file per run."""
+"""Folders of run logs, one text file per run.
 
-from collections.abc import Iterator
-from urllib.parse import quote
+Spark's file sources pass over empty files and names that start with a dot or an underscore. Those are logs too, so
+the folder is listed here and the executors read the files through ``pyarrow.fs``.
+"""
+
+import hashlib
+import json
+from collections.abc import Iterable, Iterator
+from itertools import batched, chain
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
-from deckmeet.sources.paths import file_system, require
+from deckmeet.operators.frames import spread
+from deckmeet.sources.paths import file_system, folder_uri, require
 
-_READ_OPTIONS = {"wholetext": True, "pathGlobFilter": "*.log"}
-_EXPORT_PREFIX = "run-"
+_SUFFIX = ".log"
+_SCHEMA = "file_name string, log_text string"
+_LOGS_PER_BATCH = 50
+_LOGS_PER_TASK = 500
 
+# A log whose name no file can have is stored under a digest, with the name in a file of this further suffix.
+_NAME_SUFFIX = ".name"
+_STAND_IN_PREFIX = "renamed-"
+_MAX_NAME_BYTES = 255
 
-def read_logs(spark: SparkSession, folder: str, *, exported: bool = False) -> DataFrame:
-    """Read each ``.log`` file of a folder whole, as ``file_name`` and ``log_text``.
 
-    Set ``exported`` for a folder that ``export_logs`` wrote. Like every Spark source, this one passes
-    over empty files and names that start with a dot or an underscore.
-    """
+def read_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Read each ``.log`` file of a folder whole, as ``file_name`` and ``log_text``."""
     require(spark, folder, "log folder")
-    return _with_names(spark.read.text(folder, **_READ_OPTIONS), exported)
+    uri = folder_uri(spark, folder)
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _read_files(uri, chain.from_iterable(batch["file"].to_pylist() for batch in batches))
 
-def stream_logs(
-    spark: SparkSession, folder: str, files_per_batch: int = 100_000, *, exported: bool = False
-) -> DataFrame:
-    """Follow a folder as a stream of whole logs. A log must be complete when it appears there."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _with_names(reader.text(folder, **_READ_OPTIONS), exported)
+    listing = spark.createDataFrame(pa.table({"file": pa.array(_list_files(uri, _SUFFIX), pa.string())}))
+    return spread(listing).mapInArrow(read, _SCHEMA)
 
 
-def export_logs(logs: DataFrame, folder: str) -> None:
-    """Write each row's ``log_text`` to a file of its own in a new folder, from the executors.
+def stream_logs(spark: SparkSession, folder: str, ledger: str) -> DataFrame:
+    """Follow a folder as a stream of whole logs. A log must be complete when it appears there.
 
-    Names are prefixed and percent-encoded, so that none can leave the folder or hide in it. A retried
-    task writes the same files again.
+    The stream notes the names it has seen in the folder ``ledger``, which belongs with its checkpoint.
     """
+    require(spark, folder, "log folder")
+    spark.dataSource.register(_LogSource)
+    # Without this, a stream on a source written in Python would stop after replaying an unfinished micro-batch.
+    spark.conf.set("spark.sql.streaming.triggerAvailableNowWrapper.enabled", "true")
+    folders = {"logs": folder_uri(spark, folder), "ledger": folder_uri(spark, ledger)}
+    return spark.readStream.load(format=_LogSource.name(), **folders)
+
+
+def export_logs(logs: DataFrame, folder: str) -> None:
+    """Write each row's ``log_text`` to a file of its name in a new folder. A retried task writes the same again."""
     files, location = file_system(logs.sparkSession, folder)
     if files.exists(location):
         raise FileExistsError(f"{folder} already exists")
     files.mkdirs(location)
-    uri = files.makeQualified(location).toUri().toString().replace("s3a://", "s3://", 1)
+    uri = folder_uri(logs.sparkSession, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target, root = FileSystem.from_uri(uri)
         for batch in batches:
             for name, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                with target.open_output_stream(f"{root}/{_EXPORT_PREFIX}{quote(name, '')}", compression=None) as file:
-                    file.write(text.encode())
+                if (file := _file_for(name)) != name:
+                    _write(target, f"{root}/{file}{_NAME_SUFFIX}", name)
+                _write(target, f"{root}/{file}", text)
         yield from ()
 
     written = logs.select("file_name", "log_text").mapInArrow(write_files, "file_name string")
     written.write.format("noop").mode("append").save()
 
 
-def _with_names(files: DataFrame, exported: bool) -> DataFrame:
-    # Spark reports file names in URL form.
-    name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    if exported:
-        name = f"url_decode(substring({name}, {len(_EXPORT_PREFIX) + 1}))"
-    return files.selectExpr(f"{name} AS file_name", "value AS log_text")
+class _LogSource(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "run_logs"
+
+    def schema(self) -> str:
+        return _SCHEMA
+
+    def streamReader(self, schema: object) -> DataSourceStreamReader:
+        return _LogReader(self.options["logs"], self.options["ledger"])
+
+
+class _LogReader(DataSourceStreamReader):
+    """Each look at the folder that finds new logs adds a page of their names to the ledger. An offset counts pages."""
+
+    def __init__(self, logs: str, ledger: str) -> None:
+        self._logs, self._ledger = logs, ledger
+        self._pages, self._seen = 0, set()
+
+    def __reduce__(self) -> tuple:
+        """Tasks get the reader without the names it has seen."""
+        return type(self), (self._logs, self._ledger)
+
+    def initialOffset(self) -> dict:
+        return {"pages": 0}
+
+    def latestOffset(self) -> dict:
+        files, ledger = FileSystem.from_uri(self._ledger)
+        if not self._pages:
+            files.create_dir(ledger)
+            self._pages = len(_list_files(self._ledger, ".json"))
+            self._seen = set(self._names(0, self._pages))
+        if new := sorted(set(_list_files(self._logs, _SUFFIX)) - self._seen):
+            _write(files, f"{ledger}/{self._pages}.draft", json.dumps(new))
+            files.move(f"{ledger}/{self._pages}.draft", f"{ledger}/{self._pages}.json")
+            self._pages += 1
+            self._seen.update(new)
+        return {"pages": self._pages}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        shares = list(batched(self._names(start["pages"], end["pages"]), _LOGS_PER_TASK))
+        return [InputPartition(names) for names in shares or [()]]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        return _read_files(self._logs, partition.value)
+
+    def _names(self, first_page: int, end_page: int) -> list[str]:
+        files, ledger = FileSystem.from_uri(self._ledger)
+        pages = (json.loads(_read(files, f"{ledger}/{page}.json")) for page in range(first_page, end_page))
+        return list(chain.from_iterable(pages))
+
+
+def _list_files(uri: str, suffix: str) -> list[str]:
+    files, root = FileSystem.from_uri(uri)
+    listed = files.get_file_info(FileSelector(root))
+    return [entry.base_name for entry in listed if entry.is_file and entry.base_name.endswith(suffix)]
+
+
+def _read_files(uri: str, names: Iterable[str]) -> Iterator[pa.RecordBatch]:
+    files, root = FileSystem.from_uri(uri)
+
+    def name_of(file: str) -> str:
+        note = f"{root}/{file}{_NAME_SUFFIX}"
+        return _read(files, note) if file.startswith(_STAND_IN_PREFIX) and files.get_file_info(note).is_file else file
+
+    for some in batched(names, _LOGS_PER_BATCH):
+        texts = [_read(files, f"{root}/{file}") for file in some]
+        yield pa.record_batch({"file_name": list(map(name_of, some)), "log_text": texts})
+
+
+def _file_for(name: str) -> str:
+    if name.strip(".") and not {"/", "\0"} & set(name) and len(name.encode()) <= _MAX_NAME_BYTES:
+        return name
+    return f"{_STAND_IN_PREFIX}{hashlib.sha256(name.encode()).hexdigest()}{_SUFFIX if name.endswith(_SUFFIX) else ''}"
+
+
+def _read(files: FileSystem, path: str) -> str:
+    with files.open_input_stream(path, compression=None) as file:
+        return file.read().decode(errors="replace")
+
+
+def _write(files: FileSystem, path: str, text: str) -> None:
+    with files.open_output_stream(path, compression=None) as file:
+        file.write(text.encode())

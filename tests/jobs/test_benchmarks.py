@@ -4,10 +4,10 @@ import logging
 
 import pytest
 
-from deckmeet.jobs.benchmarks import current_summary, last_rows, update_summary
+from deckmeet.jobs.benchmarks import current_summary, last_rows, mine_logs, update_summary
 from deckmeet.operators.job_metrics import RUN_SETTINGS, with_run_settings
 from deckmeet.schemas import TABLES
-from deckmeet.sources.log_files import read_logs
+from deckmeet.sources.log_files import export_logs, read_logs
 from deckmeet.sources.summary_files import HEADER
 from tests.builders import frame, write_text
 from tests.support import rows_of, text_lines
@@ -64,3 +64,21 @@ def test_an_update_reports_bad_names_and_shows_the_last_rows(logs, tmp_path, cap
     assert "such as notes.log" in caplog.text and "Data Cleaning" in caplog.text
     assert text_lines(tmp_path / "summary" / "batch=0" / "misnamed") == ["notes.log"]
     assert rows_of(last_rows(summary, 1), "job_name") == [("Stats",)]
+
+
+def test_empty_hidden_and_long_named_logs_are_all_read(spark, tmp_path):
+    names = [".a_1k_8.log", "_100k_8.log", "a:b_1k_8.log", f"{'試' * 80}_1k_8.log"]
+    for name in names:
+        write_text(tmp_path / "logs" / name, [">>> Starting Job: Stats", f"Map input records={2**63}"])
+    write_text(tmp_path / "logs" / "empty.log", [])
+    jobs = mine_logs(read_logs(spark, str(tmp_path / "logs")), str(tmp_path / "output"))
+    assert rows_of(jobs, "log_file", "map_input", "cpu_ms") == [(name, None, 0) for name in names]
+    assert text_lines(tmp_path / "output" / "misnamed") == ["empty.log"]
+
+
+def test_exported_logs_keep_any_name_and_stay_in_their_folder(spark, tmp_path):
+    names = ["../up.log", "_a.log", "%2F" * 80 + ".log", "nul\0.log", "試" * 28 + ".log", "試" * 200 + ".log"]
+    rows = sorted((name, f"text of {name}") for name in names)
+    export_logs(frame(spark, TABLES["job_logs"], [*rows, ("..", ""), ("a/b.txt", "")]), str(tmp_path / "logs"))
+    assert rows_of(read_logs(spark, str(tmp_path / "logs"))) == rows
+    assert (tmp_path / "logs" / "_a.log").exists() and not (tmp_path / "up.log").exists()
