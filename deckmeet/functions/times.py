@@ -39,6 +39,17 @@ def hour_start(timestamp: str) -> str:
     return from_micros(floor_to(to_micros(timestamp), MICROS_PER_HOUR))
 
 
+def day_number(timestamp: str) -> str:
+    """The number of the day, counted from the epoch."""
+    return f"bigint(unix_date(date({timestamp})))"
+
+
+def days_around(timestamp: str, seconds: float) -> str:
+    """The numbers of the days that come within ``seconds`` of a time."""
+    first, last = (day_number(f"{timestamp} {sign} {interval(seconds)}") for sign in "-+")
+    return f"sequence({first}, {last})"
+
+
 def week_start(timestamp: str) -> str:
     """The date of the Monday that starts the week."""
     return f"trunc(date({timestamp}), 'week')"
@@ -61,12 +72,12 @@ def time_extent(timestamp: str) -> list[str]:
     return [f"string(min({timestamp})) AS earliest", f"string(max({timestamp})) AS latest"]
 
 
-def near_extent(timestamp: str, extent: Row, seconds: float, *, open_ended: bool = False) -> str:
-    """Whether a time is at most ``seconds`` outside a measured extent, or anywhere after it if ``open_ended``.
+def near_extent(timestamp: str, extent: Row, seconds: float) -> str:
+    """Whether a time is at most ``seconds`` outside a measured extent.
 
     The bounds are constants, so they reach the scan, which then skips the files of other times.
     """
     if extent.earliest is None:
         return "false"
     after = f"{timestamp} >= TIMESTAMP_NTZ'{extent.earliest}' - {interval(seconds)}"
-    return after if open_ended else f"{after} AND {timestamp} <= TIMESTAMP_NTZ'{extent.latest}' + {interval(seconds)}"
+    return f"{after} AND {timestamp} <= TIMESTAMP_NTZ'{extent.latest}' + {interval(seconds)}"

@@ -1,36 +1,46 @@
 """Keeping clean matches, graph and report current as each day's lines arrive.
 
-Every batch of the output folder holds:
+Every delivery is committed as one batch of the output folder, which holds:
 
-    reports     the accepted reports of its deliveries, which a later line may yet bring back
-    changes     the lines that each delivery added to the clean matches or withdrew from them
-    nodes       deck counts as of each of its deliveries
-    edges       deck pair counts as of each of its deliveries
-    report      the report after its last delivery, as text
-    days        one row of figures per delivery
+    reports     its accepted reports, which a later line may yet bring back, by day of play
+    changes     the lines that it added to the clean matches or withdrew from them, by day of play
+    nodes       the deck counts after it
+    edges       the deck pair counts after it
+    report      the report after it, as text
 
-Run daily, a batch is one delivery. A backlog is caught up several deliveries at a time, with the same
-figures for each day as if they had been applied one by one.
+The batch's marker has the figures of all days so far. A delivery reads the last graph and the days of play
+that it can change, and nothing else of the history.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from functools import partial
+from itertools import batched
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deckmeet.functions import exprs, sums
+from deckmeet.functions import sums
+from deckmeet.functions.text import digest
+from deckmeet.functions.times import day_number
 from deckmeet.operators.deck_counts import count_deck_pairs
 from deckmeet.operators.graph import Graph, full_deck_graph, merge_graphs
-from deckmeet.operators.report import report_of_graph
-from deckmeet.operators.revision import CHANGE_FIELDS, current_matches, revise_matches
+from deckmeet.operators.report import MIN_COUNT, report_of_graph
+from deckmeet.operators.revision import CHANGE_FIELDS, current_matches, days_to_revise, revise_matches
 from deckmeet.operators.validation import accepted_reports
 from deckmeet.schemas import EDGES, NODES, REPORT_FIELDS, ddl
 from deckmeet.sources.batches import Batches
+from deckmeet.sources.day_tables import DayTable
+from deckmeet.sources.folders import read_facts
+from deckmeet.sources.measuring import measure_during
 from deckmeet.sources.report_files import write_report
+from deckmeet.sources.scratch import materialize, temporary_scratch
 
-DAYS_PER_BATCH = 10
+LOOK_AHEAD = 10
 
-_DAYS = "day date, lines bigint, added bigint, withdrawn bigint, clean_total bigint, report_rows bigint"
+REPORTS = DayTable("reports", ddl(REPORT_FIELDS), "played_at")
+CHANGES = DayTable("changes", ddl(CHANGE_FIELDS), "played_at")
+
+_FIGURES = ("lines", "added", "withdrawn", "clean_total", "report_rows")
 
 
 class Delivery(NamedTuple):
@@ -41,49 +51,102 @@ class Delivery(NamedTuple):
     lines: int
 
 
-def apply_deliveries(lines: DataFrame, folder: str, days_per_batch: int = DAYS_PER_BATCH) -> None:
-    """Apply each day of ``received_at`` among the lines, oldest first.
+def apply_deliveries(lines: DataFrame, folder: str, look_ahead: int = LOOK_AHEAD) -> None:
+    """Apply each day of ``received_at`` among the lines, oldest first, with a commit and a report for each.
 
     A day that was applied before with the same number of lines is skipped. If it has grown since, it is
-    applied again, and only its new lines make a difference.
+    applied again, and only its new lines make a difference. In a backlog, the changes of ``look_ahead``
+    deliveries are worked out in one pass over the feed, which alters nothing that is stored.
     """
-    spark = lines.sparkSession
-    applied = delivery_figures(spark, folder).selectExpr("string(day)", "lines").collect()
-    received = lines.groupBy(*exprs("string(date(received_at))")).count().collect()
-    new_days = sorted(set(received) - set(applied))
-    pending = [Delivery(number, *day) for number, day in enumerate(new_days, start=len(applied))]
-    for start in range(0, len(pending), days_per_batch):
-        _apply_batch(Batches(spark, folder), lines, pending[start : start + days_per_batch])
+    batches = Batches(lines.sparkSession, folder)
+    number = batches.next_number()
+    applied = {(day, figures["lines"]) for day, figures in _facts(batches, number - 1)["days"].items()}
+    received = lines.selectExpr("string(date(received_at)) AS day").groupBy("day").count().collect()
+    pending = [Delivery(at, *day) for at, day in enumerate(sorted(set(received) - applied), start=number)]
+    for deliveries in batched(pending, look_ahead):
+        with temporary_scratch(batches.spark):
+            reports, changes = plan_changes(batches, deliveries[0].number, _lines_of(lines, deliveries))
+            for delivery in deliveries:
+                own = f"delivery = {delivery.number}"
+                _commit(batches, delivery, reports.where(own), changes.where(own))
 
 
 def delivery_figures(spark: SparkSession, folder: str) -> DataFrame:
-    """Per applied delivery: its lines, the clean lines it added and withdrew, and the totals afterwards."""
-    return Batches(spark, folder).read("days", _DAYS)
+    """Per day: its lines, the clean lines added and withdrawn since the day before ended, and the totals afterwards.
+
+    A day is closed once a later one is applied. Lines that still turn up for it take effect on the newest day.
+    """
+    batches = Batches(spark, folder)
+    days = _facts(batches, batches.next_number() - 1)["days"]
+    rows = ", ".join(f"(DATE'{day}', {', '.join(str(own[name]) for name in _FIGURES)})" for day, own in days.items())
+    schema = ddl({"day": "date", **dict.fromkeys(_FIGURES, "bigint")})
+    return spark.sql(f"SELECT inline(cast(array({rows}) AS array<struct<{schema}>>))")
 
 
 def stored_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The clean matches of everything applied so far."""
-    return current_matches(Batches(spark, folder).read("changes", ddl(CHANGE_FIELDS)))
+    batches = Batches(spark, folder)
+    return current_matches(CHANGES.read(batches, batches.next_number() - 1))
 
 
-def revise_stored_matches(batches: Batches, number: int, lines: DataFrame) -> DataFrame:
-    """Write the ``reports`` and ``changes`` of a batch from lines with a ``delivery``; returns the changes."""
-    reports = batches.write(number, "reports", accepted_reports(lines).select(*REPORT_FIELDS, "delivery"))
-    known = batches.read("reports", ddl(REPORT_FIELDS))
-    changes = revise_matches(reports, known, stored_matches(batches.spark, batches.root))
-    return batches.write(number, "changes", changes)
+def plan_changes(batches: Batches, number: int, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The accepted reports among lines whose ``delivery`` is ``number`` or later, and the changes that they make."""
+    reports = materialize(accepted_reports(lines).select(*REPORT_FIELDS, "delivery"), partition_by="delivery")
+    days = days_to_revise(reports, REPORTS.days(batches, number - 1), partial(REPORTS.read, batches, number - 1))
+    known, earlier_changes = (table.read(batches, number - 1, days) for table in (REPORTS, CHANGES))
+    changes = revise_matches(reports, known, current_matches(earlier_changes), days)
+    return reports, materialize(changes, partition_by="delivery")
 
 
-def _apply_batch(batches: Batches, lines: DataFrame, deliveries: Sequence[Delivery]) -> None:
-    number = batches.next_number()
-    with batches.writing(number) as facts:
-        facts["days"] = [delivery.day for delivery in deliveries]
-        changes = revise_stored_matches(batches, number, _lines_of(lines, deliveries))
-        counts = _counts_after_each(batches, changes, deliveries[0].number, deliveries[-1].number)
-        graph = Graph(batches.write(number, "nodes", counts.nodes), batches.write(number, "edges", counts.edges))
-        reports = report_of_graph(graph, by=["delivery"])
-        write_report(reports.where(f"delivery = {deliveries[-1].number}"), f"{batches.folder(number)}/report")
-        batches.write(number, "days", _figures(deliveries, changes, graph, reports))
+def store_changes(batches: Batches, number: int, reports: DataFrame, changes: DataFrame) -> None:
+    """Write one delivery's part of what ``plan_changes`` gave."""
+    REPORTS.append(batches, number, reports.drop("delivery"))
+    CHANGES.append(batches, number, changes)
+
+
+def store_graph_and_report(batches: Batches, number: int, difference: Graph, min_count: int = MIN_COUNT) -> int:
+    """Add counts to the graph of the batch before, and write the graph and its report; returns the report's rows."""
+    before = [number - 1] if number else []
+    merged = merge_graphs(Graph(batches.read("nodes", NODES, before), batches.read("edges", EDGES, before)), difference)
+    graph = Graph(*(batches.write(number, name, rows.where("count > 0")) for name, rows in merged._asdict().items()))
+    batches.supersede(number, [(number - 1, name) for name in Graph._fields])
+    folder = f"{batches.folder(number)}/report"
+    return measure_during(lambda rows: write_report(rows, folder), report_of_graph(graph, min_count), "count(*) n").n
+
+
+def _commit(batches: Batches, delivery: Delivery, reports: DataFrame, changes: DataFrame) -> None:
+    before = _facts(batches, delivery.number - 1)
+    days = before["days"]
+    newest = max([delivery.day, *days])
+    with batches.writing(delivery.number) as facts:
+        store_changes(batches, delivery.number, reports, changes)
+        difference = full_deck_graph(count_deck_pairs(changes, weight="change"))
+        report_rows = store_graph_and_report(batches, delivery.number, difference)
+
+        counts = ("count_if(change > 0)", "count_if(change < 0)")
+        added, withdrawn, played = changes.selectExpr(*counts, f"collect_set({day_number('played_at')})").first()
+        first = delivery.number
+        if newest in days:
+            # The day had deliveries before, and this one may have undone some of their changes.
+            first, played = before["first_of_day"], sorted({*played, *before["days_of_play"]})
+            of_day = CHANGES.read(batches, delivery.number, played).where(f"delivery >= {first}")
+            net = of_day.selectExpr(f"{digest('raw')} AS line", "change").groupBy("line").agg(*sums("change"))
+            added, withdrawn = net.selectExpr(*counts).first()
+
+        days.setdefault(delivery.day, _start_of(delivery.day, days))["lines"] = delivery.lines
+        clean_total = _start_of(newest, days)["clean_total"] + added - withdrawn
+        days[newest].update(added=added, withdrawn=withdrawn, clean_total=clean_total, report_rows=report_rows)
+        facts.update(days=days, first_of_day=first, days_of_play=played)
+
+
+def _start_of(day: str, days: dict[str, dict[str, int]]) -> dict[str, int]:
+    """The figures of a day on which nothing has happened yet."""
+    day_before = max((other for other in days if other < day), default=None)
+    return days.get(day_before, dict.fromkeys(_FIGURES, 0)) | {"lines": 0, "added": 0, "withdrawn": 0}
+
+
+def _facts(batches: Batches, number: int) -> dict[str, Any]:
+    return read_facts(batches.spark, batches.folder(number)) if number >= 0 else {"days": {}}
 
 
 def _lines_of(lines: DataFrame, deliveries: Sequence[Delivery]) -> DataFrame:
@@ -94,32 +157,3 @@ def _lines_of(lines: DataFrame, deliveries: Sequence[Delivery]) -> DataFrame:
         .selectExpr("raw", f"map({numbers})[date(received_at)] AS delivery")
         .where("delivery IS NOT NULL")
     )
-
-
-def _counts_after_each(batches: Batches, changes: DataFrame, first: int, last: int) -> Graph:
-    """The graph as of each delivery: the stored counts plus all changes up to that delivery."""
-
-    def carried_over(table: str, schema: str) -> DataFrame:
-        stored = batches.read_latest(table, f"delivery bigint, {schema}").where(f"delivery = {first - 1}")
-        return stored.selectExpr("* EXCEPT (delivery)", f"explode(sequence({first}L, {last}L)) AS delivery")
-
-    lasting = count_deck_pairs(changes, ["delivery"], weight="change").selectExpr(
-        "* EXCEPT (delivery)", f"explode(sequence(delivery, {last}L)) AS delivery"
-    )
-    differences = full_deck_graph(lasting, by=["delivery"])
-    before = Graph(carried_over("nodes", NODES), carried_over("edges", EDGES))
-    return Graph(*(table.where("count > 0") for table in merge_graphs(before, differences, by=["delivery"])))
-
-
-def _figures(deliveries: Sequence[Delivery], changes: DataFrame, graph: Graph, reports: DataFrame) -> DataFrame:
-    values = ", ".join(f"({number}L, DATE'{day}', {lines}L)" for number, day, lines in deliveries)
-    days = changes.sparkSession.sql(f"SELECT * FROM VALUES {values} AS days(delivery, day, lines)")
-    parts = (
-        changes.selectExpr("delivery", "int(change > 0) AS added", "int(change < 0) AS withdrawn"),
-        graph.edges.selectExpr("delivery", "count AS clean_total"),
-        reports.selectExpr("delivery", "1 AS report_rows"),
-    )
-    for part in parts:
-        days = days.unionByName(part, allowMissingColumns=True)
-    counts = sums("lines", "added", "withdrawn", "clean_total", "report_rows")
-    return days.groupBy("delivery").agg(*exprs("max(day) AS day"), *counts).fillna(0)

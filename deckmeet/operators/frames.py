@@ -12,6 +12,11 @@ def scalar(rows: DataFrame, aggregate: str) -> Column:
     return rows.selectExpr(aggregate).scalar()
 
 
+def distinct_values(rows: DataFrame, expression: str) -> set:
+    """Collect the values of a SQL expression that has few of them, such as days."""
+    return {value for (value,) in rows.selectExpr(expression).distinct().collect()}
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread rows over all shuffle partitions ahead of a step that multiplies them.
 

@@ -1,20 +1,23 @@
 """Revising a set of clean matches as more reports arrive.
 
 A late report can sort ahead of one that was kept, displace it, and thereby bring back a third that had
-been dropped. Only keys with a new report can change, and only from that report's time on, so nothing
-else is looked at again. The outcome is a list of changes: ``change`` is 1 for a line that becomes clean
-with some ``delivery`` and -1 for one that is withdrawn.
+been dropped. Only keys with a new report can change, and only from that report's time until the key next
+pauses, so nothing else is looked at again. The outcome is a list of changes: ``change`` is 1 for a line
+that becomes clean with some ``delivery`` and -1 for one that is withdrawn.
 """
 
+from collections.abc import Callable, Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckmeet.functions import exprs
-from deckmeet.functions.times import interval, near_extent, time_extent
+from deckmeet.functions.times import day_number, days_around, interval
 from deckmeet.operators.dedup import DUPLICATE_SECONDS, drop_repeated_reports
+from deckmeet.operators.frames import distinct_values
 from deckmeet.operators.validation import PAIR_KEY
 from deckmeet.schemas import REPORT_FIELDS
-from deckmeet.sources.scratch import materialize_measuring
+from deckmeet.sources.scratch import materialize
 
 CHANGE_FIELDS = {**REPORT_FIELDS, "delivery": "bigint", "change": "bigint"}
 
@@ -27,29 +30,48 @@ def current_matches(changes: DataFrame) -> DataFrame:
     return added.join(withdrawn, later, "left_anti").select(*REPORT_FIELDS)
 
 
+def days_to_revise(
+    new_reports: DataFrame,
+    known_days: set[int],
+    known_reports: Callable[[set[int]], DataFrame],
+    seconds: float = DUPLICATE_SECONDS,
+) -> set[int]:
+    """The days of play that new reports can affect: their own, and each next one that their keys run on into."""
+    around = f"explode({days_around('played_at', seconds)})"
+    days = distinct_values(new_reports, around)
+    while last_days := {day for day in days if day + 1 in known_days - days}:
+        next_day = day_number(f"played_at + {interval(seconds)}")
+        at_midnight = known_reports(last_days).where(f"{next_day} > {day_number('played_at')}")
+        if not (entered := distinct_values(at_midnight.join(new_reports, list(PAIR_KEY), "left_semi"), around) - days):
+            break
+        days |= entered
+    return days
+
+
 def revise_matches(
-    new_reports: DataFrame, known_reports: DataFrame, clean: DataFrame, seconds: float = DUPLICATE_SECONDS
+    new_reports: DataFrame,
+    known_reports: DataFrame,
+    clean: DataFrame,
+    days: Collection[int],
+    seconds: float = DUPLICATE_SECONDS,
 ) -> DataFrame:
-    """The changes that new reports make to ``clean``, the clean matches of all ``known_reports``.
+    """The changes that new reports make to ``clean``, the clean matches of the ``known_reports``.
 
-    ``new_reports`` may span several deliveries, numbered from 0 up in its ``delivery`` column. They are
-    worked out together: a key is cleaned once for each delivery that touches it, from the reports that
-    had arrived by then, and each outcome is compared with the one before.
+    Both hold just the ``days`` that ``days_to_revise`` gave. ``new_reports`` may span several deliveries,
+    numbered from 0 up in its ``delivery`` column. They are worked out together: a key is cleaned once for each
+    delivery that touches it, from the reports that had arrived by then, and each outcome is compared with the
+    one before.
     """
-    touched, extent = materialize_measuring(
-        new_reports.groupBy(*PAIR_KEY).agg(
-            *exprs("min(played_at) AS since", "sort_array(collect_set(delivery)) AS deliveries")
-        ),
-        *time_extent("since"),
-    )
-    recent = near_extent("played_at", extent, seconds, open_ended=True)
+    # Each run of consecutive days is revised apart, as nothing is known here of the days between two runs.
+    runs = ", ".join(f"{day}L, {day - place}" for place, day in enumerate(sorted(days or [0])))
     # The join is on a struct so that no later step can reuse its partitioning, which leaves Spark free to
     # split the partition of a crowded key.
-    key = f"struct({', '.join(PAIR_KEY)}) AS key"
-    touched = touched.selectExpr(key, "since", "deliveries")
+    key = f"struct({', '.join(PAIR_KEY)}, map({runs})[{day_number('played_at')}] AS run) AS key"
+    arrivals = exprs("min(played_at) AS since", "sort_array(collect_set(delivery)) AS deliveries")
+    touched = materialize(new_reports.groupBy(*exprs(key)).agg(*arrivals))
 
     def affected(reports: DataFrame, arrival: str, condition: str) -> DataFrame:
-        rows = reports.where(recent).selectExpr("*", key).join(touched, "key").where(condition)
+        rows = reports.selectExpr("*", key).join(touched, "key").where(condition)
         return rows.selectExpr(*REPORT_FIELDS, f"{arrival} AS arrival", "deliveries")
 
     # A clean match just before the first new report cannot change, but may suppress what follows it.

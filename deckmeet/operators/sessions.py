@@ -1,14 +1,15 @@
 """Players' sittings: longest runs of seats that are each at most half an hour after the one before.
 
-Seats are first summed up in half-hour slots of the clock. A slot cannot hold a break, so sessions are
-chains of slots, and even an account that plays without pause has only 48 of them a day to put in order.
+Seats are first summed up in half-hour slots of the clock. A slot cannot hold a break, so sessions are chains
+of slots. They are chained within each day, where even an account that plays without pause has only 48 slots,
+and the at most two sessions per day that lie near a midnight are then joined across days.
 """
 
 from pyspark.sql import DataFrame
 
 from deckmeet.functions import exprs, sums
-from deckmeet.functions.times import floor_to, interval, near_extent, seconds_as_micros, time_extent, to_micros
-from deckmeet.sources.scratch import materialize_measuring
+from deckmeet.functions.times import day_number, days_around, floor_to, interval, seconds_as_micros, to_micros
+from deckmeet.sources.scratch import materialize
 
 PAUSE_SECONDS = 30 * 60
 
@@ -16,6 +17,8 @@ _SPAN = "started_at timestamp_ntz, ended_at timestamp_ntz, seats bigint, wins bi
 SLOTS = f"utag string, slot bigint, deck string, {_SPAN}"
 SESSIONS = f"utag string, {_SPAN}, decks bigint"
 
+DAY = f"{day_number('started_at')} AS day"
+
 _WHOLE_SPAN = ("min(started_at) AS started_at", "max(ended_at) AS ended_at")
 
 
@@ -26,44 +29,41 @@ def activity_slots(seats: DataFrame) -> DataFrame:
     return seats.where("utag IS NOT NULL").groupBy(*exprs("utag", slot, "deck")).agg(*exprs(*span))
 
 
-def sessions_of(slots: DataFrame) -> DataFrame:
-    """Chain ``activity_slots``, in which a slot may be listed several times, into sessions."""
-    in_order = "OVER (PARTITION BY utag ORDER BY slot)"
-    continues = f"started_at <= lag(ended_at) {in_order} + {interval(PAUSE_SECONDS)}"
-    labels = (
-        slots.groupBy("utag", "slot")
-        .agg(*exprs(*_WHOLE_SPAN))
-        .selectExpr("utag", "slot", f"if({continues}, NULL, slot) AS opening_slot")
-        .selectExpr("utag", "slot", f"max(opening_slot) {in_order} AS session")
-    )
+def sessions_by_day(slots: DataFrame) -> DataFrame:
+    """Chain ``activity_slots``, in which a slot may be listed several times, into sessions cut at midnight."""
+    spans = slots.groupBy("utag", "slot").agg(*exprs(*_WHOLE_SPAN)).selectExpr("*", DAY)
     return (
-        slots.join(labels, ["utag", "slot"])
+        slots.join(_with_session(spans, "utag, day").select("utag", "slot", "session"), ["utag", "slot"])
         .groupBy("utag", "session")
         .agg(*exprs(*_WHOLE_SPAN), *sums("seats", "wins"), *exprs("count(DISTINCT deck) AS decks"))
         .drop("session")
     )
 
 
-def revised_sessions(new_slots: DataFrame, known_slots: DataFrame, known_sessions: DataFrame) -> DataFrame:
-    """The sessions that new slots start, extend or join, and those of the same players after them."""
-    reopened = _reaching(known_sessions, new_slots, PAUSE_SECONDS)
-    earlier = _reaching(known_slots, reopened, 0)
-    return sessions_of(new_slots.unionByName(earlier))
-
-
-def newest_sessions(versions: DataFrame) -> DataFrame:
-    """Drop outdated versions of sessions. Sessions only grow, so an outdated one lies inside another."""
-    covered_until = """max(ended_at) OVER (
-        PARTITION BY utag ORDER BY started_at, ended_at DESC, seats DESC
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    marked = versions.selectExpr("*", f"ended_at <= {covered_until} AS outdated")
-    return marked.where("outdated IS NOT TRUE").drop("outdated")
+def join_at_midnight(sessions: DataFrame, slots: DataFrame) -> DataFrame:
+    """Whole sessions from the ``sessions_by_day`` of the slots. Decks are recounted for those of several days."""
+    near_midnight = f"size({days_around('started_at', PAUSE_SECONDS)} || {days_around('ended_at', PAUSE_SECONDS)}) > 2"
+    joined = materialize(
+        _with_session(sessions.where(near_midnight), "utag")
+        .groupBy("utag", "session")
+        .agg(*exprs(*_WHOLE_SPAN), *sums("seats", "wins"), *exprs("if(count(*) = 1, max(decks), NULL) AS decks"))
+    )
+    days = f"explode(sequence({day_number('started_at')}, {day_number('ended_at')})) AS day"
+    recounted = (
+        slots.selectExpr("utag", "deck", "started_at", DAY)
+        .join(joined.where("decks IS NULL").selectExpr("utag", "session", "ended_at", days), ["utag", "day"])
+        .where("started_at BETWEEN session AND ended_at")
+        .groupBy("utag", "session")
+        .agg(*exprs("count(DISTINCT deck) AS recount"))
+    )
+    whole = joined.join(recounted, ["utag", "session"], "left")
+    whole = whole.selectExpr("* EXCEPT (session, decks, recount)", "coalesce(decks, recount) AS decks")
+    return sessions.where(f"NOT ({near_midnight})").unionByName(whole)
 
 
-def _reaching(spans: DataFrame, others: DataFrame, seconds: float) -> DataFrame:
-    """The spans that end at most ``seconds`` before the same player's first start among the others."""
-    starts, extent = materialize_measuring(
-        others.groupBy("utag").agg(*exprs("min(started_at) AS since")), *time_extent("since")
-    )
-    recent = spans.where(near_extent("ended_at", extent, seconds, open_ended=True))
-    return recent.join(starts, "utag").where(f"ended_at >= since - {interval(seconds)}").drop("since")
+def _with_session(spans: DataFrame, keys: str) -> DataFrame:
+    """Label spans that do not overlap with the start of the ``session`` they belong to."""
+    in_order = f"OVER (PARTITION BY {keys} ORDER BY started_at)"
+    continues = f"started_at <= lag(ended_at) {in_order} + {interval(PAUSE_SECONDS)}"
+    marked = spans.selectExpr("*", f"if({continues}, NULL, started_at) AS opening")
+    return marked.selectExpr(*spans.columns, f"max(opening) {in_order} AS session")

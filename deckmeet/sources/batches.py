@@ -5,9 +5,9 @@ when it is marked finished. A job that stops halfway therefore leaves the earlie
 job that is handed a finished batch again can tell and skip it.
 """
 
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,8 @@ class Batches:
 
     spark: SparkSession
     root: str
+    _written: set[int] = field(default_factory=set, init=False)
+    _superseded: dict[int, list[tuple[int, str]]] = field(default_factory=dict, init=False)
 
     def folder(self, number: int) -> str:
         """The folder of a batch."""
@@ -44,24 +46,40 @@ class Batches:
         """Whether a batch was written to the end."""
         return folders.is_finished(self.spark, self.folder(number))
 
-    def writing(self, number: int) -> AbstractContextManager[dict[str, Any]]:
+    @contextmanager
+    def writing(self, number: int) -> Iterator[dict[str, Any]]:
         """Write the tables of a batch inside the block; see ``folders.writing``."""
-        return folders.writing(self.spark, self.folder(number), redo=True)
-
-    def write(self, number: int, table: str, rows: DataFrame) -> DataFrame:
+        self._superseded[number] = []
+        with folders.writing(self.spark, self.folder(number), redo=True) as facts:
+            yield facts
+        self._written.add(number)
+        for earlier, name in self._superseded.pop(number - 1, []):
+            if earlier in self._written:
+                files, location = file_system(self.spark, f"{self.folder(earlier)}/{name}")
+                files.delete(location, True)
+
+    def supersede(self, number: int, sub_folders: Sequence[tuple[int, str]]) -> None:
+        """Note that the batch being written replaces some sub-folders of earlier batches.
+
+        They stay for one more batch, for readers that are under way, and are then removed if this very object
+        wrote them. What an earlier run has left is never removed.
+        """
+        self._superseded[number].extend(sub_folders)
+
+    def write(self, number: int, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write one Parquet table of a batch and return it as stored."""
         path = f"{self.folder(number)}/{table}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def read(self, table: str, schema: str, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of one Parquet table in the given batches, by default in all finished ones."""
         numbers = self.finished() if numbers is None else numbers
-        if not numbers:
+        return self.read_folders([(number, table) for number in numbers], schema)
+
+    def read_folders(self, sub_folders: Sequence[tuple[int, str]], schema: str) -> DataFrame:
+        """The Parquet rows in some sub-folders, each given with the number of its batch."""
+        if not sub_folders:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(f"{self.folder(number)}/{table}" for number in numbers))
-
-    def read_latest(self, table: str, schema: str) -> DataFrame:
-        """The rows of one Parquet table in the last finished batch."""
-        return self.read(table, schema, self.finished()[-1:])
+        return reader.parquet(*(f"{self.folder(number)}/{name}" for number, name in sub_folders))

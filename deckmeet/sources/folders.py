@@ -1,7 +1,7 @@
 """Output folders that are either finished or ignored.
 
 A folder counts as finished once it holds a marker file, which is written last and records a few facts
-about the run. Output is never overwritten or deleted.
+about the run. Output is never overwritten.
 """
 
 import json
@@ -25,14 +25,30 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
 
 def read_facts(spark: SparkSession, folder: str) -> dict[str, Any]:
     """The facts recorded when a folder was finished."""
-    files, marker = file_system(spark, f"{folder}/{MARKER}")
-    stream = files.open(marker)
+    return read_json(spark, f"{folder}/{MARKER}")
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The value in a small JSON file."""
+    files, location = file_system(spark, path)
+    stream = files.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a new JSON file, which appears under its name only when it is complete."""
+    files, location = file_system(spark, f"{path}.draft")
+    stream = files.create(location, False)
+    try:
+        stream.write(json.dumps(value, indent=1).encode())
+    finally:
+        stream.close()
+    _rename(spark, f"{path}.draft", path)
+
+
 @contextmanager
 def writing(spark: SparkSession, folder: str, *, redo: bool = False) -> Iterator[dict[str, Any]]:
     """Write a new folder inside the block; it is marked finished only if the block succeeds.
@@ -49,14 +65,7 @@ def writing(spark: SparkSession, folder: str, *, redo: bool = False) -> Iterator
     facts: dict[str, Any] = {}
     with temporary_scratch(spark):
         yield facts
-    draft = f"{folder}/{MARKER}.draft"
-    files, location = file_system(spark, draft)
-    stream = files.create(location, False)
-    try:
-        stream.write(json.dumps(facts, indent=1).encode())
-    finally:
-        stream.close()
-    _rename(spark, draft, f"{folder}/{MARKER}")
+    write_json(spark, f"{folder}/{MARKER}", facts)
 
 
 def _rename(spark: SparkSession, path: str, new_path: str) -> None:

@@ -5,15 +5,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deckmeet.functions import exprs
 from deckmeet.functions.text import digest
-from deckmeet.functions.times import hour_start, near_extent, time_extent
-from deckmeet.jobs.incremental import revise_stored_matches
+from deckmeet.functions.times import days_around, hour_start
+from deckmeet.jobs.incremental import plan_changes, store_changes
 from deckmeet.operators.dedup import DUPLICATE_SECONDS
+from deckmeet.operators.frames import distinct_values
 from deckmeet.operators.report_pairs import PAIRS, SIDES, pair_reports, report_sides
 from deckmeet.operators.validation import accepted_reports, screen_lines
 from deckmeet.sources.batches import Batches
+from deckmeet.sources.day_tables import DayTable
+from deckmeet.sources.scratch import materialize
 from deckmeet.streaming.runner import RunningTotals, start_batches
 
 _HOURLY_OUTCOMES = RunningTotals({"hour_start": "timestamp_ntz", "reason": "string"}, {"n": "bigint"})
+_SIDES = DayTable("sides", SIDES, "played_at")
 _COPY_LANES = 64
 
 
@@ -56,7 +60,8 @@ def start_cleaning(lines: DataFrame, folder: str, every: str | None = None) -> S
     """
 
     def write_batch(batches: Batches, number: int, rows: DataFrame) -> None:
-        revise_stored_matches(batches, number, rows.selectExpr("raw", f"{number}L AS delivery"))
+        reports, changes = plan_changes(batches, number, rows.selectExpr("raw", f"{number}L AS delivery"))
+        store_changes(batches, number, reports, changes)
 
     return start_batches(lines.select("raw"), folder, write_batch, every)
 
@@ -66,14 +71,15 @@ def start_pairing(
 ) -> StreamingQuery:
     """Append each pair of the two players' reports of a match as soon as its second line has arrived.
 
-    A micro-batch is joined with the stored reports of the same stretch of time. Unlike a stream-to-stream
-    join, that is a batch join, in which Spark can split a crowded key.
+    A micro-batch is joined with the stored reports of the same days. Unlike a stream-to-stream
+    join, that is a batch join, in which a crowded key can be split.
     """
 
     def write_batch(batches: Batches, number: int, rows: DataFrame) -> None:
-        new = batches.write(number, "sides", rows)
-        extent = new.selectExpr(*time_extent("played_at")).first()
-        earlier = batches.read("sides", SIDES).where(near_extent("played_at", extent, seconds))
+        new = materialize(rows)
+        days = distinct_values(new, f"explode({days_around('played_at', seconds)})")
+        earlier = _SIDES.read(batches, number - 1, days)
+        _SIDES.append(batches, number, new)
         batches.write(number, "pairs", pair_reports(new, earlier, seconds))
 
     return start_batches(report_sides(accepted_reports(lines)), folder, write_batch, every)

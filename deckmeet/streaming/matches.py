@@ -7,14 +7,15 @@ from pyspark.sql.streaming import StreamingQuery
 from deckmeet.functions import exprs
 from deckmeet.functions.decks import DECK_LENGTH
 from deckmeet.functions.statistics import prediction
-from deckmeet.operators.frames import top_per_group
+from deckmeet.jobs.incremental import store_graph_and_report
+from deckmeet.operators.frames import distinct_values, top_per_group
 from deckmeet.operators.graph import Graph, build_graph, merge_graphs
 from deckmeet.operators.matches import deck_matches, match_seats
-from deckmeet.operators.report import MIN_COUNT, REPORT_COLUMNS, frequent_nodes, report_of_graph
-from deckmeet.operators.sessions import SESSIONS, SLOTS, activity_slots, newest_sessions, revised_sessions
-from deckmeet.schemas import EDGES, NODES
+from deckmeet.operators.report import MIN_COUNT, REPORT_COLUMNS, frequent_nodes
+from deckmeet.operators.sessions import DAY, SESSIONS, SLOTS, activity_slots, join_at_midnight, sessions_by_day
 from deckmeet.sources.batches import Batches
-from deckmeet.sources.report_files import latest_report, write_report
+from deckmeet.sources.day_tables import DayTable
+from deckmeet.sources.report_files import latest_report
 from deckmeet.sources.scratch import materialize, materialize_measuring
 from deckmeet.streaming.runner import RunningTotals, start_batches
 
@@ -25,6 +26,8 @@ CHART_PLACES = 5
 _WINDOW_COUNTS = RunningTotals(
     {"window_start": "timestamp_ntz", "deck": "string"}, {"seats": "bigint", "wins": "bigint"}
 )
+_SLOTS = DayTable("slots", SLOTS, "started_at")
+_SESSIONS = DayTable("sessions", f"{SESSIONS}, version bigint", "started_at")
 _SCORES = (
     "match_id bigint, source string, target string, past_meetings bigint, past_source_wins bigint, prediction double"
 )
@@ -39,10 +42,8 @@ def start_report(
     """
 
     def write_batch(batches: Batches, number: int, matches: DataFrame) -> None:
-        stored = Graph(batches.read_latest("nodes", NODES), batches.read_latest("edges", EDGES))
-        merged = merge_graphs(stored, build_graph(matches))
-        graph = Graph(batches.write(number, "nodes", merged.nodes), batches.write(number, "edges", merged.edges))
-        write_report(report_of_graph(graph, min_count), f"{batches.folder(number)}/report")
+        store_graph_and_report(batches, number, build_graph(matches), min_count)
+        batches.supersede(number, [(number - 1, "report")])
 
     return start_batches(deck_matches(archive).select("deck0", "deck1", "winner"), folder, write_batch, every)
 
@@ -105,12 +106,17 @@ def scored_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def start_sessions(archive: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep each player's sittings current. A late match may join two of them."""
+    """Keep each player's sittings current. A late match may join two of them.
+
+    Sittings are stored cut at midnight, so a micro-batch redoes only its own players' days, however long they play.
+    """
 
     def write_batch(batches: Batches, number: int, seats: DataFrame) -> None:
-        new_slots = batches.write(number, "slots", activity_slots(seats))
-        sessions = revised_sessions(new_slots, batches.read("slots", SLOTS), batches.read("sessions", SESSIONS))
-        batches.write(number, "sessions", sessions)
+        new_slots = materialize(activity_slots(seats))
+        _SLOTS.append(batches, number, new_slots)
+        slots = _SLOTS.read(batches, number, distinct_values(new_slots, DAY)).selectExpr("*", DAY)
+        touched = slots.join(new_slots.selectExpr("utag", DAY).distinct(), ["utag", "day"], "left_semi").drop("day")
+        _SESSIONS.append(batches, number, sessions_by_day(touched).selectExpr("*", f"{number}L AS version"))
 
     seats = match_seats(deck_matches(archive, "utag")).select("utag", "played_at", "deck", "won")
     return start_batches(seats, folder, write_batch, every)
@@ -118,4 +124,8 @@ def start_sessions(archive: DataFrame, folder: str, every: str | None = None) ->
 
 def player_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """All sittings so far, those that may still go on included."""
-    return newest_sessions(Batches(spark, folder).read("sessions", SESSIONS))
+    batches = Batches(spark, folder)
+    last = batches.next_number() - 1
+    versions, slots = _SESSIONS.read(batches, last), _SLOTS.read(batches, last)
+    is_newest = "version = max(version) OVER (PARTITION BY utag, date(started_at)) AS is_newest"
+    return join_at_midnight(versions.selectExpr("*", is_newest).where("is_newest").drop("version", "is_newest"), slots)

@@ -6,10 +6,11 @@ import pytest
 
 from deckmeet.jobs import archive, feed, incremental
 from deckmeet.operators.report import REPORT_COLUMNS
+from deckmeet.operators.revision import current_matches
 from deckmeet.operators.sampling import nested_samples
 from deckmeet.sources.batches import Batches
 from deckmeet.sources.report_files import latest_report
-from tests.builders import DECK_A, DECK_B, DECK_C, archive_frame, at, frame, line, lines_frame, match
+from tests.builders import DECK_A, DECK_B, DECK_C, archive_frame, at, frame, line, lines_frame, match, write_text
 from tests.support import rows_of, text_lines
 
 DAY = 86_400
@@ -55,8 +56,8 @@ def test_archive_gains_each_new_match_once(spark, tmp_path, monkeypatch):
     assert rows_of(stored, "match_id", "game_mode", "deck", "trophies")[2:] == added
 
 
-@pytest.mark.parametrize("days_per_batch", [1, 3])
-def test_late_lines_withdraw_matches_and_bring_them_back(spark, tmp_path, days_per_batch):
+@pytest.mark.parametrize("look_ahead", [1, 3])
+def test_late_lines_withdraw_matches_and_bring_them_back(spark, tmp_path, look_ahead):
     steady = [line(100 * n) for n in range(1, 10)]
     deliveries = [
         [*steady, line(10), line(12, decks=(DECK_C, DECK_C)), ""],
@@ -65,8 +66,8 @@ def test_late_lines_withdraw_matches_and_bring_them_back(spark, tmp_path, days_p
     ]
     rows = [(at(DAY * number), raw) for number, lines in enumerate(deliveries) for raw in lines]
     lines, folder = frame(spark, "received_at timestamp_ntz, raw string", rows), str(tmp_path / "state")
-    incremental.apply_deliveries(lines, folder, days_per_batch)
-    incremental.apply_deliveries(lines, folder, days_per_batch)
+    incremental.apply_deliveries(lines, folder, look_ahead)
+    incremental.apply_deliveries(lines, folder, look_ahead)
 
     assert [row[1:] for row in rows_of(incremental.delivery_figures(spark, folder))] == [
         (12, 10, 0, 10, 1),
@@ -76,3 +77,36 @@ def test_late_lines_withdraw_matches_and_bring_them_back(spark, tmp_path, days_p
     kept = [*steady, line(10), line(6, decks=(DECK_C, DECK_C))]
     assert rows_of(incremental.stored_matches(spark, folder), "raw") == [(raw,) for raw in sorted(kept)]
     assert rows_of(latest_report(Batches(spark, folder)), *REPORT_COLUMNS) == [(DECK_A, DECK_B, 10, 10, 10, 10, 4.55)]
+    assert [len(text_lines(tmp_path / "state" / f"batch={number}" / "report")) for number in range(3)] == [1, 0, 1]
+
+
+def test_a_day_that_grows_keeps_one_row_measured_against_the_day_before(spark, tmp_path):
+    folder, rows = str(tmp_path / "state"), [(at(0), line(10)), (at(DAY), line(8))]
+
+    def apply(*more):
+        rows.extend(more)
+        incremental.apply_deliveries(frame(spark, "received_at timestamp_ntz, raw string", rows), folder)
+        return [row[1:5] for row in rows_of(incremental.delivery_figures(spark, folder))]
+
+    assert apply() == [(1, 1, 0, 1), (1, 1, 1, 1)]
+    assert apply((at(DAY + 60), line(6))) == [(1, 1, 0, 1), (2, 1, 0, 2)]
+    assert apply((at(60), line(500))) == [(2, 1, 0, 1), (2, 2, 0, 3)]
+
+
+def test_a_late_line_reopens_only_the_days_that_its_run_reaches(spark, tmp_path):
+    run, others = range(DAY - 10, DAY + 10, 2), [line(day * DAY + 500) for day in range(6)]
+    rows = [(at(9 * DAY), raw) for raw in (*map(line, run), *others)] + [(at(10 * DAY), line(DAY - 12))]
+    rows.append((at(10 * DAY), line(5 * DAY + 499)))
+    lines, folder = frame(spark, "received_at timestamp_ntz, raw string", rows), tmp_path / "state"
+    incremental.apply_deliveries(lines.where("day(received_at) = 10"), str(folder))
+    # The days in between are made unreadable, so that touching them would fail the job.
+    for table in ("reports", "changes"):
+        for day in sorted((folder / "batch=0" / table).glob("day=*"))[2:5]:
+            write_text(day / "part-broken.parquet", ["not Parquet"])
+    incremental.apply_deliveries(lines, str(folder))
+
+    batches = Batches(spark, str(folder))
+    days = sorted(incremental.CHANGES.days(batches, 1))
+    clean = current_matches(incremental.CHANGES.read(batches, 1, [*days[:2], days[5]]))
+    kept = [*map(line, range(DAY - 12, DAY + 10, 4)), *others[:2], line(5 * DAY + 499)]
+    assert rows_of(clean, "raw") == [(raw,) for raw in sorted(kept)]

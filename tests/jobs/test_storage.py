@@ -6,8 +6,11 @@ from urllib.parse import urlparse
 import pytest
 
 from deckmeet.sources import folders
+from deckmeet.sources.batches import Batches
+from deckmeet.sources.day_tables import DayTable
 from deckmeet.sources.scratch import materialize, release, temporary_scratch
 from tests.builders import write_text
+from tests.support import rows_of
 
 
 def local(uri):
@@ -37,8 +40,7 @@ def test_scratch_tables_live_in_the_checkpoint_folder_until_released(spark):
         stored = local(materialize(spark.range(5)).inputFiles()[0])
         assert stored.exists()
     assert not stored.exists()
-    if configured := spark.conf.get("spark.checkpoint.dir", None):
-        assert stored.is_relative_to(local(configured))
+    assert stored.is_relative_to(local(spark.conf.get("spark.checkpoint.dir")))
 
 
 def test_release_leaves_other_tables_alone(spark, tmp_path):
@@ -46,3 +48,18 @@ def test_release_leaves_other_tables_alone(spark, tmp_path):
     table = spark.read.parquet(str(tmp_path / "table"))
     release(table)
     assert table.count() == 5
+
+
+def test_a_hundred_batches_leave_few_folders_per_day_and_an_earlier_run_untouched(spark, tmp_path):
+    table = DayTable("rows", "number int, at timestamp_ntz", "at")
+    first_run, second_run = Batches(spark, str(tmp_path)), Batches(spark, str(tmp_path))
+    for number in range(100):
+        batches = first_run if number < 3 else second_run
+        with batches.writing(number):
+            day = 2 if number == 50 else 1
+            table.append(batches, number, spark.sql(f"SELECT {number} AS number, TIMESTAMP_NTZ'1970-01-0{day}' AS at"))
+    assert rows_of(table.read(batches, 99), "number") == [(number,) for number in range(100)]
+    assert len(table.read(batches, 99, days=[0]).inputFiles()) <= 8
+    assert len(table.read(batches, 99, days=[1, 2]).inputFiles()) == 1
+    assert len(list(tmp_path.glob("*/rows/day=*"))) <= 16
+    assert len(list(tmp_path.glob("batch=[012]/rows/day=0/*.parquet"))) == 3

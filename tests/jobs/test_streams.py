@@ -13,10 +13,11 @@ from deckmeet.plans.statements import statement
 from deckmeet.sources.batches import Batches
 from deckmeet.sources.graph_files import graph_from_lines
 from deckmeet.sources.lines import stream_lines
+from deckmeet.sources.log_files import stream_logs
 from deckmeet.sources.tables import read_table, stream_table
 from deckmeet.streaming import feed, logs, matches
 from deckmeet.streaming.runner import RunningTotals
-from tests.builders import write_tables, write_text
+from tests.builders import archive_frame, at, match, write_tables, write_text
 from tests.odd_tables import odd_tables
 from tests.support import assert_same_rows, rows_of, run_sql
 
@@ -67,7 +68,7 @@ def test_stream_survives_crashes_and_late_rows(spark, table_dir, tmp_path, monke
         stream = stream_table(spark, str(tmp_path), job.table, files_per_batch=1)
         job.start(stream, *inputs, str(output)).awaitTermination()
 
-    def write_then_fail(batches, number, table, written):
+    def write_then_fail(batches, number, table, written, partition_by=None):
         written.write.parquet(f"{batches.folder(number)}/{table}")
         raise OSError("connection lost")
 
@@ -95,3 +96,32 @@ def test_running_totals_are_read_from_the_last_full_batch_on(spark, tmp_path):
     totals.start(counts, output, every=None).awaitTermination()
     assert rows_of(totals.read(spark, output)) == [("a", 3), ("b", 2), ("c", 2), ("d", 1)]
     assert {Path(file).parts[-3] for file in totals.read(spark, output).inputFiles()} == {"batch=2", "batch=3"}
+
+
+def test_a_log_stream_counts_logs_of_any_name_once_across_a_restart(spark, tmp_path):
+    folder, output = tmp_path / "logs", tmp_path / "output"
+
+    def deliver_and_run(*names):
+        for name in names:
+            write_text(folder / name, [">>> Starting Job: Stats", "CPU time spent (ms)=10"])
+        logs.start_cost_totals(stream_logs(spark, str(folder), str(output / "_seen")), str(output)).awaitTermination()
+
+    write_text(folder / "empty_1k_8.log", [])
+    deliver_and_run("_1k_8.log", ".a_1k_8.log", "a_1k_8.txt")
+    forget_commit(output, 0)
+    deliver_and_run(f"{'試' * 80}_1k_8.log")
+    assert rows_of(logs.cost_totals(spark, str(output)), "dataset", "jobs", "cpu_ms") == [("1k", 3, 30)]
+
+
+def test_a_late_match_joins_two_sittings_across_midnight(spark, tmp_path):
+    midnight, output = 86_400, str(tmp_path / "output")
+
+    def deliver_and_run(*seconds):
+        played = archive_frame(spark, [match(seconds=second, tags=("#P1", None)) for second in seconds])
+        played.write.mode("append").parquet(str(tmp_path / "match_archive.parquet"))
+        matches.start_sessions(stream_table(spark, str(tmp_path), "match_archive"), output).awaitTermination()
+        return rows_of(matches.player_sessions(spark, output), "started_at", "seats", "decks")
+
+    before, after = midnight - 1000, midnight + 1000
+    assert deliver_and_run(5000, before, after) == [(at(5000), 1, 1), (at(before), 1, 1), (at(after), 1, 1)]
+    assert deliver_and_run(midnight) == [(at(5000), 1, 1), (at(before), 3, 1)]
