@@ -55,7 +55,8 @@ def fit_against_chance(archive: DataFrame, min_seats: int = MIN_COUNT) -> DataFr
     """Per game mode, the fit of meetings on their true expectation over all pairs of popular decks.
 
     The main report has no row for a pair that never met and doubles the expectation of mirror matches, so
-    its line is off even under random pairing. Here random pairing gives slope 1 and intercept 0.
+    its line is off even under random pairing. Here random pairing gives slope 1 and intercept 0. A mode
+    with fewer than two popular decks has a null fit.
 
     Pairs that never met are not listed: they add nothing to any sum with a count in it, and the sums of the
     expectations and of their squares follow from power sums of the decks' seats.
@@ -82,8 +83,8 @@ def fit_against_chance(archive: DataFrame, min_seats: int = MIN_COUNT) -> DataFr
     return (
         expected.join(observed, mode, "left")
         .fillna(0)
-        .where("decks > 1")
-        .selectExpr("*", "xx - x * x / pairs AS sxx", "yy - y / pairs * y AS syy", "xy / all_seats - x * y / pairs sxy")
+        .selectExpr("*", "if(decks > 1, pairs, NULL) AS n")
+        .selectExpr("*", "xx - x * x / n AS sxx", "yy - y / n * y AS syy", "xy / all_seats - x * y / n AS sxy")
         .selectExpr(
             *mode,
             "decks",
@@ -91,7 +92,7 @@ def fit_against_chance(archive: DataFrame, min_seats: int = MIN_COUNT) -> DataFr
             "pairs_met",
             "try_divide(sxy, sqrt(sxx * syy)) AS correlation",
             "sxy / sxx AS slope",
-            "(y - slope * x) / pairs AS intercept",
+            "(y - slope * x) / n AS intercept",
         )
     )
 
