@@ -129,7 +129,8 @@ def _collect_turns(turns: DataFrame, max_turns: int) -> DataFrame:
     long, measured = materialize_measuring(said.groupBy("conv_id").count().where(f"count > {max_turns}"), "count(*) n")
     if measured.n:
         # The serial number lets the range sort split even a run of identical turns.
-        many = materialize(said.join(long, "conv_id", "semi").selectExpr("*", "monotonically_increasing_id() AS copy"))
+        many = said.join(long, "conv_id", "semi")
+        many = materialize(many.selectExpr("conv_id", "turn", "monotonically_increasing_id() AS copy"))
         ranked = with_preceding(number_rows(many, "conv_id", "turn", "copy"), ["conv_id"], rank=("sum", "1"))
         said = said.join(long, "conv_id", "anti").union(ranked.selectExpr("conv_id", "turn", f"rank div {max_turns}"))
     collected = said.groupBy("conv_id", "part").agg(*exprs("collect_list(turn) AS turns"))
