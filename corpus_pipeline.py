@@ -5,6 +5,7 @@ return the columns of ``documents``. ``run`` stores every stage's output as Parq
 and reads it back for the next, so losing an executor never repeats a finished stage.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from deckmeet.llm.queries import default_pieces, read_table
 from deckmeet.llm.secret_examples import starter_findings
 from deckmeet.llm.secret_scan import fit_secret_model, redact_secrets
 from deckmeet.operators.frames import use_all_cores
+from deckmeet.session import build_session
 from deckmeet.sources.scratch import materialize, release
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -65,3 +67,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stored, before = materialize(stage(spark, use_all_cores(stored), sf_dir)), stored
         release(before)
     return stored
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
