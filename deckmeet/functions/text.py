@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 ENCODED = "percent-encoded"
 
-# What a line cannot carry: the field separator, the line feed, and the mark that readers strip from a file's start.
-_ESCAPES = {";": "%3B", r"\n": "%0A", r"\uFEFF": "%EF%BB%BF"}
+# What a line cannot carry: the field separator, line breaks, and the mark that readers strip from a file's start.
+_ESCAPES = {";": "%3B", r"\n": "%0A", r"\r": "%0D", r"\uFEFF": "%EF%BB%BF"}
 
 
 def joined_line(texts: Sequence[str], numbers: Sequence[str]) -> str:

@@ -1,6 +1,7 @@
 -- uses: archive_matches, deck_graph
-SELECT CASE WHEN regexp_matches(array_to_string(fields, ''), '[;\n\x{FEFF}]') THEN array_to_string([
-        replace(replace(replace(replace(f, '%', '%25'), ';', '%3B'), chr(10), '%0A'), chr(65279), '%EF%BB%BF')
+SELECT CASE WHEN regexp_matches(array_to_string(fields, ''), '[;\n\r\x{FEFF}]') THEN array_to_string([
+        replace(replace(replace(replace(replace(
+            f, '%', '%25'), ';', '%3B'), chr(10), '%0A'), chr(13), '%0D'), chr(65279), '%EF%BB%BF')
         FOR f IN fields
     ], ';') || ';percent-encoded' ELSE array_to_string(fields, ';') END AS raw
 FROM (
