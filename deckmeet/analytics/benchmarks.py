@@ -1,13 +1,15 @@
 """Comparisons between benchmark runs, from the rows of the benchmark summary."""
 
 from collections.abc import Sequence
+from math import comb
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckmeet.functions import exprs
-from deckmeet.functions.decks import CARDS_PER_DECK
+from deckmeet.functions.decks import CARDS_PER_DECK, sizes_from
 from deckmeet.functions.text import contains_any_case, size_label_value
+from deckmeet.operators.job_metrics import COUNTER_LABELS
 
 CLEANING_JOB = "Data Cleaning"
 GRAPH_JOB = "Nodes & Edges"
@@ -73,6 +75,30 @@ def weigh_combiner(metrics: DataFrame) -> DataFrame:
     )
 
 
+def audit_counters(jobs: DataFrame) -> DataFrame:
+    """One row per job and ``finding``: counters that are missing, impossible or filed under the wrong settings.
+
+    A graph job names its own settings, and emits a fixed number of records per match: for each size, the archetypes
+    of both decks and all their meetings.
+    """
+    graph_job = rf"r'\A{GRAPH_JOB} \[Combiner=(ON|OFF), MinSize=([1-{CARDS_PER_DECK}])\]\z'"
+    records = [comb(CARDS_PER_DECK, size) * (comb(CARDS_PER_DECK, size) + 2) for size in sizes_from(1)]
+    fan_out = f"array({', '.join(str(sum(records[start:])) for start in range(CARDS_PER_DECK))})[own_size - 1]"
+    findings = {
+        "NO_COUNTERS": " AND ".join(f"{counter} = 0" for counter in COUNTER_LABELS),
+        "NO_OUTPUT": "map_input > 0 AND map_output = 0",
+        "COMBINED_AGAIN": "combine_output > map_output",
+        "WRONG_SETTINGS": "own_size IS NOT NULL AND (own_combiner != combiner OR own_size != min_size)",
+        "WRONG_FAN_OUT": f"map_output != cast(map_input AS decimal(19)) * {fan_out}",
+    }
+    found = ", ".join(f"if({condition}, '{finding}', NULL)" for finding, condition in findings.items())
+    return jobs.selectExpr(
+        "*",
+        f"regexp_extract(job_name, {graph_job}, 1) AS own_combiner",
+        f"try_cast(regexp_extract(job_name, {graph_job}, 2) AS int) AS own_size",
+    ).selectExpr("log_file", "job_no", "job_name", f"explode(array_compact(array({found}))) AS finding")
+
+
 def _full_deck_runs(metrics: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """The rows at minimum size 8, once for each ``keyword`` that their job name contains."""
     matching = F.array(*(F.when(F.expr(contains_any_case("job_name", keyword)), keyword) for keyword in keywords))

@@ -54,6 +54,11 @@ def combiner_effect(spark: SparkSession, table_dir: str) -> DataFrame:
     return benchmarks.weigh_combiner(metrics_upsert(spark, table_dir))
 
 
+def audit_job_counters(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Check run logs for jobs whose counters are missing, impossible or filed under the wrong settings."""
+    return benchmarks.audit_counters(extract_job_metrics(read_logs(spark, exports.log_files(spark, table_dir))))
+
+
 def predict_job_cpu(spark: SparkSession, table_dir: str) -> DataFrame:
     """Predict each job's processor time at each input size from its other sizes."""
     return cross_validate_cpu(_metrics(spark, table_dir))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deckmeet.analytics.archetypes import estimate_graph_size, estimate_players, frequent_sub_decks, heavy_matchups
 from deckmeet.analytics.graph_audit import audit_graphs
 from deckmeet.functions.decks import sizes_from
-from deckmeet.jobs.graphs import RUN_KEY, graph_archive, merge_runs
+from deckmeet.jobs.graphs import RUN_KEY, compare_runs, graph_archive, merge_runs
 from deckmeet.operators import report
 from deckmeet.operators.deck_counts import count_deck_pairs, count_decks
 from deckmeet.operators.graph import count_nodes, full_deck_edges, merge_graphs
@@ -41,6 +41,11 @@ def audit_graph_files(spark: SparkSession, table_dir: str) -> DataFrame:
     return audit_graphs(read_table(spark, table_dir, "node_lines"), read_table(spark, table_dir, "edge_lines"))
 
 
+def compare_graph_runs(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Reconcile each stored graph with the run before it, node by node and edge by edge."""
+    return compare_runs(spark, exports.graph_files(spark, table_dir), scratch_folder(spark))
+
+
 def frequent_archetypes(spark: SparkSession, table_dir: str) -> DataFrame:
     """List every sub-deck of one to eight cards that appears at least ten times."""
     return frequent_sub_decks(_archive(spark, table_dir))

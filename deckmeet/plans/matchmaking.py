@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deckmeet.analytics import fairness, network, pairing
+from deckmeet.analytics import fairness, network, pairing, seasons
 from deckmeet.analytics.resampling import overlap_permutation_test
 from deckmeet.models.rigging import detect_deck_aware_pairing
+from deckmeet.operators.matches import deck_matches
+from deckmeet.plans import exports
+from deckmeet.sources.lines import read_lines
 from deckmeet.sources.tables import read_table
 
 
@@ -38,6 +41,17 @@ def weekly_fit_by_mode(spark: SparkSession, table_dir: str) -> DataFrame:
     return pairing.fit_by_week_and_mode(_archive(spark, table_dir))
 
 
+def detect_deck_shift(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Find the day on which the cards in play change most, as after a balance change."""
+    return seasons.card_shifts(_archive(spark, table_dir))
+
+
+def replicate_pairing_excess(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Check whether deck pairs that met too often or too rarely in the archive do so again in the feed."""
+    archive, lines = _archive(spark, table_dir), read_lines(spark, exports.match_files(spark, table_dir))
+    return seasons.replicate_excess(deck_matches(archive), seasons.new_season(lines, archive))
+
+
 def support_threshold_sweep(spark: SparkSession, table_dir: str) -> DataFrame:
     """Show how the report's coverage and correlation move with the threshold for rare decks."""
     return pairing.sweep_support_threshold(_archive(spark, table_dir))

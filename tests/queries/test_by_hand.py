@@ -7,6 +7,8 @@ import pytest
 
 from deckmeet.analytics.network import count_cycles
 from deckmeet.analytics.pairing import fit_against_chance
+from deckmeet.analytics.seasons import card_shifts, replicate_excess
+from deckmeet.operators.matches import deck_matches
 from deckmeet.plans import named_queries
 from tests.builders import DECK_A, DECK_B, DECK_C, archive_frame, match, write_tables
 from tests.support import assert_same_rows, rows_of
@@ -36,6 +38,14 @@ METRICS = [
 NODES = [(1, f"{DECK_A};3;1"), (1, f"{DECK_C};1;1"), *[(2, f"{DECK_A};1;0")] * 2, (2, f"{DECK_B};5;0"), (2, "c;1")]
 EDGES = [(1, f"{DECK_A};{DECK_A};1;0"), *((run, f"{DECK_A};{DECK_C};1;0") for run in (1, 2, 2)), (2, "a;b;1")]
 
+LOG = f"""
+>>> Starting Job: {GRAPH} [Combiner=ON, MinSize=7]
+Map input records=2 Map output records=166
+>>> Starting Job: {GRAPH} [Combiner=OFF, MinSize=7]
+Map input records=2 Combine output records=1
+>>> Starting Job: {GRAPH} [Combiner=OFF, MinSize=9]
+"""
+
 # Twenty matches: A fills 20 seats and wins 6, C fills 10 and wins 7, and two rare decks fill 5 each.
 MATCHES = [
     *[match(DECK_A, DECK_C, winner=1)] * 7,
@@ -56,6 +66,20 @@ ANSWERS = {
     "variant_time_pivot": [(9, 150.0, 400.0), (10, None, None)],
     "combiner_effect": [("1.5K", 8, 2, 1, 50 / 200, 40 / 20)],
     "audit_graph_files": [(1, 0, 0, 0, 0, 0, 0), (2, 1, 1, 1, 1, 2, 1)],
+    "compare_graph_runs": [
+        (2, 1, "node", DECK_A, "", "changed", 2, 0, 3, 1),
+        (2, 1, "node", DECK_B, "", "added", 5, 0, None, None),
+        (2, 1, "node", DECK_C, "", "removed", None, None, 1, 1),
+        (2, 1, "edge", DECK_A, DECK_A, "removed", None, None, 1, 0),
+        (2, 1, "edge", DECK_A, DECK_C, "changed", 2, 0, 1, 0),
+    ],
+    "audit_job_counters": [
+        ("a_1k_7.log", 3, f"{GRAPH} [Combiner=OFF, MinSize=9]", "NO_COUNTERS"),
+        *(
+            ("a_1k_7.log", 2, f"{GRAPH} [Combiner=OFF, MinSize=7]", finding)
+            for finding in ("NO_OUTPUT", "COMBINED_AGAIN", "WRONG_SETTINGS", "WRONG_FAN_OUT")
+        ),
+    ],
     # Pairs of the classes A, C and rare: AA 3 against 5, AC 10 against 5, AR 4 against 5, CC 0 against 1.25,
     # CR 0 against 2.5 and RR 3 against 1.25.
     "matchup_chi_square": [("open", 20, 3, 4 / 5 + 25 / 5 + 1 / 5 + 1.25 + 2.5 + 1.75**2 / 1.25, 3)],
@@ -78,7 +102,7 @@ ANSWERS = {
 def table_dir(spark, tmp_path_factory):
     archive = [{"match_id": number, **row} for number, row in enumerate(MATCHES)]
     tables = {"job_metrics": METRICS, "node_lines": NODES, "edge_lines": EDGES, "match_archive": archive}
-    return write_tables(tmp_path_factory.mktemp("tables"), tables)
+    return write_tables(tmp_path_factory.mktemp("tables"), tables | {"job_logs": [("a_1k_7.log", LOG)]})
 
 
 @pytest.mark.parametrize("name", ANSWERS)
@@ -102,3 +126,22 @@ def test_five_decks_that_each_beat_the_next_two_form_five_cycles(spark, list_len
     rows = [match(decks[own], decks[(own + step) % 5]) for own in range(5) for step in (1, 2)] * 3
     counts = count_cycles(archive_frame(spark, rows), list_length=list_length)
     assert rows_of(counts) == [(deck, 6, 3) for deck in decks]
+
+
+def test_the_day_on_which_all_cards_change_ranks_first(spark):
+    rows = [match(deck, deck, seconds=86_400 * day) for day, deck in enumerate([DECK_A, DECK_A, DECK_C, DECK_C])]
+    shifts = rows_of(card_shifts(archive_frame(spark, rows)), "matches_before", "chi_square", "position")
+    assert_same_rows(shifts, [(1, 64 / 3, 2), (2, 64.0, 1), (3, 64 / 3, 3)])
+
+
+def test_an_excess_that_repeats_or_reverses_correlates_fully(spark):
+    mirrored, crossed = [match(DECK_A, DECK_A), match(DECK_C, DECK_C)] * 5, [match(DECK_A, DECK_C)] * 10
+
+    def season(**modes):
+        return deck_matches(archive_frame(spark, [row | {"game_mode": mode} for mode in modes for row in modes[mode]]))
+
+    old = season(fair=mirrored, gone=mirrored, repeats=mirrored, reverses=mirrored)
+    new = season(fair=mirrored + crossed, repeats=mirrored * 3, reverses=crossed)
+    expected = [("fair", 10, 20, 2, 3, None), ("gone", 10, 0, 0, 0, None)]
+    expected += [("repeats", 10, 30, 2, 3, 1.0), ("reverses", 10, 10, 2, 3, -1.0)]
+    assert_same_rows(rows_of(replicate_excess(old, new)), expected)
