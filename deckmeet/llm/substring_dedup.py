@@ -13,12 +13,13 @@ edges. An edge is named by its *source*, the document and position where it firs
    are compared window by window.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from deckmeet.functions import exprs, let
 from deckmeet.llm.arrays import SLICE_BYTES, hash_strings, run_starts, split_words, text_slices
@@ -27,15 +28,19 @@ from deckmeet.session import task_count
 from deckmeet.sources.scratch import materialize, materialize_measuring, release
 
 WINDOW_WORDS = 13
+FAN_OUT = 4096
 
 _SOURCE = ["source_id", "source_position"]
 _EDGE = ["doc_id", "position", *_SOURCE]
+_BLOCK = pa.schema({"bucket": pa.int64(), "open": pa.binary(), "settled": pa.binary()})
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Buckets are hashed to tasks, and several smaller ones per task even out better than one.
 _BUCKETS_PER_TASK = 4
 # However often a text is copied from, a row lists at most the square of this many places in it.
 _PLACES_SIDE = 1024
 
+_Deal = Callable[[np.ndarray, np.ndarray], Iterator[pa.RecordBatch]]
+
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Cut the ``repeated_spans`` out of ``text``, and add ``n_removed``, the number of words cut.
@@ -48,7 +53,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     gaps = "zip_with(concat(array(0), spans.stop), concat(spans.start, array(size(words))), (a, b) -> {})"
     kept = f"array_join(flatten({gaps.format('slice(words, a + 1, b - a)')}), '')"
     cut = let("words", r"regexp_extract_all(text, r'\s*+\S++\s*+', 0)", kept)
-    worked = set_aside(docs, ROW_KEY, "text").join(spans, "row_key", "left")
+    worked = set_aside(docs, ROW_KEY, "text").join(materialize(spans), "row_key", "left")
     worked = worked.selectExpr(
         "* EXCEPT (text)",
         f"if(spans IS NULL, text, {cut}) AS text",
@@ -60,9 +65,11 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, fingerprint_bits: int = 64) -> DataFrame:
     """The longest runs of words covered by windows that also occur in a document with a smaller ``doc_id``.
 
-    Returns ``doc_id``, ``row_key`` and the word positions ``start`` (from 0) and ``stop`` (exclusive). Null, empty
-    and short texts have no windows. Rows with the same id never count against each other, and a row without an id
-    takes no part. The result is exact whatever ``fingerprint_bits`` is; fewer bits only mean more rechecking.
+    Returns ``doc_id``, ``row_key`` and the word positions ``start`` (from 0) and ``stop`` (exclusive). The result
+    is exact whatever ``fingerprint_bits`` is; fewer bits only mean more rechecking.
+
+    Null, empty and short texts have no windows, and long ones are read whole. Rows with the same id, repeated rows
+    too, never count against each other, and a row without an id takes no part. An empty table gives no rows.
     """
     if window < 1 or not 1 <= fingerprint_bits <= 64:
         raise ValueError("window must be positive and fingerprint_bits between 1 and 64")
@@ -79,12 +86,23 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, fingerprint_bits
     return _merge_overlaps(spans)
 
 
-def repeated_edges(texts: DataFrame, window: int, fingerprint_bits: int = 64) -> DataFrame:
-    """Each window whose fingerprint an earlier document has: its ``doc_id`` and ``position``, and its source's."""
+def repeated_edges(texts: DataFrame, window: int, fingerprint_bits: int = 64, fan_out: int = FAN_OUT) -> DataFrame:
+    """Each window whose fingerprint an earlier document has: its ``doc_id`` and ``position``, and its source's.
+
+    Edges travel in packed blocks to buckets that fit a task's memory. Where there are more buckets than ``fan_out``,
+    they get there in several hops, as in a radix sort, so that a block never shrinks to a few edges.
+    """
     text_bytes = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
     buckets = max(text_bytes // SLICE_BYTES, _BUCKETS_PER_TASK * task_count(texts.sparkSession))
-    scatter = partial(_scatter_edges, window=window, bits=fingerprint_bits, buckets=buckets)
-    blocks = texts.select("doc_id", "text").mapInArrow(scatter, "bucket bigint, open binary, settled binary")
+    spans = [1]
+    while spans[0] * fan_out < buckets:
+        spans.insert(0, spans[0] * fan_out)
+    first_hop, *hops = (partial(_deal, buckets=buckets, span=span) for span in spans)
+    scatter = partial(_scatter_edges, window=window, bits=fingerprint_bits, deal=first_hop)
+    blocks = texts.select("doc_id", "text").mapInArrow(scatter, from_arrow_schema(_BLOCK))
+    for hop in hops:
+        gathered = blocks.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+        blocks = gathered.mapInArrow(partial(_scatter_again, deal=hop), blocks.schema)
     return blocks.groupBy("bucket").applyInArrow(_settle_bucket, ", ".join(f"{name} bigint" for name in _EDGE))
 
 
@@ -100,19 +118,27 @@ def unitig_passes(edges: DataFrame) -> DataFrame:
     return edges.join(materialize(unitigs), _SOURCE)
 
 
-def _scatter_edges(batches: Iterator[pa.RecordBatch], window: int, bits: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Per slice and bucket, the edges that may repeat another slice, and a share of those settled in the slice."""
+def _scatter_edges(batches: Iterator[pa.RecordBatch], window: int, bits: int, deal: _Deal) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch["text"]):
             edges = _windows(batch[part], window, bits)
             later, settled = _link_to_sources(edges)
-            edges = np.delete(edges, later, axis=0)
-            bucket = ((edges[:, 0].view(np.uint64) >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
-            ends = np.cumsum(np.bincount(bucket, minlength=buckets))
-            shares = zip(np.split(edges[np.argsort(bucket, kind="stable")], ends), np.array_split(settled, buckets))
-            blocks = [(at, _pack(own), _pack(known)) for at, (own, known) in enumerate(shares) if len(own) + len(known)]
-            if blocks:
-                yield pa.record_batch(list(map(pa.array, zip(*blocks))), names=["bucket", "open", "settled"])
+            yield from deal(np.delete(edges, later, axis=0), settled)
+
+
+def _scatter_again(batches: Iterator[pa.RecordBatch], deal: _Deal) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from deal(_unpack(batch["open"], 3), _unpack(batch["settled"], 4))
+
+
+def _deal(edges: np.ndarray, settled: np.ndarray, buckets: int, span: int) -> Iterator[pa.RecordBatch]:
+    """Blocks for every ``span`` buckets: of open edges by their fingerprint, and of settled ones by their document."""
+    for kind, rows, factor in (("open", edges, 1), ("settled", settled, _ODD_MULTIPLIER)):
+        bucket = ((rows[:, 0].view(np.uint64) * factor >> 32) * buckets >> 32) // span
+        order = np.argsort(bucket.astype(np.min_scalar_type(buckets // span)), kind="stable")
+        starts = run_starts(bucket[order])
+        shares = zip(bucket[order[starts]].tolist(), np.split(rows[order], starts[1:]))
+        yield pa.RecordBatch.from_pylist([{"bucket": own, kind: _pack(share)} for own, share in shares], _BLOCK)
 
 
 def _settle_bucket(blocks: pa.Table) -> pa.Table:
@@ -155,9 +181,9 @@ def _pack(rows: np.ndarray) -> bytes:
     return rows.view(np.uint8).T.tobytes()
 
 
-def _unpack(blocks: pa.ChunkedArray, columns: int) -> np.ndarray:
-    planes = [np.frombuffer(block.as_buffer(), np.uint8).reshape(8 * columns, -1).T for block in blocks]
-    return np.concatenate([block.ravel() for block in planes]).view(np.int64).reshape(-1, columns)
+def _unpack(blocks: pa.Array | pa.ChunkedArray, columns: int) -> np.ndarray:
+    planes = (np.frombuffer(block.as_buffer() or b"", np.uint8).reshape(8 * columns, -1) for block in blocks)
+    return np.concatenate([block.T.ravel() for block in planes]).view(np.int64).reshape(-1, columns)
 
 
 def _stretches(passes: DataFrame, window: int) -> DataFrame:
@@ -182,11 +208,12 @@ def _digest(position: str, length: str) -> str:
 
 def _spell(stretches: DataFrame, texts: DataFrame) -> DataFrame:
     """The digest at both ends of every stretch. A text is split once for all its places of a like start and length."""
-    places = stretches.selectExpr("stack(2, doc_id, position, source_id, source_position) AS (doc_id, position)", "words")
+    both_ends = "stack(2, doc_id, position, source_id, source_position) AS (doc_id, position)"
+    places = stretches.selectExpr(both_ends, "words")
     places = places.groupBy(*exprs("doc_id", f"position div {_PLACES_SIDE}", f"words div {_PLACES_SIDE}"))
     places = places.agg(*exprs("collect_set(struct(position, words)) AS places"))
-    digest = _digest("place.position", "place.words")
-    spelled = f"transform(places, place -> struct(place.position AS position, place.words AS words, {digest} AS digest))"
+    digest = _digest("at.position", "at.words")
+    spelled = f"transform(places, at -> struct(at.position AS position, at.words AS words, {digest} AS digest))"
     return texts.join(places, "doc_id").selectExpr("doc_id", "row_key", f"inline({let('spelling', WORDS, spelled)})")
 
 

@@ -71,6 +71,11 @@ def test_paths_are_cut_into_unitigs_where_walks_join_or_leave(spark):
     ]
 
 
+def test_edges_reach_their_buckets_over_several_hops(spark):
+    docs = docs_frame(spark, [row for row in awkward_corpus() if row[0] is not None])
+    assert rows_of(repeated_edges(docs, 13, fan_out=3)) == rows_of(repeated_edges(docs, 13))
+
+
 def test_the_layout_around_a_cut_is_kept(spark):
     docs = docs_frame(spark, [(1, "b c"), (2, " a\n\nb c\td  e\n")])
     assert rows_of(remove_repeats(docs, window=2)) == [(1, "b c", 0), (2, " a\n\nd  e\n", 2)]
