@@ -3,6 +3,7 @@
 import json
 import re
 from collections.abc import Callable, Iterator
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -15,8 +16,9 @@ from deckmeet.llm.arrays import text_slices
 
 _ID = np.dtype("<u4")
 
-# How byte-level BPE splits text before merging, and the bytes that stand for themselves in its vocabulary.
-_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE splits text before merging, and the bytes that stand for themselves in its vocabulary. The
+# group lets tiktoken match everything but the look-ahead without backtracking.
+_SPLIT_PATTERN = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 # Beyond this length of an unbroken run, tiktoken may take quadratic time or overflow its stack.
@@ -29,8 +31,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens:
 
     The remainder becomes the first piece, so a document's ending always has a full context. Returns ``doc_id``,
     ``piece`` (from 0), ``start``, ``length`` and ``ids`` (little-endian unsigned 32-bit numbers). A null or empty
-    text is just ``end_id``. Each row gives its own pieces, also if its id is null or repeated. ``tokenizer_file``
-    is a file of the ``tokenizers`` library; it is sent to the executors, which need no copy of their own.
+    text is just ``end_id``. Each row gives its own pieces, also if its id is null or repeated. Other columns are
+    ignored, and an empty table gives no pieces.
+
+    ``tokenizer_file`` is a file of the ``tokenizers`` library. It is sent to the executors, which need no copy.
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be positive")
@@ -58,12 +62,16 @@ def encoder(definition: str, ranks: dict[bytes, int] | None) -> Callable[[str],
 
     Where the tokenizer has ``merge_ranks``, tiktoken computes the same ids several times faster for ordinary texts.
     """
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    added = [token["content"] for token in json.loads(definition)["added_tokens"]]
     fast = ranks and tiktoken.Encoding("ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
+    @cache
+    def tokenizer() -> Tokenizer:
+        loaded = Tokenizer.from_str(definition)
+        loaded.no_truncation()
+        loaded.no_padding()
+        return loaded
+
     def is_ordinary(text: str) -> bool:
         long_runs = (_LONG_RUN.match(text, start) for start in range(0, len(text), _LONG))
         return not any(long_runs) and not any(token in text for token in added)
@@ -71,7 +79,7 @@ def encoder(definition: str, ranks: dict[bytes, int] | None) -> Callable[[str],
     def encode(text: str) -> bytes:
         if fast and is_ordinary(text):
             return fast.encode_to_numpy(text).astype(_ID, copy=False).tobytes()
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, _ID).tobytes()
+        return np.array(tokenizer().encode(text, add_special_tokens=False).ids, _ID).tobytes()
 
     return encode
 
