@@ -71,7 +71,8 @@ def format_conversations(
     it comes as parts 0, 1, … of that many turns, each formatted like a conversation.
 
     A null role or text is empty. Turns without a number come last, ties are ordered by role and text, and repeated
-    rows are all kept. A row without a ``conv_id`` is a conversation of its own.
+    rows are all kept. A row without a ``conv_id`` is a conversation of its own. Texts are never shortened, and an
+    empty table gives no rows.
     """
     begin, before_role, after_role, separator, end = map(literal, astuple(template))
     blocks = """aggregate(

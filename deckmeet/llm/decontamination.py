@@ -78,9 +78,11 @@ def find_leaks(
     beside such a run. Returns ``doc_id``, ``item_id``, the best scaled BM25 ``score``, and the shared shares
     ``question_overlap`` and ``answer_overlap``, which are null for an empty part.
 
-    Null texts are empty. Items below five words match nothing, as they cannot be told from chance. Repeated items
-    count once; each row of ``docs`` is judged alone, whatever its id. The corpus is never shuffled. Items are
-    broadcast in shards of about ``index_bytes`` of text, with one scan of the corpus per shard.
+    Null texts are empty, and long ones are searched whole. Items below five words match nothing, as they cannot be
+    told from chance. Repeated items count once; each row of ``docs`` is judged alone, whatever its id. Other columns
+    are ignored, and if either table is empty, nothing has leaked.
+
+    The corpus is never shuffled. Items are broadcast in shards of about ``index_bytes`` of text, one scan per shard.
     """
     scans = _shard_scans(items, min_words, min_share, index_bytes)
     return reduce(DataFrame.union, (docs.select("doc_id", F.inline(scan("text"))) for scan in scans))

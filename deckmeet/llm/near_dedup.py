@@ -50,8 +50,10 @@ def near_duplicate_groups(
     """Group the documents whose fingerprints are connected by steps of at most ``max_distance`` bits.
 
     Returns, per row, ``doc_id``, ``row_key``, ``fingerprint``, ``component_id`` (the group's smallest id) and
-    ``is_first``. Texts without words have fingerprint 0 and link like any other. Rows without an id come last in
-    their group, and ties go to the smaller ``row_key``. Wholly repeated rows get the same answer.
+    ``is_first``. Only ``doc_id`` and ``text`` are read, and an empty table gives no rows.
+
+    Null and empty texts have fingerprint 0 and link like any other; long ones are hashed whole. Rows without an id
+    come last in their group, and ties go to the smaller ``row_key``. Wholly repeated rows get the same answer.
     """
     hashed = docs.select("doc_id", F.expr(ROW_KEY), simhash("text", shingle_words).alias("fingerprint"))
     hashed = materialize(hashed)

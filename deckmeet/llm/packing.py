@@ -31,7 +31,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
     Other columns are kept, and those two replaced. Repeated rows are separate pieces, and equal lengths are served
     in the order of the input. A row whose length is null, below 1 or above ``capacity`` gets nulls. Sequence ids
-    are not consecutive.
+    are not consecutive. An empty table stays empty.
     """
     stored = materialize(set_aside(pieces, "bigint(length) AS size", "monotonically_increasing_id() AS id"))
     is_short, is_long = f"size BETWEEN 1 AND {capacity // 2}", f"size BETWEEN {capacity // 2 + 1} AND {capacity}"

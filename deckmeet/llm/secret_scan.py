@@ -103,7 +103,7 @@ def find_candidates(docs: DataFrame, model: SecretModel, path: str = "NULL") ->
 
     Returns ``doc_id``, ``start`` (characters before it), ``value``, its neighbours ``before`` and ``after``, ``path``
     and the forest's ``score``. ``path`` is SQL for a document's file path or source, and may be null. Every row is
-    scanned on its own, also if its id is null or repeated.
+    scanned on its own, also if its id is null or repeated. Other columns are ignored; no rows give no rows.
     """
     lengths = "zip_with(gaps, findings, (gap, finding) -> bigint(length(gap) + nvl(length(finding.value), 0)))"
     placed = f"arrays_zip(findings, scores, slice({let('lengths', lengths, running_sums('lengths'))}, 1, size(scores)))"
@@ -118,7 +118,8 @@ def redact_secrets(
 ) -> DataFrame:
     """Replace each candidate that scores ``min_score`` or more in ``text``. All rows and other columns are kept.
 
-    A text without secrets, null or empty ones included, is unchanged.
+    Each row is scanned alone and whole, however long or often repeated. A text without secrets, null or empty ones
+    included, is unchanged, and an empty table stays empty.
     """
     kept = f"zip_with(findings, scores, (own, score) -> if(score >= {min_score}, {literal(replacement)}, own.value))"
     redacted = f"array_join(zip_with(gaps, {kept}, (gap, value) -> concat_ws('', gap, value)), '')"

@@ -52,6 +52,7 @@ def judge_urls(rows: DataFrame, rules: DataFrame, links: DataFrame) -> DataFrame
 
     A null URL, or one without ``://``, has an empty host and path and no aliases. Every row gets one answer, however
     often rows, rules or links are repeated. Rules without a host or a known verdict are ignored; a null path is empty.
+    URLs may be of any length, other columns are kept, and any of the three tables may be empty.
     """
     rules = materialize(_distinct_rules(rules))
     ends = links.selectExpr(once(f"{urls.address('source')} AS source", f"{urls.address('target')} AS target")).dropna()

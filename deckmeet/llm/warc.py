@@ -49,7 +49,7 @@ def write_archive(
     with the largest ``page_id`` is a response and the others are revisits of it. Rows that tie for that id are all
     responses, a null id is the smallest, and wholly repeated rows give the same record again. A null or empty URL is
     recorded as ``about:blank``. Records are dated ``captured_at``, by default now, and a task starts a new file after
-    ``file_bytes``.
+    ``file_bytes``. Payloads are never shortened, and an empty table gives an archive without records.
     """
     spark, date = pages.sparkSession, (captured_at or datetime.now(UTC)).astimezone(UTC)
     uri, warc_date = folder_uri(spark, folder), f"{date:%Y-%m-%dT%H:%M:%SZ}"
