@@ -48,6 +48,7 @@ def top_k(
     does not find the candidate of its own id. Missing terms weigh 0, so vectors may be empty or differ in length.
     Rows with a null anywhere or with arrays of unequal length take no part, and of rows that share an id the greatest
     stands for it. Weights so large that a score could leave 64 bits fail the job instead of wrapping around.
+    Other columns are ignored, and if either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -74,8 +75,7 @@ class ShardIndex:
     """The postings of one shard by term and row, with each term's extreme weights. It counts the postings it reads."""
 
     def __init__(self, terms: np.ndarray, weights: np.ndarray, lengths: np.ndarray) -> None:
-        posted = np.flatnonzero(weights)
-        posted = posted[np.argsort(terms[posted], kind="stable")]
+        posted = np.argsort(terms, kind="stable")
         starts = run_starts(terms[posted])
         self._size, self._terms, self._starts = len(lengths), terms[posted[starts]], np.r_[starts, len(posted)]
         self._rows, self._weights = np.repeat(np.arange(self._size), lengths)[posted], weights[posted]
@@ -120,15 +120,21 @@ class ShardIndex:
 
     def _traverse(self, terms: np.ndarray, weights: np.ndarray, scores: np.ndarray) -> None:
         for start, stop, weight in zip(self._starts[terms], self._starts[terms + 1], weights):
-            np.add.at(scores, self._rows[start:stop], weight * self._weights[start:stop])
+            rows = slice(None) if stop - start == self._size else self._rows[start:stop]
+            scores[rows] += weight * self._weights[start:stop]
             self.postings_read += stop - start
 
     def _probe(self, terms: np.ndarray, weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """What some terms add to the scores of some rows, by binary search in their postings."""
-        cells = terms[:, None] * self._size + rows
-        found = np.minimum(np.searchsorted(self._cells, cells), len(self._cells) - 1)
+        """What some terms add to the scores of some rows, by binary search in their postings.
+
+        A row is first sought where it would be if the term had all rows, as the terms of embeddings do.
+        """
+        cells, found = terms[:, None] * self._size + rows, self._starts[terms, None] + rows
+        elsewhere = self._cells.take(found, mode="clip") != cells
+        found[elsewhere] = np.searchsorted(self._cells, cells[elsewhere])
+        posted = self._weights.take(found, mode="clip") * (self._cells.take(found, mode="clip") == cells)
         self.postings_read += cells.size
-        return (weights[:, None] * self._weights[found] * (self._cells[found] == cells)).sum(axis=0)
+        return (weights[:, None] * posted).sum(axis=0)
 
 
 def _one_per_id(vectors: DataFrame) -> DataFrame:
