@@ -18,7 +18,7 @@ from deckmeet.llm.arrays import flat, text_slices
 from deckmeet.llm.columns import put_back, set_aside
 from deckmeet.llm.text_profiles import STATISTICS, TextProfiles
 from deckmeet.llm.weak_labels import ABSTAIN, BAD, GOOD, LabelModel, fit_label_model, sigmoid
-from deckmeet.operators.frames import spread
+from deckmeet.session import task_count
 
 SAMPLE_ROWS = 10_000
 FEATURE_BITS = 16
@@ -80,7 +80,8 @@ def fit_quality_model(
 
     shares = -(-min(int(counts.sum()), sample_rows) // _ROWS_PER_FIT)
     voted = with_votes(_sample(docs, sample_rows), labellers).selectExpr("*", f"pmod(hash(text), {shares}) AS share")
-    fits = spread(voted, "share").groupBy("share").applyInArrow(fit_share, "fit array<double>").collect()
+    dealt = voted.repartitionById(task_count(docs.sparkSession), "share")
+    fits = dealt.groupBy("share").applyInArrow(fit_share, "fit array<double>").collect()
     mean = np.mean([row.fit for row in fits], axis=0)
     return QualityModel(labels, mean[:-1], mean[-1])
 
@@ -116,7 +117,11 @@ def quality_score(text: str | Column, model: QualityModel) -> Column:
 
 
 def keep_good(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows, unchanged, whose ``quality_score`` is at least ``min_score``. Each row is judged by its text alone."""
+    """The rows, with all their columns, whose ``quality_score`` is at least ``min_score``; a tie stays.
+
+    Each row is judged alone, by its whole text, however long. So repeated rows share their fate, nulls in other
+    columns do not matter, and null and empty texts go. An empty table stays empty.
+    """
     return put_back(set_aside(docs, "text").where(quality_score("text", model) >= min_score), docs)
 
 
