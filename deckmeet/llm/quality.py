@@ -27,6 +27,7 @@ MIN_SCORE = 0.5
 _REGULARISATION = 1e-5
 _GRADIENT_STEPS = 300
 _ROWS_PER_FIT = 2500
+_SLICE_BYTES = 1 << 20
 
 
 class Labeller(NamedTuple):
@@ -91,7 +92,7 @@ def with_votes(docs: DataFrame, labellers: Sequence[Labeller] = LABELLERS) -> Da
 
     @F.arrow_udf(f"struct<{', '.join(f'{name} double' for name in STATISTICS)}>")
     def statistics(texts: pa.Array) -> pa.Array:
-        parts = [TextProfiles(texts[part]).statistics() for part in text_slices(texts)]
+        parts = [TextProfiles(texts[part]).statistics() for part in text_slices(texts, _SLICE_BYTES)]
         columns = [np.concatenate([own[name] for own in parts]) for name in STATISTICS]
         return pa.StructArray.from_arrays(columns, STATISTICS)
 
@@ -111,7 +112,7 @@ def quality_score(text: str | Column, model: QualityModel) -> Column:
 
     @F.arrow_udf("double")
     def scores(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([score_slice(texts[part]) for part in text_slices(texts)]))
+        return pa.array(np.concatenate([score_slice(texts[part]) for part in text_slices(texts, _SLICE_BYTES)]))
 
     return scores(text)
 
@@ -138,7 +139,7 @@ def _sample(docs: DataFrame, rows: int) -> DataFrame:
 
 def _fit_scorer(texts: pa.Array, good: np.ndarray, bits: int) -> np.ndarray:
     """The weights, and last the intercept, of a logistic regression on soft labels, by accelerated gradient descent."""
-    parts = [(part.start, *TextProfiles(texts[part]).features(bits)) for part in text_slices(texts)]
+    parts = [(part.start, *TextProfiles(texts[part]).features(bits)) for part in text_slices(texts, _SLICE_BYTES)]
     constant = np.arange(len(texts)), np.full(len(texts), 1 << bits), np.ones(len(texts))
     rows, slots, values = map(np.concatenate, zip(constant, *((start + rows, *rest) for start, rows, *rest in parts)))
     # The loss curves by at most a quarter of the mean squared length of the feature vectors.
