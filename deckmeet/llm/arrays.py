@@ -9,8 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-# Text that a task expands into per-word arrays at once, which then take about twenty times as much memory.
-SLICE_BYTES = 8 << 20
+# Text that a task expands into per-word arrays at once, which then take about thirty times as much memory.
+SLICE_BYTES = 4 << 20
 
 
 class Words(NamedTuple):
@@ -42,9 +42,9 @@ def slices(costs: np.ndarray, budget: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(costs)]))
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch of texts, between texts, into slices of about ``SLICE_BYTES``."""
-    return slices(pc.binary_length(texts).fill_null(0).to_numpy(), SLICE_BYTES)
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut a batch of texts, between texts, into slices of about ``size`` bytes."""
+    return slices(pc.binary_length(texts).fill_null(0).to_numpy(), size)
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The words of ``text``. In Java only the space and the characters 0x09 to 0x0D are white space.
-WORDS = r"regexp_extract_all(coalesce(text, ''), r'\S+', 0)"
+# The words of ``text``, between ASCII white space. Splitting at one character is much faster than matching each word.
+WORDS = r"array_remove(split(regexp_replace(coalesce(text, ''), r'[\t-\r]', ' '), ' '), '')"
 
 # Never null, and different for rows that share a ``doc_id`` but not their text.
 ROW_KEY = "concat_ws(':', string(doc_id), string(xxhash64(text))) AS row_key"

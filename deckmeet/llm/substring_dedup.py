@@ -34,7 +34,7 @@ _SOURCE = ["source_id", "source_position"]
 _EDGE = ["doc_id", "position", *_SOURCE]
 _BLOCK = pa.schema({"bucket": pa.int64(), "open": pa.binary(), "settled": pa.binary()})
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-# Buckets are hashed to tasks, and several smaller ones per task even out better than one.
+_SIEVE = (1 << 21) - 1
 _BUCKETS_PER_TASK = 4
 # However often a text is copied from, a row lists at most the square of this many places in it.
 _PLACES_SIDE = 1024
@@ -93,7 +93,8 @@ def repeated_edges(texts: DataFrame, window: int, fingerprint_bits: int = 64, fa
     they get there in several hops, as in a radix sort, so that a block never shrinks to a few edges.
     """
     text_bytes = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
-    buckets = max(text_bytes // SLICE_BYTES, _BUCKETS_PER_TASK * task_count(texts.sparkSession))
+    tasks = task_count(texts.sparkSession)
+    buckets = max(text_bytes // SLICE_BYTES, _BUCKETS_PER_TASK * tasks)
     spans = [1]
     while spans[0] * fan_out < buckets:
         spans.insert(0, spans[0] * fan_out)
@@ -103,16 +104,16 @@ def repeated_edges(texts: DataFrame, window: int, fingerprint_bits: int = 64, fa
     for hop in hops:
         gathered = blocks.hint("rebalance", "bucket").sortWithinPartitions("bucket")
         blocks = gathered.mapInArrow(partial(_scatter_again, deal=hop), blocks.schema)
+    blocks = blocks.selectExpr("int(bucket)", "open", "settled").repartitionById(tasks, "bucket")
     return blocks.groupBy("bucket").applyInArrow(_settle_bucket, ", ".join(f"{name} bigint" for name in _EDGE))
 
 
 def unitig_passes(edges: DataFrame) -> DataFrame:
     """Compact repeated edges: one row for each pass of a document through a unitig of ``length`` edges."""
-    leaving = edges.selectExpr(*_EDGE, "true AS leaves")
-    entering = edges.selectExpr(
-        "doc_id", "position + 1 AS position", "source_id", "source_position + 1 AS source_position", "true AS enters"
-    )
-    junctions = leaving.join(entering, _EDGE, "full").where("leaves IS NULL OR enters IS NULL").select(_SOURCE)
+    leaving = edges.select(_EDGE).alias("leaving")
+    entering = edges.selectExpr("doc_id", "position + 1", "source_id", "source_position + 1").toDF(*_EDGE)
+    vertices = leaving.join(entering.alias("entering"), _EDGE, "full")
+    junctions = vertices.where("leaving.doc_id IS NULL OR entering.doc_id IS NULL").select(_SOURCE)
     next_junction = "lead(source_position) OVER (PARTITION BY source_id ORDER BY source_position)"
     unitigs = junctions.distinct().selectExpr(*_SOURCE, f"{next_junction} - source_position AS length")
     return edges.join(materialize(unitigs), _SOURCE)
@@ -137,7 +138,7 @@ def _deal(edges: np.ndarray, settled: np.ndarray, buckets: int, span: int) -> It
         bucket = ((rows[:, 0].view(np.uint64) * factor >> 32) * buckets >> 32) // span
         order = np.argsort(bucket.astype(np.min_scalar_type(buckets // span)), kind="stable")
         starts = run_starts(bucket[order])
-        shares = zip(bucket[order[starts]].tolist(), np.split(rows[order], starts[1:]))
+        shares = zip(bucket[order[starts]].tolist(), np.split(rows.take(order, axis=0), starts[1:]))
         yield pa.RecordBatch.from_pylist([{"bucket": own, kind: _pack(share)} for own, share in shares], _BLOCK)
 
 
@@ -165,15 +166,23 @@ def _windows(docs: pa.RecordBatch, window: int, bits: int) -> np.ndarray:
 
 def _link_to_sources(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The indices of the edges that an earlier document has too, and their own and their sources' coordinates."""
-    order = np.argsort(edges[:, 0])
+    order = _possibly_repeated(edges[:, 0])
+    order = order[np.argsort(edges[order, 0])]
     sizes = np.diff(run_starts(edges[order, 0]), append=len(order))
     order, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
     docs, positions, starts = edges[order, 1], edges[order, 2], np.cumsum(sizes) - sizes
     sources = np.repeat(np.minimum.reduceat(docs, starts), sizes)
     later = docs > sources
     first_positions = np.minimum.reduceat(np.where(later, np.iinfo(np.int64).max, positions), starts)
-    links = np.column_stack([docs, positions, sources, np.repeat(first_positions, sizes)])[later]
-    return order[later], links[np.argsort(order[later])]
+    links = np.column_stack([docs, positions, sources, np.repeat(first_positions, sizes)])
+    return order[later], links.take(np.flatnonzero(later)[np.argsort(order[later])], axis=0)
+
+
+def _possibly_repeated(fingerprints: np.ndarray) -> np.ndarray:
+    """The indices of all repeated fingerprints and a few others. Sorting values is much faster than sorting indices."""
+    ordered, marked = np.sort(fingerprints), np.zeros(_SIEVE + 1, bool)
+    marked[ordered[1:][ordered[1:] == ordered[:-1]] & _SIEVE] = True
+    return np.flatnonzero(marked[fingerprints & _SIEVE])
 
 
 def _pack(rows: np.ndarray) -> bytes:
