@@ -12,7 +12,7 @@ from deckmeet.llm.arrays import ranges, slices
 
 _DISTANCES = 65
 # Pairs of probe and node that a search may hold at once.
-_FRONTIER = 1 << 21
+_FRONTIER = 1 << 19
 
 
 def grow(points: np.ndarray, sizes: np.ndarray) -> np.ndarray:
