@@ -4,27 +4,29 @@ A card is described by its positive pointwise mutual information with every othe
 descriptions are reduced to their principal axes (Levy and Goldberg, 2014).
 """
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
-from deckmeet.functions import let
+from deckmeet.functions import exprs, let
 from deckmeet.functions.arrays import dot_product
 from deckmeet.models.factors import factorize
 from deckmeet.operators.card_sets import count_card_sets, with_one_card_out
 from deckmeet.operators.deck_counts import count_decks
-from deckmeet.operators.frames import top_per_group, with_both_ends
+from deckmeet.operators.frames import spread, top_per_group, with_both_ends
 from deckmeet.operators.matches import deck_matches
 from deckmeet.sources.scratch import materialize, materialize_measuring
 
 DIMENSIONS = 32
-COMPANIONS = 24
+BLOCK_ROWS = 2000
 
 
-def card_vectors(archive: DataFrame, dimensions: int = DIMENSIONS, companions: int = COMPANIONS) -> DataFrame:
+def card_vectors(archive: DataFrame, dimensions: int = DIMENSIONS, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Every ``card`` with its ``seats``, a ``vector`` of unit length and its best ``substitute``.
 
     A substitute has a similar vector and is seldom in the same deck: the cosine ``similarity`` is discounted by
-    ``together``, the share of the rarer card's seats that hold both. It is sought among the closest ``companions``
-    of the card's own closest companions, however rare. A card that favours no company has a zero vector.
+    ``together``, the share of the rarer card's seats that hold both. Every other card is scored, however rare, in
+    blocks of about ``block_rows`` cards. A card that favours no company has a zero vector.
     """
     decks, total = materialize_measuring(count_decks(deck_matches(archive)), "coalesce(sum(seats), 0) AS seats")
     sets = materialize(count_card_sets(decks, [1, 2]))
@@ -43,19 +45,41 @@ def card_vectors(archive: DataFrame, dimensions: int = DIMENSIONS, companions: i
     scaled = "transform(reduced, x -> coalesce(try_divide(x, norm), 0d))"
     unit = let("norm", f"sqrt({dot_product('reduced', 'reduced')})", scaled)
     vector = f"coalesce({unit}, array_repeat(0d, {dimensions})) AS vector"
-    vectors = materialize(cards.join(reduced, "card", "left").selectExpr("card", "seats", vector))
-    return vectors.join(_substitutes(vectors, company, companions), "card", "left")
-
-
-def _substitutes(vectors: DataFrame, company: DataFrame, companions: int) -> DataFrame:
-    closest = materialize(top_per_group(company, ["source"], "closeness DESC, target", companions))
-    two_steps = closest.selectExpr("source", "target AS via").join(closest.selectExpr("source AS via", "target"), "via")
-    candidates = two_steps.where("source != target").select("source", "target").distinct()
-    candidates = candidates.join(company, ["source", "target"], "left")
-    rated = with_both_ends(candidates, vectors, "card", "vector").selectExpr(
-        "source AS card",
-        "target AS substitute",
-        f"{dot_product('vector_source', 'vector_target')} AS similarity",
-        "coalesce(together, 0) AS together",
+    vectors, listed = materialize_measuring(
+        cards.join(reduced, "card", "left").selectExpr("card", "seats", vector), "count(*) AS cards"
     )
-    return top_per_group(rated, ["card"], "similarity * (1 - together) DESC, substitute", 1).drop("position")
+    rated = _best_per_block(vectors, company, listed.cards // block_rows + 1)
+    best = top_per_group(rated, ["card"], "similarity * (1 - together) DESC, substitute", 1).drop("position")
+    return vectors.join(best, "card", "left")
+
+
+def _best_per_block(vectors: DataFrame, company: DataFrame, blocks: int) -> DataFrame:
+    """Each card's best substitute in every block of cards; of equal ones, the first by name."""
+    cell = ["source_block", "target_block"]
+    own_source, own_target = (f"int(pmod(hash({end}), {blocks})) AS {end}_block" for end in ("source", "target"))
+    every_source, every_target = (f"explode(sequence(0, {blocks - 1})) AS {block}" for block in cell)
+    shared = company.groupBy(*exprs("source", own_target))
+    shared = shared.agg(*exprs("collect_list(struct(target, together)) AS shared"))
+    shared = shared.selectExpr("source", "target_block", "shared.target AS partners", "shared.together AS shares")
+    asking = vectors.selectExpr("card AS source", "vector AS vector_source").selectExpr("*", own_source, every_target)
+    asking = asking.join(shared, ["source", "target_block"], "left")
+    offered = vectors.selectExpr("card AS target", "vector AS vector_target").selectExpr("*", own_target, every_source)
+
+    def score_cell(cards: pd.DataFrame, options: pd.DataFrame) -> pd.DataFrame:
+        if cards.empty or options.empty:
+            return pd.DataFrame()
+        options = options.set_index("target").sort_index()
+        # Unlike a matrix product, this adds up every pair in the same order, so ties do not depend on the blocks.
+        similarity = np.einsum("ik,jk->ij", np.stack(cards.vector_source), np.stack(options.vector_target))
+        together = np.zeros_like(similarity)
+        met = cards[["partners", "shares"]].dropna().explode(["partners", "shares"])
+        together[met.index, options.index.get_indexer(met.partners)] = met.shares
+        scores = similarity * (1 - together)
+        itself = options.index.get_indexer(cards.source)
+        scores[itself >= 0, itself[itself >= 0]] = -np.inf
+        best = cards.index, scores.argmax(axis=1)
+        picks = pd.DataFrame({"card": cards.source, "substitute": options.index[best[1]]})
+        return picks.assign(similarity=similarity[best], together=together[best])[np.isfinite(scores[best])]
+
+    cells = spread(asking, *cell).groupBy(*cell).cogroup(spread(offered, *cell).groupBy(*cell))
+    return cells.applyInPandas(score_cell, "card string, substitute string, similarity double, together double")

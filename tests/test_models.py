@@ -3,6 +3,7 @@
 import random
 import string
 
+import numpy as np
 import pytest
 
 from deckmeet.models.accounts import score_accounts
@@ -129,3 +130,23 @@ def test_the_rarest_of_many_hundred_cards_still_find_their_substitutes(spark):
     vectors = card_vectors(archive_frame(spark, [match(deck, deck) for deck in decks]))
     substitutes = dict(rows_of(vectors, "card", "substitute"))
     assert all((substitutes[first], substitutes[second]) == (second, first) for *_, first, second in families)
+
+
+@pytest.mark.parametrize("options", [{}, {"block_rows": 7}])
+def test_the_substitute_is_the_best_of_all_cards_however_many_partners_they_have(spark, options):
+    draw = random.Random(4)
+    decks = [draw.sample(range(120), 8) for _ in range(300)] + [range(200, 208), [255] * 8]
+    holding = {f"{card:02x}": {n for n, deck in enumerate(decks) if card in deck} for card in set().union(*decks)}
+    assert sum(sum(bool(own & other) for other in holding.values()) > 40 for own in holding.values()) == 120
+    archive = archive_frame(spark, [match(deck_of(deck), deck_of(deck)) for deck in decks])
+    found = {row.card: row for row in card_vectors(archive, **options).collect()}
+
+    def score(card, other):
+        together = len(holding[card] & holding[other]) / min(len(holding[card]), len(holding[other]))
+        return np.dot(found[card].vector, found[other].vector) * (1 - together)
+
+    for card in holding:
+        own, best = found[card], max(score(card, other) for other in holding if other != card)
+        assert own.substitute in holding.keys() - {card}
+        assert (score(card, own.substitute), own.similarity * (1 - own.together)) == pytest.approx((best, best))
+    assert found["ff"].substitute == "00"
