@@ -53,6 +53,8 @@ AKIA ASIA AIza ghp_ gho_ ghs_ github_pat_ glpat- hf_ npm_ sk- sk_live_ xoxb- xox
 """.split()
 
 _CONTEXT_CHARS = 48
+# No pattern below matches fewer characters, which bounds how many candidates fit into a context.
+_SHORTEST_CANDIDATE = 4
 _CANDIDATES = (
     r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY[A-Z ]{0,10}-----(?s:.{0,16384}?)-----END [A-Z ]{0,40}-----",  # a key file
     r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s/@]{4,256}+(?=@)",  # a password in a URL
@@ -129,7 +131,14 @@ def redact_secrets(
 
 def _scan(texts: DataFrame, model: SecretModel) -> DataFrame:
     """Add the arrays of a text's ``findings``, their ``scores``, and the ``gaps`` around them if there are any."""
-    before, after = f"right(gaps[at], {_CONTEXT_CHARS})", f"left(gaps[at + 1], {_CONTEXT_CHARS})"
+    # A context is pieced together from its neighbours: a substring would walk the text from its start every time.
+    steps, full = f"sequence(1, {-(-_CONTEXT_CHARS // _SHORTEST_CANDIDATE)})", f"length(seen) = {_CONTEXT_CHARS}"
+    before = f"""aggregate({steps}, right(gaps[at], {_CONTEXT_CHARS}), (seen, step) -> if(
+        {full} OR step > at, seen,
+        right(concat(gaps[at - step], candidates[at - step], seen), {_CONTEXT_CHARS})))"""
+    after = f"""aggregate({steps}, left(gaps[at + 1], {_CONTEXT_CHARS}), (seen, step) -> if(
+        {full} OR at + step >= size(candidates), seen,
+        left(concat(seen, candidates[at + step], gaps[at + step + 1]), {_CONTEXT_CHARS})))"""
     finding = f"named_struct('value', value, 'before', {before}, 'after', {after}, 'path', path)"
     return (
         texts.selectExpr("*", once(f"regexp_extract_all(text, {_CANDIDATE}, 0) AS candidates"))

@@ -81,11 +81,28 @@ def test_candidates_come_with_their_place_and_neighbours(spark, model):
     found = find_candidates(with_clashing_columns(docs), model, path="file")
     assert not re.search("Python|Arrow|Exchange", physical_plan(found))
     assert rows_of(found.selectExpr("doc_id", "start", "value", "before", "after", "score >= 0.5")) == [
-        (1, text.index(HEX), HEX, 'é😀 token = "', '", commit ', True),
-        (1, text.rindex(HEX), HEX, '", commit ', "", False),
+        (1, text.index(HEX), HEX, 'é😀 token = "', f'", commit {HEX}'[:48], True),
+        (1, text.rindex(HEX), HEX, f'{HEX}", commit '[-48:], "", False),
     ]
 
 
+def test_a_key_name_that_is_a_candidate_itself_still_announces_its_secret(spark, model):
+    lines = [("OAUTH2_CLIENT_SECRET={}", HEX), ('awsSecretAccessKey = "{}"', drawn(40))]
+    docs = docs_frame(spark, [(at, line.format(secret)) for at, (line, secret) in enumerate(lines)])
+    redacted = [(at, line.format(REDACTED)) for at, (line, _) in enumerate(lines)]
+    assert rows_of(redact_secrets(docs, model), "doc_id", "text") == redacted
+
+
+def test_neighbours_reach_across_other_candidates(spark, model):
+    draw, pieces = random.Random(2), [HEX, drawn(16), "=12345678", "://a:bcde@", "é😀", prose(random.Random(2), 12)]
+    texts = [" ".join(draw.choices(pieces, k=draw.randrange(30))) for _ in range(40)] + ["=12345678," * 20]
+    found = find_candidates(docs_frame(spark, list(enumerate(texts))), model)
+    found = rows_of(found, "doc_id", "start", "value", "before", "after")
+    assert len(found) > 200
+    for doc_id, start, value, before, after in found:
+        assert (before, after) == (texts[doc_id][:start][-48:], texts[doc_id][start + len(value) :][:48])
+
+
 def test_reviewed_findings_teach_the_forest_to_mind_the_path(spark):
     is_secret = {".env": True, "tests/a.py": False}
     labelled = [(drawn(size), "key=", None, *label) for size in range(20, 70) for label in is_secret.items()]
