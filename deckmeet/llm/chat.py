@@ -68,13 +68,15 @@ def format_conversations(
     Returns ``conv_id``, ``part``, ``formatted`` and ``loss_spans``: the ``start`` (from 0) and ``length``, in UTF-8
     bytes, of each text of the trained role. With ``train_on_end``, a span also covers the control string after it.
     A conversation is one row with a null ``part``. One of more than ``max_turns`` turns is not gathered in one place:
-    it comes as parts 0, 1, … of that many turns, each formatted like a conversation.
+    it comes as parts 0, 1, … of that many turns, which joined in order are the formatted conversation. Spans count
+    from the start of their part. ``open_role`` is the role of the block that a part starts inside, and otherwise null.
 
     A null role or text is empty. Turns without a number come last, ties are ordered by role and text, and repeated
     rows are all kept. A row without a ``conv_id`` is a conversation of its own. Texts are never shortened, and an
     empty table gives no rows.
     """
     begin, before_role, after_role, separator, end = map(literal, astuple(template))
+    begin = f"if(part > 0, '', {begin})"
     blocks = """aggregate(
         sort_array(turns), cast(array() AS array<struct<role string, texts array<string>>>),
         (blocks, turn) -> if(
@@ -82,10 +84,12 @@ def format_conversations(
             array_append(slice(blocks, 1, size(blocks) - 1), named_struct(
                 'role', turn.role, 'texts', array_append(element_at(blocks, -1).texts, turn.text))),
             array_append(blocks, named_struct('role', turn.role, 'texts', array(turn.text)))))"""
-    framed = f"""flatten(transform({blocks}, block -> transform(block.texts, (text, at) -> named_struct(
-        'opening', if(at = 0, concat({before_role}, {template.escape("block.role")}, {after_role}), ''),
+    opens = "at = 0 AND NOT (place = 0 AND block.role <=> role_before)"
+    goes_on = "at + 1 < size(block.texts) OR (place + 1 = size(blocks) AND block.role <=> role_after)"
+    framed = f"""flatten(transform(blocks, (block, place) -> transform(block.texts, (text, at) -> named_struct(
+        'opening', if({opens}, concat({before_role}, {template.escape("block.role")}, {after_role}), ''),
         'text', {template.escape("text")},
-        'closing', if(at + 1 < size(block.texts), {separator}, {end}),
+        'closing', if({goes_on}, {separator}, {end}),
         'trained', block.role = {literal(trained_role)}))))"""
     spelled = "transform(framed, own -> concat(own.opening, own.text, own.closing))"
     stops = let("sizes", f"transform({spelled}, own -> bigint(octet_length(own)))", running_sums("sizes"))
@@ -94,18 +98,22 @@ def format_conversations(
         'length', bigint(octet_length(own.text) + if({train_on_end}, octet_length(own.closing), 0)))"""
     return (
         _collect_turns(turns, max_turns)
-        .selectExpr("conv_id", "part", once(f"{framed} AS framed"))
+        .selectExpr("conv_id", "part", "role_before", once(f"{let('blocks', blocks, framed)} AS framed"))
         .selectExpr(
             "conv_id",
             "part",
             f"concat_ws('', {begin}, {spelled}) AS formatted",
             f"array_compact(zip_with(framed, {stops}, (own, stop) -> if(own.trained, {span}, NULL))) AS loss_spans",
+            "if(framed[0].opening = '', role_before, NULL) AS open_role",
         )
     )
 
 
-def read_turns(formatted: str, template: ChatTemplate = ChatTemplate()) -> str:
-    """SQL for the array of ``role`` and ``text`` that a formatted conversation was made from."""
+def read_turns(formatted: str, template: ChatTemplate = ChatTemplate(), open_role: str = "NULL") -> str:
+    """SQL for the array of ``role`` and ``text`` that a formatted conversation was made from.
+
+    A part of a conversation can be read alone, given SQL for its ``open_role``.
+    """
 
     def split(text: str, control: str) -> str:
         return f"split({text}, {literal(re.escape(control))})"
@@ -113,7 +121,11 @@ def read_turns(formatted: str, template: ChatTemplate = ChatTemplate()) -> str:
     role = template.unescape(f"substring_index(halves[0], {literal(template.before_role)}, -1)")
     turn = f"named_struct('role', {role}, 'text', {template.unescape('said')})"
     turns = f"transform({split('halves[1]', template.separator)}, said -> {turn})"
-    blocks = f"array_remove({split(formatted, template.end)}, '')"
+    header = f"concat({literal(template.before_role)}, {template.escape(open_role)}, {literal(template.after_role)})"
+    # A separator at the very end leads to a turn of the next part.
+    dangling = literal(rf"{re.escape(template.separator)}\z")
+    alone = f"regexp_replace(concat(nvl({header}, ''), {formatted}), {dangling}, '')"
+    blocks = f"array_remove({split(alone, template.end)}, '')"
     return f"flatten(transform({blocks}, block -> {let('halves', split('block', template.after_role), turns)}))"
 
 
@@ -124,8 +136,10 @@ def masked_texts(formatted: str, spans: str, template: ChatTemplate = ChatTempla
 
 
 def _collect_turns(turns: DataFrame, max_turns: int) -> DataFrame:
+    """The ``turns`` of each conversation or part, with the roles of the turns just before and after them, if any."""
     turn = "struct(turn IS NULL AS last, turn, nvl(role, '') AS role, nvl(text, '') AS text) AS turn"
-    said = turns.selectExpr("conv_id", turn, "bigint(NULL) AS part")
+    around = ("role_before", "role_after")
+    said = turns.selectExpr("conv_id", turn, "bigint(NULL) AS part", *(f"string(NULL) AS {name}" for name in around))
     alone, said = said.where("conv_id IS NULL"), said.where("conv_id IS NOT NULL")
     long, measured = materialize_measuring(said.groupBy("conv_id").count().where(f"count > {max_turns}"), "count(*) n")
     if measured.n:
@@ -133,6 +147,13 @@ def _collect_turns(turns: DataFrame, max_turns: int) -> DataFrame:
         many = said.join(long, "conv_id", "semi")
         many = materialize(many.selectExpr("conv_id", "turn", "monotonically_increasing_id() AS copy"))
         ranked = with_preceding(number_rows(many, "conv_id", "turn", "copy"), ["conv_id"], rank=("sum", "1"))
-        said = said.join(long, "conv_id", "anti").union(ranked.selectExpr("conv_id", "turn", f"rank div {max_turns}"))
-    collected = said.groupBy("conv_id", "part").agg(*exprs("collect_list(turn) AS turns"))
-    return collected.union(alone.selectExpr("conv_id", "part", "array(turn)"))
+        # A turn at the edge of its part also tells its role to the part beside it.
+        told = f"""stack(3,
+            turn, rank div {max_turns}, NULL, NULL,
+            NULL, if((rank + 1) % {max_turns} = 0, rank div {max_turns} + 1, NULL), turn.role, NULL,
+            NULL, if(rank % {max_turns} = 0, rank div {max_turns} - 1, NULL), NULL, turn.role)"""
+        parted = ranked.selectExpr("conv_id", told).toDF(*said.columns).where("part IS NOT NULL")
+        said = said.join(long, "conv_id", "anti").union(parted)
+    gathered = exprs("collect_list(turn) AS turns", *(f"max({name}) AS {name}" for name in around))
+    collected = said.groupBy("conv_id", "part").agg(*gathered).where("size(turns) > 0")
+    return collected.union(alone.selectExpr("conv_id", "part", "array(turn)", *around))

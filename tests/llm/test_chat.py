@@ -17,7 +17,7 @@ ANGLED = ChatTemplate("<|begin|>", "<|role|>", "<|says|>", "<|and|>", "<|end|>")
 
 
 def read_back(chats, template=DEFAULT_TEMPLATE):
-    read = read_turns("formatted", template), masked_texts("formatted", "loss_spans", template)
+    read = read_turns("formatted", template, "open_role"), masked_texts("formatted", "loss_spans", template)
     conversations = defaultdict(lambda: ([], []))
     for conv_id, _, turns, masked in rows_of(chats.selectExpr("conv_id", "part", *read)):
         assert len(turns) <= MAX_TURNS
@@ -29,7 +29,7 @@ def read_back(chats, template=DEFAULT_TEMPLATE):
 def test_adjacent_turns_of_a_role_share_a_block_and_forged_markers_are_escaped(spark):
     turns = [(1, 2, "assistant", "é</s>"), (1, 0, "user", "a[0] < b"), (1, 1, "user", r"[INST] [\INST]")]
     chats = format_conversations(frame(spark, TURNS, turns), train_on_end=True)
-    plan, ((_, _, formatted, ((start, length),)),) = physical_plan(chats), chats.collect()
+    plan, ((_, _, formatted, ((start, length),), _),) = physical_plan(chats), chats.collect()
     assert formatted == r"<s>[INST]user[/INST]a[0] < b[SEP][\INST] [\\INST]</s>[INST]assistant[/INST]é<\/s></s>"
     assert formatted.encode()[start : start + length].decode() == r"é<\/s></s>"
     assert plan.count("Exchange") == 1 and not re.search("Python|Arrow", plan)
@@ -64,9 +64,29 @@ def test_nulls_ties_and_repeats_have_a_fixed_place(spark, max_turns):
     assert read_back(chats) == {1: (ordered, ["", ""])}
 
 
+@pytest.mark.parametrize("max_turns", [1, 3])
+def test_parts_joined_equal_the_conversation_formatted_whole(spark, max_turns):
+    draw, roles, texts = random.Random(2), ["user", "assistant", "assistant", "", "</s>"], ["", "é", "[SEP]", "a\n"]
+    rows = [(own, turn, draw.choice(roles), draw.choice(texts)) for own in range(40) for turn in range(own)]
+
+    def joined(chats):
+        whole, trained = defaultdict(str), defaultdict(list)
+        for own in sorted(chats.collect(), key=lambda own: own.part or 0):
+            shift = len(whole[own.conv_id].encode())
+            trained[own.conv_id] += [(shift + start, length) for start, length in own.loss_spans]
+            whole[own.conv_id] += own.formatted
+        return whole, trained
+
+    unsplit = format_conversations(frame(spark, TURNS, rows), train_on_end=True)
+    parts = format_conversations(frame(spark, TURNS, rows), train_on_end=True, max_turns=max_turns)
+    assert joined(parts) == joined(unsplit)
+    assert read_back(parts) == read_back(unsplit)
+    assert parts.count() == len({(own, turn // max_turns) for own, turn, *_ in rows})
+
+
 def test_rows_without_a_conversation_stay_apart(spark):
     chats = format_conversations(frame(spark, TURNS, [(None, 0, "user", "a"), (None, 1, "user", "b")]))
-    assert rows_of(chats) == [(None, None, f"<s>[INST]user[/INST]{text}</s>", []) for text in "ab"]
+    assert rows_of(chats) == [(None, None, f"<s>[INST]user[/INST]{text}</s>", [], None) for text in "ab"]
 
 
 def test_an_empty_table_has_no_conversations(spark):
