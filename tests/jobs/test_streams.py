@@ -113,6 +113,22 @@ def test_a_log_stream_counts_logs_of_any_name_once_across_a_restart(spark, tmp_p
     assert rows_of(logs.cost_totals(spark, str(output)), "dataset", "jobs", "cpu_ms") == [("1k", 3, 30)]
 
 
+def test_a_running_log_stream_finds_logs_that_arrive_after_its_start(spark, tmp_path):
+    folder, output = tmp_path / "logs", str(tmp_path / "output")
+    folder.mkdir()
+    running = logs.start_cost_totals(stream_logs(spark, str(folder), f"{output}/_seen"), output, every="1 second")
+    try:
+        for name in ("a_1k_8.log", ".b_1k_8.log"):
+            write_text(tmp_path / name, [">>> Starting Job: Stats", "CPU time spent (ms)=10"])
+            (folder / name).hardlink_to(tmp_path / name)
+            # The first wait can end on a look at the folder that began before the log arrived.
+            running.processAllAvailable()
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows_of(logs.cost_totals(spark, output), "dataset", "jobs", "cpu_ms") == [("1k", 2, 20)]
+
+
 def test_a_late_match_joins_two_sittings_across_midnight(spark, tmp_path):
     midnight, output = 86_400, str(tmp_path / "output")
 
