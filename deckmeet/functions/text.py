@@ -1,33 +1,24 @@
 """Fields of text files. Text that does not fit a number's form gives null, never an error."""
 
-from collections.abc import Sequence
-
-ENCODED = "percent-encoded"
-
 # What a line cannot carry: the field separator, line breaks, and the mark that readers strip from a file's start.
-_ESCAPES = {";": "%3B", r"\n": "%0A", r"\r": "%0D", r"\uFEFF": "%EF%BB%BF"}
-
+_ESCAPES = {"%": "%25", ";": "%3B", r"\n": "%0A", r"\r": "%0D", r"\uFEFF": "%EF%BB%BF"}
 
-def joined_line(texts: Sequence[str], numbers: Sequence[str]) -> str:
-    """Texts and then numbers as one semicolon-separated line.
 
-    Cards are unchecked text, so one may hold a character that a line cannot. The texts of such a line are
-    percent-encoded, and it gets the extra last field ``ENCODED``. All other lines hold their texts exactly.
-    """
-    awkward = " OR ".join(f"contains({text}, '{character}')" for text in texts for character in _ESCAPES)
-    encoded = list(texts)
-    for character, escape in {"%": "%25", **_ESCAPES}.items():
-        encoded = [f"replace({text}, '{character}', '{escape}')" for text in encoded]
-    marked, plain = ", ".join([*encoded, *numbers, f"'{ENCODED}'"]), ", ".join([*texts, *numbers])
-    return f"if({awkward}, concat_ws(';', {marked}), concat_ws(';', {plain}))"
+def percent_encoded(text: str) -> str:
+    """The text in a form that fits one field of a line. Only percent signs and what a line cannot carry change."""
+    encoded = text
+    for character, escape in _ESCAPES.items():
+        encoded = f"replace({encoded}, '{character}', '{escape}')"
+    awkward = " OR ".join(f"contains({text}, '{character}')" for character in _ESCAPES)
+    return f"if({awkward}, {encoded}, {text})"
 
 
-def text_field(fields: str, index: int, width: int) -> str:
-    """One of the texts of a split ``joined_line`` that was made of ``width`` texts and numbers."""
-    decoded = field = f"get({fields}, {index})"
-    for character, escape in {**_ESCAPES, "%": "%25"}.items():
+def percent_decoded(text: str) -> str:
+    """The inverse of ``percent_encoded``."""
+    decoded = text
+    for character, escape in reversed(_ESCAPES.items()):
         decoded = f"replace({decoded}, '{escape}', '{character}')"
-    return f"if(get({fields}, {width}) = '{ENCODED}', {decoded}, {field})"
+    return f"if(contains({text}, '%'), {decoded}, {text})"
 
 
 def contains_any_case(text: str, keyword: str) -> str:

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deckmeet.analytics.graph_audit import run_differences
 from deckmeet.functions.decks import CARDS_PER_DECK
-from deckmeet.operators.graph import Graph, build_graph, merge_graphs
+from deckmeet.operators.graph import build_graph, merge_graphs
 from deckmeet.operators.matches import deck_matches
 from deckmeet.operators.report import MIN_COUNT, report_of_graph
 from deckmeet.sources import folders
-from deckmeet.sources.graph_files import read_graph, write_graph
-from deckmeet.sources.lines import read_lines
+from deckmeet.sources.graph_files import read_graph, read_graph_lines, write_graph
 from deckmeet.sources.report_files import write_report
 
 RUN_KEY = "run_id"
@@ -46,6 +45,6 @@ def merge_runs(graph_folder: str, archive: DataFrame, output: str, min_size: int
 def compare_runs(spark: SparkSession, graph_folder: str, output: str) -> DataFrame:
     """Write what each stored run changed against the one before as the table ``output/differences``, and return it."""
     with folders.writing(spark, output):
-        differences = run_differences(*(read_lines(spark, f"{graph_folder}/{own}", RUN_KEY) for own in Graph._fields))
+        differences = run_differences(*read_graph_lines(spark, graph_folder, RUN_KEY))
         differences.write.parquet(f"{output}/differences")
     return spark.read.schema(differences.schema).parquet(f"{output}/differences")

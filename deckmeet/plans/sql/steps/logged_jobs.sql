@@ -10,13 +10,14 @@ runs AS (
 logged_jobs AS (
     SELECT log_file, job_no::INT AS job_no, dataset, min_size, combiner,
         regexp_replace(regexp_extract(section, '\S[^\r\n]*'), '\s+$', '') AS job_name,
-        ('0' || regexp_extract(section, 'Map input records=(\d+)', 1))::BIGINT AS map_input,
-        ('0' || regexp_extract(section, 'Map output records=(\d+)', 1))::BIGINT AS map_output,
-        ('0' || regexp_extract(section, 'Combine output records=(\d+)', 1))::BIGINT AS combine_output,
-        ('0' || regexp_extract(section, 'Reduce shuffle bytes=(\d+)', 1))::BIGINT AS shuffle_bytes,
-        ('0' || regexp_extract(section, 'CPU time spent \(ms\)=(\d+)', 1))::BIGINT AS cpu_ms,
-        ('0' || regexp_extract(section, 'Total time spent by all maps in occupied slots \(ms\)=(\d+)', 1))::BIGINT
-            AS total_ms
+        try_cast('0' || regexp_extract(section, 'Map input records=(\d+)', 1) AS BIGINT) AS map_input,
+        try_cast('0' || regexp_extract(section, 'Map output records=(\d+)', 1) AS BIGINT) AS map_output,
+        try_cast('0' || regexp_extract(section, 'Combine output records=(\d+)', 1) AS BIGINT) AS combine_output,
+        try_cast('0' || regexp_extract(section, 'Reduce shuffle bytes=(\d+)', 1) AS BIGINT) AS shuffle_bytes,
+        try_cast('0' || regexp_extract(section, 'CPU time spent \(ms\)=(\d+)', 1) AS BIGINT) AS cpu_ms,
+        try_cast(
+            '0' || regexp_extract(section, 'Total time spent by all maps in occupied slots \(ms\)=(\d+)', 1) AS BIGINT
+        ) AS total_ms
     FROM (SELECT *, unnest(sections) AS section, generate_subscripts(sections, 1) AS job_no FROM runs)
 ),
 updated_metrics AS (

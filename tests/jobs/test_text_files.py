@@ -1,17 +1,25 @@
 """Graph and report files carry any archetype exactly. The decks are made up for the tests."""
 
+from urllib.parse import unquote
+
 from hypothesis import Phase, example, given, settings
 from hypothesis import strategies as st
 
+from deckmeet.jobs import graphs, matchups
 from deckmeet.operators.graph import Graph
 from deckmeet.operators.report import REPORT_COLUMNS
 from deckmeet.sources.graph_files import read_graph, write_graph
 from deckmeet.sources.report_files import read_report, write_report
-from tests.builders import frame, write_text
-from tests.support import rows_of
+from tests.builders import DECK_A, frame, line, write_text
+from tests.support import rows_of, text_lines
 
 AWKWARD = [";", "\n", "\r", "%", "%3B", "%25", "\N{ZERO WIDTH NO-BREAK SPACE}", chr(0xFDD0), "\\", "\0"]
 DECKS = st.lists(st.sampled_from(AWKWARD) | st.characters(codec="utf-8"), min_size=16, max_size=16).map("".join)
+FIGURES = ("2L AS count", "1L AS wins", "3L AS count_source", "4L AS count_target", "0.5D AS prediction")
+
+
+def field_counts(folder):
+    return {len(text.split(";")) for text in text_lines(folder)}
 
 
 @settings(max_examples=2, deadline=None, derandomize=True, database=None, phases=[Phase.explicit, Phase.generate])
@@ -20,17 +28,40 @@ DECKS = st.lists(st.sampled_from(AWKWARD) | st.characters(codec="utf-8"), min_si
 def test_any_deck_survives_writing_and_reading(spark, tmp_path_factory, texts):
     folder = tmp_path_factory.mktemp("text")
     decks = frame(spark, "deck string", [(text[:16],) for text in texts]).coalesce(1)
-    nodes = decks.selectExpr("8 AS size", "deck AS archetype", "2L AS count", "1L AS wins")
-    edges = decks.selectExpr("8 AS size", "deck AS source", "reverse(deck) AS target", "2L AS count", "1L AS wins")
-    report = edges.selectExpr("*", "3L AS count_source", "4L AS count_target", "0.5D AS prediction")
+    nodes = decks.selectExpr("8 AS size", "deck AS archetype", *FIGURES[:2])
+    edges = decks.selectExpr("8 AS size", "deck AS source", "reverse(deck) AS target", *FIGURES[:2])
+    report = edges.selectExpr("*", *FIGURES[2:])
     write_graph(Graph(nodes, edges), str(folder / "graph"))
     write_report(report, str(folder / "report"))
     assert list(map(rows_of, read_graph(spark, str(folder / "graph")))) == [rows_of(nodes), rows_of(edges)]
     assert rows_of(read_report(spark, str(folder / "report")), "size", *REPORT_COLUMNS) == rows_of(report)
+    assert [field_counts(folder / name) for name in ("graph/nodes", "graph/edges", "report")] == [{3}, {4}, {7}]
+    assert [unquote(text.split(";")[0]) for text in text_lines(folder / "report")] == [text[:16] for text in texts]
+
+
+def test_the_main_job_reports_an_awkward_deck_in_seven_fields(spark, tmp_path):
+    deck, output = "%3001020304050;\n", tmp_path / "output"
+    feed = write_text(tmp_path / "feed", [line(10 * number, decks=(deck, DECK_A)) for number in range(12)])
+    matchups.run(spark, feed, str(output))
+    assert text_lines(output / "final") == [f"%253001020304050%3B%0A;{DECK_A};12;12;12;12;6.00"]
+    assert rows_of(matchups.stored_report(spark, str(output))) == [(8, deck, DECK_A, 12, 12, 12, 12, 6.0)]
+
+
+def test_files_from_elsewhere_are_read_as_they_stand_whatever_further_fields_say(spark, tmp_path):
+    archetype, graph, report = f"a%3B{chr(0xFDD0)}b", tmp_path / "graph", str(tmp_path / "report")
+    write_text(graph / "nodes" / "part-0", [f"{archetype};12;3;percent-encoded"])
+    write_text(graph / "edges" / "part-0", [f"{archetype};{archetype};6;3;percent-encoded;extra"])
+    assert rows_of(read_graph(spark, str(graph)).nodes) == [(3, archetype, 12, 3)]
+    graphs.report_runs(spark, str(graph), report)
+    assert rows_of(read_report(spark, report), *REPORT_COLUMNS) == [(archetype, archetype, 6, 3, 12, 12, 12.0)]
 
 
-def test_files_from_elsewhere_are_read_as_they_stand(spark, tmp_path):
-    archetype = f"%3B{chr(0xFDD0)}"
-    write_text(tmp_path / "nodes" / "part-0", [f"{archetype};2;1;extra"])
-    write_text(tmp_path / "edges" / "part-0", [])
-    assert rows_of(read_graph(spark, str(tmp_path)).nodes) == [(2, archetype, 2, 1)]
+def test_each_file_is_decoded_by_its_own_folders_marker_however_it_is_reached(spark, tmp_path):
+    folder = tmp_path / "été 100%"
+    report = spark.range(1).selectExpr("id AS run_id", "'a;' AS source", "'bb' AS target", *FIGURES)
+    write_report(report, f"{folder}/keyed", "run_id")
+    write_report(report, f"{folder}/mixed/run_id=1")
+    write_text(folder / "mixed" / "run_id=2" / "part-0", text_lines(folder / "keyed"))
+    assert rows_of(read_report(spark, f"{folder}/mixed", "run_id"), "run_id", "source") == [(1, "a;"), (2, "a%3B")]
+    for path in ("keyed", "keyed/run_id=0", "keyed/*/part-*"):
+        assert rows_of(read_report(spark, f"{folder}/{path}"), "source") == [("a;",)]

@@ -122,7 +122,8 @@ def _node_lines(draw: random.Random) -> list[tuple]:
     names = [DECK_A, DECK_B, DECK_C, DECK_A + "0", "0010", "1e10", " 0010", "", "x"]
     rows = [(run, f"{name};{draw.choice([0, 9, 10, 201])};1") for run in (1, -2) for name in names for _ in range(2)]
     damaged = ["", ";", "aa", "aa;10", "aa;10;", "aa;n/a;1", "aa;-10;1", "aa; 10;1"]
-    damaged += ["bb;12;n/a", "cc;012;;x", "dd;11;2;x"]
+    damaged += ["bb;12;n/a", "cc;012;;x", "dd;11;2;x", "e%3B;12;3;percent-encoded"]
+    damaged += [f"ff;{2**63};1", f"gg;{'0' * 30}12;{2**63}"]
     return [*rows, *((1, text) for text in damaged), (2**40, f"{DECK_A};4000000000;7"), (3, "")]
 
 
@@ -132,6 +133,7 @@ def _edge_lines(draw: random.Random) -> list[tuple]:
         (draw.choice([1, -2]), f"{draw.choice(names)};{draw.choice(names)};{draw.randrange(9)};1") for _ in range(90)
     ]
     damaged = ["", ";;;", "bb;cc;1", "bb;cc;1;", "bb;cc;n/a;1", "bb;cc;1;n/a", "bb;cc;1.0;1", "bb;cc;3;2;x;;"]
+    damaged += [f"bb;cc;{2**63};1", f"bb;cc;1;{2**63}", "e%3B;gg;1;1;percent-encoded"]
     return [*rows, *((1, text) for text in damaged), (2**40, f"{DECK_A};{DECK_A};2000000000;3"), (4, "aa;bb;1;1")]
 
 
@@ -165,6 +167,7 @@ def _logs() -> list[tuple]:
         (".log", ">>> Starting Job:>>> Starting Job: \t\n"),
         ("../up a+b%20:[1]*_été_6.log", f"{job}Total time spent by all maps in occupied slots (ms)=9"),
         ("notes.log", job.lower()),
+        ("huge_3k_8.log", job.replace("(ms)=7", f"(ms)={2**63}")),
         ("empty_1k_8.log", ""),
         ("bench_1k_8.LOG", job),
         ("bench_1k_8.log.bak", job),
