@@ -7,9 +7,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from deckmeet.functions import exprs, once
+from deckmeet.functions import exprs, let, once
 from deckmeet.functions.decks import sorted_deck
-from deckmeet.functions.json_values import json_type
+from deckmeet.functions.json_values import json_type, strict_json, string_only
 from deckmeet.functions.text import digest
 from deckmeet.functions.times import MICROS_PER_MINUTE, MICROS_PER_SECOND, from_micros, seconds_as_micros, to_micros
 from deckmeet.operators.corroboration import corroborated_buckets
@@ -146,6 +146,36 @@ def rate_reporters(lines: DataFrame, seconds: float = DUPLICATE_SECONDS) -> Data
     return line_fates(lines, seconds).groupBy("reporter").agg(*exprs("count(*) AS lines", *counts))
 
 
+def estimate_coverage(lines: DataFrame, seconds: float = DUPLICATE_SECONDS) -> DataFrame:
+    """Per ``day`` and ``game_mode``, the clean ``matches`` and the share of all matches played that they cover.
+
+    A match reaches the feed through either player's history, so the two histories are two catches from one
+    population. If each player reports with chance p, independently, the matches seen ``by_both`` and ``by_one``
+    stand as p to 2 (1 - p), which gives p and from it the ``estimated_matches``. Without a match that both
+    reported there is no estimate. A dropped duplicate counts as a report of the match that was kept for it, whose
+    line gives the day and the mode. Matches with one tag on both seats are left out.
+    """
+    mode = f"nvl({let('mode', strict_json('raw', 'mode variant') + '.mode', string_only('mode'))}, 'unknown')"
+    reported = ("any(by_lo) AS by_lo", "any(by_hi) AS by_hi")
+    instants = materialize(
+        accepted_reports(lines)
+        .where("tag_lo != tag_hi")
+        .selectExpr(*PAIR_KEY, _AT_US, "raw", "reporter <=> tag_lo AS by_lo", "reporter <=> tag_hi AS by_hi")
+        .groupBy(*_INSTANT)
+        .agg(*exprs("min(raw) AS raw", *reported))
+        .selectExpr("* EXCEPT (raw)", f"{mode} AS game_mode")
+    )
+    estimate = "if(by_both > 0, greatest(pow(by_one + 2 * by_both, 2) / (4 * by_both), matches), NULL)"
+    return (
+        instants.join(dropped_instants(instants, PAIR_KEY, [seconds_as_micros(seconds)]), _INSTANT, "left")
+        .groupBy(*PAIR_KEY, *exprs("coalesce(kept_us, at_us) AS kept_us"))
+        .agg(*exprs("min_by(game_mode, at_us) AS game_mode", *reported))
+        .groupBy(*exprs(f"date({from_micros('kept_us')}) AS day"), "game_mode")
+        .agg(*exprs("count(*) AS matches", "count_if(by_lo AND by_hi) AS by_both", "count_if(by_lo != by_hi) by_one"))
+        .selectExpr("*", f"{estimate} AS estimated_matches", f"matches / {estimate} AS coverage")
+    )
+
+
 def delivery_delays(lines: DataFrame, limits: Sequence[int] = DELAY_MINUTES) -> DataFrame:
     """The accepted ``lines``, and their ``share``, that arrived ``within_minutes`` of their match.
 

@@ -103,6 +103,11 @@ def reporter_quality(spark: SparkSession, table_dir: str) -> DataFrame:
     return feed_quality.rate_reporters(_lines(spark, table_dir))
 
 
+def estimate_feed_coverage(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Estimate, from how often both players report a match, what share of all matches played the feed holds."""
+    return feed_quality.estimate_coverage(use_all_cores(_lines(spark, table_dir)))
+
+
 def delivery_delays(spark: SparkSession, table_dir: str) -> DataFrame:
     """Show what share of the lines has arrived a minute, an hour or some days after the match."""
     return feed_quality.delivery_delays(_lines(spark, table_dir))

@@ -5,12 +5,13 @@ import random
 
 import pytest
 
+from deckmeet.analytics.feed_quality import estimate_coverage
 from deckmeet.analytics.network import count_cycles
 from deckmeet.analytics.pairing import fit_against_chance
 from deckmeet.analytics.seasons import card_shifts, replicate_excess
 from deckmeet.operators.matches import deck_matches
 from deckmeet.plans import named_queries
-from tests.builders import DECK_A, DECK_B, DECK_C, archive_frame, match, write_tables
+from tests.builders import DECK_A, DECK_B, DECK_C, START, archive_frame, frame, line, match, write_tables
 from tests.support import assert_same_rows, rows_of
 
 GRAPH, CLEANING = "Nodes & Edges", "Data Cleaning"
@@ -145,3 +146,24 @@ def test_an_excess_that_repeats_or_reverses_correlates_fully(spark):
     expected = [("fair", 10, 20, 2, 3, None), ("gone", 10, 0, 0, 0, None)]
     expected += [("repeats", 10, 30, 2, 3, 1.0), ("reverses", 10, 10, 2, 3, -1.0)]
     assert_same_rows(rows_of(replicate_excess(old, new)), expected)
+
+
+def test_coverage_counts_each_players_reports_once_on_the_day_and_in_the_mode_of_the_kept_line(spark):
+    midnight, swapped = 86_400, ("#P2", "#P1")
+    reports = [("#P1", line(midnight - 1, mode="open")), ("#P2", line(midnight + 2, tags=swapped, mode="other"))]
+    reports += [("#P1", line(seconds, mode="open")) for seconds in (0, 0, 2, 4, 100)]
+    reports += [("#P2", line(200, mode="open")), ("#p1", line(300, mode="open")), (None, line(300, mode="open"))]
+    reports += [("#P1", line(400, mode=7)), ("#P1", line(500, tags=("#P1", "#P1"))), ("#P2", "not JSON")]
+    reports += [("#P1", line(600, mode="")), ("#P2", line(600, mode="")), ("#P3", line(700, mode=""))]
+    assert rows_of(estimate_coverage(frame(spark, "reporter string, raw string", reports * 2))) == [
+        (START.date(), "", 2, 1, 0, 2.0, 1.0),
+        (START.date(), "open", 6, 1, 4, 9.0, 6 / 9),
+        (START.date(), "unknown", 1, 0, 1, None, None),
+    ]
+
+
+def test_coverage_recovers_the_number_of_matches_that_nobody_reported(spark):
+    draw = random.Random(3)
+    reports = [(tag, line(10 * number)) for number in range(4000) for tag in ("#P1", "#P2") if draw.random() < 0.4]
+    (estimate,) = estimate_coverage(frame(spark, "reporter string, raw string", reports)).collect()
+    assert (estimate.estimated_matches, estimate.coverage) == pytest.approx((4000, 1 - 0.6**2), rel=0.05)
