@@ -14,6 +14,7 @@ from deckmeet.sources.lines import read_lines
 from deckmeet.sources.log_files import read_logs
 from deckmeet.sources.report_files import read_report
 from deckmeet.sources.tables import read_table
+from deckmeet.streaming import logs
 
 log = logging.getLogger(__name__)
 
@@ -93,6 +94,12 @@ def _metrics(spark: SparkSession, arguments: argparse.Namespace) -> None:
     benchmarks.update_summary(read_logs(spark, arguments.logs), arguments.summary)
 
 
+def _costs(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Add the logs that have newly arrived in a folder to the stored cost totals."""
+    logs.watch_log_folder(spark, arguments.logs, arguments.output, arguments.every).awaitTermination()
+    return logs.cost_totals(spark, arguments.output).orderBy("cpu_ms", ascending=False)
+
+
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | None:
     """Run a named query on a folder of tables, and show or store its result."""
     result = named_queries()[arguments.name](spark, arguments.tables)
@@ -134,6 +141,7 @@ def _parser() -> argparse.ArgumentParser:
     add("merge", _merge, "graph", "tables", "output")
     add("report-runs", _report_runs, "graph", "output")
     add("metrics", _metrics, "logs", "summary")
+    add("costs", _costs, "logs", "output").add_argument("--every", help="keep watching, for example '1 minute'")
     query = add("query", _query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name")
     query.add_argument("tables")

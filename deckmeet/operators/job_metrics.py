@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import DataFrame
 
-from deckmeet.functions import exprs
+from deckmeet.functions import exprs, sums
 from deckmeet.functions.text import contains_any_case
 from deckmeet.schemas import JOB_METRIC_FIELDS
 
@@ -75,7 +75,7 @@ def upsert_metrics(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def job_costs(metrics: DataFrame) -> DataFrame:
-    """Cost totals per run setting and job. Works on a stream as well as on a table."""
+    """Cost totals per run setting and job."""
     return metrics.groupBy(*RUN_SETTINGS, "job_name").agg(
         *exprs(
             "count(*) AS jobs",
@@ -85,3 +85,9 @@ def job_costs(metrics: DataFrame) -> DataFrame:
             "max(total_ms) AS max_total_ms",
         )
     )
+
+
+def merge_costs(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The ``job_costs`` of two sets of logs together, from those of each."""
+    totals = (*sums("jobs", "without_cpu", "cpu_ms", "shuffle_bytes"), *exprs("max(max_total_ms) AS max_total_ms"))
+    return one.unionByName(other).groupBy(*RUN_SETTINGS, "job_name").agg(*totals)

@@ -9,7 +9,6 @@ from deckmeet.jobs.incremental import stored_matches
 from deckmeet.operators.validation import PAIR_KEY
 from deckmeet.plans import exports
 from deckmeet.sources.graph_files import read_graph
-from deckmeet.sources.log_files import stream_logs
 from deckmeet.sources.scratch import scratch_folder
 from deckmeet.sources.tables import stream_table
 from deckmeet.streaming import feed, logs, matches
@@ -67,8 +66,8 @@ def stream_player_sessions(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def stream_job_costs(spark: SparkSession, table_dir: str) -> DataFrame:
     """Watch a folder of run logs and keep cost totals for each setting and job."""
-    arriving = stream_logs(spark, exports.log_files(spark, table_dir), ledger=scratch_folder(spark))
-    folder = _catch_up(logs.start_cost_totals, arriving)
+    folder = scratch_folder(spark)
+    logs.watch_log_folder(spark, exports.log_files(spark, table_dir), folder).awaitTermination()
     return logs.cost_totals(spark, folder)
 
 

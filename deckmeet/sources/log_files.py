@@ -5,14 +5,12 @@ the folder is listed here and the executors read the files through ``pyarrow.fs`
 """
 
 import hashlib
-import json
 from collections.abc import Iterable, Iterator
 from itertools import batched, chain
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 from deckmeet.operators.frames import spread
 from deckmeet.sources.paths import file_system, folder_uri, require
@@ -20,7 +18,6 @@ from deckmeet.sources.paths import file_system, folder_uri, require
 _SUFFIX = ".log"
 _SCHEMA = "file_name string, log_text string"
 _LOGS_PER_BATCH = 50
-_LOGS_PER_TASK = 500
 
 # A log whose name no file can have is stored under a digest, with the name in a file of this further suffix.
 _NAME_SUFFIX = ".name"
@@ -31,26 +28,25 @@ _MAX_NAME_BYTES = 255
 def read_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Read each ``.log`` file of a folder whole, as ``file_name`` and ``log_text``."""
     require(spark, folder, "log folder")
-    uri = folder_uri(spark, folder)
+    return read_listed_logs(list_logs(spark, folder), folder)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _read_files(uri, chain.from_iterable(batch["file"].to_pylist() for batch in batches))
 
-    listing = spark.createDataFrame(pa.table({"file": pa.array(_list_files(uri, _SUFFIX), pa.string())}))
-    return spread(listing).mapInArrow(read, _SCHEMA)
+def list_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """The name of each ``.log`` ``file`` in a folder."""
+    files, root = FileSystem.from_uri(folder_uri(spark, folder))
+    listed = files.get_file_info(FileSelector(root))
+    names = [entry.base_name for entry in listed if entry.is_file and entry.base_name.endswith(_SUFFIX)]
+    return spark.createDataFrame(pa.table({"file": pa.array(names, pa.string())}))
 
 
-def stream_logs(spark: SparkSession, folder: str, ledger: str) -> DataFrame:
-    """Follow a folder as a stream of whole logs. A log must be complete when it appears there.
+def read_listed_logs(listing: DataFrame, folder: str) -> DataFrame:
+    """Like ``read_logs``, for some of the files that ``list_logs`` found."""
+    uri = folder_uri(listing.sparkSession, folder)
 
-    The stream notes the names it has seen in the folder ``ledger``, which belongs with its checkpoint.
-    """
-    require(spark, folder, "log folder")
-    spark.dataSource.register(_LogSource)
-    # Without this, a stream on a source written in Python would stop after replaying an unfinished micro-batch.
-    spark.conf.set("spark.sql.streaming.triggerAvailableNowWrapper.enabled", "true")
-    folders = {"logs": folder_uri(spark, folder), "ledger": folder_uri(spark, ledger)}
-    return spark.readStream.load(format=_LogSource.name(), **folders)
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _read_files(uri, chain.from_iterable(batch["file"].to_pylist() for batch in batches))
+
+    return spread(listing).mapInArrow(read, _SCHEMA)
 
 
 def export_logs(logs: DataFrame, folder: str) -> None:
@@ -74,64 +70,6 @@ def export_logs(logs: DataFrame, folder: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
-class _LogSource(DataSource):
-    @classmethod
-    def name(cls) -> str:
-        return "run_logs"
-
-    def schema(self) -> str:
-        return _SCHEMA
-
-    def streamReader(self, schema: object) -> DataSourceStreamReader:
-        return _LogReader(self.options["logs"], self.options["ledger"])
-
-
-class _LogReader(DataSourceStreamReader):
-    """Each look at the folder that finds new logs adds a page of their names to the ledger. An offset counts pages."""
-
-    def __init__(self, logs: str, ledger: str) -> None:
-        self._logs, self._ledger = logs, ledger
-        self._pages, self._seen = 0, set()
-
-    def __reduce__(self) -> tuple:
-        """Tasks get the reader without the names it has seen."""
-        return type(self), (self._logs, self._ledger)
-
-    def initialOffset(self) -> dict:
-        return {"pages": 0}
-
-    def latestOffset(self) -> dict:
-        files, ledger = FileSystem.from_uri(self._ledger)
-        if not self._pages:
-            files.create_dir(ledger)
-            self._pages = len(_list_files(self._ledger, ".json"))
-            self._seen = set(self._names(0, self._pages))
-        if new := sorted(set(_list_files(self._logs, _SUFFIX)) - self._seen):
-            _write(files, f"{ledger}/{self._pages}.draft", json.dumps(new))
-            files.move(f"{ledger}/{self._pages}.draft", f"{ledger}/{self._pages}.json")
-            self._pages += 1
-            self._seen.update(new)
-        return {"pages": self._pages}
-
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        shares = list(batched(self._names(start["pages"], end["pages"]), _LOGS_PER_TASK))
-        return [InputPartition(names) for names in shares or [()]]
-
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        return _read_files(self._logs, partition.value)
-
-    def _names(self, first_page: int, end_page: int) -> list[str]:
-        files, ledger = FileSystem.from_uri(self._ledger)
-        pages = (json.loads(_read(files, f"{ledger}/{page}.json")) for page in range(first_page, end_page))
-        return list(chain.from_iterable(pages))
-
-
-def _list_files(uri: str, suffix: str) -> list[str]:
-    files, root = FileSystem.from_uri(uri)
-    listed = files.get_file_info(FileSelector(root))
-    return [entry.base_name for entry in listed if entry.is_file and entry.base_name.endswith(suffix)]
-
-
 def _read_files(uri: str, names: Iterable[str]) -> Iterator[pa.RecordBatch]:
     files, root = FileSystem.from_uri(uri)
 

@@ -1,22 +1,66 @@
-"""The streaming job on benchmark logs."""
+"""The streaming job on benchmark logs.
+
+Each batch holds the whole totals, one row per run setting and job, and replaces those of the batch before.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from deckmeet.operators.job_metrics import extract_job_metrics, job_costs
-from deckmeet.streaming.runner import RunningTotals
+from deckmeet.operators.job_metrics import extract_job_metrics, job_costs, merge_costs
+from deckmeet.sources.batches import Batches
+from deckmeet.sources.log_files import list_logs, read_listed_logs
+from deckmeet.sources.paths import require
+from deckmeet.sources.scratch import materialize_measuring, temporary_scratch
+from deckmeet.streaming.runner import start_batches, start_polling
 
-_COSTS = RunningTotals(
-    {"dataset": "string", "min_size": "int", "combiner": "string", "job_name": "string"},
-    dict.fromkeys(("jobs", "without_cpu", "cpu_ms", "shuffle_bytes", "max_total_ms"), "bigint"),
-)
+_TABLES = {
+    "totals": "dataset string, min_size int, combiner string, job_name string, "
+    "jobs bigint, without_cpu bigint, cpu_ms bigint, shuffle_bytes bigint, max_total_ms bigint",
+    "counted": "file string",
+}
 
 
 def start_cost_totals(logs: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep cost totals per run setting and job as whole logs arrive."""
-    return _COSTS.start(job_costs(extract_job_metrics(logs)), folder, every)
+    """Keep cost totals per run setting and job as whole logs arrive in a stream."""
+    return start_batches(logs, folder, _add_logs, every)
+
+
+def watch_log_folder(spark: SparkSession, log_folder: str, folder: str, every: str | None = None) -> StreamingQuery:
+    """Keep the same totals as ``.log`` files arrive in a folder. A log must be complete when it appears there.
+
+    Spark's file stream would pass over hidden names, so each trigger joins the folder's listing with the names
+    counted so far. Names and totals are stored in one batch, and so no crash can count a log twice or lose it.
+    A trigger that finds no new log stores nothing.
+    """
+    require(spark, log_folder, "log folder")
+    batches = Batches(spark, folder)
+
+    def count_new_logs() -> None:
+        counted, number = _latest(batches, "counted"), batches.next_number()
+        with temporary_scratch(spark):
+            unseen = list_logs(spark, log_folder).join(counted, "file", "anti")
+            new, found = materialize_measuring(unseen, "count(*) AS logs")
+            if found.logs:
+                with batches.writing(number):
+                    _add_logs(batches, number, read_listed_logs(new, log_folder))
+                    _replace(batches, number, "counted", counted.union(new))
+
+    return start_polling(spark, folder, count_new_logs, every)
 
 
 def cost_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The totals over all logs so far."""
-    return _COSTS.read(spark, folder)
+    return _latest(Batches(spark, folder), "totals")
+
+
+def _add_logs(batches: Batches, number: int, logs: DataFrame) -> None:
+    _replace(batches, number, "totals", merge_costs(job_costs(extract_job_metrics(logs)), _latest(batches, "totals")))
+
+
+def _latest(batches: Batches, table: str) -> DataFrame:
+    return batches.read(table, _TABLES[table], batches.finished()[-1:])
+
+
+def _replace(batches: Batches, number: int, table: str, rows: DataFrame) -> None:
+    batches.write(number, table, rows)
+    batches.supersede(number, [(number - 1, table)])

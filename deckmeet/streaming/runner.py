@@ -4,7 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from deckmeet.functions import exprs
 from deckmeet.schemas import ddl
@@ -39,12 +39,22 @@ def start_batches(
             write_batch(batches, number, rows)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_once)
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # The number of state partitions is fixed for good at the first start, and is never adapted to the data.
     # Looking up a micro-batch's files would by default take one task per file.
     task_counts = dict.fromkeys((SHUFFLE_PARTITIONS, _LISTING_TASKS), str(task_count(spark)))
     with temporary_settings(spark, _STATE_SETTINGS | task_counts):
-        return writer.start(checkpointLocation=f"{folder}/_checkpoint")
+        return _start(writer, folder, every)
+
+
+def start_polling(spark: SparkSession, folder: str, poll: Callable[[], object], every: str | None) -> StreamingQuery:
+    """Call ``poll`` at each trigger of a stream that only keeps time; without ``every``, once."""
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return _start(ticks.writeStream.foreachBatch(lambda tick, number: poll()), folder, every)
+
+
+def _start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start(checkpointLocation=f"{folder}/_checkpoint")
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,6 @@
 """Streams end with the batch answer although rows come in any order and the job crashes on the way."""
 
+import time
 from collections.abc import Callable
 from pathlib import Path
 from typing import NamedTuple
@@ -13,7 +14,6 @@ from deckmeet.plans.statements import statement
 from deckmeet.sources.batches import Batches
 from deckmeet.sources.graph_files import graph_from_lines
 from deckmeet.sources.lines import stream_lines
-from deckmeet.sources.log_files import stream_logs
 from deckmeet.sources.tables import read_table, stream_table
 from deckmeet.streaming import feed, logs, matches
 from deckmeet.streaming.runner import RunningTotals
@@ -98,35 +98,47 @@ def test_running_totals_are_read_from_the_last_full_batch_on(spark, tmp_path):
     assert {Path(file).parts[-3] for file in totals.read(spark, output).inputFiles()} == {"batch=2", "batch=3"}
 
 
-def test_a_log_stream_counts_logs_of_any_name_once_across_a_restart(spark, tmp_path):
-    folder, output = tmp_path / "logs", tmp_path / "output"
+def test_a_log_stream_counts_logs_of_any_name_once_across_a_restart(spark, tmp_path, monkeypatch):
+    folder, output, write = tmp_path / "logs", tmp_path / "output", Batches.write
 
     def deliver_and_run(*names):
         for name in names:
             write_text(folder / name, [">>> Starting Job: Stats", "CPU time spent (ms)=10"])
-        logs.start_cost_totals(stream_logs(spark, str(folder), str(output / "_seen")), str(output)).awaitTermination()
+        logs.watch_log_folder(spark, str(folder), str(output)).awaitTermination()
+
+    def fail_after_the_totals(batches, number, table, rows):
+        if table != "totals":
+            raise OSError("connection lost")
+        return write(batches, number, table, rows)
 
     write_text(folder / "empty_1k_8.log", [])
     deliver_and_run("_1k_8.log", ".a_1k_8.log", "a_1k_8.txt")
     forget_commit(output, 0)
     deliver_and_run(f"{'試' * 80}_1k_8.log")
     assert rows_of(logs.cost_totals(spark, str(output)), "dataset", "jobs", "cpu_ms") == [("1k", 3, 30)]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="connection lost"):
+        patch.setattr(Batches, "write", fail_after_the_totals)
+        deliver_and_run("b_1k_8.log")
+    deliver_and_run()
+    assert rows_of(logs.cost_totals(spark, str(output)), "dataset", "jobs", "cpu_ms") == [("1k", 4, 40)]
 
 
 def test_a_running_log_stream_finds_logs_that_arrive_after_its_start(spark, tmp_path):
     folder, output = tmp_path / "logs", str(tmp_path / "output")
     folder.mkdir()
-    running = logs.start_cost_totals(stream_logs(spark, str(folder), f"{output}/_seen"), output, every="1 second")
+    running = logs.watch_log_folder(spark, str(folder), output, every="200 milliseconds")
     try:
         for name in ("a_1k_8.log", ".b_1k_8.log"):
             write_text(tmp_path / name, [">>> Starting Job: Stats", "CPU time spent (ms)=10"])
             (folder / name).hardlink_to(tmp_path / name)
-            # The first wait can end on a look at the folder that began before the log arrived.
-            running.processAllAvailable()
-            running.processAllAvailable()
+            # The next trigger to end may have looked at the folder before the log arrived.
+            triggers, deadline = len(running.recentProgress) + 2, time.monotonic() + 120
+            while len(running.recentProgress) < triggers and time.monotonic() < deadline:
+                running.awaitTermination(0.1)
     finally:
         running.stop()
     assert rows_of(logs.cost_totals(spark, output), "dataset", "jobs", "cpu_ms") == [("1k", 2, 20)]
+    assert Batches(spark, output).finished() == [0, 1]
 
 
 def test_a_late_match_joins_two_sittings_across_midnight(spark, tmp_path):
