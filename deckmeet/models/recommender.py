@@ -1,21 +1,20 @@
 """Recommending decks by what similar players use, with similarity measured in a low-rank model of tastes."""
 
-import numpy as np
-import pandas as pd
+import logging
+
 from pyspark.sql import DataFrame
 
 from deckmeet.functions import exprs, sums
 from deckmeet.models.factors import factorize
+from deckmeet.models.inner_products import BLOCK_ROWS, best_products
 from deckmeet.operators.deck_counts import count_decks
-from deckmeet.operators.frames import spread, top_per_group
 from deckmeet.operators.matches import deck_matches
 from deckmeet.operators.report import MIN_COUNT
-from deckmeet.sources.scratch import materialize, materialize_measuring
+from deckmeet.sources.scratch import materialize
 
-FACTORS = 12
-BLOCK_ROWS = 4000
+log = logging.getLogger(__name__)
 
-_KEYS = {"player": "utag", "deck": "deck"}
+FACTORS = 12
 
 
 def recommend(
@@ -24,7 +23,7 @@ def recommend(
     """For every player, the popular decks they have not played, best ``score`` first.
 
     Every seat is evidence of liking its deck, rare decks included, and a won seat counts twice. Any deck that fills
-    ten seats can be recommended. Each task scores one block of players against one block of decks.
+    ten seats can be recommended. The ranking is exact, though most pairs of player and deck are never scored.
     """
     usage = materialize(count_decks(deck_matches(archive, "utag"), by=["utag"]))
     ratings = usage.where("utag IS NOT NULL").selectExpr("utag", "deck", "log1p(seats + wins) AS value")
@@ -36,45 +35,14 @@ def recommend(
     # A deck's vector adds up the tastes of its players, so its score is high where similar players use it.
     appeal = ", ".join(f"coalesce(sum(value * vector[{axis}]), 0)" for axis in range(factors))
     popular = usage.groupBy("deck").agg(*sums("seats")).where(f"seats >= {MIN_COUNT}")
-    decks, listed = materialize_measuring(
+    decks = materialize(
         ratings.join(tastes, "utag")
         .unionByName(popular, allowMissingColumns=True)
         .groupBy("deck")
         .agg(*exprs(f"array({appeal}) AS vector", "count(seats) > 0 AS is_popular"))
-        .where("is_popular"),
-        "count(*) AS decks",
+        .where("is_popular")
     )
-    blocks = {"player": tastes.count() // block_rows + 1, "deck": listed.decks // block_rows + 1}
-    best = top_per_group(_best_per_block(tastes, decks, ratings, blocks, places), ["utag"], "score DESC, deck", places)
-    return best.select("utag", "position", "deck", "score")
-
-
-def _best_per_block(
-    tastes: DataFrame, decks: DataFrame, ratings: DataFrame, blocks: dict[str, int], places: int
-) -> DataFrame:
-    """Each player's best untried decks in every block of decks."""
-    cell = ["player_block", "deck_block"]
-    own_player, own_deck = (f"int(pmod(hash({key}), {blocks[side]})) AS {side}_block" for side, key in _KEYS.items())
-    every_player, every_deck = (f"explode(sequence(0, {blocks[side] - 1})) AS {side}_block" for side in _KEYS)
-    tried = ratings.join(decks, "deck", "left_semi").groupBy(*exprs("utag", own_deck))
-    tried = tried.agg(*exprs("collect_list(deck) AS tried"))
-    asking = tastes.selectExpr("*", own_player, every_deck).join(tried, ["utag", "deck_block"], "left")
-    offered = decks.selectExpr("deck", "vector", own_deck, every_player)
-
-    def score_cell(players: pd.DataFrame, options: pd.DataFrame) -> pd.DataFrame:
-        if players.empty or options.empty:
-            return pd.DataFrame()
-        options = options.set_index("deck").sort_index()
-        scores = np.stack(players.vector) @ np.stack(options.vector).T
-        played = players.tried.explode().dropna()
-        scores[played.index, options.index.get_indexer(played)] = -np.inf
-        picks = []
-        for _ in range(places):
-            best = players.index, scores.argmax(axis=1)
-            picks.append(pd.DataFrame({"utag": players.utag, "deck": options.index[best[1]], "score": scores[best]}))
-            scores[best] = -np.inf
-        picks = pd.concat(picks)
-        return picks[np.isfinite(picks.score)]
-
-    cells = spread(asking, *cell).groupBy(*cell).cogroup(spread(offered, *cell).groupBy(*cell))
-    return cells.applyInPandas(score_cell, "utag string, deck string, score double")
+    roles = {"utag": "asker", "deck": "offer"}
+    ranking = best_products(*(own.withColumnsRenamed(roles) for own in (tastes, decks, ratings)), places, block_rows)
+    log.info("scored %.1f%% of all pairs of a player and a popular deck", 100 * ranking.scored_share)
+    return ranking.best.toDF("utag", "position", "deck", "score")

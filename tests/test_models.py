@@ -10,6 +10,7 @@ from deckmeet.models.accounts import score_accounts
 from deckmeet.models.completion import complete_later_decks, suggest_cards
 from deckmeet.models.embeddings import card_vectors
 from deckmeet.models.job_cpu import cross_validate_cpu
+from deckmeet.models.inner_products import best_products
 from deckmeet.models.recommender import recommend
 from deckmeet.models.rigging import detect_deck_aware_pairing
 from deckmeet.models.winner import predict_winners
@@ -115,6 +116,27 @@ def test_any_of_thousands_of_popular_decks_can_be_recommended(spark):
     assert rows_of(best, "utag", "deck") == [("#0", decks[0]), ("#2099", decks[2099])]
 
 
+@pytest.mark.parametrize("block_rows", [50, 4000])
+def test_norm_bounds_skip_most_pairs_and_change_no_ranking(spark, block_rows):
+    draw = np.random.default_rng(5)
+    offers = np.round(draw.normal(size=(600, 4)) * 4000 / np.arange(5, 605)[:, None])
+    offers = {f"{number:03}": own for number, own in zip(draw.permutation(620), [*offers, *offers[:20]])}
+    askers = {f"#{number}": np.round(draw.normal(size=4) * 9) for number in range(80)} | {"#zero": np.zeros(4)}
+    excluded = {(asker, offer) for asker in askers for offer in offers if draw.random() < 0.1}
+    excluded |= {(asker, offer) for at, asker in enumerate(["#0", "#1", "#2"]) for offer in sorted(offers)[at:]}
+    expected = []
+    for asker, vector in askers.items():
+        ranked = sorted((-vector @ own, offer) for offer, own in offers.items() if (asker, offer) not in excluded)
+        expected += [(asker, place, offer, -score) for place, (score, offer) in enumerate(ranked[:3], start=1)]
+    tables = (
+        frame(spark, f"{key} string, vector array<double>", [(name, own.tolist()) for name, own in vectors.items()])
+        for key, vectors in (("asker", askers), ("offer", offers))
+    )
+    ranking = best_products(*tables, frame(spark, "asker string, offer string", excluded), 3, block_rows)
+    assert rows_of(ranking.best) == sorted(expected)
+    assert 0 < ranking.scored_share < 0.15
+
+
 def test_rare_decks_tell_a_players_taste_too(spark):
     rare = ["e0" * 8, "f0" * 8]
     rows = [match(DECKS[n % 2], DECKS[n % 2], tags=(f"#{n}", None)) for n in range(20)]
