@@ -12,6 +12,8 @@ import xxhash
 # Text that a task expands into per-word arrays at once, which then take about thirty times as much memory.
 SLICE_BYTES = 4 << 20
 
+_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 
 class Words(NamedTuple):
     """All words of some texts in order: each one's index in the ``vocabulary`` and the row it stands in."""
@@ -36,6 +38,15 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
 
 
+def mix(*parts: np.ndarray) -> np.ndarray:
+    """One hash of several unsigned numbers, good in its high bits."""
+    mixed = np.full(len(parts[0]), len(parts), np.uint64)
+    for part in parts:
+        mixed += part
+        mixed *= _ODD_MULTIPLIER
+    return mixed
+
+
 def slices(costs: np.ndarray, budget: int) -> Iterator[slice]:
     """Cut items into consecutive slices that exceed the budget by at most their last item."""
     starts = run_starts((np.cumsum(costs) - costs) // budget)

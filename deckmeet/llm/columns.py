@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deckmeet.functions import let
+
 # The words of ``text``, between ASCII white space. Splitting at one character is much faster than matching each word.
 WORDS = r"array_remove(split(regexp_replace(coalesce(text, ''), r'[\t-\r]', ' '), ' '), '')"
 
@@ -16,13 +18,38 @@ def literal(text: str) -> str:
 
 
 def running_sums(numbers: str) -> str:
-    """The sum of each element of a ``bigint`` array and all before it.
+    """The sum of each element of a ``bigint`` array and all before it."""
+    return _running(numbers, "own + nvl({}, 0)")
+
+
+def uncovered(spans: str, end: str) -> str:
+    """The gaps before, between and after some spans, each as ``start`` and ``stop``; the last one stops at ``end``.
 
-    The distance between summed elements doubles in each step. A fold that appends would take quadratic time.
+    There must be a span. Spans may come in any order, and those that overlap or touch leave no gap between them.
     """
+    reaches = let("stops", "ordered.stop", _running("stops", "greatest(own, {})"))
+    gap = "if(start < stop OR start IS NULL OR stop IS NULL, named_struct('start', nvl(start, 0), 'stop', {}), NULL)"
+    gaps = f"""zip_with(
+        array_prepend({reaches}, NULL), ordered.start, (start, stop) -> {gap.format(f"nvl(stop, {end})")})"""
+    return let("ordered", f"sort_array({spans})", f"array_compact({gaps})")
+
+
+def between(array: str, start: str, stop: str) -> str:
+    """The elements from index ``start`` up to ``stop``. Inside a lambda, ``slice`` would copy the whole array first."""
+    return f"if({start} < {stop}, transform(sequence(int({start}), int({stop}) - 1), index -> {array}[index]), array())"
+
+
+def without_words(text: str, spans: str) -> str:
+    """A text less the words in some spans (``start``, ``stop``), each with the white space after it."""
+    kept = f"transform({uncovered(spans, 'size(words)')}, gap -> {between('words', 'gap.start', 'gap.stop')})"
+    return let("words", rf"regexp_extract_all({text}, r'\G\s*+\S++\s*+', 0)", f"array_join(flatten({kept}), '')")
+
+
+def _running(numbers: str, combined: str) -> str:
+    """The distance between combined elements doubles in each step. A fold that appends would take quadratic time."""
     return f"""aggregate(
         sequence(0, int(log2(greatest(size({numbers}), 1)))), {numbers},
-        (sums, step) -> transform(sums, (own, at) -> own + coalesce(get(sums, at - shiftleft(1, step)), 0)))"""
+        (known, step) -> transform(known, (own, at) -> {combined.format("get(known, at - shiftleft(1, step))")}))"""
 
 
 def set_aside(rows: DataFrame, *working: str) -> DataFrame:

@@ -2,13 +2,15 @@
 
 import random
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.builders import frame
+from tests.builders import arrow_table, frame
 
 _SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprstvz" for vowel in ("a", "e", "i", "o", "u", "é")]
 _SHORT_WORDS = ["the", "of", "and", "to", "in", "is"]
@@ -17,7 +19,7 @@ _SHORT_WORDS = ["the", "of", "and", "to", "in", "is"]
 CLASHING = """
 id size position words spans row_key input_0 component source target depth need hash votes share statistics gaps
 findings candidates scores domain prefix address alias allows best turns parts payload content original line key
-terms shard block
+terms shard block scan windows lane cell hints digest item slot
 """.split()
 
 
@@ -53,10 +55,15 @@ def assert_clashing_columns_kept(result: pa.Table) -> None:
     assert all(set(result[name].to_pylist()) == {name} for name in (*CLASHING, "a.b c"))
 
 
+def write_corpus_table(folder: Path, name: str, schema: str, rows: Iterable[tuple]) -> str:
+    pq.write_table(arrow_table(schema, rows), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def run_corpus_sql(table_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in ("documents", "embeddings", "pages", "benchmark", "labels", "conversations"):
-            database.read_parquet(f"{table_dir}/{name}.parquet").create_view(name)
+        for table in Path(table_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return pa.table(database.sql(sql))
 
 
