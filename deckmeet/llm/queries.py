@@ -1,7 +1,7 @@
 """Named queries that apply the corpus operators to a folder of tables.
 
-Each takes ``(spark, table_dir)`` and returns a DataFrame. Where an operator's output is bulky, the query returns
-digests of it, by which two runs can be compared.
+Most take ``(spark, table_dir)``, and some the one table that they read. Where an operator's output is bulky, the query
+returns digests of it, by which two runs can be compared.
 """
 
 import os
@@ -10,14 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deckmeet.functions import once
 from deckmeet.llm import quality, secret_scan
-from deckmeet.llm.columns import WORDS
+from deckmeet.llm.columns import WORDS, literal
 from deckmeet.llm.decontamination import find_leaks, split_items
+from deckmeet.llm.hard_negatives import mine_hard_negatives
+from deckmeet.llm.license_scan import label_licenses
 from deckmeet.llm.near_dedup import near_duplicate_groups
 from deckmeet.llm.packing import SEQUENCE_TOKENS, pack
+from deckmeet.llm.periodic_runs import collapse_runs
 from deckmeet.llm.secret_examples import starter_findings
 from deckmeet.llm.substring_dedup import remove_repeats
 from deckmeet.llm.tokenizing import token_pieces
-from deckmeet.llm.top_k import quantize, top_k
+from deckmeet.llm.top_k import top_k
+from deckmeet.llm.vectors import quantize
 from deckmeet.llm.warc import payload_digest, read_captures, write_archive
 from deckmeet.operators.frames import use_all_cores
 from deckmeet.sources.scratch import scratch_folder
@@ -25,6 +29,9 @@ from deckmeet.sources.scratch import scratch_folder
 TOKENIZER_NAME = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 
+# The notices whose exact places ``license_labels`` counts.
+BASE_PHRASES = ("under the MIT license", "Apache License, Version 2", "CC BY-NC")
+
 # What ``substring_dedup`` returns, in plain SQL for DuckDB.
 SUBSTRING_DEDUP_SQL = r"""
 WITH split AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
@@ -59,6 +66,54 @@ FROM scored
 QUALIFY rank <= 5
 """
 
+# What ``license_labels`` returns about the exact places of the ``BASE_PHRASES``.
+BASE_LICENSES_SQL = r"""
+WITH phrases(label, phrase) AS (
+    VALUES ('mit', 'under the mit license'), ('apache-2', 'apache license version 2'), ('cc-by-nc', 'cc by nc')
+),
+split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM documents
+),
+following AS (
+    SELECT doc_id, place - 1 AS place,
+        string_agg(word || ' ', '') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 3 FOLLOWING)
+            AS run
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
+),
+places AS (SELECT doc_id, place, label FROM following JOIN phrases ON starts_with(run, phrase || ' '))
+SELECT doc_id, len(words) AS n_words, count(place) AS n_base, min(place) AS first_word, max(place) AS last_word,
+    coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM split LEFT JOIN places USING (doc_id)
+GROUP BY doc_id, n_words
+"""
+
+# What ``hard_negative_triples`` returns for ``embeddings``.
+HARD_NEGATIVE_TRIPLES_SQL = """
+WITH vectors AS (
+    SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS weights
+    FROM embeddings
+    WHERE label NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+scored AS (
+    SELECT anchor.vec_id AS anchor_id, other.vec_id, anchor.label = other.label AS alike,
+        list_dot_product(anchor.weights, other.weights)::BIGINT AS score
+    FROM vectors AS anchor JOIN vectors AS other ON anchor.vec_id % 50 = 0 AND anchor.vec_id != other.vec_id
+),
+positives AS (
+    SELECT anchor_id, vec_id AS positive_id, score AS positive_score FROM scored WHERE alike
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, positive_id,
+    (row_number() OVER (PARTITION BY anchor_id, positive_id ORDER BY score DESC, vec_id))::INT AS rank,
+    vec_id AS negative_id, positive_score, score AS negative_score
+FROM positives JOIN scored USING (anchor_id)
+WHERE NOT alike AND 100 * score BETWEEN 50 * positive_score AND 95 * positive_score
+QUALIFY rank <= 3
+"""
+
 
 def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     """One Parquet table of the folder, in enough splits to keep all cores busy."""
@@ -134,3 +189,40 @@ def packed_pieces(spark: SparkSession, table_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each pair of a document and a benchmark item that it holds, with the shares of question and answer found."""
     return find_leaks(read_table(spark, table_dir, "documents"), split_items(read_table(spark, table_dir, "benchmark")))
+
+
+def license_labels(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per document, the exact places and labels of the ``BASE_PHRASES``, all labels, and the best match's score."""
+    is_base = f"own -> own.edits = 0 AND own.phrase IN ({', '.join(map(literal, BASE_PHRASES))})"
+    labelled = label_licenses(read_table(spark, table_dir, "documents").select("doc_id", "text"))
+    return labelled.selectExpr("*", f"filter(notices, {is_base}) AS base").selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "array_min(base.first_word) AS first_word",
+        "array_max(base.first_word) AS last_word",
+        "array_join(array_sort(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(licenses, ',') AS labels",
+        "nvl(array_max(notices.score), 0D) AS score",
+    )
+
+
+def hard_negative_triples(embeddings: DataFrame) -> DataFrame:
+    """For every fiftieth labelled embedding, its five positives with three hard negatives each, in steps of 1/256."""
+    vectors = quantize(embeddings, 256, "label")
+    return mine_hard_negatives(vectors.where("vec_id % 50 = 0"), vectors)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document, its number of periodic runs, the longest, and digests of all and of the words that stay."""
+    longest = "array_min(transform(runs, run -> named_struct('order', -run.length, 'run', run))).run AS longest"
+    listed = r"transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n'))"
+    collapsed = collapse_runs(docs.select("doc_id", "text")).selectExpr("*", longest)
+    return collapsed.selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "longest.*",
+        "1000 * longest.length div longest.period AS exponent_milli",
+        f"sha2(array_join({listed}, ''), 256) AS runs_sha256",
+        f"sha2(array_join({WORDS}, ' '), 256) AS collapsed_sha256",
+    )

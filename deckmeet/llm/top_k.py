@@ -1,39 +1,30 @@
 """Exact top-k search by integer inner product, with MaxScore (Turtle and Flood, 1995).
 
 Vectors are sparse: distinct ``terms`` and their integer ``weights``, which may be negative. The candidates are hashed
-into shards and the queries into blocks, both of bounded size. A task builds the inverted index of one shard, answers
-one block of queries from it, and Spark merges the shards' answers.
+into shards of bounded size, whose inverted indexes are built once and stored. A task takes a block of queries through
+many shards, each of which starts from the threshold that the earlier ones have reached. Spark merges their answers.
 """
 
+from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from deckmeet.functions import exprs
 from deckmeet.llm.arrays import flat, run_starts
-from deckmeet.operators.frames import spread, top_per_group
-from deckmeet.sources.scratch import materialize_measuring
+from deckmeet.llm.sharded_search import BLOCK_QUERIES, Arrays, store_indexes, sweep
+from deckmeet.llm.vectors import HIGHEST, LOWEST, Leaders, exact_type, one_per_id, saturated, score_limit
+from deckmeet.operators.frames import top_per_group
+from deckmeet.sources.scratch import materialize, materialize_measuring, release
 
 SHARD_POSTINGS = 1 << 20
-BLOCK_QUERIES = 512
 
 # Candidates per result that are scored in full early on, to raise the threshold before most postings are read.
 _LEADERS_PER_RESULT = 8
 
 
-def quantize(embeddings: DataFrame, scale: float) -> DataFrame:
-    """Vectors (``vec_id``, ``terms``, ``weights``) from an ``embedding``, each component x as floor(scale * x).
-
-    An embedding that is null, or holds a null or non-finite component, is left out.
-    """
-    finite = "forall(embedding, x -> x IS NOT NULL AND abs(double(x)) < double('infinity'))"
-    return embeddings.where(finite).selectExpr(
-        "vec_id",
-        "transform(embedding, (x, at) -> at) AS terms",
-        f"transform(embedding, x -> floor({float(scale)}D * double(x))) AS weights",
-    )
-
-
 def top_k(
     queries: DataFrame,
     candidates: DataFrame,
@@ -47,73 +38,78 @@ def top_k(
     Both tables have ``vec_id``, ``terms`` and ``weights``. Ties go to the smaller id, and with ``exclude_own`` a query
     does not find the candidate of its own id. Missing terms weigh 0, so vectors may be empty or differ in length.
     Rows with a null anywhere or with arrays of unequal length take no part, and of rows that share an id the greatest
-    stands for it. Weights so large that a score could leave 64 bits fail the job instead of wrapping around.
-    Other columns are ignored, and if either table is empty, so is the result.
+    stands for it. Scores saturate at 64 bits. Other columns are ignored; if either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be positive")
-    candidates, size = materialize_measuring(_one_per_id(candidates), "nvl(sum(size(terms) + 1), 0) AS postings")
-    queries, asked = materialize_measuring(_one_per_id(queries), "count(*) AS queries")
-    shards, blocks = size.postings // shard_postings + 1, asked.queries // block_queries + 1
+    candidates, size = materialize_measuring(_usable(candidates), "nvl(sum(size(terms) + 1), 0) AS postings")
+    indexes = store_indexes(candidates, "vec_id", size.postings // shard_postings + 1, _build_shard)
+    release(candidates)
+    search, schema = partial(_search_lane, k=k, exclude_own=exclude_own), "query_id bigint, vec_id bigint, score bigint"
+    hits = sweep(materialize(_usable(queries)), "vec_id", indexes, search, schema, block_queries)
+    ranked = top_per_group(hits, ["query_id"], "score DESC, vec_id", k)
+    return ranked.selectExpr("query_id", "position AS rank", "vec_id", "score")
 
-    def dealt(vectors: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
-        cells = f"int(pmod(xxhash64(vec_id), {parts})) AS {own}", f"explode(sequence(0, {copies - 1})) AS {other}"
-        return spread(vectors.selectExpr("*", *cells), "shard", "block")
 
-    cells = dealt(queries, "block", blocks, "shard", shards).groupBy("shard", "block")
-    cells = cells.cogroup(dealt(candidates, "shard", shards, "block", blocks).groupBy("shard", "block"))
+class Postings(NamedTuple):
+    """Entries of ``rows`` and ``weights`` by term and row, and where those of each distinct term start."""
 
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_shard(block, shard, k, exclude_own)
+    terms: np.ndarray
+    starts: np.ndarray
+    rows: np.ndarray
+    weights: np.ndarray
 
-    hits = cells.applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
-    ranked = top_per_group(hits, ["query_id"], "score DESC, vec_id", k)
-    return ranked.selectExpr("query_id", "position AS rank", "vec_id", "score")
+
+def invert(terms: np.ndarray, weights: np.ndarray, lengths: np.ndarray) -> Postings:
+    """The postings of vectors that are given one after the other."""
+    posted = np.argsort(terms, kind="stable")
+    starts = run_starts(terms[posted])
+    return Postings(terms[posted[starts]], starts, np.repeat(np.arange(len(lengths)), lengths)[posted], weights[posted])
 
 
 class ShardIndex:
-    """The postings of one shard by term and row, with each term's extreme weights. It counts the postings it reads."""
+    """The postings of a shard of ``size`` rows, with each term's extreme weights. It counts the postings it reads."""
 
-    def __init__(self, terms: np.ndarray, weights: np.ndarray, lengths: np.ndarray) -> None:
-        posted = np.argsort(terms, kind="stable")
-        starts = run_starts(terms[posted])
-        self._size, self._terms, self._starts = len(lengths), terms[posted[starts]], np.r_[starts, len(posted)]
-        self._rows, self._weights = np.repeat(np.arange(self._size), lengths)[posted], weights[posted]
+    def __init__(self, size: int, postings: Postings) -> None:
+        self._terms, starts, self._rows, self._weights = postings
+        self._size, self._starts = size, np.r_[starts, len(self._rows)]
         self._cells = np.repeat(np.arange(len(starts)), np.diff(self._starts)) * self._size + self._rows
         self._highest = np.maximum.reduceat(self._weights, starts).clip(min=0)
         self._lowest = np.minimum.reduceat(self._weights, starts).clip(max=0)
         self.postings_read = 0
 
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The best ``k`` of the ascending ``rows`` for one query, and their scores."""
+    def search(
+        self, terms: np.ndarray, weights: np.ndarray, k: int, rows: np.ndarray, floor: int = LOWEST
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The best ``k`` of the ascending ``rows`` that score at least ``floor`` for one query, and their scores."""
         terms, weights, bounds = self._by_bound(terms, weights)
         remaining = np.cumsum(bounds[::-1])[::-1]
-        scores = np.zeros(self._size, np.int64)
+        scores = np.zeros(self._size, weights.dtype)
 
         # The strongest terms are read first, and the full scores of the leaders after them give a threshold.
-        opening = np.count_nonzero(remaining > bounds.sum() // 2)
+        opening = np.count_nonzero((remaining > bounds.sum() // 2) & (remaining >= floor))
         self._traverse(terms[:opening], weights[:opening], scores)
         leaders = rows[_largest(scores[rows], _LEADERS_PER_RESULT * k)]
-        known = scores[leaders] + self._probe(terms[opening:], weights[opening:], leaders)
-        threshold = known[_largest(known, k)].min(initial=np.iinfo(np.int64).max)
+        known = saturated(scores[leaders] + self._probe(terms[opening:], weights[opening:], leaders))
+        threshold = max(floor, int(known[_largest(known, k)].min(initial=HIGHEST)))
 
         # A row that only has terms whose bounds add up to less than the threshold cannot reach it.
         essential = max(opening, np.count_nonzero(remaining >= threshold))
         self._traverse(terms[opening:essential], weights[opening:essential], scores)
         for at in range(essential, len(terms)):
-            rows = rows[scores[rows] >= threshold - remaining[at]]
+            rows = rows[saturated(scores[rows] + remaining[at]) >= threshold]
             scores[rows] += self._probe(terms[at : at + 1], weights[at : at + 1], rows)
 
+        scores = saturated(scores)
         rows = rows[scores[rows] >= threshold]
-        best = rows[np.argsort(-scores[rows], kind="stable")[:k]]
+        best = rows[np.argsort(~scores[rows], kind="stable")[:k]]
         return best, scores[best]
 
     def _by_bound(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The query's terms that the shard has, as numbers, by falling bound on what they can add to a score."""
         _, numbers, own = np.intersect1d(self._terms, terms, assume_unique=True, return_indices=True)
-        weights, highest, lowest = weights[own], self._highest[numbers], self._lowest[numbers]
-        if (np.abs(weights * 1.0) * np.maximum(highest, -1.0 * lowest)).sum() >= 2.0**62:
-            raise OverflowError("scores may not fit 64 bits; use smaller weights")
+        highest, lowest = self._highest[numbers], self._lowest[numbers]
+        weights = weights[own].astype(exact_type(score_limit(weights[own], lowest, highest)))
         bounds = np.maximum(weights * highest, weights * lowest)
         order = np.argsort(-bounds)
         return numbers[order], weights[order], bounds[order]
@@ -121,7 +117,7 @@ class ShardIndex:
     def _traverse(self, terms: np.ndarray, weights: np.ndarray, scores: np.ndarray) -> None:
         for start, stop, weight in zip(self._starts[terms], self._starts[terms + 1], weights):
             rows = slice(None) if stop - start == self._size else self._rows[start:stop]
-            scores[rows] += weight * self._weights[start:stop]
+            scores[rows] += weight * self._weights[start:stop].astype(scores.dtype, copy=False)
             self.postings_read += stop - start
 
     def _probe(self, terms: np.ndarray, weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -137,23 +133,28 @@ class ShardIndex:
         return (weights[:, None] * posted).sum(axis=0)
 
 
-def _one_per_id(vectors: DataFrame) -> DataFrame:
+def _usable(vectors: DataFrame) -> DataFrame:
     whole = "size(terms) = size(weights) AND size(array_compact(concat(terms, weights))) = 2 * size(terms)"
     typed = vectors.selectExpr("bigint(vec_id)", *(f"cast({name} AS array<bigint>)" for name in ("terms", "weights")))
-    greatest = typed.where(f"vec_id IS NOT NULL AND {whole}").groupBy("vec_id")
-    return greatest.agg(*exprs("max(struct(terms, weights)) AS vector")).select("vec_id", "vector.*")
+    return one_per_id(typed.where(whole))
 
 
-def _search_shard(block: pa.Table, shard: pa.Table, k: int, exclude_own: bool) -> pa.Table:
+def _build_shard(shard: pa.Table) -> Arrays:
     shard = shard.sort_by("vec_id")
-    ids = shard["vec_id"].to_numpy()
-    index = ShardIndex(flat(shard["terms"].combine_chunks())[0], *flat(shard["weights"].combine_chunks()))
-    hits = [np.empty((3, 0), np.int64)]
-    for query_id, terms, weights in zip(block["vec_id"].to_pylist(), block["terms"], block["weights"]):
-        others = np.flatnonzero(ids != query_id) if exclude_own else np.arange(len(ids))
-        rows, scores = index.search(terms.values.to_numpy(), weights.values.to_numpy(), k, others)
-        hits.append(np.stack([np.full(len(rows), query_id), ids[rows], scores]))
-    return pa.table(list(np.hstack(hits)), names=["query_id", "vec_id", "score"])
+    postings = invert(flat(shard["terms"].combine_chunks())[0], *flat(shard["weights"].combine_chunks()))
+    return [shard["vec_id"].to_numpy(), *postings]
+
+
+def _search_lane(block: pa.Table, shards: Iterator[Arrays], k: int, exclude_own: bool) -> pa.Table:
+    leaders = {query_id: Leaders(k) for query_id in block["vec_id"].to_pylist()}
+    for ids, *postings in shards:
+        index = ShardIndex(len(ids), Postings(*postings))
+        for (query_id, best), terms, weights in zip(leaders.items(), block["terms"], block["weights"]):
+            others = np.flatnonzero(ids != query_id) if exclude_own else np.arange(len(ids))
+            rows, scores = index.search(terms.values.to_numpy(), weights.values.to_numpy(), k, others, best.bar)
+            best.offer(ids[rows], scores)
+    hits = (np.stack([np.full(len(best.ids), query_id), best.ids, best.scores]) for query_id, best in leaders.items())
+    return pa.table(list(np.hstack(list(hits))), names=["query_id", "vec_id", "score"])
 
 
 def _largest(values: np.ndarray, count: int) -> np.ndarray:

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from deckmeet.llm import queries
-from deckmeet.llm.top_k import ShardIndex, quantize, top_k
+from deckmeet.llm.top_k import ShardIndex, invert, top_k
+from deckmeet.llm.vectors import HIGHEST, LOWEST, quantize
 from tests.builders import frame
 from tests.llm.corpus import run_corpus_sql, with_clashing_columns
 from tests.support import rows_of
@@ -16,7 +17,7 @@ EMBEDDINGS = "vec_id bigint, embedding array<float>"
 
 
 def index_of(matrix):
-    return ShardIndex(np.nonzero(matrix)[1], matrix[matrix != 0], np.count_nonzero(matrix, axis=1))
+    return ShardIndex(len(matrix), invert(np.nonzero(matrix)[1], matrix[matrix != 0], np.count_nonzero(matrix, axis=1)))
 
 
 @pytest.mark.parametrize("lowest, highest, filled", [(1, 9, 1), (-9, 9, 1), (-1, 1, 0.5), (0, 50, 0.1), (-5, 0, 0.2)])
@@ -30,6 +31,9 @@ def test_a_shard_search_equals_scoring_every_row(lowest, highest, filled):
         expected = sorted(rows, key=lambda row: (-scores[row], row))[:k]
         found, own_scores = index.search(np.arange(20), query, k, rows)
         assert found.tolist() == expected and own_scores.tolist() == scores[expected].tolist()
+        floor = scores[draw.choice(expected)] + draw.integers(2)
+        above_floor, _ = index.search(np.arange(20), query, k, rows, floor)
+        assert above_floor.tolist() == [row for row in expected if scores[row] >= floor]
 
 
 def test_most_postings_of_weak_terms_are_never_read():
@@ -41,9 +45,19 @@ def test_most_postings_of_weak_terms_are_never_read():
     assert index.postings_read < np.count_nonzero(matrix) / 20
 
 
-def test_scores_beyond_64_bits_are_refused():
-    with pytest.raises(OverflowError):
-        index_of(np.array([[2**40]])).search(np.array([0]), np.array([2**40]), 1, np.array([0]))
+def test_a_threshold_from_earlier_shards_saves_postings():
+    matrix = np.random.default_rng(4).integers(1, 100, (5000, 8))
+    fresh, informed = index_of(matrix), index_of(matrix)
+    for index, floor in ((fresh, LOWEST), (informed, 780)):
+        index.search(np.arange(8), np.ones(8, np.int64), 5, np.arange(5000), floor)
+    assert informed.postings_read < fresh.postings_read / 2
+
+
+def test_scores_beyond_64_bits_saturate_and_all_others_stay_exact(spark):
+    rows = [[2.0, 2.0], [1e30, 0.0], [2.0**62, 2.0**62], [-1e30, 0.0], [2.0**62, -(2.0**62)], [2.0**60, 1.0], [1.0]]
+    vectors = quantize(frame(spark, EMBEDDINGS, enumerate(rows)), 1)
+    ranked = [(1, HIGHEST), (2, HIGHEST), (5, 2**61 + 2), (6, 2), (4, 0), (3, LOWEST)]
+    assert [row[2:] for row in rows_of(top_k(vectors.where("vec_id = 0"), vectors, 9))] == ranked
 
 
 @pytest.mark.usefixtures("like_a_cluster")
