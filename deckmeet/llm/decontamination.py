@@ -1,223 +1,238 @@
 """Finding test items of benchmarks in training documents.
 
-The items are held in a BM25 index whose terms are word trigrams. Every document is cut into overlapping passages,
-each passage is a block-max WAND query for all items above a threshold, and each item retrieved is verified: the
-words of its question and answer that lie in a run of five shared with the passage are counted.
+Every document is cut into overlapping passages, and each passage is a block-max WAND query for all items above a
+threshold in the BM25 index of ``item_index``. The corpus is read once, however many items there are:
 
-An item's weights are scaled by the least score of a passage that could pass this verification. The threshold is
-then 1 for every item, and retrieval loses nothing that comparing all passages with all items would find.
+1. WAND ends at once if the bounds of all query terms together stay below the threshold. That step is taken where the
+   corpus is read, with a broadcast sketch of the bounds, and most documents go no further.
+2. The others are *suspects*. Their copies merge, and a join with the term directory names the shards they could reach.
+3. Each goes to those shards, where its passages are searched and the overlap with every item retrieved is verified.
 """
 
-import re
-from collections.abc import Callable, Iterator
-from functools import reduce
-from itertools import repeat
-from math import ceil
+import logging
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Row
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from deckmeet.functions import once
-from deckmeet.llm.arrays import run_starts
-from deckmeet.llm.block_max_wand import InvertedIndex, build_index, search, term_numbers
+from deckmeet.functions import exprs, once
+from deckmeet.functions.text import digest
+from deckmeet.llm.arrays import nested, text_slices
+from deckmeet.llm.block_max_wand import search, term_numbers
 from deckmeet.llm.columns import put_back, set_aside
-from deckmeet.sources.scratch import materialize, materialize_measuring, release
-
-MIN_WORDS = 13
-MIN_SHARE = 0.8
-INDEX_BYTES = 8 << 20
-
-RUN_WORDS = 5
-PASSAGE_WORDS = 128
-
-_TERM_WORDS = 3
-_STRIDE = PASSAGE_WORDS // 2
-_BM25_K1, _BM25_B = 1.2, 0.75
-_THRESHOLD = 1 - 1e-9
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-
-# Scripts without spaces (kana and Han) count one word per character.
-_UNSPACED = "\u3040-\u30ff\u3400-\u9fff"
-_WORD = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
-_LEAK = {"item_id": "bigint", "score": "double", "question_overlap": "double", "answer_overlap": "double"}
+from deckmeet.llm.item_index import (
+    RUN_WORDS,
+    STRIDE_WORDS,
+    Item,
+    ItemShard,
+    hashed_words,
+    index_items,
+    run_terms,
+    term_directory,
+    text_terms,
+    with_words,
+)
+from deckmeet.llm.sharded_search import Indexes
+from deckmeet.llm.term_sketch import SKETCH_BYTES, build_sketch, upper_bounds
+from deckmeet.sources.scratch import materialize, materialize_measuring
+
+log = logging.getLogger(__name__)
+
+SHARD_WORDS = 1 << 18
+
+# Sums of weights are compared with this much allowance for rounding, so that a tie always passes.
+_SLACK = 1 - 1e-9
+_SLICE_BYTES = 2 << 20
+_FIGURES = ("score", "question_overlap", "answer_overlap")
+_LEAK = pa.schema({"digest": pa.binary(), "item": pa.int64()} | dict.fromkeys(_FIGURES, pa.float64()))
+
+
+class LeakRule(NamedTuple):
+    """When an item has leaked into a document. Case and punctuation are ignored, and words are weighed by rarity.
+
+    First, one passage must share ``min_words`` of the item's weight in runs of five words or more; of a lighter item,
+    ``min_share`` of its heaviest 64 words. Second, the whole document must hold ``min_question`` of the question's
+    weight, or ``min_answer`` of the answer's. An answer too short for a run counts where it stands whole in such a
+    passage, but cannot stand in for the question.
+    """
 
+    min_words: int = 13
+    min_share: float = 0.8
+    min_question: float = 0.5
+    min_answer: float = 0.8
 
-class _Items(NamedTuple):
-    """Test items as word numbers from 1, and the arrays of their ``InvertedIndex``."""
 
-    ids: list[int | None]
-    vocabulary: dict[str, int]
-    questions: list[list[int]]
-    answers: list[list[int]]
-    needed: list[int]
-    index: tuple[np.ndarray, ...]
+DEFAULT_RULE = LeakRule()
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
-    """Split items that come as one ``text``: of several sentences, the last is the ``answer`` to the ``question``."""
+    """Split items that come as one ``text``: of several sentences, the last is the ``answer`` to the ``question``.
+
+    Any other text, empty ones too, is all question, and a null text gives two nulls. Each row gives one row with its
+    ``item_id``, however long or often repeated. Other columns are ignored, and an empty table stays empty.
+    """
     question = r"regexp_extract(text, r'(?s)^(.*[.?!]\s)\s*\S', 1)"
     asked = benchmark.selectExpr("item_id", "text", once(f"coalesce(nullif({question}, ''), text) AS question"))
     return asked.selectExpr("item_id", "question", "substring(text, length(question) + 1) AS answer")
 
 
-def find_leaks(
-    docs: DataFrame,
-    items: DataFrame,
-    min_words: int = MIN_WORDS,
-    min_share: float = MIN_SHARE,
-    index_bytes: int = INDEX_BYTES,
-) -> DataFrame:
-    """One row for each document and each item (``item_id``, ``question``, ``answer``) that has leaked into it.
-
-    An item has leaked if one passage shares ``min_words`` of its words, or ``min_share`` of a shorter item's, in runs
-    of five or more; case and punctuation are ignored. An answer below five words counts wherever it stands whole
-    beside such a run. Returns ``doc_id``, ``item_id``, the best scaled BM25 ``score``, and the shared shares
-    ``question_overlap`` and ``answer_overlap``, which are null for an empty part.
-
-    Null texts are empty, and long ones are searched whole. Items below five words match nothing, as they cannot be
-    told from chance. Repeated items count once; each row of ``docs`` is judged alone, whatever its id. Other columns
-    are ignored, and if either table is empty, nothing has leaked.
+class Suite:
+    """Test items (``item_id``, ``question``, ``answer``), indexed for any number of searches.
 
-    The corpus is never shuffled. Items are broadcast in shards of about ``index_bytes`` of text, one scan per shard.
+    Null parts are empty, and other columns are ignored. Items with the same words weigh as one, and each of their ids
+    is reported once. An item below five words cannot be told from chance: ``unchecked`` lists the ``item_id`` and the
+    number of ``words`` of each, and a warning is logged. The sizes of shards and sketch change no result.
     """
-    scans = _shard_scans(items, min_words, min_share, index_bytes)
-    return reduce(DataFrame.union, (docs.select("doc_id", F.inline(scan("text"))) for scan in scans))
-
-
-def decontaminate(
-    docs: DataFrame,
-    items: DataFrame,
-    min_words: int = MIN_WORDS,
-    min_share: float = MIN_SHARE,
-    index_bytes: int = INDEX_BYTES,
-) -> DataFrame:
-    """The rows of ``docs``, unchanged, in which ``find_leaks`` finds nothing."""
-    *scans, last_scan = _shard_scans(items, min_words, min_share, index_bytes)
-    clean = set_aside(docs, "text")
-    for scan in scans:
-        clean, before = materialize(clean.where(F.size(scan("text")) == 0)), clean
-        release(before)
-    return put_back(clean.where(F.size(last_scan("text")) == 0), docs)
-
-
-def _shard_scans(items: DataFrame, min_words: int, min_share: float, index_bytes: int) -> list[Callable[[str], Column]]:
-    """For each shard of the items, a function from a text column to the array of its leaks."""
-    distinct = items.selectExpr("bigint(item_id)", "nvl(question, '') question", "nvl(answer, '') answer").distinct()
-    stored, measured = materialize_measuring(distinct, "sum(octet_length(question) + octet_length(answer) + 8) AS size")
-    shards = (measured.size or 0) // index_bytes + 1
-    shard = f"pmod(xxhash64(item_id, question, answer), {shards})"
-    indexes = (_index_items(stored.where(f"{shard} = {at}").collect(), min_words, min_share) for at in range(shards))
-    return [_scan(items.sparkSession.sparkContext.broadcast(tuple(index))) for index in indexes]
-
-
-def _scan(shared: Broadcast) -> Callable[[str], Column]:
-    leak = pa.struct({name: pa.int64() if kind == "bigint" else pa.float64() for name, kind in _LEAK.items()})
-
-    @F.arrow_udf(f"array<struct<{', '.join(map(' '.join, _LEAK.items()))}>>")
-    def leaks(texts: pa.Array) -> pa.Array:
-        items = _Items(*shared.value)
-        index = InvertedIndex(*items.index)
-        return pa.array([_leaks(text.as_py() or "", items, index) for text in texts], pa.list_(leak))
-
-    return leaks
-
-
-def _index_items(rows: list[Row], min_words: int, min_share: float) -> _Items:
-    vocabulary: dict[str, int] = {}
-
-    def numbered(text: str) -> list[int]:
-        return [vocabulary.setdefault(word, len(vocabulary) + 1) for word in _WORD.findall(text.casefold())]
-
-    questions, answers = [numbered(row.question) for row in rows], [numbered(row.answer) for row in rows]
-    wholes = [question + answer for question, answer in zip(questions, answers)]
-    needed = [min(min_words, ceil(min_share * len(whole))) for whole in wholes]
-    short_answers = (len(answer) if len(answer) < RUN_WORDS else 0 for answer in answers)
-    in_runs = [max(RUN_WORDS, words - short) for words, short in zip(needed, short_answers)]
-    least_terms = -(-np.array(in_runs, np.int64) * (RUN_WORDS - _TERM_WORDS + 1) // RUN_WORDS)
-    index = _bm25_index([_terms(np.array(whole, np.uint64))[1] for whole in wholes], least_terms)
-    return _Items([row.item_id for row in rows], vocabulary, questions, answers, needed, tuple(index))
-
-
-def _bm25_index(item_terms: list[np.ndarray], least_terms: np.ndarray) -> InvertedIndex:
-    """BM25 weights, scaled so that any ``least_terms`` occurrences of an item's terms are worth 1 or more."""
-    lengths = np.array([len(terms) for terms in item_terms], np.int64)
-    terms, items = np.concatenate([np.empty(0, np.uint64), *item_terms]), np.repeat(np.arange(len(lengths)), lengths)
-    distinct_terms, term = np.unique(terms, return_inverse=True)
-    _, first, posting, frequency = np.unique_all(items * len(distinct_terms) + term)
-    term, item = term[first], items[first]
-    holders = np.bincount(term)[term]
-    rarity = np.log1p((len(lengths) - holders + 0.5) / (holders + 0.5))
-    relative_length = lengths[item] * len(lengths) / max(len(terms), 1)
-    weights = rarity * frequency * (_BM25_K1 + 1) / (frequency + _BM25_K1 * (1 - _BM25_B + _BM25_B * relative_length))
-
-    shares = (weights / frequency)[posting]
-    lightest = np.arange(len(items)) - (np.cumsum(lengths) - lengths)[items] < least_terms[items]
-    least_score = np.bincount(items, shares[np.lexsort([shares, items])] * lightest)
-    return build_index(distinct_terms[term], item, weights / least_score[item])
-
-
-def _terms(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The positions and hashes of the trigrams of known words."""
-    count = max(len(words) - _TERM_WORDS + 1, 0)
-    shifted = [words[offset : offset + count] for offset in range(_TERM_WORDS)]
-    positions = np.flatnonzero(reduce(np.logical_and, shifted))
-    return positions, reduce(lambda term, word: term * _ODD_MULTIPLIER + word, (own[positions] for own in shifted))
-
-
-def _leaks(text: str, items: _Items, index: InvertedIndex) -> list[tuple]:
-    words = np.fromiter(map(items.vocabulary.get, _WORD.findall(text.casefold()), repeat(0)), np.uint64)
-    found: dict[int, tuple[float, np.ndarray]] = {}
-    for start, query in _passage_queries(words, index):
-        for item, score in search(index, query, _THRESHOLD):
-            passage = words[start : start + PASSAGE_WORDS].tolist()
-            shared = _shared_words(items.questions[item], items.answers[item], passage)
-            if shared.sum() >= max(items.needed[item], 1):
-                best, before = found.get(item, (score, shared))
-                found[item] = max(score, best), shared | before
-    return [
-        (items.ids[item], score, *map(_share, np.split(shared, [len(items.questions[item])])))
-        for item, (score, shared) in found.items()
-    ]
-
-
-def _passage_queries(words: np.ndarray, index: InvertedIndex) -> Iterator[tuple[int, np.ndarray]]:
-    """The start and the indexed terms of each passage that has a pivot.
-
-    WAND ends at once if all of a query's term bounds together stay below the threshold. That first step is taken for
-    all passages of a text together.
-    """
-    positions, terms = _terms(words)
-    known, numbers = term_numbers(index, terms)
-    bounds = index.term_max[numbers]
-    if bounds.sum() < _THRESHOLD:
-        return
-    strides = positions[known] // _STRIDE
-    per_stride = np.r_[np.bincount(strides, bounds), 0]
-    for passage in np.flatnonzero(per_stride[:-1] + per_stride[1:] >= _THRESHOLD).tolist():
-        first, last = np.searchsorted(strides, [passage, passage + 2])
-        query = np.sort(numbers[first:last])
-        yield passage * _STRIDE, query[run_starts(query)]
-
-
-def _shared_words(question: list[int], answer: list[int], passage: list[int]) -> np.ndarray:
-    """Which words of an item the passage has too."""
-    shared = np.zeros(len(question) + len(answer), bool)
-    passage_runs = set(_runs(passage, RUN_WORDS))
-    for start, run in enumerate(_runs(question + answer, RUN_WORDS)):
-        if run in passage_runs:
-            shared[start : start + RUN_WORDS] = True
-    if shared.any() and len(answer) < RUN_WORDS and tuple(answer) in _runs(passage, len(answer)):
-        shared[len(question) :] = True
-    return shared
 
-
-def _runs(words: list[int], length: int) -> Iterator[tuple[int, ...]]:
-    return zip(*(words[offset:] for offset in range(length)))
-
-
-def _share(shared: np.ndarray) -> float | None:
-    return shared.mean() if len(shared) else None
+    def __init__(
+        self,
+        items: DataFrame,
+        rule: LeakRule = DEFAULT_RULE,
+        shard_words: int = SHARD_WORDS,
+        sketch_bytes: int = SKETCH_BYTES,
+    ) -> None:
+        worded, counted = materialize_measuring(with_words(items), "count_if(size(terms) = 0) AS unchecked")
+        if counted.unchecked:
+            log.warning("%d items are below %d words and are not sought; see Suite.unchecked", *counted, RUN_WORDS)
+        self.unchecked = worded.where("size(terms) = 0").selectExpr("item_id", "size(words) AS words")
+        self._rule, self._ids = rule, worded.select("item", "item_id").distinct()
+        self._indexes = index_items(worded, rule.min_words, rule.min_share, shard_words)
+        self._directory = materialize(term_directory(items.sparkSession, self._indexes))
+        self._sketch = items.sparkSession.sparkContext.broadcast(build_sketch(self._directory, sketch_bytes))
+
+    def find_leaks(self, docs: DataFrame) -> DataFrame:
+        """One row for each document and each item that has leaked into its ``text``.
+
+        Returns ``doc_id``, ``item_id``, the best passage's scaled BM25 ``score``, and the shares of weight found,
+        ``question_overlap`` and ``answer_overlap``, which are null for an empty part. Null and empty texts hold
+        nothing. Each row is judged alone and whole, however long and whatever its id. Other columns are ignored, and
+        if either table is empty, nothing has leaked.
+        """
+        suspects = materialize(self._screen(docs.select("doc_id", "text")).where("digest IS NOT NULL"))
+        leaks = self._leaks(suspects).join(self._ids, "item")
+        return suspects.join(leaks, "digest").select("doc_id", "item_id", *_FIGURES)
+
+    def decontaminate(self, docs: DataFrame) -> DataFrame:
+        """The rows of ``docs``, with all their columns, in which ``find_leaks`` finds nothing.
+
+        The screened rows are stored, so that only the suspects among them are ever shuffled.
+        """
+        screened = materialize(self._screen(set_aside(docs, "text")))
+        suspects = screened.where("digest IS NOT NULL")
+        cleared = suspects.join(self._leaks(suspects), "digest", "anti")
+        return put_back(screened.where("digest IS NULL").unionByName(cleared), docs)
+
+    def _screen(self, texts: DataFrame) -> DataFrame:
+        """Give suspects a ``digest`` of their text and the ``hints``, their terms that may be indexed.
+
+        In all other rows, ``digest`` and ``text`` become null.
+        """
+        sketch = self._sketch
+
+        @F.arrow_udf("array<bigint>")
+        def hints(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays([_hints(texts[part], sketch.value) for part in text_slices(texts, _SLICE_BYTES)])
+
+        # Like ``once``, the generator keeps later filters from calling the function again.
+        hinted = texts.select("*", F.explode(F.array(hints("text"))).alias("hints"))
+        suspects = hinted.withColumn("text", F.expr("if(size(hints) > 0, text, NULL)"))
+        return suspects.withColumn("digest", F.expr(digest("text")))
+
+    def _leaks(self, suspects: DataFrame) -> DataFrame:
+        """The verified pairs of a text's ``digest`` and an ``item``. A much-visited shard spans many tasks."""
+        distinct = materialize(suspects.select("digest", "text", "hints").dropDuplicates(["digest"]))
+        hinted = distinct.selectExpr("digest", "explode(array_distinct(hints)) AS term").join(self._directory, "term")
+        reached = hinted.groupBy("digest", "shard").agg(*exprs("sum(bound) AS bound")).where(f"bound >= {_SLACK}")
+        routed = distinct.join(materialize(reached), "digest").select("digest", "shard", "text")
+        gathered = routed.repartitionByRange("shard", "digest").sortWithinPartitions("shard")
+        verify = partial(_search_shards, indexes=self._indexes, rule=self._rule)
+        return materialize(gathered.mapInArrow(verify, from_arrow_schema(_LEAK)))
+
+
+def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = DEFAULT_RULE) -> DataFrame:
+    """``Suite.find_leaks`` for items that are needed once."""
+    return Suite(items, rule).find_leaks(docs)
+
+
+def decontaminate(docs: DataFrame, items: DataFrame, rule: LeakRule = DEFAULT_RULE) -> DataFrame:
+    """``Suite.decontaminate`` for items that are needed once."""
+    return Suite(items, rule).decontaminate(docs)
+
+
+def _hints(texts: pa.Array, sketch: np.ndarray) -> pa.ListArray:
+    """Per text, the terms with a bound in those passages whose bounds together reach the threshold."""
+    words, rows = hashed_words(texts)
+    terms, starts = text_terms(words, rows)
+    bounds = upper_bounds(sketch, terms)
+    terms, starts, bounds = (own[bounds > 0] for own in (terms, starts, bounds))
+    firsts, rows = np.searchsorted(rows, rows[starts]), rows[starts]
+    # Strides are numbered through the batch, with an unused number between two texts.
+    strides = (starts - firsts) // STRIDE_WORDS + firsts // STRIDE_WORDS + 2 * rows
+    passages = _promising_passages(strides, bounds)
+    kept = np.isin(strides, np.r_[passages, passages + 1])
+    return nested(terms[kept], np.bincount(rows[kept], minlength=len(texts)))
+
+
+def _promising_passages(strides: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The first stride of each passage in which WAND could find a pivot."""
+    per_stride = np.r_[np.bincount(strides, bounds), 0]
+    return np.flatnonzero(per_stride[:-1] + per_stride[1:] >= _SLACK**2)
+
+
+def _search_shards(batches: Iterator[pa.RecordBatch], indexes: Indexes, rule: LeakRule) -> Iterator[pa.RecordBatch]:
+    load = lru_cache(1)(partial(ItemShard.load, indexes))
+    for routed in (batch[part] for batch in batches for part in text_slices(batch["text"], _SLICE_BYTES)):
+        words, rows = hashed_words(routed["text"])
+        texts = np.split(words, np.searchsorted(rows, np.arange(1, len(routed))))
+        visits = zip(routed["digest"].to_pylist(), routed["shard"].to_pylist(), texts)
+        leaks = [(key, *leak) for key, shard, text in visits for leak in _leaks_in_text(text, load(shard), rule)]
+        yield pa.RecordBatch.from_struct_array(pa.array(leaks, pa.struct(_LEAK)))
+
+
+def _leaks_in_text(words: np.ndarray, shard: ItemShard, rule: LeakRule) -> Iterator[tuple]:
+    terms = run_terms(words)
+    known, numbers = term_numbers(shard.postings, terms)
+    terms, strides = terms[known], known // STRIDE_WORDS
+    scores, answered = defaultdict(float), defaultdict(bool)
+    for stride in _promising_passages(strides, shard.postings.term_max[numbers]).tolist():
+        inside = slice(*np.searchsorted(strides, [stride, stride + 2]))
+        passage = words[stride * STRIDE_WORDS :][: 2 * STRIDE_WORDS + RUN_WORDS - 1]
+        for number, score in search(shard.postings, np.unique(numbers[inside]), _SLACK**2):
+            item = shard.item(number)
+            in_runs, has_answer = _in_shared_runs(item, terms[inside]), _stands_in(item.short_answer, passage)
+            enough = item.weights[_with_answer(item, in_runs, has_answer)].sum() >= _SLACK * item.needed
+            if enough and item.weights[in_runs].sum() >= _SLACK * item.needed_in_runs:
+                scores[number] = max(score, scores[number])
+                answered[number] |= has_answer
+    for number, score in scores.items():
+        item = shard.item(number)
+        question, answer = _overlaps(item, _with_answer(item, _in_shared_runs(item, terms), answered[number]))
+        by_answer = answer is not None and not len(item.short_answer) and answer >= _SLACK * rule.min_answer
+        if by_answer or (question is not None and question >= _SLACK * rule.min_question):
+            yield shard.keys[number], score, question, answer
+
+
+def _in_shared_runs(item: Item, terms: np.ndarray) -> np.ndarray:
+    """Which words of an item lie in a run that is among the terms."""
+    return np.convolve(np.isin(run_terms(item.words), terms), np.ones(RUN_WORDS)) > 0
+
+
+def _with_answer(item: Item, shared: np.ndarray, has_answer: bool) -> np.ndarray:
+    return shared | (has_answer & (np.arange(len(shared)) >= item.question_words))
+
+
+def _stands_in(answer: np.ndarray, passage: np.ndarray) -> bool:
+    return len(answer) > 0 and (sliding_window_view(passage, len(answer)) == answer).all(axis=1).any()
+
+
+def _overlaps(item: Item, shared: np.ndarray) -> Iterator[float | None]:
+    """The shared share of the question's weight, and of the answer's."""
+    for part in slice(item.question_words), slice(item.question_words, None):
+        yield np.average(shared[part], weights=item.weights[part]) if len(shared[part]) else None

@@ -1,24 +1,19 @@
 """Leaked test items are found, and nothing else. The items and documents are made up for the tests."""
 
-import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from deckmeet.llm import queries
 from deckmeet.llm.block_max_wand import build_index, search
-from deckmeet.llm.decontamination import decontaminate, find_leaks, split_items
+from deckmeet.llm.decontamination import LeakRule, Suite, decontaminate, find_leaks, split_items
+from deckmeet.llm.term_sketch import build_sketch, upper_bounds
 from tests.builders import frame
-from tests.llm.corpus import (
-    assert_clashing_columns_kept,
-    docs_frame,
-    physical_plan,
-    prose,
-    run_corpus_sql,
-    with_clashing_columns,
-)
-from tests.support import in_order, rows_of
+from tests.llm.corpus import assert_clashing_columns_kept, docs_frame, prose, run_corpus_sql, with_clashing_columns
+from tests.support import assert_same_rows, in_order, rows_of
 
 ITEMS = "item_id bigint, question string, answer string"
 QUESTION = "Which river flows through the old town of Straßburg before it joins a much larger one?"
@@ -69,44 +64,107 @@ def test_question_and_answer_overlaps_are_told_apart(spark):
     assert overlaps == [(0, 1, 1.0, 1.0), (1, 1, 1.0, 0.0), (2, 2, 1.0, 1.0)]
 
 
-def test_retrieval_loses_nothing_against_comparing_all_passages_with_all_items(spark):
+def runs(words):
+    return [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+
+
+def plain_overlaps(question, answer, holders, doc):
+    """The two overlaps if the item has leaked under the default rule, from all passages of the document."""
+    own, places = runs(question + answer), range(len(question) + len(answer))
+    weights = [1 / max(holders[run] for run in own[max(at - 4, 0) : at + 1]) for at in places]
+    needed = min(13, 0.8 * max(sum(weights[at : at + 64]) for at in places)) - 1e-9
+    asked, answering = set(places[: len(question)]), set(places[len(question) :])
+
+    def weight(shared):
+        return sum(weights[at] for at in shared)
+
+    def in_runs(words):
+        present = set(runs(words))
+        return {at + step for at, run in enumerate(own) if run in present for step in range(5)}
+
+    found = set()
+    for passage in (doc[start : start + 132] for start in range(0, len(doc), 64)):
+        stands = len(answer) < 5 and any(passage[at : at + len(answer)] == answer for at in range(len(passage)))
+        shared, beside = in_runs(passage), answering if stands else set()
+        if weight(shared | beside) >= needed and weight(shared) >= needed / 2:
+            found |= in_runs(doc) | beside
+    overlaps = [weight(found & part) / weight(part) if part else None for part in (asked, answering)]
+    by_question, by_answer = ((own or 0) >= least - 1e-9 for own, least in zip(overlaps, (0.5, 0.8)))
+    return overlaps if by_question or (by_answer and len(answer) >= 5) else None
+
+
+@pytest.mark.parametrize("sizes", [{}, {"shard_words": 300, "sketch_bytes": 256}])
+def test_retrieval_loses_nothing_against_comparing_all_passages_with_all_items(spark, sizes):
     draw = random.Random(2)
     vocabulary, weights = [f"w{rank}" for rank in range(60)], [1 / (rank + 1) for rank in range(60)]
-    items = [draw.choices(vocabulary, weights, k=draw.randint(3, 40)) for _ in range(40)]
-    docs = []
-    for _ in range(120):
-        item, doc = draw.choice(items), []
-        for _ in range(3):
-            doc += draw.choices(vocabulary, weights, k=draw.randrange(70))
-            doc += item[draw.randrange(len(item)) :][: draw.randint(4, 15)]
-        docs.append(doc)
 
-    def leaked(item, passage):
-        runs = {tuple(passage[at : at + 5]) for at in range(len(passage) - 4)}
-        shared = {at + step for at in range(len(item) - 4) if tuple(item[at : at + 5]) in runs for step in range(5)}
-        return len(shared) >= min(13, math.ceil(0.8 * len(item)))
+    def some_words(*lengths):
+        return draw.choices(vocabulary, weights, k=draw.choice(lengths))
 
+    instructions = [[], [], some_words(8), some_words(20)]
+    items = [(draw.choice(instructions) + some_words(5, 9, 20, 40, 200), some_words(0, 1, 3, 6, 25)) for _ in range(40)]
+    items += [items[0], ([], some_words(20)), (instructions[3], some_words(2)), (items[1][0], some_words(9))]
+    docs = []
+    for _ in range(150):
+        (question, answer), doc = draw.choice(items), []
+        for part in (question, question + answer, answer):
+            doc += some_words(*range(70)) + part[draw.choice([0, draw.randrange(30)]) :][: draw.choice([4, 9, 15, 150])]
+        docs.append(doc)
+    different = {(tuple(question), tuple(answer)) for question, answer in items}
+    holders = Counter(run for question, answer in different for run in set(runs(question + answer)))
     expected = [
-        (doc_id, item_id)
+        (doc_id, item_id, *overlaps)
         for doc_id, doc in enumerate(docs)
         for item_id, item in enumerate(items)
-        if any(leaked(item, doc[start : start + 128]) for start in range(0, len(doc), 64))
+        if (overlaps := plain_overlaps(*item, holders, doc))
     ]
-    table = frame(spark, ITEMS, [(item_id, " ".join(item), None) for item_id, item in enumerate(items)])
-    leaks = find_leaks(docs_frame(spark, enumerate(map(" ".join, docs))), table, index_bytes=1500)
-    assert rows_of(leaks, "doc_id", "item_id") == expected
-    assert 20 < len(expected) < 100
+    table = frame(spark, ITEMS, [(item_id, *map(" ".join, item)) for item_id, item in enumerate(items)])
+    leaks = Suite(table, **sizes).find_leaks(docs_frame(spark, enumerate(map(" ".join, docs))))
+    assert_same_rows(rows_of(leaks, "doc_id", "item_id", "question_overlap", "answer_overlap"), expected)
+    assert 40 < len(expected) < 130
+
+
+def test_a_shared_instruction_is_no_leak_but_the_rest_of_an_item_is(spark):
+    draw = random.Random(3)
+    instruction = "Read the following question carefully and then choose the one best answer from the options."
+    items = [(own, f"{instruction} {prose(draw, draw.choice([4, 12, 40]))}", prose(draw, 2)) for own in range(500)]
+    texts = [f"{prose(draw, 50)} {instruction} {prose(draw, 50)}" for _ in range(20)]
+    quotes = [(own, f"{prose(draw, 70)} {question} {answer}") for own, question, answer in items[:100]]
+    quotes += [(own, f"{question.removeprefix(instruction)} {answer}") for own, question, answer in items[100:200]]
+    leaks = find_leaks(docs_frame(spark, [*enumerate(texts, start=1000), *quotes]), frame(spark, ITEMS, items))
+    assert rows_of(leaks, "doc_id", "item_id") == [(own, own) for own in range(200)]
 
 
-@pytest.mark.parametrize("index_bytes", [100, 10_000])
-def test_clean_rows_stay_unchanged_whatever_is_null_or_repeated(spark, index_bytes):
+def test_each_part_has_its_own_threshold_and_a_tie_is_a_leak(spark):
+    question, answer = ([f"{part}{at}" for at in range(100)] for part in "qa")
+    texts = map(" ".join, (question[:29], question[:30], answer[:59], answer[:60], question[:29] + answer[:59]))
+    items = frame(spark, ITEMS, [(1, " ".join(question), " ".join(answer))])
+    leaks = find_leaks(docs_frame(spark, enumerate(texts)), items, LeakRule(min_question=0.3, min_answer=0.6))
+    assert rows_of(leaks, "doc_id", "question_overlap", "answer_overlap") == [(1, 0.3, 0.0), (3, 0.0, 0.6)]
+
+
+@pytest.mark.parametrize("shard_words", [5, 10_000])
+def test_clean_rows_are_read_once_and_stay_unchanged_whatever_is_null_or_repeated(spark, caplog, shard_words):
     other = "Name the seven bridges that the walkers of the town could not cross in one round"
     items = [(1, QUESTION, ANSWER), (1, QUESTION, ANSWER), (None, None, other), (2, None, None), (3, "", "")]
-    clean = [(1, None), (2, ""), (None, "clean"), (3, "clean"), (3, "clean")]
+    suite = Suite(with_clashing_columns(frame(spark, ITEMS, [*items, (4, "Clean?", "Yes")])), shard_words=shard_words)
+    clean = [(1, None), (2, ""), (None, "clean"), (3, "clean"), (3, "clean"), (5, QUESTION[:60])]
     docs = docs_frame(spark, [*clean, (3, QUESTION), (None, QUESTION), (4, other), (4, other)])
-    kept = decontaminate(with_clashing_columns(docs), frame(spark, ITEMS, items), index_bytes=index_bytes).toArrow()
-    assert rows_of(kept, "doc_id", "text") == in_order(clean)
+    reads = spark.sparkContext.accumulator(0)
+    docs = docs.withColumn("text", F.udf(lambda text: reads.add(1) or text)("text"))
+    kept = suite.decontaminate(with_clashing_columns(docs)).toArrow()
+    assert rows_of(kept, "doc_id", "text") == in_order(clean) and reads.value == 10
     assert_clashing_columns_kept(kept)
+    assert rows_of(suite.unchecked) == [(2, 0), (3, 0), (4, 2)] and "3 items are below 5 words" in caplog.text
+
+
+@pytest.mark.parametrize(("max_bytes", "false_share"), [(1 << 30, 0.01), (1000, 1)])
+def test_the_sketch_never_understates_a_bound(spark, max_bytes, false_share):
+    draw = np.random.default_rng(4)
+    (terms, others), bounds = draw.integers(-(2**63), 2**63 - 1, (2, 9000)), draw.random(9000) ** 4 * 2
+    sketch = build_sketch(frame(spark, "term bigint, bound double", zip(terms.tolist(), bounds)), max_bytes)
+    assert len(sketch) <= max_bytes and (upper_bounds(sketch, terms) >= bounds.clip(max=1)).all()
+    assert (upper_bounds(sketch, others) > 0).mean() <= false_share
 
 
 def test_empty_tables_leak_nothing(spark):
@@ -117,12 +175,13 @@ def test_empty_tables_leak_nothing(spark):
 def test_the_last_sentence_of_a_text_is_its_answer(spark):
     benchmark = frame(spark, "item_id bigint, text string", enumerate(["One. Two?\nThree. ", "Only one. ", "", None]))
     expected = [(0, "One. Two?\n", "Three. "), (1, "Only one. ", ""), (2, "", ""), (3, None, None)]
-    assert rows_of(split_items(benchmark)) == expected
+    assert rows_of(split_items(with_clashing_columns(benchmark))) == expected
+    long = frame(spark, "item_id bigint, text string", [(None, "One. " * 100_000)] * 2)
+    assert rows_of(split_items(long), "answer") == [("One. ",)] * 2 and rows_of(split_items(long.limit(0))) == []
 
 
-def test_the_query_finds_the_quoted_items_with_one_pass_in_python(spark, sample_tables):
+def test_the_query_finds_the_quoted_items(spark, sample_tables):
     table_dir = f"{sample_tables}/sf0.01"
     sql = "SELECT doc_id, item_id FROM documents doc JOIN benchmark item ON contains(upper(doc.text), upper(item.text))"
     leaks = queries.benchmark_leaks(spark, table_dir)
-    assert physical_plan(leaks).count("ArrowEvalPython") == 1
     assert rows_of(leaks, "doc_id", "item_id") == rows_of(run_corpus_sql(table_dir, sql))
