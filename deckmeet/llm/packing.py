@@ -1,17 +1,21 @@
 """Best-fit packing of pieces into training sequences, in bulk-synchronous steps.
 
-A piece longer than half a sequence opens one of its own. In each step, the other pieces and the gaps left in open
-sequences are range-sorted, and a sweep from large to small gives every piece the smallest gap that holds it and
-that no piece of better rank has taken. Gaps shrink, and what found no gap waits for the next step.
-
-On one machine that sweep would push gaps on a stack and pop one for each piece. The stack's depth at any row
-follows from the row's rank and a histogram of sizes, and a piece gets the last gap pushed at its own depth. So each
-depth is an independent window, of at most twice ``capacity`` rows however many pieces have the same length.
+A piece longer than half a sequence opens one of its own. In each step, the other pieces and the gaps of open sequences
+are range-sorted and ranked. A sweep from long pieces to short ones gives each its *successor*, the smallest gap that
+holds it, or else a new sequence. Rows of one size are interchangeable, so the sweep moves by whole stretches of ranks.
+Every piece then works out its own gap from its rank, and meets it in a window of at most ``capacity`` pieces.
+
+A gap takes pieces until what is left of it is shorter than the last one. That rest is a gap of the next step, and a
+piece that it fits best waits for it. Gaps thus at least halve from step to step, and at most log2(capacity) steps give
+exactly as many sequences, filled as far, as best-fit decreasing on one machine.
 """
 
+from bisect import bisect_left, insort
+from collections.abc import Iterator
 from functools import reduce
+from math import inf
+from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -22,8 +26,24 @@ from deckmeet.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 1024
 
-# Smaller bundles would save few steps, and pass over gaps that their pieces fill well one by one.
-_SMALLEST_BUNDLE = 4
+
+class _Gaps(NamedTuple):
+    """Gaps of one size at consecutive ranks. Those that a piece ``must_await`` only come about in this step."""
+
+    size: int
+    must_await: bool
+    first: int
+    number: float
+
+
+class _Lot(NamedTuple):
+    """Pieces of one size at the ranks from ``first`` up to ``stop``, of which consecutive gaps take ``each``."""
+
+    size: int
+    first: int
+    stop: int
+    first_gap: int
+    each: int
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -41,113 +61,70 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     placed = stored.where(f"({is_short}) IS NOT TRUE").selectExpr(
         "*", f"if({is_long}, id, NULL) AS sequence_id", f"if({is_long}, 0L, NULL) AS offset"
     )
-    if steps := _fill_gaps(entries, capacity):
+    if steps := list(_fill_gaps(entries, capacity)):
         placed = placed.unionByName(stored.where(is_short).join(reduce(DataFrame.union, steps), "id"))
     return put_back(placed, pieces, "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: its ``ids`` joined, and the ``doc_ids`` and ``offsets`` of its pieces."""
-    pieces = "sort_array(collect_list(struct(offset, doc_id, ids))) AS pieces"
+    """One row per sequence of packed pieces: its ``ids`` joined, and the ``doc_ids`` and ``offsets`` of its pieces.
+
+    No sequence gathers more than its capacity, however long or often repeated a document is. Pieces without a sequence
+    are left out, null ``ids`` are empty, and a null ``doc_id`` is listed as such. Other columns are ignored, and an
+    empty table gives no rows.
+    """
+    pieces = "sort_array(collect_list(struct(offset, doc_id, nvl(ids, X'') AS ids))) AS pieces"
     sequences = placed.where("sequence_id IS NOT NULL").groupBy("sequence_id").agg(*exprs(pieces))
     ids = "aggregate(pieces.ids, X'', (joined, own) -> concat(joined, own)) AS ids"
     return sequences.selectExpr("sequence_id", ids, "pieces.doc_id AS doc_ids", "pieces.offset AS offsets")
 
 
-def _fill_gaps(entries: DataFrame, capacity: int) -> list[DataFrame]:
+def _fill_gaps(entries: DataFrame, capacity: int) -> Iterator[DataFrame]:
     """The placements of each step. An entry is a waiting piece, or a gap with the id of its sequence."""
-    steps = []
-    while (counts := _histogram(entries, capacity))[0].any():
-        shortest = np.flatnonzero(counts[0])[0]
-        counts[1, :shortest] = 0
-        swept = materialize(_sweep(entries.where(f"size >= {shortest}"), *counts))
-        steps.append(swept.where("NOT is_gap AND offset IS NOT NULL").select("id", "sequence_id", "offset"))
-        entries = swept.where("offset IS NULL OR gap_left > 0").selectExpr(
-            "if(offset IS NULL, id, sequence_id) AS id", "offset IS NOT NULL AS is_gap", "nvl(gap_left, size) AS size"
-        )
-    return steps
-
-
-def _histogram(entries: DataFrame, capacity: int) -> np.ndarray:
-    """The number of pieces, and of gaps, of each size from 0 to ``capacity``."""
-    counts = np.zeros((2, capacity + 1), np.int64)
-    for is_gap, size, count in entries.groupBy("is_gap", "size").count().collect():
-        counts[int(is_gap), size] = count
-    return counts
-
-
-def _sweep(entries: DataFrame, pieces: np.ndarray, gaps: np.ndarray) -> DataFrame:
-    """Match pieces with gaps. ``offset`` is null for a piece that waits; a sequence's last row has ``gap_left``."""
-    capacity = len(pieces) - 1
-    opened = _sequences_lacking(pieces, gaps)
-    bundle = _bundle_size(pieces, np.r_[gaps[:-1], opened])
-    sizes = entries.sparkSession.createDataFrame(_size_table(pieces, gaps, bundle))
-    ranked = number_rows(entries, *exprs("is_gap", "-size", "id")).join(sizes.hint("broadcast"), "size")
-
-    bundle_rank = f"(position - 1) div {bundle}"
-    led_by_longer = f"NOT is_gap AND {bundle_rank} * {bundle} < longer_pieces"
-    gap_depth = f"position - {pieces.sum()} - larger_bundles"
-    piece_depth = f"if({led_by_longer}, lead_fitting_gaps, fitting_gaps) - {bundle_rank}"
-    need = f"if(is_gap, size, {bundle} * if({led_by_longer}, lead_size, size)) AS need"
-    in_order = "OVER (PARTITION BY depth ORDER BY need DESC, is_gap DESC, position)"
-    room = f"coalesce(last(if(is_gap, size, NULL), true) {in_order}, if(depth > {-opened}, {capacity}, NULL))"
-    passed = f"sum(if(is_gap, 0, size)) {in_order}"
-    free = f"{room} - passed + coalesce(last(if(is_gap, passed, NULL), true) {in_order}, 0)"
-    return (
-        ranked.selectExpr("id", "is_gap", "size", "position", need, f"if(is_gap, {gap_depth}, {piece_depth}) AS depth")
-        .selectExpr("*", f"{passed} AS passed")
-        .selectExpr(
-            "id",
-            "is_gap",
-            "size",
-            f"coalesce(last(if(is_gap, id, NULL), true) {in_order}, first(id) {in_order}) AS sequence_id",
-            f"{capacity} - ({free}) - if(is_gap, 0, size) AS offset",
-            f"if(lead(is_gap, 1, true) {in_order}, {free}, NULL) AS gap_left",
+    while lots := list(_sweep(entries.groupBy("is_gap", "size").count().collect(), capacity)):
+        matched = materialize(_match(number_rows(entries, *exprs("NOT is_gap", "-size", "id")), lots, capacity))
+        yield matched.where("offset IS NOT NULL").select("id", "sequence_id", "offset")
+        # No piece waits for a gap that still had room for its last piece, or that took none.
+        entries = matched.where("offset IS NULL OR rest BETWEEN 1 AND size - 1").selectExpr(
+            "if(offset IS NULL, id, sequence_id) AS id", "offset IS NOT NULL AS is_gap", "nvl(rest, size) AS size"
         )
-    )
 
 
-def _size_table(pieces: np.ndarray, gaps: np.ndarray, bundle: int) -> pa.Table:
-    """What a row must know of other sizes to find its depth: at most ``capacity`` rows.
+def _sweep(histogram: list[tuple[bool, int, int]], capacity: int) -> Iterator[_Lot]:
+    """The pieces that need not wait, from the number of gaps and of pieces of each size.
 
-    A bundle needs ``bundle`` times the size of its first piece. The first bundle that holds pieces of a size may
-    start among longer ones, and ``lead_size`` is then theirs.
+    Gaps rank before pieces and larger sizes first, from 1. New sequences take the ranks after all of those.
     """
-    sizes = np.flatnonzero(pieces + gaps)
-    pieces_from, gaps_from = np.r_[_at_least(pieces), 0], np.r_[_at_least(gaps), 0]
-    longer = pieces_from[sizes + 1]
-    lead = np.maximum(np.searchsorted(-pieces_from, -(longer // bundle * bundle)) - 1, sizes)
-    return pa.table(
-        {
-            "size": sizes,
-            "longer_pieces": longer,
-            "larger_bundles": -(-pieces_from[sizes // bundle + 1] // bundle),
-            "fitting_gaps": gaps_from.take(sizes * bundle, mode="clip"),
-            "lead_size": lead,
-            "lead_fitting_gaps": gaps_from.take(lead * bundle, mode="clip"),
-        }
+    gaps, rank = [_Gaps(capacity, False, 1 + sum(count for *_, count in histogram), inf)], 1
+    for is_gap, size, count in sorted(histogram, reverse=True):
+        stop = rank + count
+        if is_gap:
+            insort(gaps, _Gaps(size, False, rank, count))
+            rank = stop
+        while rank < stop:
+            best = gaps.pop(bisect_left(gaps, (size,)))
+            each = min(best.size // size, stop - rank)
+            used, rest = min(best.number, (stop - rank) // each), best.size - each * size
+            if not best.must_await:
+                yield _Lot(size, rank, rank + used * each, best.first, each)
+            if used < best.number:
+                insort(gaps, best._replace(first=best.first + used, number=best.number - used))
+            insort(gaps, _Gaps(rest, best.must_await or rest < size, best.first, used))
+            rank += used * each
+
+
+def _match(ranked: DataFrame, lots: list[_Lot], capacity: int) -> DataFrame:
+    """Each piece with its place and the ``rest`` of its sequence after it. Both are null for a piece that waits."""
+    # There are at most a few lots per size.
+    table = ranked.sparkSession.createDataFrame(pa.table(list(zip(*lots)), names=_Lot._fields)).hint("broadcast")
+    in_lot = exprs("entry.size = lot.size AND position >= lot.first AND position < lot.stop")
+    slot = "nvl(first_gap + (position - lot.first) div each, position) AS slot"
+    slotted = ranked.alias("entry").join(table.alias("lot"), in_lot, "left")
+    slotted = slotted.selectExpr("id", "is_gap", "entry.size", "position", slot, "each IS NOT NULL AS is_placed")
+    in_order = "OVER (PARTITION BY slot ORDER BY position)"
+    filled = f"if(is_placed, sum(if(is_gap, {capacity} - size, size)) {in_order}, NULL) AS filled"
+    return (
+        slotted.selectExpr("id", "is_gap", "size", f"first(id) {in_order} AS sequence_id", filled)
+        .where("NOT is_gap")
+        .selectExpr("id", "size", "sequence_id", "filled - size AS offset", f"{capacity} - filled AS rest")
     )
-
-
-def _sequences_lacking(pieces: np.ndarray, gaps: np.ndarray) -> int:
-    """A lower bound on the sequences still to be opened, by the volume and the number of pieces from each size up."""
-    sizes, capacity = np.arange(len(pieces)), len(pieces) - 1
-    lengths, gaps_from = np.flatnonzero(pieces), _at_least(gaps)
-    spare_tokens = _at_least((gaps - pieces) * sizes)[lengths]
-    spare_places = np.array([gaps_from[length::length].sum() for length in lengths]) - _at_least(pieces)[lengths]
-    return -int(min(0, (spare_tokens // capacity).min(), (spare_places // (capacity // lengths)).min()))
-
-
-def _bundle_size(pieces: np.ndarray, gaps: np.ndarray) -> int:
-    """How many pieces of consecutive rank move as one, so that many tiny pieces do not take a step each.
-
-    It is the number of pieces per gap, as far as the longest such bundle still fits half of the gaps.
-    """
-    longest, gaps_from = np.flatnonzero(pieces)[-1], _at_least(gaps)
-    median_gap = np.flatnonzero(2 * gaps_from >= gaps.sum())[-1]
-    bundle = int(min(pieces.sum() // gaps.sum(), median_gap // longest))
-    return bundle if bundle >= _SMALLEST_BUNDLE else 1
-
-
-def _at_least(counts: np.ndarray) -> np.ndarray:
-    return np.cumsum(counts[::-1])[::-1]

@@ -1,4 +1,4 @@
-"""Pieces hold the tokenizer's own ids, and are packed about as tightly as by sequential best-fit decreasing."""
+"""Pieces hold the tokenizer's own ids, and are packed exactly as tightly as by sequential best-fit decreasing."""
 
 import os
 import random
@@ -6,12 +6,13 @@ import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from deckmeet.llm import queries
+from deckmeet.llm import packing, queries
 from deckmeet.llm.packing import assemble_sequences, pack
 from deckmeet.llm.tokenizing import encoder, merge_ranks, token_pieces
 from tests.builders import frame
@@ -37,11 +38,12 @@ def plain_pieces(rows, capacity):
 
 
 def best_fit_decreasing(lengths, capacity):
+    """The gap left in each sequence."""
     gaps = []
     for length in sorted(lengths, reverse=True):
         at = bisect_left(gaps, length)
         insort(gaps, (gaps.pop(at) if at < len(gaps) else capacity) - length)
-    return len(gaps)
+    return gaps
 
 
 def sequences_of(placed, capacity):
@@ -91,17 +93,27 @@ def test_each_piece_takes_the_tightest_gap(spark):
 
 
 @pytest.mark.parametrize("common", [2, 40, 64])
-def test_packing_is_tight_when_one_length_holds_a_third_of_the_pieces(spark, like_a_cluster, common):
+def test_packing_equals_best_fit_when_one_length_holds_a_third_of_the_pieces(spark, like_a_cluster, common):
     draw = random.Random(common)
     lengths = [draw.randint(16, 128) for _ in range(4000)] + [common] * 2000
     sequences = sequences_of(pack(lengths_frame(spark, lengths), 128), 128)
     assert sorted(length for own in sequences for length in own) == sorted(lengths)
-    assert len(sequences) <= 1.01 * best_fit_decreasing(lengths, 128)
+    assert sorted(128 - sum(own) for own in sequences) == best_fit_decreasing(lengths, 128)
 
 
-def test_tiny_pieces_move_in_bundles(spark):
-    lengths = [1, 2, 3, 4, 5] * 2000
-    assert len(sequences_of(pack(lengths_frame(spark, lengths)), 1024)) == best_fit_decreasing(lengths, 1024)
+@pytest.mark.parametrize("lengths", [[1, 2, 3, 4, 5] * 2000, range(1, 45), [*range(1, 270)] * 75], ids=len)
+def test_short_pieces_are_packed_by_the_same_rule_in_few_steps(spark, monkeypatch, lengths):
+    monkeypatch.setattr(packing, "number_rows", sorts := Mock(wraps=packing.number_rows))
+    sequences = sequences_of(pack(lengths_frame(spark, lengths)), 1024)
+    assert sorted(1024 - sum(own) for own in sequences) == best_fit_decreasing(lengths, 1024)
+    assert sorts.call_count <= 5
+
+
+def test_sequences_are_assembled_from_the_placed_pieces_only(spark):
+    rows = [(7, 1, None, as_bytes([5])), (7, 0, 3, as_bytes([4])), (7, 2, 3, None), (None, None, 4, as_bytes([6]))]
+    placed = with_clashing_columns(frame(spark, "sequence_id bigint, offset bigint, doc_id bigint, ids binary", rows))
+    assert rows_of(assemble_sequences(placed)) == [(7, as_bytes([4, 5]), [3, None, 3], [0, 1, 2])]
+    assert rows_of(assemble_sequences(placed.limit(0))) == []
 
 
 def test_pieces_that_cannot_be_placed_get_nulls(spark):
@@ -119,4 +131,4 @@ def test_the_query_packs_every_piece(spark, sample_tables):
     placed = queries.packed_pieces(spark, table_dir).toArrow()
     checksums = [(*piece, zlib.crc32(ids)) for *piece, ids in pieces]
     assert rows_of(placed, "doc_id", "piece", "start", "length", "ids_crc32") == checksums
-    assert len(sequences_of(placed, 1024)) <= best_fit_decreasing([piece[3] for piece in pieces], 1024) + 1
+    assert len(sequences_of(placed, 1024)) == len(best_fit_decreasing([piece[3] for piece in pieces], 1024))
