@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deckmeet.llm.arrays import flat, text_slices
-from deckmeet.llm.columns import put_back, set_aside
+from deckmeet.llm.columns import WORDS, put_back, set_aside
 from deckmeet.llm.text_profiles import STATISTICS, TextProfiles
 from deckmeet.llm.weak_labels import ABSTAIN, BAD, GOOD, LabelModel, fit_label_model, sigmoid
 from deckmeet.session import task_count
@@ -28,6 +28,9 @@ _REGULARISATION = 1e-5
 _GRADIENT_STEPS = 300
 _ROWS_PER_FIT = 2500
 _SLICE_BYTES = 1 << 20
+# One sampled text in this many is also learned from with its words replaced by random letters, of either alphabet.
+_GARBLED_ONE_IN = 25
+_GARBLED_LETTERS = ("bcdfghklmnprstvw", "bcdfgklmprstaeio")
 
 
 class Labeller(NamedTuple):
@@ -47,6 +50,9 @@ LABELLERS = (
     Labeller("stuttering", "words >= 6 AND echoed > 0.3", "words >= 6 AND echoed < 0.05"),
     Labeller("few words in turn", "words >= 10 AND recent > 0.4", "words >= 10 AND recent < 0.2"),
     Labeller("loops", "words >= 10 AND looped > 0.3", "words >= 30 AND looped < 0.1"),
+    Labeller("no vowels", "words >= 10 AND unvoiced > 0.4", "unvoiced < 0.15"),
+    Labeller("consonant clusters", "words >= 10 AND clustered > 0.35", "clustered < 0.25"),
+    Labeller("no common words", "words >= 80 AND reused < 0.01", "reused > 0.08"),
 )
 
 
@@ -67,7 +73,8 @@ def fit_quality_model(
     """Learn from the ``text`` of a corpus. Texts without words take no part; with none left, every text will pass.
 
     The labellers are rated on all documents, from at most ``3 ** len(labellers)`` collected rows. The scorer is fitted
-    on at most ``sample_rows`` distinct whole texts, chosen by their hash.
+    on at most ``sample_rows`` distinct whole texts, chosen by their hash. Garbled copies of a few of them, voted on
+    like any text, teach it to reject gibberish even if the corpus has none.
     """
     patterns = with_votes(docs, labellers).groupBy("votes").count().collect()
     counts = np.array([count for _, count in patterns], float)
@@ -80,8 +87,9 @@ def fit_quality_model(
         return pa.table({"fit": [_fit_scorer(share["text"].combine_chunks(), good, feature_bits)]})
 
     shares = -(-min(int(counts.sum()), sample_rows) // _ROWS_PER_FIT)
-    voted = with_votes(_sample(docs, sample_rows), labellers).selectExpr("*", f"pmod(hash(text), {shares}) AS share")
-    dealt = voted.repartitionById(task_count(docs.sparkSession), "share")
+    voted = with_votes(_with_garbled_copies(_sample(docs, sample_rows)), labellers)
+    dealt = voted.selectExpr("*", f"pmod(hash(text), {shares}) AS share")
+    dealt = dealt.repartitionById(task_count(docs.sparkSession), "share")
     fits = dealt.groupBy("share").applyInArrow(fit_share, "fit array<double>").collect()
     mean = np.mean([row.fit for row in fits], axis=0)
     return QualityModel(labels, mean[:-1], mean[-1])
@@ -137,6 +145,13 @@ def _sample(docs: DataFrame, rows: int) -> DataFrame:
     return texts.where(f"hash <= {last}L").dropDuplicates(["hash"])
 
 
+def _with_garbled_copies(sample: DataFrame) -> DataFrame:
+    letters = "if(hash % 2 = 0, '{}', '{}')".format(*_GARBLED_LETTERS)
+    drawn = f"translate(left(md5(concat(hash, at)), length(word) + 2), '0123456789abcdef', {letters})"
+    garbled = rf"array_join(transform({WORDS}, (word, at) -> regexp_replace(word, r'\p{{Ll}}+', {drawn})), ' ')"
+    return sample.selectExpr(f"explode(if(hash % {_GARBLED_ONE_IN} = 0, array(text, {garbled}), array(text))) AS text")
+
+
 def _fit_scorer(texts: pa.Array, good: np.ndarray, bits: int) -> np.ndarray:
     """The weights, and last the intercept, of a logistic regression on soft labels, by accelerated gradient descent."""
     parts = [(part.start, *TextProfiles(texts[part]).features(bits)) for part in text_slices(texts, _SLICE_BYTES)]

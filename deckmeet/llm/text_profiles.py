@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from deckmeet.llm.arrays import hash_strings, run_starts, split_words
+from deckmeet.llm.arrays import hash_strings, mix, run_starts, split_words
 
 # A word's shape has one sign for each run of small letters, of capitals and of digits: "Hello," becomes "Aa,".
 _SHAPE_SIGNS = {r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+": "a", r"[\p{Lu}\p{Lt}]+": "A", r"\p{N}+": "0"}
@@ -16,8 +16,9 @@ _SHAPE_KINDS = {
     "letterless": re.compile(r"^[^aA0]*$"),
     "symbolic": re.compile(r"[#$%&*|~^<>{}\\]|[!?]{2}"),
 }
+_CONSONANT = "[b-df-hj-np-tv-xzB-DF-HJ-NP-TV-XZ]"
+_SPELLINGS = {"unvoiced": rf"^[[:punct:]]*{_CONSONANT}{{2,}}[[:punct:]]*$", "clustered": f"{_CONSONANT}{{4}}"}
 _RECENT_WORDS = 8
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # Besides the number of ``words``, the share of a text's words that are:
 STATISTICS = (
@@ -27,6 +28,9 @@ STATISTICS = (
     "letterless",  # without letters and digits
     "symbolic",  # with a symbol or doubled exclamation mark
     "punctuated",  # with anything but letters and digits
+    "unvoiced",  # of Latin consonants only
+    "clustered",  # with four of those in a row
+    "reused",  # equal to any word before
     "echoed",  # equal to the word before
     "recent",  # equal to one of the eight words before
     "looped",  # the end of three words that the text has had before
@@ -44,10 +48,12 @@ class TextProfiles:
             shapes = pc.replace_substring_regex(shapes, pattern, sign)
         shapes = shapes.dictionary_encode()
         self._shapes, self._shape = shapes.dictionary, shapes.indices.to_numpy()[self._words]
+        spellings = {name: pc.match_substring_regex(self._vocabulary, own) for name, own in _SPELLINGS.items()}
+        self._spellings = {name: own.to_numpy(zero_copy_only=False)[self._words] for name, own in spellings.items()}
         words = self._words.astype(np.uint64)
         before = self._previous(words + 1)
         self._word_distance = self._distance_back(words)
-        self._trigram_distance = self._distance_back(_mix(self._previous(before), before, words) >> 32)
+        self._trigram_distance = self._distance_back(mix(self._previous(before), before, words) >> 32)
 
     def statistics(self) -> dict[str, np.ndarray]:
         """The ``STATISTICS`` of each text; all are 0 for a text without words."""
@@ -55,6 +61,8 @@ class TextProfiles:
         kinds = {name: [bool(kind.search(shape)) for shape in shapes] for name, kind in _SHAPE_KINDS.items()}
         kinds["punctuated"] = [not shape.isalnum() for shape in shapes]
         flags = {name: np.array(is_kind, bool)[self._shape] for name, is_kind in kinds.items()}
+        flags |= self._spellings
+        flags["reused"] = self._word_distance > 0
         flags["echoed"] = self._word_distance == 1
         flags["recent"] = (self._word_distance > 0) & (self._word_distance <= _RECENT_WORDS)
         flags["looped"] = self._trigram_distance > 0
@@ -64,13 +72,13 @@ class TextProfiles:
     def features(self, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sparse vectors of ``2 ** bits`` slots, as sorted rows, slots and values.
 
-        Each word gives four features: itself, its shape, the shapes of it and the word before, and how long ago it
-        and its trigram were last used. A value is the root of a count per word, so it does not grow with the text.
+        Each word gives four features: itself, its shape and spelling, the shapes of it and the word before, and how
+        long ago it and its trigram were last used. A value is the root of a count per word, whatever the text's size.
         """
         shapes = hash_strings(self._shapes)[self._shape]
         magnitudes = (np.frexp(back)[1].astype(np.uint64) for back in (self._word_distance, self._trigram_distance))
         words = hash_strings(pc.utf8_lower(self._vocabulary))[self._words]
-        hashes = (words, _mix(shapes), _mix(self._previous(shapes), shapes), _mix(*magnitudes))
+        hashes = (words, mix(shapes, *self._spellings.values()), mix(self._previous(shapes), shapes), mix(*magnitudes))
         rows = self._rows.astype(np.uint64) << bits
         narrowest = np.min_scalar_type(len(self._sizes) << bits)
         cells = np.sort(np.concatenate([(rows | own >> 64 - bits).astype(narrowest) for own in hashes]))
@@ -92,12 +100,3 @@ class TextProfiles:
         distances = np.zeros(len(keys), np.float32)
         distances[places[again + 1]] = places[again + 1] - places[again]
         return distances
-
-
-def _mix(*parts: np.ndarray) -> np.ndarray:
-    """One hash of several numbers, good in its high bits."""
-    mixed = np.full(len(parts[0]), len(parts), np.uint64)
-    for part in parts:
-        mixed += part
-        mixed *= _ODD_MULTIPLIER
-    return mixed

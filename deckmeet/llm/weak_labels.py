@@ -1,4 +1,9 @@
-"""Estimating, without true labels, how accurate heuristic labellers are (Dawid and Skene, 1979)."""
+"""Estimating, without true labels, how accurate heuristic labellers are (after Dawid and Skene, 1979).
+
+Text goes wrong in several ways, and each heuristic sees only some. With a single class of bad text, the commonest way
+would define that class, and the approval of its heuristics would vouch for all other junk. So the model is a mixture
+of *kinds* of text, as many as the votes give evidence for. A kind is bad if overlapping labellers object to it.
+"""
 
 from typing import NamedTuple
 
@@ -6,46 +11,87 @@ import numpy as np
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
-# Imagined votes, right and wrong, that each estimate starts from. A heuristic is written to be trusted when it
-# objects, while it sees only some kinds of bad text. This also settles which class is which.
-_PRIOR_ON_GOOD = (10.0, 0.01)
-_PRIOR_ON_BAD = (1.0, 1.0)
-# Even if one kind of bad text is nearly all there is, a labeller that sees only this kind cannot vouch for a text.
-_MOST_ACCURACY_ON_BAD = 0.7
-_MAX_STEPS = 200
-_TOLERANCE = 1e-7
+# Imagined votes that every kind starts from. They keep a labeller that always abstains from counting as objecting.
+PRIOR_OBJECTIONS, PRIOR_APPROVALS = 0.01, 0.1
+
+_MAX_STEPS = 500
+_TOLERANCE = 1e-5
 
 
 class LabelModel(NamedTuple):
-    """The share of good rows, and each labeller's accuracy on good and on bad rows when it does not abstain."""
+    """Each kind's share of the rows, and the chance that each labeller objects to it when it does not abstain.
+
+    The first kind stands for whatever the corpus has not shown. It weighs one row, and every vote on it is a toss-up.
+    """
+
+    shares: np.ndarray
+    objections: np.ndarray
 
-    good_share: float
-    accuracy_on_good: np.ndarray
-    accuracy_on_bad: np.ndarray
+    @property
+    def is_good(self) -> np.ndarray:
+        """Per kind, whether fewer than two labellers object to half of its rows. A sole labeller decides alone."""
+        return (self.objections >= 0.5).sum(axis=1) < min(2, self.objections.shape[1])
+
+    @property
+    def good_share(self) -> float:
+        return self.shares[self.is_good].sum()
+
+    @property
+    def accuracy_on_good(self) -> np.ndarray:
+        return 1 - self._mean_objections(self.is_good)
+
+    @property
+    def accuracy_on_bad(self) -> np.ndarray:
+        return self._mean_objections(~self.is_good)
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of being good, for each row of votes."""
-        approval = np.log(self.accuracy_on_good / (1 - self.accuracy_on_bad))
-        objection = np.log((1 - self.accuracy_on_good) / self.accuracy_on_bad)
-        prior = np.log(self.good_share / (1 - self.good_share))
-        return sigmoid(prior + ((votes == GOOD) * approval + (votes == BAD) * objection).sum(axis=1))
+        return self.explain(votes)[0][:, self.is_good].sum(axis=1)
+
+    def explain(self, votes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each row of votes, its probability of being of each kind, and its log likelihood."""
+        objected, approved = (votes == BAD) @ np.log(self.objections.T), (votes == GOOD) @ np.log1p(-self.objections.T)
+        joint = np.log(self.shares) + objected + approved
+        likelihood = np.logaddexp.reduce(joint, axis=1)
+        return np.exp(joint - likelihood[:, None]), likelihood
+
+    def _mean_objections(self, kinds: np.ndarray) -> np.ndarray:
+        return self.shares[kinds] @ self.objections[kinds] / self.shares[kinds].sum()
 
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray) -> LabelModel:
-    """Expectation-maximisation over the distinct rows of ``votes``, each of which occurs ``counts`` times.
+    """Fit the distinct rows of ``votes``, each of which occurs ``counts`` times.
 
-    It starts from taking every row with an objection as bad. A labeller whose objections no other one shares then
-    loses its credit, and those that overlap keep theirs.
+    Starting from one kind, the rows that each labeller objects to are tried as a further one. The best try stays if it
+    gains more likelihood than the Bayesian information criterion charges for it.
     """
-    good = (votes != BAD).all(axis=1).astype(float)
+
+    def likelihood(model: LabelModel) -> float:
+        return counts @ model.explain(votes)[1]
+
+    labellers = votes.shape[1]
+    price = (labellers + 1) / 2 * np.log(counts.sum() + 1)
+    model = refine(votes, counts, np.ones((len(votes), 1)))
+    for _ in range(labellers):
+        known = model.explain(votes)[0][:, 1:]
+        seeds = (0.9 * objected[:, None] for objected in (votes == BAD).T if objected.any())
+        tries = (refine(votes, counts, np.hstack([known * (1 - seed), seed])) for seed in seeds)
+        best = max(tries, key=likelihood, default=model)
+        if likelihood(best) - likelihood(model) <= price:
+            break
+        model = best
+    return model
+
+
+def refine(votes: np.ndarray, counts: np.ndarray, memberships: np.ndarray) -> LabelModel:
+    """Expectation-maximisation, from each row's first ``memberships`` in the kinds to be learned."""
     for _ in range(_MAX_STEPS):
-        model = LabelModel(
-            good_share=((good * counts).sum() + 2) / (counts.sum() + 3),
-            accuracy_on_good=_accuracy(votes, GOOD, good * counts, _PRIOR_ON_GOOD),
-            accuracy_on_bad=_accuracy(votes, BAD, (1 - good) * counts, _PRIOR_ON_BAD).clip(max=_MOST_ACCURACY_ON_BAD),
-        )
-        before, good = good, model.posterior(votes)
-        if np.abs(good - before).max(initial=0) < _TOLERANCE:
+        rows = (memberships * counts[:, None]).T
+        objected, approved = rows @ (votes == BAD) + PRIOR_OBJECTIONS, rows @ (votes == GOOD) + PRIOR_APPROVALS
+        sizes, unseen = np.r_[0, rows.sum(axis=1)] + 1, np.full(votes.shape[1], 0.5)
+        model = LabelModel(sizes / sizes.sum(), np.vstack([unseen, objected / (objected + approved)]))
+        before, memberships = memberships, model.explain(votes)[0][:, 1:]
+        if np.abs(memberships - before).max(initial=0) < _TOLERANCE:
             break
     return model
 
@@ -53,8 +99,3 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray) -> LabelModel:
 def sigmoid(logit: np.ndarray) -> np.ndarray:
     """The probability that has these log odds."""
     return np.exp(-np.logaddexp(0, -logit))
-
-
-def _accuracy(votes: np.ndarray, truth: int, weights: np.ndarray, prior: tuple[float, float]) -> np.ndarray:
-    right, wrong = (((votes == vote) * weights[:, None]).sum(axis=0) for vote in (truth, -truth))
-    return (right + prior[0]) / (right + wrong + sum(prior))

@@ -1,15 +1,17 @@
 """The classifier learns from heuristics alone. The corrupted texts are made up for the tests."""
 
+import math
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from deckmeet.llm import queries
-from deckmeet.llm.quality import fit_quality_model, keep_good
+from deckmeet.llm.quality import QualityModel, fit_quality_model, keep_good, quality_score
 from deckmeet.llm.text_profiles import TextProfiles
-from deckmeet.llm.weak_labels import ABSTAIN, BAD, GOOD, fit_label_model
+from deckmeet.llm.weak_labels import ABSTAIN, BAD, GOOD, PRIOR_APPROVALS, PRIOR_OBJECTIONS, fit_label_model, refine
 from tests.llm.corpus import assert_clashing_columns_kept, docs_frame, prose, run_corpus_sql, with_clashing_columns
 from tests.support import in_order, rows_of
 
@@ -27,9 +29,9 @@ def corpus(seed, clean, corrupted):
     return texts[:clean], [CORRUPTIONS[at % 4](text) for at, text in enumerate(texts[clean:])]
 
 
-def test_accuracies_are_recovered_from_votes_alone():
-    draw = np.random.default_rng(1)
-    on_good, on_bad = np.array([0.99, 0.95, 0.97, 0.9, 0.5]), np.array([0.65, 0.6, 0.4, 0.68, 0.5])
+@pytest.mark.parametrize("on_bad", [[0.65, 0.6, 0.4, 0.68, 0.5], [0.95, 0.9, 0.85, 0.8, 0.75]])
+def test_accuracies_are_recovered_from_votes_alone(on_bad):
+    draw, on_good = np.random.default_rng(1), [0.99, 0.95, 0.97, 0.9, 0.5]
     good = draw.random(200_000) < 0.75
     right = draw.random((len(good), 5)) < np.where(good[:, None], on_good, on_bad)
     votes = np.where(draw.random(right.shape) < 0.2, ABSTAIN, np.where(right == good[:, None], GOOD, BAD))
@@ -40,18 +42,69 @@ def test_accuracies_are_recovered_from_votes_alone():
     assert np.mean((model.posterior(votes) > 0.5) == good) > np.mean((votes.sum(axis=1) >= 0) == good)
 
 
+def test_a_rare_kind_of_bad_text_is_found_beside_a_common_one_and_a_lone_objector_is_not_believed():
+    draw = np.random.default_rng(2)
+    objections = np.full((4, 7), 0.01)
+    objections[1, :3], objections[2, 3:6], objections[3, 6] = 0.99, 0.9, 0.99
+    kinds = draw.choice(4, 100_000, p=[0.55, 0.34, 0.01, 0.1])
+    votes = np.where(draw.random((len(kinds), 7)) < objections[kinds], BAD, GOOD)
+    model = fit_label_model(*np.unique(votes, axis=0, return_counts=True))
+    assert model.good_share == pytest.approx(0.65, abs=0.005)
+    assert model.posterior(np.where(objections > 0.5, BAD, GOOD)) == pytest.approx([1, 0, 0, 1], abs=0.01)
+
+
+def test_expectation_maximisation_on_counted_patterns_equals_a_plain_one_on_rows():
+    draw = random.Random(3)
+    weights = ([1, 2, 12], [9, 2, 1])
+    rows = [draw.choices([BAD, ABSTAIN, GOOD], weights[at % 3 == 0], k=4) for at in range(150)]
+    memberships = [[float(BAD not in row), float(BAD in row)] for row in rows]
+    for _ in range(100):
+        sizes, chances = [1], [[0.5] * 4]
+        for kind in zip(*memberships):
+            tallies = [{BAD: PRIOR_OBJECTIONS, ABSTAIN: 0, GOOD: PRIOR_APPROVALS} for _ in range(4)]
+            for own, row in zip(kind, rows):
+                for tally, vote in zip(tallies, row):
+                    tally[vote] += own
+            sizes.append(sum(kind) + 1)
+            chances.append([tally[BAD] / (tally[BAD] + tally[GOOD]) for tally in tallies])
+        for row, membership in zip(rows, memberships):
+            factors = ([{BAD: own, GOOD: 1 - own}.get(vote, 1) for own, vote in zip(kind, row)] for kind in chances)
+            joint = [size * math.prod(own) for size, own in zip(sizes, factors)]
+            membership[:] = [own / sum(joint) for own in joint[1:]]
+    votes, counts = np.unique(rows, axis=0, return_counts=True)
+    model = refine(votes, counts, np.eye(2)[(votes == BAD).any(axis=1).astype(int)])
+    assert model.shares == pytest.approx(np.array(sizes) / sum(sizes), abs=1e-4)
+    assert model.objections == pytest.approx(np.array(chances), abs=1e-4)
+
+
+def test_a_score_is_the_logistic_of_the_weighted_features_and_a_tie_stays(spark):
+    texts = [text for part in corpus(7, 4, 4) for text in part]
+    model = QualityModel(None, np.random.default_rng(4).normal(size=1 << 10), 0.25)
+    docs, expected = docs_frame(spark, enumerate(texts)), []
+    for text in texts:
+        _, slots, values = TextProfiles(pa.array([text])).features(10)
+        assert sum(value**2 for value in values) == pytest.approx(4)
+        expected.append(1 / (1 + math.exp(-0.25 - sum(model.weights[slot] * own for slot, own in zip(slots, values)))))
+    assert [own for _, own in rows_of(docs.select("doc_id", quality_score("text", model)))] == pytest.approx(expected)
+    undecided = QualityModel(None, np.zeros(1 << 10), 0.0)
+    assert [keep_good(docs, undecided, least).count() for least in (0.5, math.nextafter(0.5, 1))] == [len(texts), 0]
+
+
 def test_statistics_are_shares_of_each_texts_own_words():
-    statistics = TextProfiles(pa.array(["so so so so", None, "so | LOUD, fine."])).statistics()
+    statistics = TextProfiles(pa.array(["so so so so", None, "so | LOUD, fine.", "pfft, hm strengths café"])).statistics()
     assert {name: shares.tolist() for name, shares in statistics.items()} == {
-        "words": [4, 0, 4],
-        "plain": [1, 0, 0.5],
-        "shouted": [0, 0, 0.25],
-        "letterless": [0, 0, 0.25],
-        "symbolic": [0, 0, 0.25],
-        "punctuated": [0, 0, 0.75],
-        "echoed": [0.75, 0, 0],
-        "recent": [0.75, 0, 0],
-        "looped": [0.25, 0, 0],
+        "words": [4, 0, 4, 4],
+        "plain": [1, 0, 0.5, 1],
+        "shouted": [0, 0, 0.25, 0],
+        "letterless": [0, 0, 0.25, 0],
+        "symbolic": [0, 0, 0.25, 0],
+        "punctuated": [0, 0, 0.75, 0.25],
+        "unvoiced": [0, 0, 0, 0.5],
+        "clustered": [0, 0, 0, 0.5],
+        "reused": [0.75, 0, 0, 0],
+        "echoed": [0.75, 0, 0, 0],
+        "recent": [0.75, 0, 0, 0],
+        "looped": [0.25, 0, 0, 0],
     }
 
 
@@ -89,3 +142,11 @@ def test_the_query_agrees_with_labels_that_it_never_sees(spark, sample_tables):
     labels = rows_of(run_corpus_sql(table_dir, "SELECT doc_id, quality FROM labels"))
     assert np.mean([keep[doc_id] for doc_id, quality in labels if quality]) >= 0.99
     assert np.mean([keep[doc_id] for doc_id, quality in labels if not quality]) <= 0.05
+
+
+def test_gibberish_is_rejected_although_the_corpus_has_none(spark, sample_tables):
+    draw, alphabets = random.Random(8), ["bcdfghjklmnpqrstvwxz", string.ascii_lowercase] * 10
+    texts = [" ".join("".join(draw.choices(own, k=draw.randint(3, 9))) for _ in range(100)) for own in alphabets]
+    texts += [f"{text.capitalize()}." for text in texts]
+    model = fit_quality_model(queries.read_table(spark, f"{sample_tables}/sf0.01", "documents"))
+    assert rows_of(keep_good(docs_frame(spark, enumerate(texts)), model)) == []
