@@ -4,7 +4,8 @@ A window of k words is an edge from its first k - 1 words to its last k - 1, and
 edges. An edge is named by its *source*, the document and position where it first occurs.
 
 1. Edges are grouped by a 64-bit fingerprint, and only those that a later document repeats are kept. Each slice of
-   the corpus settles its own repeats and shuffles an edge for one document only, so no edge is hot.
+   the corpus settles its own repeats and sends an edge on for one document only, and so does each hop on the way to
+   the edge's bucket. An edge that all documents share thus arrives from at most a few thousand.
 2. A join of each repeated edge with its successor finds the junctions, where a walk joins or leaves a path. The
    nonbranching paths between junctions become *unitigs*. Source positions rise by one along such a path, so it is
    compacted at once instead of by pointer jumping.
@@ -15,20 +16,21 @@ edges. An edge is named by its *source*, the document and position where it firs
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from deckmeet.functions import exprs, let
-from deckmeet.llm.arrays import SLICE_BYTES, hash_strings, run_starts, split_words, text_slices
+from deckmeet.llm.arrays import SLICE_BYTES, hash_strings, run_starts, slices, split_words, text_slices
 from deckmeet.llm.columns import ROW_KEY, WORDS, put_back, set_aside
 from deckmeet.session import task_count
 from deckmeet.sources.scratch import materialize, materialize_measuring, release
 
 WINDOW_WORDS = 13
-FAN_OUT = 4096
 
 _SOURCE = ["source_id", "source_position"]
 _EDGE = ["doc_id", "position", *_SOURCE]
@@ -36,10 +38,23 @@ _BLOCK = pa.schema({"bucket": pa.int64(), "open": pa.binary(), "settled": pa.bin
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SIEVE = (1 << 21) - 1
 _BUCKETS_PER_TASK = 4
+# The least text whose edges are worth a block of their own.
+_BLOCK_TEXT_BYTES = 1024
+# Packed edges take about this many times the bytes of their text.
+_EDGE_GROWTH = 4
 # However often a text is copied from, a row lists at most the square of this many places in it.
 _PLACES_SIDE = 1024
 
-_Deal = Callable[[np.ndarray, np.ndarray], Iterator[pa.RecordBatch]]
+_Batches = Iterator[pa.RecordBatch]
+_Deal = Callable[[np.ndarray, np.ndarray], _Batches]
+
+
+class Route(NamedTuple):
+    """How edges get from slices of text to buckets of the same size: by hops to ever narrower ``spans`` of them."""
+
+    slice_bytes: int
+    buckets: int
+    spans: list[int]
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -62,11 +77,13 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     return put_back(worked, docs, "text", "n_removed")
 
 
-def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, fingerprint_bits: int = 64) -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, window: int = WINDOW_WORDS, fingerprint_bits: int = 64, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """The longest runs of words covered by windows that also occur in a document with a smaller ``doc_id``.
 
     Returns ``doc_id``, ``row_key`` and the word positions ``start`` (from 0) and ``stop`` (exclusive). The result
-    is exact whatever ``fingerprint_bits`` is; fewer bits only mean more rechecking.
+    is exact whatever ``slice_bytes`` and ``fingerprint_bits`` are; fewer bits only mean more rechecking.
 
     Null, empty and short texts have no windows, and long ones are read whole. Rows with the same id, repeated rows
     too, never count against each other, and a row without an id takes no part. An empty table gives no rows.
@@ -74,7 +91,8 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, fingerprint_bits
     if window < 1 or not 1 <= fingerprint_bits <= 64:
         raise ValueError("window must be positive and fingerprint_bits between 1 and 64")
     texts = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "text", ROW_KEY)
-    edges = materialize(repeated_edges(texts, window, fingerprint_bits))
+    route = plan_route(texts, slice_bytes)
+    edges = materialize(repeated_edges(edge_buckets(texts, route, window, fingerprint_bits)))
     stretches = materialize(_stretches(unitig_passes(edges), window))
     release(edges)
     spelled = materialize(_spell(stretches, texts))
@@ -82,29 +100,34 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, fingerprint_bits
     release(stretches, spelled)
     spans = checked.where("verified").select("doc_id", "row_key", "position", "words")
     if measured.failed:
-        spans = spans.unionByName(_repeated_windows(texts.join(_suspects(checked), "doc_id", "semi"), window))
+        suspects = texts.join(_suspects(checked, len(route.spans)), "doc_id", "semi")
+        spans = spans.unionByName(_repeated_windows(suspects, window))
     return _merge_overlaps(spans)
 
 
-def repeated_edges(texts: DataFrame, window: int, fingerprint_bits: int = 64, fan_out: int = FAN_OUT) -> DataFrame:
-    """Each window whose fingerprint an earlier document has: its ``doc_id`` and ``position``, and its source's.
-
-    Edges travel in packed blocks to buckets that fit a task's memory. Where there are more buckets than ``fan_out``,
-    they get there in several hops, as in a radix sort, so that a block never shrinks to a few edges.
-    """
+def plan_route(texts: DataFrame, slice_bytes: int = SLICE_BYTES) -> Route:
+    """Buckets that fit a task's memory, reached as in a radix sort, so that no block shrinks to a few edges."""
     text_bytes = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
-    tasks = task_count(texts.sparkSession)
-    buckets = max(text_bytes // SLICE_BYTES, _BUCKETS_PER_TASK * tasks)
-    spans = [1]
+    buckets = max(text_bytes // slice_bytes, _BUCKETS_PER_TASK * task_count(texts.sparkSession))
+    spans, fan_out = [1], max(slice_bytes // _BLOCK_TEXT_BYTES, 2)
     while spans[0] * fan_out < buckets:
         spans.insert(0, spans[0] * fan_out)
-    first_hop, *hops = (partial(_deal, buckets=buckets, span=span) for span in spans)
-    scatter = partial(_scatter_edges, window=window, bits=fingerprint_bits, deal=first_hop)
+    return Route(slice_bytes, buckets, spans)
+
+
+def edge_buckets(texts: DataFrame, route: Route, window: int, fingerprint_bits: int = 64) -> DataFrame:
+    """Packed blocks in their ``bucket``: of ``open`` edges, and of those ``settled`` as repeats on the way."""
+    first_hop, *hops = (partial(_deal, buckets=route.buckets, span=span) for span in route.spans)
+    scatter = partial(_scatter_edges, size=route.slice_bytes, window=window, bits=fingerprint_bits, deal=first_hop)
     blocks = texts.select("doc_id", "text").mapInArrow(scatter, from_arrow_schema(_BLOCK))
     for hop in hops:
         gathered = blocks.hint("rebalance", "bucket").sortWithinPartitions("bucket")
-        blocks = gathered.mapInArrow(partial(_scatter_again, deal=hop), blocks.schema)
-    blocks = blocks.selectExpr("int(bucket)", "open", "settled").repartitionById(tasks, "bucket")
+        blocks = gathered.mapInArrow(partial(_scatter_again, size=route.slice_bytes, deal=hop), blocks.schema)
+    return blocks.selectExpr("int(bucket)", "open", "settled").repartitionById(task_count(texts.sparkSession), "bucket")
+
+
+def repeated_edges(blocks: DataFrame) -> DataFrame:
+    """Each window whose fingerprint an earlier document has: its ``doc_id`` and ``position``, and its source's."""
     return blocks.groupBy("bucket").applyInArrow(_settle_bucket, ", ".join(f"{name} bigint" for name in _EDGE))
 
 
@@ -119,21 +142,26 @@ def unitig_passes(edges: DataFrame) -> DataFrame:
     return edges.join(materialize(unitigs), _SOURCE)
 
 
-def _scatter_edges(batches: Iterator[pa.RecordBatch], window: int, bits: int, deal: _Deal) -> Iterator[pa.RecordBatch]:
+def _scatter_edges(batches: _Batches, size: int, window: int, bits: int, deal: _Deal) -> _Batches:
     for batch in batches:
-        for part in text_slices(batch["text"]):
-            edges = _windows(batch[part], window, bits)
-            later, settled = _link_to_sources(edges)
-            yield from deal(np.delete(edges, later, axis=0), settled)
+        for part in text_slices(batch["text"], size):
+            yield from deal(_windows(batch[part], window, bits), np.empty((0, len(_EDGE)), np.int64))
 
 
-def _scatter_again(batches: Iterator[pa.RecordBatch], deal: _Deal) -> Iterator[pa.RecordBatch]:
+def _scatter_again(batches: _Batches, size: int, deal: _Deal) -> _Batches:
     for batch in batches:
-        yield from deal(_unpack(batch["open"], 3), _unpack(batch["settled"], 4))
+        packed = sum(pc.binary_length(batch[kind]).fill_null(0).to_numpy() for kind in ("open", "settled"))
+        for part in slices(packed, _EDGE_GROWTH * size):
+            yield from deal(_unpack(batch["open"][part], 3), _unpack(batch["settled"][part], 4))
 
 
-def _deal(edges: np.ndarray, settled: np.ndarray, buckets: int, span: int) -> Iterator[pa.RecordBatch]:
-    """Blocks for every ``span`` buckets: of open edges by their fingerprint, and of settled ones by their document."""
+def _deal(edges: np.ndarray, settled: np.ndarray, buckets: int, span: int) -> _Batches:
+    """Settle the repeats among open edges, and make blocks for every ``span`` buckets.
+
+    Open edges go by their fingerprint, and settled ones by their document.
+    """
+    later, linked = _link_to_sources(edges)
+    edges, settled = np.delete(edges, later, axis=0), np.concatenate([settled, linked])
     for kind, rows, factor in (("open", edges, 1), ("settled", settled, _ODD_MULTIPLIER)):
         bucket = ((rows[:, 0].view(np.uint64) * factor >> 32) * buckets >> 32) // span
         order = np.argsort(bucket.astype(np.min_scalar_type(buckets // span)), kind="stable")
@@ -235,13 +263,15 @@ def _compare(stretches: DataFrame, spelled: DataFrame) -> DataFrame:
     )
 
 
-def _suspects(checked: DataFrame) -> DataFrame:
+def _suspects(checked: DataFrame, hops: int) -> DataFrame:
     """The documents among which every window of a failed stretch has its true first occurrence.
 
-    That occurrence either failed too or lies in a source. A slice's source may have a source in another slice.
+    That occurrence either failed too or lies in a source. A source may get a source of its own after each hop.
     """
-    ends = checked.where("NOT verified").selectExpr("explode(array(doc_id, source_id)) AS doc_id")
-    return ends.union(checked.join(ends, "doc_id", "semi").select("source_id"))
+    suspects = checked.where("NOT verified").selectExpr("explode(array(doc_id, source_id)) AS doc_id")
+    for _ in range(hops):
+        suspects = materialize(suspects.union(checked.join(suspects, "doc_id", "semi").select("source_id")).distinct())
+    return suspects
 
 
 def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:

@@ -1,11 +1,19 @@
 """Repeated passages are cut exactly as comparing every window with every other would cut them."""
 
 import random
+from statistics import median
 
 import pytest
 
 from deckmeet.llm import queries
-from deckmeet.llm.substring_dedup import remove_repeats, repeated_edges, repeated_spans, unitig_passes
+from deckmeet.llm.substring_dedup import (
+    edge_buckets,
+    plan_route,
+    remove_repeats,
+    repeated_edges,
+    repeated_spans,
+    unitig_passes,
+)
 from tests.llm.corpus import assert_clashing_columns_kept, docs_frame, run_corpus_sql, with_clashing_columns, words
 from tests.support import in_order, rows_of
 
@@ -51,18 +59,22 @@ def test_every_row_loses_exactly_its_repeated_words(spark):
     assert_clashing_columns_kept(result)
 
 
-@pytest.mark.parametrize("bits", [3, 16])
-def test_colliding_fingerprints_change_nothing(spark, bits):
+def assert_spans_are_exact(spans, rows, window):
+    spans = rows_of(spans, "doc_id", "start", "stop")
+    found = [(doc_id, at) for doc_id, start, stop in spans for at in range(start, stop)]
+    assert found == [(doc_id, at) for doc_id, _, covered in covered_words(rows, window) for at in sorted(covered)]
+
+
+@pytest.mark.parametrize(("bits", "slice_bytes"), [(3, 1 << 20), (16, 1 << 20), (14, 200)])
+def test_colliding_fingerprints_change_nothing(spark, bits, slice_bytes):
     draw = random.Random(bits)
     rows = [(doc_id, " ".join(draw.choices("abcdefgh", k=draw.randrange(30)))) for doc_id in range(150)]
-    spans = rows_of(repeated_spans(docs_frame(spark, rows), window=4, fingerprint_bits=bits), "doc_id", "start", "stop")
-    found = [(doc_id, at) for doc_id, start, stop in spans for at in range(start, stop)]
-    assert found == [(doc_id, at) for doc_id, _, covered in covered_words(rows, 4) for at in sorted(covered)]
+    assert_spans_are_exact(repeated_spans(docs_frame(spark, rows), 4, bits, slice_bytes), rows, 4)
 
 
 def test_paths_are_cut_into_unitigs_where_walks_join_or_leave(spark):
     docs = docs_frame(spark, [(1, "a b c d e f g"), (2, "a b c d e x"), (3, "y c d e f g")], partitions=1)
-    passes = unitig_passes(repeated_edges(docs, window=2))
+    passes = unitig_passes(repeated_edges(edge_buckets(docs, plan_route(docs), window=2)))
     assert rows_of(passes, "doc_id", "position", "source_id", "source_position", "length") == [
         (2, 0, 1, 0, 2),
         (2, 2, 1, 2, 2),
@@ -73,7 +85,20 @@ def test_paths_are_cut_into_unitigs_where_walks_join_or_leave(spark):
 
 def test_edges_reach_their_buckets_over_several_hops(spark):
     docs = docs_frame(spark, [row for row in awkward_corpus() if row[0] is not None])
-    assert rows_of(repeated_edges(docs, 13, fan_out=3)) == rows_of(repeated_edges(docs, 13))
+    routes = plan_route(docs, 8192), plan_route(docs)
+    hopping, direct = (rows_of(repeated_edges(edge_buckets(docs, own, 13)), "doc_id", "position") for own in routes)
+    assert hopping == direct and [len(own.spans) for own in routes] == [3, 1]
+
+
+def test_a_passage_in_every_slice_leaves_its_buckets_near_the_usual_size(spark):
+    draw = random.Random(4)
+    passage = words(draw, 14)
+    rows = [(doc_id, " ".join(words(draw, 400) + passage)) for doc_id in range(1000)]
+    docs = docs_frame(spark, rows)
+    buckets = edge_buckets(docs, plan_route(docs, 4096), 13).selectExpr("bucket", "length(open) AS size")
+    sizes = [size for _, size in rows_of(buckets.groupBy("bucket").sum("size"))]
+    assert len(sizes) > 500 and max(sizes) < 1.3 * median(sizes)
+    assert_spans_are_exact(repeated_spans(docs, slice_bytes=4096), rows, 13)
 
 
 def test_the_layout_around_a_cut_is_kept(spark):
