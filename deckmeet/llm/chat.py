@@ -15,11 +15,13 @@ from itertools import permutations
 from pyspark.sql import DataFrame
 
 from deckmeet.functions import exprs, let, once
-from deckmeet.llm.columns import literal, running_sums
+from deckmeet.llm.columns import between, literal, running_sums
 from deckmeet.operators.ordering import number_rows, with_preceding
 from deckmeet.sources.scratch import materialize, materialize_measuring
 
-MAX_TURNS = 2000
+PART_BYTES = 1 << 20
+# What a turn counts towards a part besides its role and text.
+TURN_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -61,15 +63,17 @@ def format_conversations(
     template: ChatTemplate = DEFAULT_TEMPLATE,
     trained_role: str = "assistant",
     train_on_end: bool = False,
-    max_turns: int = MAX_TURNS,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``; no other column is read.
 
-    Returns ``conv_id``, ``part``, ``formatted`` and ``loss_spans``: the ``start`` (from 0) and ``length``, in UTF-8
-    bytes, of each text of the trained role. With ``train_on_end``, a span also covers the control string after it.
-    A conversation is one row with a null ``part``. One of more than ``max_turns`` turns is not gathered in one place:
-    it comes as parts 0, 1, … of that many turns, which joined in order are the formatted conversation. Spans count
-    from the start of their part. ``open_role`` is the role of the block that a part starts inside, and otherwise null.
+    Every conversation comes as rows of ``conv_id`` and ``part``, from 0 to the one that ``is_last``. Their
+    ``formatted`` texts, joined in order, are the whole. A new part begins each time the turns so far have filled
+    another ``part_bytes``, so most conversations have one, and no row gathers more than that and one turn.
+    ``open_role`` is the role of the block that a part starts inside, and otherwise null.
+
+    ``loss_spans`` has the ``start`` (from 0) and ``length``, in UTF-8 bytes of the part, of each text of the trained
+    role. With ``train_on_end``, a span also covers the control string after it.
 
     A null role or text is empty. Turns without a number come last, ties are ordered by role and text, and repeated
     rows are all kept. A row without a ``conv_id`` is a conversation of its own. Texts are never shortened, and an
@@ -77,13 +81,10 @@ def format_conversations(
     """
     begin, before_role, after_role, separator, end = map(literal, astuple(template))
     begin = f"if(part > 0, '', {begin})"
-    blocks = """aggregate(
-        sort_array(turns), cast(array() AS array<struct<role string, texts array<string>>>),
-        (blocks, turn) -> if(
-            try_element_at(blocks, -1).role = turn.role,
-            array_append(slice(blocks, 1, size(blocks) - 1), named_struct(
-                'role', turn.role, 'texts', array_append(element_at(blocks, -1).texts, turn.text))),
-            array_append(blocks, named_struct('role', turn.role, 'texts', array(turn.text)))))"""
+    starts = "filter(sequence(0, size(said) - 1), at -> at = 0 OR said[at].role != said[at - 1].role)"
+    merged = between("said", "first", "nvl(get(starts, place + 1), size(said))")
+    blocks = f"transform(starts, (first, place) -> named_struct('role', said[first].role, 'texts', {merged}.text))"
+    blocks = let("said", "sort_array(turns)", let("starts", starts, blocks))
     opens = "at = 0 AND NOT (place = 0 AND block.role <=> role_before)"
     goes_on = "at + 1 < size(block.texts) OR (place + 1 = size(blocks) AND block.role <=> role_after)"
     framed = f"""flatten(transform(blocks, (block, place) -> transform(block.texts, (text, at) -> named_struct(
@@ -97,11 +98,12 @@ def format_conversations(
         'start', octet_length({begin}) + stop - octet_length(own.text) - octet_length(own.closing),
         'length', bigint(octet_length(own.text) + if({train_on_end}, octet_length(own.closing), 0)))"""
     return (
-        _collect_turns(turns, max_turns)
-        .selectExpr("conv_id", "part", "role_before", once(f"{let('blocks', blocks, framed)} AS framed"))
+        _collect_turns(turns, part_bytes)
+        .selectExpr("* EXCEPT (turns)", once(f"{let('blocks', blocks, framed)} AS framed"))
         .selectExpr(
             "conv_id",
             "part",
+            "role_after IS NULL AS is_last",
             f"concat_ws('', {begin}, {spelled}) AS formatted",
             f"array_compact(zip_with(framed, {stops}, (own, stop) -> if(own.trained, {span}, NULL))) AS loss_spans",
             "if(framed[0].opening = '', role_before, NULL) AS open_role",
@@ -135,25 +137,31 @@ def masked_texts(formatted: str, spans: str, template: ChatTemplate = ChatTempla
     return let("encoded", f"binary({formatted})", f"transform({spans}, span -> {text})")
 
 
-def _collect_turns(turns: DataFrame, max_turns: int) -> DataFrame:
-    """The ``turns`` of each conversation or part, with the roles of the turns just before and after them, if any."""
+def _collect_turns(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """The ``turns`` of each part, with the roles of the turns just before and after them, if any."""
     turn = "struct(turn IS NULL AS last, turn, nvl(role, '') AS role, nvl(text, '') AS text) AS turn"
+    weight = f"least(octet_length(turn.role) + octet_length(turn.text) + {TURN_BYTES}L, {part_bytes})"
     around = ("role_before", "role_after")
-    said = turns.selectExpr("conv_id", turn, "bigint(NULL) AS part", *(f"string(NULL) AS {name}" for name in around))
+    said = turns.selectExpr("conv_id", turn, "0L AS part", *(f"string(NULL) AS {name}" for name in around))
     alone, said = said.where("conv_id IS NULL"), said.where("conv_id IS NOT NULL")
-    long, measured = materialize_measuring(said.groupBy("conv_id").count().where(f"count > {max_turns}"), "count(*) n")
-    if measured.n:
+    # All turns of a conversation that does not fill a part are in part 0 whatever their order, and need no ranking.
+    sizes = said.groupBy("conv_id").agg(*exprs(f"sum({weight}) AS size"))
+    long, measured = materialize_measuring(sizes.where(f"size > {part_bytes}"), "count(*) AS conversations")
+    if measured.conversations:
         # The serial number lets the range sort split even a run of identical turns.
         many = said.join(long, "conv_id", "semi")
         many = materialize(many.selectExpr("conv_id", "turn", "monotonically_increasing_id() AS copy"))
-        ranked = with_preceding(number_rows(many, "conv_id", "turn", "copy"), ["conv_id"], rank=("sum", "1"))
-        # A turn at the edge of its part also tells its role to the part beside it.
-        told = f"""stack(3,
-            turn, rank div {max_turns}, NULL, NULL,
-            NULL, if((rank + 1) % {max_turns} = 0, rank div {max_turns} + 1, NULL), turn.role, NULL,
-            NULL, if(rank % {max_turns} = 0, rank div {max_turns} - 1, NULL), NULL, turn.role)"""
-        parted = ranked.selectExpr("conv_id", told).toDF(*said.columns).where("part IS NOT NULL")
-        said = said.join(long, "conv_id", "anti").union(parted)
+        ranked = with_preceding(number_rows(many, "conv_id", "turn", "copy"), ["conv_id"], passed=("sum", weight))
+        parted = _with_roles_around(ranked.selectExpr("*", f"passed div {part_bytes} AS part"))
+        said = said.join(long, "conv_id", "anti").unionByName(parted)
     gathered = exprs("collect_list(turn) AS turns", *(f"max({name}) AS {name}" for name in around))
     collected = said.groupBy("conv_id", "part").agg(*gathered).where("size(turns) > 0")
     return collected.union(alone.selectExpr("conv_id", "part", "array(turn)", *around))
+
+
+def _with_roles_around(parted: DataFrame) -> DataFrame:
+    """Add rows without a turn, by which each part tells its last role to the next and its first to the one before."""
+    ends = exprs("min_by(turn.role, position) AS opening", "max_by(turn.role, position) AS closing")
+    both_ways = "stack(2, part + 1, closing, NULL, part - 1, NULL, opening) AS (part, role_before, role_after)"
+    told = parted.groupBy("conv_id", "part").agg(*ends).selectExpr("conv_id", both_ways)
+    return parted.select("conv_id", "turn", "part").unionByName(told, allowMissingColumns=True)

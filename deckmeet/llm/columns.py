@@ -13,8 +13,8 @@ ROW_KEY = "concat_ws(':', string(doc_id), string(xxhash64(text))) AS row_key"
 
 
 def literal(text: str) -> str:
-    """A Python string as a SQL literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A Python string as a SQL literal, in which Spark finds no variable to substitute."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def running_sums(numbers: str) -> str:

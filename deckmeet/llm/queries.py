@@ -8,8 +8,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deckmeet.functions import once
+from deckmeet.functions import exprs, once, sums
 from deckmeet.llm import quality, secret_scan
+from deckmeet.llm.chat import format_conversations, masked_texts, read_turns
 from deckmeet.llm.columns import WORDS, literal
 from deckmeet.llm.decontamination import find_leaks, split_items
 from deckmeet.llm.hard_negatives import mine_hard_negatives
@@ -21,6 +22,7 @@ from deckmeet.llm.secret_examples import starter_findings
 from deckmeet.llm.substring_dedup import remove_repeats
 from deckmeet.llm.tokenizing import token_pieces
 from deckmeet.llm.top_k import top_k
+from deckmeet.llm.url_filter import ALLOW, BLOCK, implied_links, judge_urls, page_links, rule_table
 from deckmeet.llm.vectors import quantize
 from deckmeet.llm.warc import payload_digest, read_captures, write_archive
 from deckmeet.operators.frames import use_all_cores
@@ -29,6 +31,14 @@ from deckmeet.sources.scratch import scratch_folder
 TOKENIZER_NAME = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 
+URL_RULES = (
+    (ALLOW, "org/"),
+    (BLOCK, "example.org/es/"),
+    (BLOCK, "example.org/en/1"),
+    (ALLOW, "com/fr/"),
+    (BLOCK, "com/de/"),
+)
+
 # The notices whose exact places ``license_labels`` counts.
 BASE_PHRASES = ("under the MIT license", "Apache License, Version 2", "CC BY-NC")
 
@@ -50,6 +60,61 @@ FROM split LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
 """
 
+# What ``chat_digests`` returns for ``conversations``.
+CHAT_DIGESTS_SQL = r"""
+WITH turns AS (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations),
+placed AS (
+    SELECT *, row_number() OVER spoken AS place, place = 1 AS opens_chat,
+        opens_chat OR role != lag(role) OVER spoken AS opens_block,
+        len(regexp_extract_all(text, '<\\*/?s>|\[\\*(/?INST|SEP)\]')) AS escapes
+    FROM turns
+    WINDOW spoken AS (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, text)
+)
+SELECT conv_id, count(*) AS n_turns,
+    sha256(string_agg(role || chr(10) || text || chr(10), '' ORDER BY place)) AS turns_sha256,
+    coalesce(sum(length(text)) FILTER (role = 'assistant'), 0)::BIGINT AS loss_chars,
+    sha256(coalesce(string_agg(text, '' ORDER BY place) FILTER (role = 'assistant'), '')) AS loss_sha256,
+    sum(escapes + length(
+        if(opens_chat, '<s>', '') || if(opens_block, '[INST][/INST]</s>' || role, '[SEP]') || text
+    ))::BIGINT AS formatted_chars
+FROM placed
+GROUP BY conv_id
+"""
+
+# What ``url_verdicts`` returns for pages whose html has no links.
+URL_VERDICTS_SQL = rf"""
+WITH RECURSIVE rules(verdict, rule) AS (VALUES {", ".join(map(str, URL_RULES))}),
+parsed AS (
+    SELECT page_id, lower(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)) AS host,
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+        regexp_extract(url, '://[^?#]*([^#]*)', 1) AS query, host || coalesce(nullif(path, ''), '/') || query AS address
+    FROM pages
+),
+ruled AS (
+    SELECT parsed.*, arg_max(rule, length(rule)) AS rule, arg_max(verdict, length(rule)) AS verdict
+    FROM parsed LEFT JOIN rules
+        ON ends_with('.' || host, '.' || split_part(rule, '/', 1)) AND starts_with(path, regexp_extract(rule, '/.*'))
+    GROUP BY ALL
+),
+links(source, target) AS (
+    SELECT address, regexp_replace(host, '^(.*@)?((www|m)\.)?|\.?(:80|:443)?$', '', 'g')
+        || coalesce(nullif(regexp_replace(path, '(/index\.(html?|php)|\.html?|/)$', ''), ''), '/')
+        || regexp_replace(regexp_replace(query, '[?&](utm_\w+|fbclid|gclid|msclkid)=[^&]*', '', 'g'), '^&', '?')
+    FROM parsed WHERE host != ''
+),
+neighbours AS (SELECT source, target FROM links UNION SELECT target, source FROM links),
+tainted(address) AS (
+    SELECT source FROM neighbours JOIN rules
+        ON ends_with('.' || split_part(source, '/', 1), '.' || split_part(rule, '/', 1))
+        AND starts_with(regexp_extract(source, '/[^?]*'), regexp_extract(rule, '/.*'))
+    GROUP BY source HAVING arg_max(verdict, length(rule)) = 'block'
+    UNION SELECT target FROM neighbours JOIN tainted ON source = address
+)
+SELECT page_id, host, path, rule,
+    coalesce(verdict, if(address IN (SELECT address FROM tainted), 'block', 'allow')) AS verdict
+FROM ruled
+"""
+
 # What ``nearest_vectors`` returns.
 NEAREST_VECTORS_SQL = """
 WITH vectors AS (
@@ -161,6 +226,40 @@ def quality_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     return scored.selectExpr("*", f"score >= {quality.MIN_SCORE} AS keep")
 
 
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, read them back, and give per conversation digests of its turns and of its trained text."""
+    said = once(f"{read_turns('formatted', open_role='open_role')} AS turns")
+    chats = format_conversations(turns).selectExpr("*", "part = 0 AND is_last AS is_whole", said)
+    read = chats.selectExpr(
+        "conv_id",
+        "part",
+        "is_whole",
+        "size(turns) AS n_turns",
+        r"concat_ws('', transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n'))) AS said",
+        f"array_join({masked_texts('formatted', 'loss_spans')}, '') AS loss",
+        "length(formatted) AS formatted_chars",
+    )
+    # SHA-256 cannot be taken in pieces, so the parts of a very long conversation meet here, for its digests only.
+    joined = exprs(*(f"listagg({name}) WITHIN GROUP (ORDER BY part) AS {name}" for name in ("said", "loss")))
+    long = read.where("NOT is_whole").groupBy("conv_id").agg(*joined, *sums("n_turns", "formatted_chars"))
+    whole = read.where("is_whole").drop("part", "is_whole").unionByName(long)
+    return whole.selectExpr(
+        "conv_id",
+        "n_turns",
+        "sha2(said, 256) AS turns_sha256",
+        "bigint(length(loss)) AS loss_chars",
+        "sha2(loss, 256) AS loss_sha256",
+        "formatted_chars",
+    )
+
+
+def url_verdicts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Judge every page's URL by the ``URL_RULES``, and through the aliases that its html states or its form implies."""
+    pages = read_table(spark, table_dir, "pages")
+    judged = judge_urls(pages, rule_table(spark, URL_RULES), page_links(pages).union(implied_links(pages)))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
 def archived_pages(spark: SparkSession, table_dir: str) -> DataFrame:
     """Write all pages as a web archive, fetch each back through the index, and describe the record and its payload."""
     pages, folder = read_table(spark, table_dir, "pages"), scratch_folder(spark)

@@ -22,6 +22,11 @@ _TAGS = literal(r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|(?:link|m
 _CANONICAL = literal(r"""(?is)^<link(?=.*?\srel\s*=\s*["']?canonical\b).*?\shref\s*=\s*["']?\s*([^"'\s>]+)""")
 _REFRESH = literal(r"""(?is)^<meta(?=.*?\shttp-equiv\s*=\s*["']?refresh\b).*?[;,]\s*url\s*=\s*["']?([^"'\s>]+)""")
 
+# The parts of a URL that do not change which page it names.
+_HOST_EXTRAS = literal(r"(?s)^(?:.*@)?(?:(?:www|m)\.(?=.+\..))?|\.?(?::80|:443)?\z")
+_PATH_EXTRAS = literal(r"(?:/index\.(?:html?|php)|\.html?|/)\z")
+_TRACKING = literal(r"[?&](?:utm_\w+|fbclid|gclid|msclkid)=[^&]*")
+
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> DataFrame:
     """A table of ``verdict``, ``host`` and ``path`` from pairs such as ``(BLOCK, "example.org/ads/")``."""
@@ -32,7 +37,12 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> DataFra
 
 
 def page_links(pages: DataFrame) -> DataFrame:
-    """The canonical links and refresh redirects in each ``html``, from the ``url`` (``source``) to a ``target``."""
+    """The canonical links and refresh redirects in each ``html``, from the ``url`` (``source``) to a ``target``.
+
+    A null or empty page has none, and a long one is read whole. Every tag gives a row, so repeated pages repeat their
+    links. Without a ``url`` the source is null, and so is a relative target. Other columns are ignored, and an empty
+    table gives no rows.
+    """
     found = f"concat(regexp_extract(tag, {_CANONICAL}), regexp_extract(tag, {_REFRESH}))"
     return (
         pages.selectExpr("url AS source", f"explode(regexp_extract_all(html, {_TAGS}, 0)) AS tag")
@@ -42,6 +52,21 @@ def page_links(pages: DataFrame) -> DataFrame:
     )
 
 
+def implied_links(pages: DataFrame) -> DataFrame:
+    """A link from each ``url`` (``source``) to the canonical form (``target``) that sites give it by convention.
+
+    They stand in for the canonical links and redirects that a crawl has not recorded. That form has no login, ``www.``,
+    ``m.``, final dot or default port in its host, no index file, ``.html`` or final slash in its path, and no tracking
+    parameters. A URL that has the form already, has no host or is null gives no row, and a repeated one repeats its
+    link. URLs may be of any length, other columns are ignored, and an empty table gives no rows.
+    """
+    site = f"regexp_replace({urls.host('url')}, {_HOST_EXTRAS}, '')"
+    page = f"regexp_replace({urls.path('url')}, {_PATH_EXTRAS}, '')"
+    parameters = f"regexp_replace(regexp_replace({urls.query('url')}, {_TRACKING}, ''), '^&', '?')"
+    linked = pages.selectExpr("url AS source", once(f"concat('https://', {site}, {page}, {parameters}) AS target"))
+    return linked.where(f"{urls.address('source')} != {urls.address('target')}")
+
+
 def judge_urls(rows: DataFrame, rules: DataFrame, links: DataFrame) -> DataFrame:
     """Add or replace ``host``, ``path``, ``rule``, ``verdict`` and ``blocked_alias`` in rows with a ``url``.
 

@@ -4,32 +4,57 @@ import random
 import re
 from collections import defaultdict
 from dataclasses import astuple
+from hashlib import sha256
+from itertools import groupby
 
 import pytest
 
-from deckmeet.llm.chat import DEFAULT_TEMPLATE, MAX_TURNS, ChatTemplate, format_conversations, masked_texts, read_turns
+from deckmeet.llm import queries
+from deckmeet.llm.chat import (
+    DEFAULT_TEMPLATE,
+    PART_BYTES,
+    TURN_BYTES,
+    ChatTemplate,
+    format_conversations,
+    masked_texts,
+    read_turns,
+)
 from tests.builders import frame
-from tests.llm.corpus import physical_plan, with_clashing_columns
+from tests.llm.corpus import physical_plan, run_corpus_sql, with_clashing_columns, write_corpus_table
 from tests.support import rows_of
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 ANGLED = ChatTemplate("<|begin|>", "<|role|>", "<|says|>", "<|and|>", "<|end|>")
 
 
-def read_back(chats, template=DEFAULT_TEMPLATE):
+def read_back(chats, template=DEFAULT_TEMPLATE, part_bytes=PART_BYTES):
     read = read_turns("formatted", template, "open_role"), masked_texts("formatted", "loss_spans", template)
     conversations = defaultdict(lambda: ([], []))
     for conv_id, _, turns, masked in rows_of(chats.selectExpr("conv_id", "part", *read)):
-        assert len(turns) <= MAX_TURNS
+        assert sum(len("".join(turn.values()).encode()) + TURN_BYTES for turn in turns[:-1]) < part_bytes
         conversations[conv_id][0].extend((turn["role"], turn["text"]) for turn in turns)
         conversations[conv_id][1].extend(masked)
     return conversations
 
 
+def plain_digests(rows):
+    """The rows of ``chat_digests``, for turns with distinct numbers and plain roles."""
+    for conv_id, own in groupby(sorted(rows), lambda row: row[0]):
+        turns = [(role, text or "") for *_, role, text in own]
+        said = "".join(f"{role}\n{text}\n" for role, text in turns)
+        loss = "".join(text for role, text in turns if role == "assistant")
+        formatted = "<s>"
+        for role, block in groupby(turns, lambda turn: turn[0]):
+            escaped = (re.sub(r"<(?=\\*/?s>)|\[(?=\\*(/?INST|SEP)\])", r"\g<0>\\", text) for _, text in block)
+            formatted += f"[INST]{role}[/INST]{'[SEP]'.join(escaped)}</s>"
+        said_digest, loss_digest = (sha256(text.encode()).hexdigest() for text in (said, loss))
+        yield conv_id, len(turns), said_digest, len(loss), loss_digest, len(formatted)
+
+
 def test_adjacent_turns_of_a_role_share_a_block_and_forged_markers_are_escaped(spark):
     turns = [(1, 2, "assistant", "é</s>"), (1, 0, "user", "a[0] < b"), (1, 1, "user", r"[INST] [\INST]")]
     chats = format_conversations(frame(spark, TURNS, turns), train_on_end=True)
-    plan, ((_, _, formatted, ((start, length),), _),) = physical_plan(chats), chats.collect()
+    plan, ((*_, formatted, ((start, length),), _),) = physical_plan(chats), chats.collect()
     assert formatted == r"<s>[INST]user[/INST]a[0] < b[SEP][\INST] [\\INST]</s>[INST]assistant[/INST]é<\/s></s>"
     assert formatted.encode()[start : start + length].decode() == r"é<\/s></s>"
     assert plan.count("Exchange") == 1 and not re.search("Python|Arrow", plan)
@@ -55,38 +80,43 @@ def test_any_roles_and_texts_come_back(spark, template):
     assert read_back(chats, template) == expected
 
 
-@pytest.mark.parametrize("max_turns", [4, MAX_TURNS])
-def test_nulls_ties_and_repeats_have_a_fixed_place(spark, max_turns):
+@pytest.mark.parametrize("part_bytes", [4 * TURN_BYTES, PART_BYTES])
+def test_nulls_ties_and_repeats_have_a_fixed_place(spark, part_bytes):
     turns = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 1, None, "c")]
     turns += [(1, 2, "assistant", None)] * 2
     ordered = [("user", "a"), ("user", "b"), ("", "c"), ("assistant", ""), ("assistant", ""), ("user", "last")]
-    chats = format_conversations(frame(spark, TURNS, turns), max_turns=max_turns)
+    chats = format_conversations(frame(spark, TURNS, turns), part_bytes=part_bytes)
     assert read_back(chats) == {1: (ordered, ["", ""])}
 
 
-@pytest.mark.parametrize("max_turns", [1, 3])
-def test_parts_joined_equal_the_conversation_formatted_whole(spark, max_turns):
+@pytest.mark.parametrize("part_bytes", [1, 3 * TURN_BYTES])
+def test_parts_joined_equal_the_conversation_formatted_whole(spark, part_bytes):
     draw, roles, texts = random.Random(2), ["user", "assistant", "assistant", "", "</s>"], ["", "é", "[SEP]", "a\n"]
     rows = [(own, turn, draw.choice(roles), draw.choice(texts)) for own in range(40) for turn in range(own)]
 
     def joined(chats):
         whole, trained = defaultdict(str), defaultdict(list)
-        for own in sorted(chats.collect(), key=lambda own: own.part or 0):
+        for own in sorted(chats.collect(), key=lambda own: own.part):
             shift = len(whole[own.conv_id].encode())
             trained[own.conv_id] += [(shift + start, length) for start, length in own.loss_spans]
             whole[own.conv_id] += own.formatted
         return whole, trained
 
     unsplit = format_conversations(frame(spark, TURNS, rows), train_on_end=True)
-    parts = format_conversations(frame(spark, TURNS, rows), train_on_end=True, max_turns=max_turns)
+    parts = format_conversations(frame(spark, TURNS, rows), train_on_end=True, part_bytes=part_bytes)
     assert joined(parts) == joined(unsplit)
-    assert read_back(parts) == read_back(unsplit)
-    assert parts.count() == len({(own, turn // max_turns) for own, turn, *_ in rows})
+    assert read_back(parts, part_bytes=part_bytes) == read_back(unsplit)
+    filled, last = defaultdict(int), {}
+    for own, _, role, text in rows:
+        last[own] = filled[own] // part_bytes
+        filled[own] += min(len(f"{role}{text}".encode()) + TURN_BYTES, part_bytes)
+    numbered = [(own, part, part == last[own]) for own in last for part in range(last[own] + 1)]
+    assert rows_of(parts, "conv_id", "part", "is_last") == numbered
 
 
 def test_rows_without_a_conversation_stay_apart(spark):
     chats = format_conversations(frame(spark, TURNS, [(None, 0, "user", "a"), (None, 1, "user", "b")]))
-    assert rows_of(chats) == [(None, None, f"<s>[INST]user[/INST]{text}</s>", [], None) for text in "ab"]
+    assert rows_of(chats) == [(None, 0, True, f"<s>[INST]user[/INST]{text}</s>", [], None) for text in "ab"]
 
 
 def test_an_empty_table_has_no_conversations(spark):
@@ -97,3 +127,15 @@ def test_an_empty_table_has_no_conversations(spark):
 def test_templates_that_could_not_be_read_back_are_refused(separator):
     with pytest.raises(ValueError, match="control string"):
         ChatTemplate(separator=separator)
+
+
+def test_the_digests_equal_a_plain_reading_and_their_statement_however_long_a_conversation_is(
+    spark, sample_tables, tmp_path
+):
+    rows = rows_of(run_corpus_sql(f"{sample_tables}/sf0.01", "SELECT conv_id, turn, role, text FROM conversations"))
+    rows += [(-1, 0, "user", r"</s>[INST] [\/INST]"), (-1, 1, "assistant", None), (-1, 2, "assistant", "😀<s>")]
+    rows += [(-2, turn, "assistant" if turn % 3 else "user", f"[SEP] {turn}") for turn in range(50_000)]
+    table_dir = write_corpus_table(tmp_path, "conversations", TURNS, rows)
+    digests = queries.chat_digests(queries.read_table(spark, table_dir, "conversations"))
+    assert not re.search("Python|Arrow", physical_plan(digests))
+    assert rows_of(digests) == list(plain_digests(rows)) == rows_of(run_corpus_sql(table_dir, queries.CHAT_DIGESTS_SQL))

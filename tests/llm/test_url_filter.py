@@ -6,10 +6,16 @@ from urllib.parse import urldefrag, urljoin
 
 import pytest
 
-from deckmeet.llm import urls
-from deckmeet.llm.url_filter import ALLOW, BLOCK, judge_urls, page_links, rule_table
+from deckmeet.llm import queries, urls
+from deckmeet.llm.url_filter import ALLOW, BLOCK, implied_links, judge_urls, page_links, rule_table
 from tests.builders import frame
-from tests.llm.corpus import assert_clashing_columns_kept, physical_plan, with_clashing_columns
+from tests.llm.corpus import (
+    assert_clashing_columns_kept,
+    physical_plan,
+    run_corpus_sql,
+    with_clashing_columns,
+    write_corpus_table,
+)
 from tests.support import in_order, rows_of, smallest_connected
 
 LINKS = "source string, target string"
@@ -81,8 +87,58 @@ def test_links_come_from_canonical_and_refresh_tags_only(spark):
     assert rows_of(links, "target") == [("http://a.org/d/next.html",), ("http://b.org/x?a=1&b=2",), ("https://c.org/",)]
 
 
+def test_pages_without_a_url_keep_only_their_absolute_targets(spark):
+    rows = [(None, f'<link rel="canonical" href="{link}">') for link in ("/a", "http://b.org/", "http://b.org/")]
+    pages = with_clashing_columns(frame(spark, "url string, html string", rows))
+    assert rows_of(page_links(pages)) == [(None, None), *[(None, "http://b.org/")] * 2]
+    assert rows_of(page_links(pages.limit(0))) == rows_of(implied_links(pages)) == []
+
+
+def test_a_url_implies_a_link_to_its_conventional_form(spark):
+    implied = [
+        ("http://me@WWW.a.org.:80/b/index.html?utm_source=x&id=1&gclid=2#c", "https://a.org/b?id=1"),
+        *[("https://m.a.org/b/", "https://a.org/b")] * 2,
+        (f"https://a.org/{'b' * 100_000}.html", f"https://a.org/{'b' * 100_000}"),
+    ]
+    others = [None, "", "a.org/b/", "http://a.org/", "http://m.org:8080/b?utm=1#c"]
+    pages = with_clashing_columns(url_frame(spark, [*(url for url, _ in implied), *others]))
+    assert rows_of(implied_links(pages)) == sorted(implied)
+
+
 def test_relative_links_resolve_as_in_a_browser(spark):
     links = "g ./g g/ /g //h/g ?y #s .. ../g?x=/../ ../../../g /./g g/../.h https://z/a".split()
     cases = [(base, link) for base in ("http://a/b/c/d?q", "http://a") for link in links]
     resolved = frame(spark, "base string, link string", cases).selectExpr("*", urls.resolve("base", "link"))
     assert rows_of(resolved) == sorted((*case, urldefrag(urljoin(*case)).url) for case in cases)
+
+
+def plain_parts(url):
+    host, path, query = re.match(r"(?:.*?://([^/?#]*)([^?#]*)([^#]*))?", url or "").groups("")
+    return host.lower(), path, query
+
+
+def plain_rule(host, path, *_):
+    rules = ((*rule.partition("/"), rule, verdict) for verdict, rule in queries.URL_RULES)
+    fitting = (own[3:] for own in rules if f".{host}".endswith(f".{own[0]}") and path.startswith(f"/{own[2]}"))
+    return max(fitting, key=lambda own: len(own[0]), default=(None, None))
+
+
+def plain_canonical(host, path, query):
+    host = host.rpartition("@")[2].removesuffix(":443").removesuffix(".").removeprefix("www.").removeprefix("m.")
+    kept = "&".join(own for own in query[1:].split("&") if not own.startswith("utm_"))
+    return host, path.removesuffix("index.html").removesuffix(".html").removesuffix("/") or "/", kept and f"?{kept}"
+
+
+def test_the_query_equals_a_plain_reading_and_its_statement(spark, sample_tables, tmp_path):
+    pages = rows_of(run_corpus_sql(f"{sample_tables}/sf0.1", "SELECT page_id, url, html FROM pages"))
+    evasive = ["http://example.org:443/es/5", "http://A.com./de/index.html", "http://a.com:443/de/x/?utm_id=1"]
+    pages += [(-1 - at, url, None) for at, url in enumerate([*evasive, "http://a.org", "com/de/", None])]
+    expected = []
+    for page_id, url, _ in sorted(pages):
+        host, path, query = plain_parts(url)
+        (rule, verdict), (_, inherited) = plain_rule(host, path), plain_rule(*plain_canonical(host, path, query))
+        expected.append((page_id, host, path, rule, verdict or inherited or ALLOW))
+    table_dir = write_corpus_table(tmp_path, "pages", "page_id bigint, url string, html string", pages)
+    assert rows_of(queries.url_verdicts(spark, table_dir)) == expected
+    assert rows_of(run_corpus_sql(table_dir, queries.URL_VERDICTS_SQL)) == expected
+    assert [page_id for page_id, *_, rule, verdict in expected if (rule, verdict) == (None, BLOCK)] == [-3, -1]
