@@ -7,6 +7,7 @@ and reads it back for the next, so losing an executor never repeats a finished s
 
 import argparse
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,34 +21,54 @@ from deckmeet.llm.secret_examples import starter_findings
 from deckmeet.llm.secret_scan import fit_secret_model, redact_secrets
 from deckmeet.operators.frames import use_all_cores
 from deckmeet.session import build_session
-from deckmeet.sources.scratch import materialize, release
+from deckmeet.sources.scratch import materialize_result, release
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier learned from these documents rejects, which includes null and empty texts."""
+    """Drop what a classifier learned from these documents rejects, which includes null and empty texts.
+
+    A text is judged whole, however long, and repeated rows share their fate. Other columns are kept whatever their
+    names and nulls, and an empty table stays empty.
+    """
     return keep_good(docs, fit_quality_model(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group, repeated rows included: the one with the smallest ``doc_id``."""
+    """Keep one row of each SimHash group, repeated rows included: the one with the smallest ``doc_id``.
+
+    A fingerprint covers the whole text, however long; null and empty texts form one group. Other columns are kept
+    whatever their names and nulls, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's ``benchmark``. Null and empty texts hold none."""
+    """Drop the documents that hold an item of the folder's ``benchmark``. Null and empty texts hold none.
+
+    A text is searched whole, however long, and repeated rows share their fate. Other columns are kept whatever their
+    names and nulls, and an empty table stays empty.
+    """
     return decontaminate(docs, split_items(read_table(spark, sf_dir, "benchmark")))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, replace the credentials in its text, and set ``n_chars`` to the text's length (null for null)."""
+    """Keep every row, replace the credentials in its text, and set ``n_chars`` to the text's length (null for null).
+
+    Each text is scanned alone and whole, however long or often repeated; null and empty ones are unchanged. Other
+    columns are kept whatever their names and nulls, and an empty table stays empty.
+    """
     redacted = redact_secrets(docs, fit_secret_model(starter_findings(spark)), path="source")
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ``ids`` and its place in a sequence. A null text is empty."""
+    """One row per piece of a document, with its token ``ids`` and its place in a sequence.
+
+    A null or empty text gives the end marker alone, and a long one as many pieces as it needs. Every row is packed,
+    also if it is repeated or has no id. Other columns are ignored, and an empty table gives no rows.
+    """
     return pack(default_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
@@ -61,10 +82,10 @@ STAGES: list[tuple[str, Stage]] = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``."""
+    """Apply all stages to the folder's ``documents``. Once a stage is stored, all that led to it is freed."""
     stored = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
-        stored, before = materialize(stage(spark, use_all_cores(stored), sf_dir)), stored
+        stored, before = materialize_result(spark, partial(stage, spark, use_all_cores(stored), sf_dir)), stored
         release(before)
     return stored
 

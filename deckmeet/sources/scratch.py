@@ -6,7 +6,7 @@ Each application works in a folder of its own, which is removed when the applica
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -50,6 +50,14 @@ def materialize_measuring(rows: DataFrame, *measures: str) -> tuple[DataFrame, R
     return _stored_table(rows, folder), measured
 
 
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that a function returns, and free the scratch space that it used on the way."""
+    folder = scratch_folder(spark)
+    with temporary_scratch(spark):
+        _write(rows := compute(), folder)
+    return _stored_table(rows, folder)
+
+
 def release(*tables: DataFrame) -> None:
     """Free tables that ``materialize`` returned and nothing will read again. Others are left alone."""
     for table in tables:
