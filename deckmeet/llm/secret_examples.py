@@ -6,87 +6,129 @@ harmless strings that are most often mistaken for them.
 
 import string
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from deckmeet.llm.columns import literal
-from deckmeet.llm.secret_scan import DICTIONARY, HARMLESS_WORDS, KEY_PREFIXES, SECRET_WORDS
+from deckmeet.llm.secret_scan import DICTIONARY, HARMLESS_WORDS, KEY_PREFIXES, PASSWORD_WORDS, REDACTED, SECRET_WORDS
 
-EXAMPLES = 6000
+EXAMPLES = 12_000
 
 _ALPHANUMERIC = string.ascii_letters + string.digits
 _HEX = string.hexdigits[:16]
-_ASSIGNMENTS = (' = "', "=", ": ", '": "', " = '", " ")
-_PROSE = ("", "see ", "and so on. ", "as in\n", "we then use ", "of the ")
+_QUOTING = (' = "', '="', '": "', " = '", ": '")
+_ASSIGNMENTS = (*_QUOTING, "=", "=", " = ", ": ", " ")
+_PROSE = ("", "see ", "and so on. ", "as in\n", "we then use ", "of the ", "example.com/v1?id=7&")
 _NEUTRAL_WORDS = ("name", "title", "note", "class", "href", "type", "status", "contact")
-_AFTER = ("", '"\n', '", ', " and then", ";\n", ". The", " (example)")
+_AFTER = ("", '"\n', '", ', " and then", ";\n", ". The", " (example)", "&page=2")
+_LOGIN = literal("postgres://service:")
 _PATHS = ("", "", "", "web", "src/main.py", ".env", "config/prod.yml", "tests/test_api.py", "docs/readme.md")
+_STAND_INS = ("${%s}", "$%s", "{{ %s }}", "{%s}", "%%(%s)s", "get_%s(", "os.environ[", "null", "None", "true", REDACTED)
+
+
+class _Kind(NamedTuple):
+    """SQL for a value and for the text around it."""
+
+    value: str
+    before: str
+    after: str = "following"
 
 
 def starter_findings(spark: SparkSession, rows: int = EXAMPLES, seed: int = 0) -> DataFrame:
     """Findings for ``fit_secret_model``. Another seed gives other findings of the same kinds."""
     kinds = [
-        f"struct({value} AS value, {before} AS before, {is_secret} AS is_secret)"
-        for is_secret, examples in ((True, _secrets()), (False, _look_alikes()))
-        for value, before in examples
+        f"struct({value} AS value, {before} AS before, {after} AS after, {is_secret} AS is_secret)"
+        for is_secret, examples in ((True, _keys() + _passwords()), (False, _look_alikes()))
+        for value, before, after in examples
     ]
     cases = " ".join(f"WHEN {at} THEN {kind}" for at, kind in enumerate(kinds))
     draws = spark.range(rows, numPartitions=1).selectExpr(f"id % {len(kinds)} AS kind", f"xxhash64({seed}, id) AS draw")
     contexts = draws.selectExpr(
         "*",
-        f"concat({_choice(_PROSE, 1)}, {_choice(SECRET_WORDS, 2)}, {_choice(_ASSIGNMENTS, 3)}) AS announced",
-        f"concat({_choice(_PROSE, 1)}, {_choice(HARMLESS_WORDS, 2)}, {_choice(_ASSIGNMENTS, 3)}) AS disclaimed",
-        f"concat({_choice(_PROSE, 1)}, {_choice(_NEUTRAL_WORDS, 2)}, {_choice(_ASSIGNMENTS, 3)}) AS assigned",
+        f"{_named(SECRET_WORDS, _ASSIGNMENTS)} AS announced",
+        f"{_named(HARMLESS_WORDS, _ASSIGNMENTS)} AS disclaimed",
+        f"{_named(_NEUTRAL_WORDS, _ASSIGNMENTS)} AS assigned",
         f"{_choice(_PROSE, 1)} AS bare",
+        f"{_choice(_AFTER, 4)} AS following",
         f"transform(sequence(1, {_between(2, 5)}), at -> {_choice(DICTIONARY, 'at + 10')}) AS words",
     )
-    return contexts.selectExpr(
-        f"inline(array(CASE kind {cases} END))", f"{_choice(_AFTER, 4)} AS after", f"{_choice(_PATHS, 5)} AS path"
-    )
+    return contexts.selectExpr(f"inline(array(CASE kind {cases} END))", f"{_choice(_PATHS, 5)} AS path")
 
 
-def _secrets() -> list[tuple[str, str]]:
-    """SQL for a value and for the text before it."""
+def _keys() -> list[_Kind]:
     anywhere = _one_of("announced", "assigned", "bare")
-    key_body = _random(f"{_ALPHANUMERIC}+/", 200, 600)
+    key_body, key_end = _random(f"{_ALPHANUMERIC}+/", 40, 700), _choice(("\n-----END PRIVATE KEY-----", ""), 6)
+    cloud_key = f"concat('AKIA', {_random(string.ascii_uppercase + '234567', 16, 16)})"
+    return [
+        _Kind(_random(_HEX, 16, 64), "announced"),
+        _Kind(_random(_HEX.upper(), 16, 64), "announced"),
+        _Kind(_random(_ALPHANUMERIC, 12, 64), "announced"),
+        _Kind(_random(f"{_ALPHANUMERIC}+/", 24, 400), "announced"),
+        _Kind(_one_of(_random(string.ascii_letters, 8, 40), _random(string.ascii_lowercase, 25, 48)), "announced"),
+        _Kind(_uuid(), "announced"),
+        _Kind(cloud_key, _one_of("disclaimed", anywhere)),
+        _Kind(f"concat({_choice(KEY_PREFIXES[:-1], 6)}, {_random(_ALPHANUMERIC, 24, 120)})", anywhere),
+        _Kind(f"concat({_choice(KEY_PREFIXES[:-1], 6)}, {_random(_HEX, 24, 48)})", anywhere),
+        _Kind(f"concat('-----BEGIN PRIVATE KEY-----\\n', {key_body}, {key_end})", anywhere),
+    ]
+
+
+def _passwords() -> list[_Kind]:
+    """What people choose looks like any word, so only its place gives it away."""
+    word, phrase = _random(string.ascii_lowercase, 3, 28), _random(f"{string.ascii_lowercase}    -", 12, 40)
+    name = _one_of(_random(string.ascii_lowercase, 4, 10), "words[0]")
+    numbered = f"concat({_one_of(name, f'initcap({name})', name)}, {_random(string.digits + '!', 1, 4)})"
+    assigned = _named(PASSWORD_WORDS, (*_ASSIGNMENTS[:-1], " is "))
     return [
-        (_random(_HEX, 20, 64), "announced"),
-        (_random(_HEX.upper(), 20, 64), "announced"),
-        (_random(_ALPHANUMERIC, 16, 64), "announced"),
-        (_random(f"{_ALPHANUMERIC}+/", 24, 88), "announced"),
-        (_random(f"{_ALPHANUMERIC}{string.digits}!#%&*@", 8, 24), "announced"),
-        (_uuid(), "announced"),
-        (_random(_ALPHANUMERIC + string.digits, 8, 24), "'postgres://service:'"),
-        (f"concat('AKIA', {_random(string.ascii_uppercase + '234567', 16, 16)})", _one_of("disclaimed", anywhere)),
-        (f"concat({_choice(KEY_PREFIXES[:-1], 6)}, {_random(_ALPHANUMERIC, 24, 120)})", anywhere),
-        (f"concat({_choice(KEY_PREFIXES[:-1], 6)}, {_random(_HEX, 24, 48)})", anywhere),
-        (f"concat('-----BEGIN PRIVATE KEY-----\\n', {key_body}, '\\n-----END PRIVATE KEY-----')", anywhere),
+        _Kind(_random(f"{_ALPHANUMERIC}{string.digits}!#%&*@", 8, 24), "announced"),
+        _Kind(numbered, assigned),
+        _Kind(_one_of(_random(string.digits, 4, 12), _random(string.ascii_letters, 6, 16)), assigned),
+        _Kind(_one_of(word, f"initcap({word})", phrase), _named(PASSWORD_WORDS, _QUOTING)),
+        _Kind(word, _named(PASSWORD_WORDS, ["="])),
+        _Kind(_random(string.ascii_lowercase, 6, 28), _named(PASSWORD_WORDS, [": "]), _choice(("", "\nport: 1"), 4)),
+        _Kind(_one_of(_random(_ALPHANUMERIC, 6, 24), _random(_ALPHANUMERIC, 6, 300), word, numbered), _LOGIN),
     ]
 
 
-def _look_alikes() -> list[tuple[str, str]]:
+def _look_alikes() -> list[_Kind]:
     unannounced = _one_of("disclaimed", "assigned", "bare")
     anywhere = _one_of("announced", "announced", "assigned", "bare")
-    masked = f"repeat({_choice('xX*0', 7)}, {_between(8, 40)})"
+    keyed = _named(SECRET_WORDS[len(PASSWORD_WORDS) :], (*_ASSIGNMENTS, " is "))
+    masked = f"repeat({_choice('xX*0', 7)}, {_between(3, 40)})"
+    word = _one_of(_random(string.ascii_lowercase, 1, 22), f"initcap({_random(string.ascii_lowercase, 1, 22)})")
+    jargon = f"array_join(transform(words, own -> {_one_of('own', 'reverse(own)')}), {_choice('_-', 8)})"
+    stand_in = f"format_string({_choice(_STAND_INS, 6)}, {_one_of('words[0]', f'upper({word})', word)})"
     return [
-        (_random(_HEX, 16, 64), unannounced),
-        (_random(_HEX.upper(), 16, 64), unannounced),
-        (_random(f"{_ALPHANUMERIC}+/", 24, 600), unannounced),
-        (_uuid(), unannounced),
-        (_random(string.digits, 8, 24), unannounced),
-        (f"concat_ws('/', words, {_random(string.digits, 2, 6)})", unannounced),
-        (f"concat(words[0], {_random(string.digits, 1, 3)}, '@', words[1], '.example.com')", unannounced),
-        (f"concat_ws('.', {_random(string.digits, 1, 3)}, '168.10', {_random(string.digits, 1, 2)})", anywhere),
-        ("concat(words[0], replace(initcap(array_join(slice(words, 2, 4), ' ')), ' '))", anywhere),
-        (_one_of("upper(array_join(words, '_'))", "concat('<', array_join(words, '-'), '>')"), anywhere),
-        (f"concat(array_join(words, {_choice('._', 8)}), {_choice(('', '()', '2'), 9)})", anywhere),
-        (f"concat({_choice(('', '', *KEY_PREFIXES[:-1]), 6)}, {masked})", anywhere),
-        (f"concat({_random(string.ascii_lowercase, 8, 22)}, {_choice(('', '.'), 7)})", anywhere),
-        (f"initcap({_random(string.ascii_lowercase, 8, 22)})", anywhere),
-        (_random(string.ascii_uppercase, 8, 30), unannounced),
+        _Kind(_random(_HEX, 16, 64), unannounced),
+        _Kind(_random(_HEX.upper(), 16, 64), unannounced),
+        _Kind(_random(f"{_ALPHANUMERIC}+/", 24, 600), unannounced),
+        _Kind(_uuid(), unannounced),
+        _Kind(_random(string.digits, 8, 24), unannounced),
+        _Kind(_random(string.ascii_uppercase, 8, 30), unannounced),
+        _Kind(f"concat_ws('/', words, {_random(string.digits, 2, 6)})", unannounced),
+        _Kind(f"concat(words[0], {_random(string.digits, 1, 3)}, '@', words[1], '.example.com')", unannounced),
+        _Kind(f"concat_ws('.', {_random(string.digits, 1, 3)}, '168.10', {_random(string.digits, 1, 2)})", anywhere),
+        _Kind("concat(words[0], replace(initcap(array_join(slice(words, 2, 4), ' ')), ' '))", anywhere),
+        _Kind(_one_of("upper(array_join(words, '_'))", "concat('<', array_join(words, '-'), '>')"), anywhere),
+        _Kind(f"concat(array_join(words, {_choice('._ ', 8)}), {_choice(('', '()', '2'), 9)})", anywhere),
+        _Kind(f"concat({_choice(('', '', *KEY_PREFIXES[:-1]), 6)}, {masked}, {masked})", anywhere),
+        _Kind(f"concat({_choice(KEY_PREFIXES[:-1], 6)}, {_one_of(jargon, jargon, f'upper({jargon})')})", unannounced),
+        _Kind(_one_of(masked, "words[0]"), _one_of("announced", "announced", _LOGIN)),
+        _Kind(stand_in, _one_of("announced", "announced", "announced", "announced", _LOGIN)),
+        _Kind(_random(f"{_ALPHANUMERIC}{string.digits * 4}-?.", 1, 2), "announced"),
+        _Kind(f"concat({word}, {_choice(('', '.'), 7)})", unannounced),
+        _Kind(f"concat({word}, {_choice(('', '', '.', '1', ' word'), 7)})", keyed),
+        _Kind(f"concat({word}, {_choice(('', '.'), 7)})", _named(PASSWORD_WORDS, (" is ", " = "))),
+        _Kind(_random(string.ascii_lowercase, 2, 4), _named(PASSWORD_WORDS, [": "])),
+        _Kind(word, _named(PASSWORD_WORDS, [": "]), _choice((" and then", ", or", " the"), 4)),
     ]
 
 
+def _named(names: Sequence[str], signs: Sequence[str]) -> str:
+    return f"concat({_choice(_PROSE, 1)}, {_choice(names, 2)}, {_choice(signs, 3)})"
+
+
 def _choice(options: Sequence[str], salt: int | str) -> str:
     return f"array({', '.join(map(literal, options))})[int(pmod(xxhash64(draw, {salt}), {len(options)}))]"
 

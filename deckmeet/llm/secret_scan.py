@@ -1,28 +1,33 @@
 """Finding and redacting credentials, with a random forest to weed out the look-alikes.
 
-A broad pattern proposes candidates. A forest trained by MLlib on labelled findings judges each by its length,
-character transitions, dictionary coverage, the path of its document and the words around it. The trees are compiled
-to SQL, so a scan is one projection inside the JVM, without a shuffle or a join back to the documents.
+Several broad patterns each propose candidates, which may overlap. A forest trained by MLlib on labelled findings judges
+each by its length, character transitions, dictionary coverage, the path of its document and the words around it. Only
+then are overlaps merged, so a harmless candidate cannot hide a secret inside it. The trees are compiled to SQL, and a
+scan is one projection inside the JVM, without a shuffle or a join back to the documents.
 """
 
 import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deckmeet.functions import let, once
-from deckmeet.llm.columns import literal, put_back, running_sums, set_aside
+from deckmeet.llm.columns import literal, put_back, running_sums, set_aside, uncovered
 
 TRAINING_ROWS = 50_000
 TREES = 25
-MAX_DEPTH = 9
+MAX_DEPTH = 12
 MIN_SCORE = 0.5
+CONTEXT_CHARS = 48
 REDACTED = "[SECRET]"
 
+_BYTES = "binary(make_valid_utf8(text))"
+_MAX_CHAR_BYTES = 4
+
 # Words that make up identifiers, placeholders and addresses, but seldom keys.
 DICTIONARY = """
 abstract access account admin and api app application article auth base blog buffer build cache change class client
@@ -35,9 +40,8 @@ todo token true type undefined update url user util value version view with word
 """.split()
 
 # Words before a value that announce a credential, and words near it that announce something harmless.
-SECRET_WORDS = """
-password passwd passphrase pwd secret token key credential credentials bearer authorization auth
-""".split()
+PASSWORD_WORDS = "password passwd passphrase pwd _pass secret".split()
+SECRET_WORDS = PASSWORD_WORDS + "token key credential credentials bearer authorization auth".split()
 HARMLESS_WORDS = """
 checksum commit digest etag example hash id integrity md5 order public revision sample sha sha1 sha256 sha512 uuid
 version
@@ -52,16 +56,33 @@ KEY_PREFIXES = """
 AKIA ASIA AIza ghp_ gho_ ghs_ github_pat_ glpat- hf_ npm_ sk- sk_live_ xoxb- xoxp- eyJ -----BEGIN
 """.split()
 
-_CONTEXT_CHARS = 48
-# No pattern below matches fewer characters, which bounds how many candidates fit into a context.
-_SHORTEST_CANDIDATE = 4
-_CANDIDATES = (
-    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY[A-Z ]{0,10}-----(?s:.{0,16384}?)-----END [A-Z ]{0,40}-----",  # a key file
-    r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s/@]{4,256}+(?=@)",  # a password in a URL
-    r"""(?<=[=:"']|[=:] )(?<=[=:] ?["']?)(?!/|\w{1,9}://)[^\s"',;]{8,}+""",  # an assigned value
-    r"(?<![\w+/-])(?=[\w+/-]{16})(?=[\w+/-]*?(?:\d|[a-z][A-Z]|[A-Z]{20}))[\w+/-]++(?:\.[\w-]{10,}+){0,4}={0,2}",
+
+def _any_of(words: Sequence[str]) -> str:
+    return f"(?:{'|'.join(map(re.escape, sorted(words, key=len, reverse=True)))})"
+
+
+_KEY_TO_ITS_END = r"(?:[^-]++|-(?!----))*+-----END [A-Z0-9 ]*+-----"
+# Headers and lines of base64, also quoted or with escaped line breaks, and last a short line that was cut off.
+_KEY_WITHOUT_END = (
+    r"""(?:(?:[\s"',>#*]|\+\s|\\[nr])*+(?:(?:Proc-Type|DEK-Info|Version|Comment): [^\n\\]*+|[A-Za-z0-9+/=]{16,}+))++"""
+    r"""(?:(?:\s*\n[ \t]*+|\\n)[A-Za-z0-9+/=]++(?![ ,] ?[a-z]))?"""
 )
-_CANDIDATE = literal(f"(?<![A-Za-z0-9])(?:{'|'.join(_CANDIDATES)})")
+_DOTTED_PARTS = r"(?:\.[\w-]{10,}+)*+={0,2}"
+# An unquoted value ends before the next parameter of a URL, but not at any other ampersand.
+_UNQUOTED = r"""(?:[^\s"',;&]|&(?!amp;|[\w.%-]++=))"""
+_QUOTED = r"""(?<=")(?:[^"\\\n]++|\\.)++(?=")|(?<=')(?:[^'\\\n]++|\\.)++(?=')"""
+_NO_LOGIN = rf"(?<!://[^\s:/]{{0,{CONTEXT_CHARS}}}:(?=[^\s/]+@))"
+_ANNOUNCEMENT = rf"""(?:[=:]| is )(?<=(?i:{_any_of(SECRET_WORDS)})["']?[ \t]{{0,{CONTEXT_CHARS}}}(?:[=:]| is ))"""
+
+# The one group of each pattern is the candidate, and ends where the match does. None limits a candidate's length.
+PATTERNS = {
+    "key file": rf"(-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----(?:{_KEY_TO_ITS_END}|{_KEY_WITHOUT_END}))",
+    "password in a URL": r"""://[^\s:/]*+:([^\s/"'<>]+)(?=@)""",
+    "announced value": rf"""{_ANNOUNCEMENT}[=>]?+[ \t]*+["']?+({_QUOTED}|{_UNQUOTED}++)""",
+    "assigned value": rf"""[=:]{_NO_LOGIN} ?+["']?+(?!/|\w{{1,9}}://)({_UNQUOTED}{{8,}}+)""",
+    "known prefix": rf"(?<![A-Za-z0-9])({_any_of(KEY_PREFIXES)}[\w-]{{12,}}+{_DOTTED_PARTS})",
+    "long token": rf"(?<![\w+/-])(?=[\w+/-]{{16}})(?=[\w+/-]*?(?:\d|[a-z][A-Z]|[A-Z]{{20}}))([\w+/-]++{_DOTTED_PARTS})",
+}
 
 
 class SecretModel(NamedTuple):
@@ -73,7 +94,7 @@ class SecretModel(NamedTuple):
     def score(self, finding: str) -> str:
         """SQL for the share of trees that see a secret in a struct of ``value``, ``before``, ``after`` and ``path``."""
         votes = f"aggregate(array({', '.join(self.trees)}), 0D, (votes, vote) -> votes + vote)"
-        return let("x", _features(finding, self.dictionary), f"{votes} / {len(self.trees)}")
+        return let("x", features(finding, self.dictionary), f"{votes} / {len(self.trees)}")
 
 
 def fit_secret_model(
@@ -84,95 +105,134 @@ def fit_secret_model(
     At most ``max_rows`` distinct findings are used, chosen by their hash. Those without a value or a label are left
     out, and it is a ``ValueError`` if none remains.
     """
+    return compile_forest(train_forest(findings, max_rows, dictionary, seed), dictionary)
+
+
+def train_forest(
+    findings: DataFrame, max_rows: int = TRAINING_ROWS, dictionary: Sequence[str] = DICTIONARY, seed: int = 0
+) -> RandomForestClassificationModel:
+    """The MLlib model behind ``fit_secret_model``."""
     labelled = findings.where("value != '' AND is_secret IS NOT NULL")
     labelled = labelled.selectExpr("struct(value, before, after, path) AS finding", "double(is_secret) AS label")
     sample = labelled.distinct().orderBy(F.xxhash64("finding", "label")).limit(max_rows)
-    features = array_to_vector(F.expr(_features("finding", dictionary)))
-    examples = sample.select(features.alias("features"), "label").cache()
-    learner = RandomForestClassifier(numTrees=TREES, maxDepth=MAX_DEPTH, minInstancesPerNode=2, seed=seed)
+    vector = array_to_vector(F.expr(features("finding", dictionary)))
+    examples = sample.select(vector.alias("features"), "label").cache()
+    learner = RandomForestClassifier(
+        numTrees=TREES, maxDepth=MAX_DEPTH, minInstancesPerNode=3, featureSubsetStrategy="0.5", seed=seed
+    )
     try:
         if not examples.count():
             raise ValueError("there are no labelled findings to learn from")
-        forest = learner.fit(examples)
+        return learner.fit(examples)
     finally:
         examples.unpersist()
+
+
+def compile_forest(forest: RandomForestClassificationModel, dictionary: Sequence[str] = DICTIONARY) -> SecretModel:
+    """The trees of a forest that was trained with that dictionary, as SQL."""
     trees = (_tree_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in forest.trees)
     return SecretModel(tuple(trees), tuple(dictionary))
 
 
 def find_candidates(docs: DataFrame, model: SecretModel, path: str = "NULL") -> DataFrame:
-    """One row for each candidate in each whole text; null and empty texts have none.
+    """One row for each distinct span that any of the ``PATTERNS`` proposes; null and empty texts have none.
 
     Returns ``doc_id``, ``start`` (characters before it), ``value``, its neighbours ``before`` and ``after``, ``path``
     and the forest's ``score``. ``path`` is SQL for a document's file path or source, and may be null. Every row is
-    scanned on its own, also if its id is null or repeated. Other columns are ignored; no rows give no rows.
+    scanned alone and whole, also if its id is null or repeated. Other columns are ignored; no rows give no rows.
     """
-    lengths = "zip_with(gaps, findings, (gap, finding) -> bigint(length(gap) + nvl(length(finding.value), 0)))"
-    placed = f"arrays_zip(findings, scores, slice({let('lengths', lengths, running_sums('lengths'))}, 1, size(scores)))"
     scanned = _scan(docs.selectExpr("doc_id", "text", f"string({path}) AS path"), model)
-    return scanned.selectExpr("doc_id", f"inline({placed}) AS (finding, score, stop)").selectExpr(
-        "doc_id", "stop - length(finding.value) AS start", "finding.*", "score"
-    )
+    found = scanned.selectExpr("doc_id", "inline(arrays_zip(spans, findings, scores)) AS (span, finding, score)")
+    return found.selectExpr("doc_id", "span.chars_before AS start", "finding.*", "score")
 
 
 def redact_secrets(
     docs: DataFrame, model: SecretModel, path: str = "NULL", min_score: float = MIN_SCORE, replacement: str = REDACTED
 ) -> DataFrame:
-    """Replace each candidate that scores ``min_score`` or more in ``text``. All rows and other columns are kept.
+    """Replace the candidates that score ``min_score`` or more in ``text``; those that overlap or touch go as one.
 
-    Each row is scanned alone and whole, however long or often repeated. A text without secrets, null or empty ones
-    included, is unchanged, and an empty table stays empty.
+    All rows and other columns are kept. Each row is scanned alone and whole, however long or often repeated. A text
+    without secrets, null or empty ones included, is unchanged, and an empty table stays empty.
     """
-    kept = f"zip_with(findings, scores, (own, score) -> if(score >= {min_score}, {literal(replacement)}, own.value))"
-    redacted = f"array_join(zip_with(gaps, {kept}, (gap, value) -> concat_ws('', gap, value)), '')"
+    kept = f"transform({uncovered('secrets', 'length(bytes)')}, gap -> {_part('gap.start', 'gap.stop')})"
+    redacted = let("bytes", _BYTES, f"array_join({kept}, {literal(replacement)})")
+    secrets = f"filter(spans, (span, at) -> scores[at] >= {min_score})"
+    text = let("secrets", secrets, f"if(size(secrets) > 0, {redacted}, text)")
     scanned = _scan(set_aside(docs, "text", f"string({path}) AS path"), model)
-    return put_back(scanned.withColumn("text", F.expr(f"if(size(findings) > 0, {redacted}, text)")), docs, "text")
-
-
-def _scan(texts: DataFrame, model: SecretModel) -> DataFrame:
-    """Add the arrays of a text's ``findings``, their ``scores``, and the ``gaps`` around them if there are any."""
-    # A context is pieced together from its neighbours: a substring would walk the text from its start every time.
-    steps, full = f"sequence(1, {-(-_CONTEXT_CHARS // _SHORTEST_CANDIDATE)})", f"length(seen) = {_CONTEXT_CHARS}"
-    before = f"""aggregate({steps}, right(gaps[at], {_CONTEXT_CHARS}), (seen, step) -> if(
-        {full} OR step > at, seen,
-        right(concat(gaps[at - step], candidates[at - step], seen), {_CONTEXT_CHARS})))"""
-    after = f"""aggregate({steps}, left(gaps[at + 1], {_CONTEXT_CHARS}), (seen, step) -> if(
-        {full} OR at + step >= size(candidates), seen,
-        left(concat(seen, candidates[at + step], gaps[at + step + 1]), {_CONTEXT_CHARS})))"""
-    finding = f"named_struct('value', value, 'before', {before}, 'after', {after}, 'path', path)"
-    return (
-        texts.selectExpr("*", once(f"regexp_extract_all(text, {_CANDIDATE}, 0) AS candidates"))
-        .selectExpr("*", once(f"if(size(candidates) > 0, split(text, {_CANDIDATE}), NULL) AS gaps"))
-        .selectExpr("*", once(f"transform(candidates, (value, at) -> {finding}) AS findings"))
-        .selectExpr("*", once(f"transform(findings, finding -> {model.score('finding')}) AS scores"))
-    )
+    return put_back(scanned.withColumn("text", F.expr(text)), docs, "text")
 
 
-def _features(finding: str, dictionary: Sequence[str]) -> str:
+def features(finding: str, dictionary: Sequence[str] = DICTIONARY) -> str:
+    """SQL for the array of numbers by which the forest judges a finding."""
     value, length = f"{finding}.value", f"length({finding}.value)"
     before, after, path = (f"lower(nvl({finding}.{part}, ''))" for part in ("before", "after", "path"))
-    secret, harmless = _any_of(SECRET_WORDS), f"(?<![a-z]){_any_of(HARMLESS_WORDS)}(?![a-z])"
-    features = (
+    login = rf"(?:://[^ :/]*|[^ :/]{{{CONTEXT_CHARS - 3}}}):\z"
+    secret, password = (rf"{_any_of(words)}(?: is)?[^a-z0-9]+\z|{login}" for words in (SECRET_WORDS, PASSWORD_WORDS))
+    harmless = f"(?<![a-z]){_any_of(HARMLESS_WORDS)}(?![a-z])"
+    counted = (r"(.)(?=\1)", "[0-9]", "[A-Z]", "[-_./:<>(){}]")
+    sought = (
+        (value, f"^{_any_of(KEY_PREFIXES)}"),
+        (value, r"^(?:[<{\[]|[$%][{(]|\$[A-Za-z_]++\z|[\w.]++[(\[])"),
+        (path, _any_of(SAMPLE_PATHS)),
+        (path, _any_of(CONFIG_PATHS)),
+        (before, secret),
+        (before, password),
+        (before, login),
+        (before, rf"{harmless}[^a-z0-9]+\z"),
+        (f"concat({before}, ' ', {after})", harmless),
+        (before, r"[=:][^a-z0-9]{0,6}\z"),
+        (before, r"""["']\z"""),
+        (before, r"\S=\z"),
+        (after, r"^[,.]? [a-z]"),
+    )
+    numbers = (
         length,
         f"(regexp_count({value}, '[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+') - 1) / {length}",
-        f"regexp_count({value}, r'(.)(?=\\1)') / {length}",
-        f"regexp_count({value}, '[0-9]') / {length}",
-        f"regexp_count({value}, '[A-Z]') / {length}",
-        f"regexp_count({value}, '[-_./:<>(){{}}]') / {length}",
         f"1 - length(regexp_replace(lower({value}), {literal(_any_of(dictionary))}, '')) / {length}",
-        f"{value} RLIKE {literal('^' + _any_of(KEY_PREFIXES))}",
-        f"{path} RLIKE {literal(_any_of(SAMPLE_PATHS))}",
-        f"{path} RLIKE {literal(_any_of(CONFIG_PATHS))}",
-        f"{before} RLIKE {literal(rf'{secret}(?: is)?[^a-z0-9]{{1,12}}$|://[^ :/]+:$')}",
-        f"{before} RLIKE {literal(rf'{harmless}[^a-z0-9]{{1,12}}$')}",
-        f"concat({before}, ' ', {after}) RLIKE {literal(harmless)}",
-        f"{before} RLIKE '[=:][^a-z0-9]{{0,6}}$'",
+        *(f"regexp_count({value}, {literal(pattern)}) / {length}" for pattern in counted),
+        *(f"{text} RLIKE {literal(pattern)}" for text, pattern in sought),
     )
-    return f"array({', '.join(f'double({feature})' for feature in features)})"
+    return f"array({', '.join(f'double({number})' for number in numbers)})"
 
 
-def _any_of(words: Sequence[str]) -> str:
-    return f"(?:{'|'.join(map(re.escape, sorted(words, key=len, reverse=True)))})"
+def _scan(texts: DataFrame, model: SecretModel) -> DataFrame:
+    """Add the arrays of a text's ``spans`` (``start`` and ``stop`` in bytes), ``findings`` and ``scores``."""
+    patterns = dict(enumerate(PATTERNS.values()))
+    found = (f"regexp_extract_all(text, {literal(pattern)}, 1) AS found_{at}" for at, pattern in patterns.items())
+    hits = ", ".join(_with_passed(f"found_{at}", pattern) for at, pattern in patterns.items())
+    stops, ends = (
+        let("sizes", f"transform(hits.passed, passed -> bigint({size}(passed)))", running_sums("sizes"))
+        for size in ("octet_length", "length")
+    )
+    span = """named_struct(
+        'start', stops[at] - octet_length(value), 'stop', stops[at], 'chars_before', ends[at] - length(value))"""
+    placed = let("stops", stops, let("ends", ends, f"transform(hits.found, (value, at) -> {span})"))
+    ordered = f"sort_array(flatten(transform(array_compact(array({hits})), hits -> {placed})))"
+    spans = let("ordered", ordered, "filter(ordered, (span, at) -> at = 0 OR span != ordered[at - 1])")
+    reach = _MAX_CHAR_BYTES * CONTEXT_CHARS
+    finding = f"""named_struct(
+        'value', {_part("span.start", "span.stop")},
+        'before', right({_part(f"greatest(span.start - {reach}, 0)", "span.start")}, {CONTEXT_CHARS}),
+        'after', left({_part("span.stop", f"span.stop + {reach}")}, {CONTEXT_CHARS}),
+        'path', path)"""
+    findings = let("bytes", f"if(size(spans) > 0, {_BYTES}, NULL)", f"transform(spans, span -> {finding})")
+    return (
+        texts.selectExpr("*", once(*found))
+        .selectExpr("*", once(f"{spans} AS spans"))
+        .selectExpr("*", once(f"{findings} AS findings"))
+        .selectExpr("*", once(f"transform(findings, finding -> {model.score('finding')}) AS scores"))
+    )
+
+
+def _with_passed(found: str, pattern: str) -> str:
+    """A pattern's candidates, if it ``found`` any, and the text ``passed`` from the end of one to that of the next."""
+    passed = f"regexp_extract_all(text, {literal(rf'\G(?s:.*?){pattern}')}, 0)"
+    return f"if(size({found}) > 0, named_struct('found', {found}, 'passed', {passed}), NULL)"
+
+
+def _part(start: str, stop: str) -> str:
+    """Some of the text's ``bytes``. Cutting by characters would walk the text from its start every time."""
+    return f"string(substring(bytes, int({start}) + 1, int({stop} - ({start}))))"
 
 
 def _tree_sql(lines: Iterator[str]) -> str:

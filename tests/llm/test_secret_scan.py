@@ -5,10 +5,12 @@ import re
 import string
 
 import pytest
+import regex
+from pyspark.ml.linalg import Vectors
 
-from deckmeet.llm import queries
+from deckmeet.llm import queries, secret_scan
 from deckmeet.llm.secret_examples import starter_findings
-from deckmeet.llm.secret_scan import REDACTED, find_candidates, fit_secret_model, redact_secrets
+from deckmeet.llm.secret_scan import REDACTED, SecretModel, find_candidates, fit_secret_model, redact_secrets
 from tests.builders import frame
 from tests.llm.corpus import (
     assert_clashing_columns_kept,
@@ -30,6 +32,12 @@ def drawn(length, alphabet=string.ascii_letters + string.digits):
 HEX = drawn(40, "0123456789abcdef")
 KEY_KIND = "RSA PRIVATE KEY"
 
+
+def key_start(length, line_break="\n"):
+    body = drawn(length, string.ascii_letters + string.digits + "+/")
+    return line_break.join([f"-----BEGIN {KEY_KIND}-----", *re.findall(".{1,64}", body)])
+
+
 # Lines with a place for the secret, and the secret.
 SECRETS = [
     ('api_token = "{}" # rotate', HEX),
@@ -39,8 +47,30 @@ SECRETS = [
     ("mysql://root:{}@db.internal/app", drawn(14)),
     ('{{"password": "{}"}}', "q7!Lx9#vB2"),
     ("id_rsa:\n{}\nThanks", f"-----BEGIN {KEY_KIND}-----\n{drawn(64)}\n{drawn(63)}=\n-----END {KEY_KIND}-----"),
+    ("{}\nThanks", f"{key_start(400_000)}\n-----END {KEY_KIND}-----"),
+    ("cut off:\n{}", key_start(1605)),
+    ("{}\nThat was all I got.", key_start(640)),
+    ('{{"private_key": "{}"}}', key_start(330, r"\n")),
+    ("https://api.example.com/v1?format=json&token={}", "ghp_" + drawn(36)),
+    ("https://example.com/?user=bob&api_key={}&page=2", drawn(32)),
+    ("https://example.com/hooks/2024/{}/status", "ghp_" + drawn(36)),
+    ("redis://:{}@cache.internal", drawn(500)),
+    ("Cookie: jwe={}", ".".join([f"eyJ{drawn(20)}", *map(drawn, range(30, 38))])),
+    ("DB_PASSWORD={}", "hunter2"),
+    ("mysql --password={}", drawn(12, string.ascii_letters)),
+    ('password = "{}"', "correcthorsebattery"),
+    ("passphrase: '{}'", "correct horse battery staple"),
+    ("db:\n  password: {}\n  port: 5432", "swordfish"),
+    ("JAVA_OPTS=-Ddb.password={} -Xmx1g", "Tr0ub4dor&3"),
 ]
 HARMLESS = [
+    "DB_PASSWORD=${DB_PASSWORD}",
+    "Fetch sk-learn-compatible-estimators with hf_hub_download(repo).",
+    'password = os.environ["PASSWORD"]',
+    "Password: choose something long. The key is practice.",
+    f'token = "{REDACTED}", key=5, password: null',
+    f"A key file starts with -----BEGIN {KEY_KIND}----- and must be kept safe.",
+    "https://example.com/search?format=json&query=weather&page=2",
     f"Fixed in commit {HEX}.",
     'api_key = "YOUR_API_KEY_HERE"',
     "password = request.form.get_value",
@@ -53,8 +83,21 @@ HARMLESS = [
 
 
 @pytest.fixture(scope="module")
-def model(spark):
-    return fit_secret_model(starter_findings(spark))
+def forest(spark):
+    return secret_scan.train_forest(starter_findings(spark))
+
+
+@pytest.fixture(scope="module")
+def model(forest):
+    return secret_scan.compile_forest(forest)
+
+
+def test_the_compiled_trees_vote_like_the_trained_ones(spark, forest, model):
+    findings = starter_findings(spark, 74, seed=2).selectExpr("struct(value, before, after, path) AS finding")
+    rows, trees = findings.selectExpr(secret_scan.features("finding"), model.score("finding")).collect(), forest.trees
+    for numbers, score in rows:
+        assert score == sum(tree.predict(Vectors.dense(numbers)) for tree in trees) / len(trees)
+    assert len({score for _, score in rows}) > 3
 
 
 def test_held_out_findings_are_classified(spark, model):
@@ -93,14 +136,23 @@ def test_a_key_name_that_is_a_candidate_itself_still_announces_its_secret(spark,
     assert rows_of(redact_secrets(docs, model), "doc_id", "text") == redacted
 
 
-def test_neighbours_reach_across_other_candidates(spark, model):
-    draw, pieces = random.Random(2), [HEX, drawn(16), "=12345678", "://a:bcde@", "é😀", prose(random.Random(2), 12)]
-    texts = [" ".join(draw.choices(pieces, k=draw.randrange(30))) for _ in range(40)] + ["=12345678," * 20]
-    found = find_candidates(docs_frame(spark, list(enumerate(texts))), model)
-    found = rows_of(found, "doc_id", "start", "value", "before", "after")
-    assert len(found) > 200
-    for doc_id, start, value, before, after in found:
-        assert (before, after) == (texts[doc_id][:start][-48:], texts[doc_id][start + len(value) :][:48])
+def test_overlapping_candidates_are_placed_scored_and_merged_as_by_a_plain_scanner(spark):
+    pieces = [HEX, drawn(16), "=12345678", "://a:bcde@", "é😀", prose(random.Random(2), 12), key_start(70), "ghp_"]
+    pieces += ["&token=", "pwd: '", *"'\n ,/", " ", " "]
+    draw, by_length = random.Random(2), SecretModel(("if(x[0] % 3 = 0, 0D, 1D)", "0D"), ("word",))
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(40))) for _ in range(60)] + ["=12345678," * 20]
+    expected, redacted, patterns = [], [], [regex.compile(own, regex.ASCII) for own in secret_scan.PATTERNS.values()]
+    for doc_id, text in enumerate(texts):
+        spans = {match.span(1) for pattern in patterns for match in pattern.finditer(text)}
+        expected += [(doc_id, start, text[start:stop], text[:start][-48:], text[stop:][:48]) for start, stop in spans]
+        hidden = {at for start, stop in spans if (stop - start) % 3 for at in range(start, stop)}
+        masked = "".join("\0" if at in hidden else character for at, character in enumerate(text))
+        redacted.append((doc_id, re.sub("\0+", REDACTED, masked)))
+    docs = docs_frame(spark, enumerate(texts))
+    assert rows_of(find_candidates(docs, by_length), "doc_id", "start", "value", "before", "after") == sorted(expected)
+    # With one tree of two, each secret's score ties with the threshold.
+    assert rows_of(redact_secrets(docs, by_length, min_score=0.5)) == redacted
+    assert len(expected) > 200
 
 
 def test_reviewed_findings_teach_the_forest_to_mind_the_path(spark):
