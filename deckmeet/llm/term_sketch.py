@@ -29,7 +29,7 @@ def build_sketch(bounds: DataFrame, max_bytes: int = SKETCH_BYTES) -> np.ndarray
 
     both = ", ".join(f"shiftright(term, {shift}) & {(1 << bits) - 1}" for shift in _shifts(bits))
     raised = bounds.selectExpr(f"explode(array({both})) AS slot", f"ceil(least(bound, 1) * {_FULL}) AS level")
-    slots = raised.groupBy(*exprs(f"shiftright(slot, {chunk_bits}) AS chunk", "slot")).agg(*exprs("max(level) AS level"))
+    slots = raised.groupBy(*exprs(f"slot div {1 << chunk_bits} AS chunk", "slot")).agg(*exprs("max(level) AS level"))
     sketch = np.zeros((1 << bits - chunk_bits, 1 << chunk_bits), np.uint8)
     for chunk, levels in slots.groupBy("chunk").applyInArrow(fill, "chunk bigint, levels binary").collect():
         sketch[chunk] = np.frombuffer(levels, np.uint8)

@@ -3,6 +3,7 @@
 import os
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -53,5 +54,8 @@ def test_each_stage_takes_awkward_rows_and_all_but_the_last_keep_the_columns(spa
     assert rows_of(filtered[-1], "n_chars") == [(None,), (0,), *[(len(text.replace(TOKEN, REDACTED)),)] * 2]
 
 
-def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
+def test_an_empty_corpus_gives_no_sequences_and_only_the_result_stays_stored(spark, tmp_path):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("*/*"))
     assert rows_of(corpus_pipeline.run(spark, table_folder(tmp_path, [], []))) == []
+    assert len(set(scratch.glob("*/*")) - before) == 1

@@ -91,7 +91,8 @@ def test_a_score_is_the_logistic_of_the_weighted_features_and_a_tie_stays(spark)
 
 
 def test_statistics_are_shares_of_each_texts_own_words():
-    statistics = TextProfiles(pa.array(["so so so so", None, "so | LOUD, fine.", "pfft, hm strengths café"])).statistics()
+    texts = pa.array(["so so so so", None, "so | LOUD, fine.", "pfft, hm strengths café"])
+    statistics = TextProfiles(texts).statistics()
     assert {name: shares.tolist() for name, shares in statistics.items()} == {
         "words": [4, 0, 4, 4],
         "plain": [1, 0, 0.5, 1],
