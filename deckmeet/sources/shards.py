@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame
 
 from deckmeet.sources.paths import folder_uri
@@ -29,6 +29,8 @@ class StoredShards:
             if entry.extension == "parquet":
                 with files.open_input_file(entry.path) as file:
                     parts.append(pq.ParquetFile(file).read(use_threads=False))
+        if not parts and files.get_file_info(root).type == FileType.NotFound:
+            raise FileNotFoundError(f"the shards at {self.uri} are gone, or out of this executor's reach")
         return pa.concat_tables(parts) if parts else None
 
 

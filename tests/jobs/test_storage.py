@@ -8,7 +8,9 @@ import pytest
 from deckmeet.sources import folders
 from deckmeet.sources.batches import Batches
 from deckmeet.sources.day_tables import DayTable
-from deckmeet.sources.scratch import materialize, release, temporary_scratch
+from deckmeet.sources.paths import exists
+from deckmeet.sources.scratch import materialize, materialize_result, release, temporary_scratch
+from deckmeet.sources.shards import store_shards
 from tests.builders import write_text
 from tests.support import rows_of
 
@@ -63,3 +65,23 @@ def test_a_hundred_batches_leave_few_folders_per_day_and_an_earlier_run_untouche
     assert len(table.read(batches, 99, days=[1, 2]).inputFiles()) == 1
     assert len(list(tmp_path.glob("*/rows/day=*"))) <= 16
     assert len(list(tmp_path.glob("batch=[012]/rows/day=0/*.parquet"))) == 3
+
+
+def test_a_missing_shard_is_empty_but_freed_shards_are_an_error(spark):
+    with temporary_scratch(spark):
+        shards = store_shards(spark.range(6, numPartitions=3).selectExpr("id", "id % 2 * 2 AS shard"))
+        assert rows_of(shards.read(2)) == [(1,), (3,), (5,)] and shards.read(1) is None
+    with pytest.raises(FileNotFoundError):
+        shards.read(2)
+
+
+def test_a_stored_result_outlives_the_tables_that_led_to_it(spark):
+    inner_files = []
+
+    def compute():
+        inner = materialize(spark.range(3))
+        inner_files.extend(inner.inputFiles())
+        return inner.where("id > 0")
+
+    assert rows_of(materialize_result(spark, compute)) == [(1,), (2,)]
+    assert inner_files and not any(exists(spark, file) for file in inner_files)

@@ -127,3 +127,9 @@ def test_outcomes_without_lines_are_listed_with_zeros(spark):
         ("INVALID_JSON", 1, 1),
         ("VALID", 3, 2),
     ]
+
+
+def test_a_tag_that_is_a_fraction_reads_as_its_shortest_double(spark):
+    tags = {"1.50": "1.5", "1e3": "1000.0", "1e7": "1.0E7", "0.0001": "1.0E-4", "10000000": "10000000"}
+    lines = lines_frame(spark, [line().replace('"#P1"', written) for written in tags])
+    assert values(accepted_reports(lines), "utag0") == list(tags.values())
