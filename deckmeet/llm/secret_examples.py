@@ -47,7 +47,8 @@ def starter_findings(spark: SparkSession, rows: int = EXAMPLES, seed: int = 0) -
     contexts = draws.selectExpr(
         "*",
         f"{_named(SECRET_WORDS, _ASSIGNMENTS)} AS announced",
-        f"{_named(HARMLESS_WORDS, _ASSIGNMENTS)} AS disclaimed",
+        f"{_named(['secret_key_base', 'api_key_prod', 'token2'], _ASSIGNMENTS[:-1])} AS hinted",
+        f"{_named([*HARMLESS_WORDS, 'key_id', 'password_hash'], _ASSIGNMENTS)} AS disclaimed",
         f"{_named(_NEUTRAL_WORDS, _ASSIGNMENTS)} AS assigned",
         f"{_choice(_PROSE, 1)} AS bare",
         f"{_choice(_AFTER, 4)} AS following",
@@ -67,6 +68,7 @@ def _keys() -> list[_Kind]:
         _Kind(_random(f"{_ALPHANUMERIC}+/", 24, 400), "announced"),
         _Kind(_one_of(_random(string.ascii_letters, 8, 40), _random(string.ascii_lowercase, 25, 48)), "announced"),
         _Kind(_uuid(), "announced"),
+        _Kind(_one_of(_random(_HEX, 20, 128), _random(_ALPHANUMERIC, 20, 64)), "hinted"),
         _Kind(cloud_key, _one_of("disclaimed", anywhere)),
         _Kind(f"concat({_choice(KEY_PREFIXES[:-1], 6)}, {_random(_ALPHANUMERIC, 24, 120)})", anywhere),
         _Kind(f"concat({_choice(KEY_PREFIXES[:-1], 6)}, {_random(_HEX, 24, 48)})", anywhere),
@@ -93,8 +95,8 @@ def _passwords() -> list[_Kind]:
 
 def _look_alikes() -> list[_Kind]:
     unannounced = _one_of("disclaimed", "assigned", "bare")
-    anywhere = _one_of("announced", "announced", "assigned", "bare")
-    keyed = _named(SECRET_WORDS[len(PASSWORD_WORDS) :], (*_ASSIGNMENTS, " is "))
+    anywhere = _one_of("announced", "announced", "hinted", "assigned", "bare")
+    key_words = [own for own in SECRET_WORDS if own not in PASSWORD_WORDS]
     masked = f"repeat({_choice('xX*0', 7)}, {_between(3, 40)})"
     word = _one_of(_random(string.ascii_lowercase, 1, 22), f"initcap({_random(string.ascii_lowercase, 1, 22)})")
     jargon = f"array_join(transform(words, own -> {_one_of('own', 'reverse(own)')}), {_choice('_-', 8)})"
@@ -106,7 +108,7 @@ def _look_alikes() -> list[_Kind]:
         _Kind(_uuid(), unannounced),
         _Kind(_random(string.digits, 8, 24), unannounced),
         _Kind(_random(string.ascii_uppercase, 8, 30), unannounced),
-        _Kind(f"concat_ws('/', words, {_random(string.digits, 2, 6)})", unannounced),
+        _Kind(f"concat_ws('/', words, {_random(string.digits, 2, 6)})", _one_of(unannounced, "hinted")),
         _Kind(f"concat(words[0], {_random(string.digits, 1, 3)}, '@', words[1], '.example.com')", unannounced),
         _Kind(f"concat_ws('.', {_random(string.digits, 1, 3)}, '168.10', {_random(string.digits, 1, 2)})", anywhere),
         _Kind("concat(words[0], replace(initcap(array_join(slice(words, 2, 4), ' ')), ' '))", anywhere),
@@ -118,7 +120,9 @@ def _look_alikes() -> list[_Kind]:
         _Kind(stand_in, _one_of("announced", "announced", "announced", "announced", _LOGIN)),
         _Kind(_random(f"{_ALPHANUMERIC}{string.digits * 4}-?.", 1, 2), "announced"),
         _Kind(f"concat({word}, {_choice(('', '.'), 7)})", unannounced),
-        _Kind(f"concat({word}, {_choice(('', '', '.', '1', ' word'), 7)})", keyed),
+        _Kind(f"concat({word}, {_choice(('', '', '.', '1', ' word'), 7)})", _named(key_words, (*_ASSIGNMENTS, " is "))),
+        _Kind(_random(string.ascii_lowercase, 3, 22), _named(key_words, ("=", '="', ": "))),
+        _Kind(_random(f"{string.ascii_lowercase * 3}{' ' * 18}A1.,=", 20, 120), _named(key_words, _QUOTING)),
         _Kind(f"concat({word}, {_choice(('', '.'), 7)})", _named(PASSWORD_WORDS, (" is ", " = "))),
         _Kind(_random(string.ascii_lowercase, 2, 4), _named(PASSWORD_WORDS, [": "])),
         _Kind(word, _named(PASSWORD_WORDS, [": "]), _choice((" and then", ", or", " the"), 4)),

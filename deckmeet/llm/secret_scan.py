@@ -41,7 +41,7 @@ todo token true type undefined update url user util value version view with word
 
 # Words before a value that announce a credential, and words near it that announce something harmless.
 PASSWORD_WORDS = "password passwd passphrase pwd _pass secret".split()
-SECRET_WORDS = PASSWORD_WORDS + "token key credential credentials bearer authorization auth".split()
+SECRET_WORDS = PASSWORD_WORDS + "token key credential credentials bearer basic authorization auth".split()
 HARMLESS_WORDS = """
 checksum commit digest etag example hash id integrity md5 order public revision sample sha sha1 sha256 sha512 uuid
 version
@@ -71,14 +71,17 @@ _DOTTED_PARTS = r"(?:\.[\w-]{10,}+)*+={0,2}"
 # An unquoted value ends before the next parameter of a URL, but not at any other ampersand.
 _UNQUOTED = r"""(?:[^\s"',;&]|&(?!amp;|[\w.%-]++=))"""
 _QUOTED = r"""(?<=")(?:[^"\\\n]++|\\.)++(?=")|(?<=')(?:[^'\\\n]++|\\.)++(?=')"""
+# What follows the colon of a login is left to the pattern for passwords in URLs, which stops before the host.
 _NO_LOGIN = rf"(?<!://[^\s:/]{{0,{CONTEXT_CHARS}}}:(?=[^\s/]+@))"
+# Seeking the sign first and the name behind it is much faster than trying every name at every character.
 _ANNOUNCEMENT = rf"""(?:[=:]| is )(?<=(?i:{_any_of(SECRET_WORDS)})["']?[ \t]{{0,{CONTEXT_CHARS}}}(?:[=:]| is ))"""
 
 # The one group of each pattern is the candidate, and ends where the match does. None limits a candidate's length.
 PATTERNS = {
     "key file": rf"(-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----(?:{_KEY_TO_ITS_END}|{_KEY_WITHOUT_END}))",
     "password in a URL": r"""://[^\s:/]*+:([^\s/"'<>]+)(?=@)""",
-    "announced value": rf"""{_ANNOUNCEMENT}[=>]?+[ \t]*+["']?+({_QUOTED}|{_UNQUOTED}++)""",
+    "announced value": rf"{_ANNOUNCEMENT}[=>]?+[ \t]*+({_UNQUOTED}++)",
+    "announced quote": rf"""{_ANNOUNCEMENT}[=>]?+[ \t]*+["']({_QUOTED}|{_UNQUOTED}++)""",
     "assigned value": rf"""[=:]{_NO_LOGIN} ?+["']?+(?!/|\w{{1,9}}://)({_UNQUOTED}{{8,}}+)""",
     "known prefix": rf"(?<![A-Za-z0-9])({_any_of(KEY_PREFIXES)}[\w-]{{12,}}+{_DOTTED_PARTS})",
     "long token": rf"(?<![\w+/-])(?=[\w+/-]{{16}})(?=[\w+/-]*?(?:\d|[a-z][A-Z]|[A-Z]{{20}}))([\w+/-]++{_DOTTED_PARTS})",
@@ -169,7 +172,7 @@ def features(finding: str, dictionary: Sequence[str] = DICTIONARY) -> str:
     login = rf"(?:://[^ :/]*|[^ :/]{{{CONTEXT_CHARS - 3}}}):\z"
     secret, password = (rf"{_any_of(words)}(?: is)?[^a-z0-9]+\z|{login}" for words in (SECRET_WORDS, PASSWORD_WORDS))
     harmless = f"(?<![a-z]){_any_of(HARMLESS_WORDS)}(?![a-z])"
-    counted = (r"(.)(?=\1)", "[0-9]", "[A-Z]", "[-_./:<>(){}]")
+    counted = (r"(.)(?=\1)", "[0-9]", "[A-Z]", "[-_./:<>(){}]", " ")
     sought = (
         (value, f"^{_any_of(KEY_PREFIXES)}"),
         (value, r"^(?:[<{\[]|[$%][{(]|\$[A-Za-z_]++\z|[\w.]++[(\[])"),
@@ -178,6 +181,7 @@ def features(finding: str, dictionary: Sequence[str] = DICTIONARY) -> str:
         (before, secret),
         (before, password),
         (before, login),
+        (before, rf"""{_any_of(SECRET_WORDS)}(?:\d|[_-]\w++)?["']? *+[=:][^a-z0-9]*\z"""),
         (before, rf"{harmless}[^a-z0-9]+\z"),
         (f"concat({before}, ' ', {after})", harmless),
         (before, r"[=:][^a-z0-9]{0,6}\z"),

@@ -57,6 +57,8 @@ SECRETS = [
     ("redis://:{}@cache.internal", drawn(500)),
     ("Cookie: jwe={}", ".".join([f"eyJ{drawn(20)}", *map(drawn, range(30, 38))])),
     ("DB_PASSWORD={}", "hunter2"),
+    ('key = "the default login with password={} for this test server"', "hunter2"),
+    ("SECRET_KEY_BASE={}", HEX),
     ("mysql --password={}", drawn(12, string.ascii_letters)),
     ('password = "{}"', "correcthorsebattery"),
     ("passphrase: '{}'", "correct horse battery staple"),
