@@ -46,7 +46,7 @@ def quarantine_lines(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def quality_counters(spark: SparkSession, table_dir: str) -> DataFrame:
     """Count lines, and different texts, by validation outcome."""
-    return validation.count_outcomes(_lines(spark, table_dir))
+    return validation.count_outcomes(use_all_cores(_lines(spark, table_dir)))
 
 
 def parse_match_lines(spark: SparkSession, table_dir: str) -> DataFrame:

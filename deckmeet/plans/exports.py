@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 from deckmeet.jobs.graphs import RUN_KEY
+from deckmeet.operators.frames import use_all_cores
 from deckmeet.sources.lines import write_lines
 from deckmeet.sources.log_files import export_logs
 from deckmeet.sources.scratch import scratch_folder
@@ -37,7 +38,7 @@ def report_files(spark: SparkSession, table_dir: str) -> str:
 def log_files(spark: SparkSession, table_dir: str) -> str:
     """``job_logs`` as one file per log."""
     folder = scratch_folder(spark)
-    export_logs(read_table(spark, table_dir, "job_logs"), folder)
+    export_logs(use_all_cores(read_table(spark, table_dir, "job_logs")), folder)
     return folder
 
 
