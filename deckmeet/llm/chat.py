@@ -15,7 +15,7 @@ from itertools import permutations
 from pyspark.sql import DataFrame
 
 from deckmeet.functions import exprs, let, once
-from deckmeet.llm.columns import between, literal, running_sums
+from deckmeet.llm.columns import literal, running_sums
 from deckmeet.operators.ordering import number_rows, with_preceding
 from deckmeet.sources.scratch import materialize, materialize_measuring
 
@@ -82,8 +82,8 @@ def format_conversations(
     begin, before_role, after_role, separator, end = map(literal, astuple(template))
     begin = f"if(part > 0, '', {begin})"
     starts = "filter(sequence(0, size(said) - 1), at -> at = 0 OR said[at].role != said[at - 1].role)"
-    merged = between("said", "first", "nvl(get(starts, place + 1), size(said))")
-    blocks = f"transform(starts, (first, place) -> named_struct('role', said[first].role, 'texts', {merged}.text))"
+    merged = "slice(said, first + 1, nvl(get(starts, place + 1), size(said)) - first).text"
+    blocks = f"transform(starts, (first, place) -> named_struct('role', said[first].role, 'texts', {merged}))"
     blocks = let("said", "sort_array(turns)", let("starts", starts, blocks))
     opens = "at = 0 AND NOT (place = 0 AND block.role <=> role_before)"
     goes_on = "at + 1 < size(block.texts) OR (place + 1 = size(blocks) AND block.role <=> role_after)"

@@ -34,14 +34,10 @@ def uncovered(spans: str, end: str) -> str:
     return let("ordered", f"sort_array({spans})", f"array_compact({gaps})")
 
 
-def between(array: str, start: str, stop: str) -> str:
-    """The elements from index ``start`` up to ``stop``. Inside a lambda, ``slice`` would copy the whole array first."""
-    return f"if({start} < {stop}, transform(sequence(int({start}), int({stop}) - 1), index -> {array}[index]), array())"
-
-
 def without_words(text: str, spans: str) -> str:
     """A text less the words in some spans (``start``, ``stop``), each with the white space after it."""
-    kept = f"transform({uncovered(spans, 'size(words)')}, gap -> {between('words', 'gap.start', 'gap.stop')})"
+    gap_words = "slice(words, int(gap.start) + 1, int(gap.stop - gap.start))"
+    kept = f"transform({uncovered(spans, 'size(words)')}, gap -> {gap_words})"
     return let("words", rf"regexp_extract_all({text}, r'\G\s*+\S++\s*+', 0)", f"array_join(flatten({kept}), '')")
 
 
