@@ -12,7 +12,7 @@ from deckmeet.functions import exprs
 
 SKETCH_BYTES = 64 << 20
 
-_SLOTS_PER_TERM = 64
+_SLOTS_PER_TERM = 512
 _CHUNK_BITS = 18
 _FULL = 255
 
