@@ -63,7 +63,8 @@ def sweep(
     One call covers a *lane* of shards, and can carry what it learns from each to the next. There are only as many
     lanes as it takes to fill the cluster and to bound a task, and a query crosses the network once per lane.
     """
-    blocks, cores = queries.count() // block_queries + 1, queries.sparkSession.sparkContext.defaultParallelism
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    blocks = max(queries.count() // block_queries + 1, ceil(cores / indexes.shards))
     lanes = min(indexes.shards, max(ceil(cores / blocks), ceil(indexes.shards / _LANE_SHARDS)))
 
     def search_lane(block: pa.Table) -> pa.Table:
