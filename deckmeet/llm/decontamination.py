@@ -7,6 +7,8 @@ threshold in the BM25 index of ``item_index``. The corpus is read once, however
    corpus is read, with a broadcast sketch of the bounds, and most documents go no further.
 2. The others are *suspects*. Their copies merge, and a join with the term directory names the shards they could reach.
 3. Each goes to those shards, where its passages are searched and the overlap with every item retrieved is verified.
+
+One text, term or item can stand in much of the corpus, so the joins on them are salted.
 """
 
 import logging
@@ -41,6 +43,7 @@ from deckmeet.llm.item_index import (
 )
 from deckmeet.llm.sharded_search import Indexes
 from deckmeet.llm.term_sketch import SKETCH_BYTES, build_sketch, upper_bounds
+from deckmeet.operators.hot_keys import salted_join
 from deckmeet.sources.scratch import materialize, materialize_measuring
 
 log = logging.getLogger(__name__)
@@ -116,8 +119,8 @@ class Suite:
         if either table is empty, nothing has leaked.
         """
         suspects = materialize(self._screen(docs.select("doc_id", "text")).where("digest IS NOT NULL"))
-        leaks = self._leaks(suspects).join(self._ids, "item")
-        return suspects.join(leaks, "digest").select("doc_id", "item_id", *_FIGURES)
+        leaks = salted_join(self._leaks(suspects), self._ids, ["item"])
+        return salted_join(suspects, leaks, ["digest"]).select("doc_id", "item_id", *_FIGURES)
 
     def decontaminate(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs``, with all their columns, in which ``find_leaks`` finds nothing.
@@ -126,7 +129,7 @@ class Suite:
         """
         screened = materialize(self._screen(set_aside(docs, "text")))
         suspects = screened.where("digest IS NOT NULL")
-        cleared = suspects.join(self._leaks(suspects), "digest", "anti")
+        cleared = salted_join(suspects, self._leaks(suspects), ["digest"], "anti")
         return put_back(screened.where("digest IS NULL").unionByName(cleared), docs)
 
     def _screen(self, texts: DataFrame) -> DataFrame:
@@ -148,7 +151,8 @@ class Suite:
     def _leaks(self, suspects: DataFrame) -> DataFrame:
         """The verified pairs of a text's ``digest`` and an ``item``. A much-visited shard spans many tasks."""
         distinct = materialize(suspects.select("digest", "text", "hints").dropDuplicates(["digest"]))
-        hinted = distinct.selectExpr("digest", "explode(array_distinct(hints)) AS term").join(self._directory, "term")
+        terms = distinct.selectExpr("digest", "explode(array_distinct(hints)) AS term")
+        hinted = salted_join(terms, self._directory, ["term"])
         reached = hinted.groupBy("digest", "shard").agg(*exprs("sum(bound) AS bound")).where(f"bound >= {_SLACK}")
         routed = distinct.join(materialize(reached), "digest").select("digest", "shard", "text")
         gathered = routed.repartitionByRange("shard", "digest").sortWithinPartitions("shard")

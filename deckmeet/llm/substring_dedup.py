@@ -12,6 +12,8 @@ edges. An edge is named by its *source*, the document and position where it firs
 3. The unitigs that a document passes in step with one source form a *stretch*, which is spelled out at its own and
    at the source's coordinates. Where the two differ, fingerprints have collided, and the few documents concerned
    are compared window by window.
+
+All copies of a passage name the same source, so every join on a source is salted.
 """
 
 from collections.abc import Callable, Iterator
@@ -27,6 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from deckmeet.functions import exprs, let
 from deckmeet.llm.arrays import SLICE_BYTES, hash_strings, run_starts, slices, split_words, text_slices
 from deckmeet.llm.columns import ROW_KEY, WORDS, put_back, set_aside
+from deckmeet.operators.hot_keys import HotKeys, salted_join
 from deckmeet.session import task_count
 from deckmeet.sources.scratch import materialize, materialize_measuring, release
 
@@ -139,7 +142,7 @@ def unitig_passes(edges: DataFrame) -> DataFrame:
     junctions = vertices.where("leaving.doc_id IS NULL OR entering.doc_id IS NULL").select(_SOURCE)
     next_junction = "lead(source_position) OVER (PARTITION BY source_id ORDER BY source_position)"
     unitigs = junctions.distinct().selectExpr(*_SOURCE, f"{next_junction} - source_position AS length")
-    return edges.join(materialize(unitigs), _SOURCE)
+    return salted_join(edges, materialize(unitigs), _SOURCE)
 
 
 def _scatter_edges(batches: _Batches, size: int, window: int, bits: int, deal: _Deal) -> _Batches:
@@ -256,11 +259,9 @@ def _spell(stretches: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _compare(stretches: DataFrame, spelled: DataFrame) -> DataFrame:
     sources = spelled.selectExpr("doc_id AS source_id", "position AS source_position", "words", "digest", "1 AS found")
-    return (
-        stretches.join(spelled, ["doc_id", "position", "words"])
-        .join(sources, [*_SOURCE, "words", "digest"], "left")
-        .selectExpr("doc_id", "row_key", "position", "words", "source_id", "found IS NOT NULL AS verified")
-    )
+    copies = stretches.join(spelled, ["doc_id", "position", "words"])
+    compared = HotKeys(stretches, [*_SOURCE, "words"]).join(copies, sources, "left", also=["digest"])
+    return compared.selectExpr("doc_id", "row_key", "position", "words", "source_id", "found IS NOT NULL AS verified")
 
 
 def _suspects(checked: DataFrame, hops: int) -> DataFrame:
@@ -279,7 +280,7 @@ def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     windows = texts.selectExpr("doc_id", "row_key", f"posexplode({digests}) AS (position, digest)")
     windows = materialize(windows.where("digest IS NOT NULL"))
     sources = windows.groupBy("digest").agg(*exprs("min(doc_id) AS source_id"))
-    later = windows.join(materialize(sources), "digest").where("doc_id > source_id")
+    later = salted_join(windows, materialize(sources), ["digest"]).where("doc_id > source_id")
     return later.selectExpr("doc_id", "row_key", "position", f"{window} AS words")
 
 

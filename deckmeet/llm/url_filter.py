@@ -2,7 +2,8 @@
 
 URLs that redirect to one another, or name one another as canonical, serve the same content. Distributed connected
 components over those links give the classes of aliases, so a blocked page cannot come back under another address.
-Everything is DataFrame operations; the rules and the links are tables of any size.
+Everything is DataFrame operations; the rules and the links are tables of any size. Joins are salted where one key can
+hold much of a crawl: a top-level domain, a large site, the missing URL, or a class of parked domains.
 """
 
 from collections.abc import Iterable
@@ -13,6 +14,7 @@ from deckmeet.functions import exprs, once
 from deckmeet.llm import urls
 from deckmeet.llm.columns import literal, put_back, set_aside
 from deckmeet.operators.components import connected_components
+from deckmeet.operators.hot_keys import HotKeys, salted_join
 from deckmeet.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -84,10 +86,10 @@ def judge_urls(rows: DataFrame, rules: DataFrame, links: DataFrame) -> DataFrame
     classes = materialize(connected_components(ends))
     members = classes.selectExpr("*", *_host_and_path("concat('://', vertex)"))
     blocked = _with_rule(members, rules).where("NOT allows").groupBy("component").agg(*exprs("min(vertex) AS alias"))
-    aliases = materialize(classes.join(blocked, "component").selectExpr("vertex AS address", "alias"))
+    aliases = materialize(salted_join(classes, blocked, ["component"]).selectExpr("vertex AS address", "alias"))
 
     parsed = set_aside(rows, *_host_and_path("url"), f"{urls.address('url')} AS address")
-    judged = _with_rule(parsed, rules).join(aliases, "address", "left")
+    judged = HotKeys(parsed, ["address"]).join(_with_rule(parsed, rules), aliases, "left")
     judged = judged.selectExpr(
         "*",
         f"if(coalesce(allows, alias IS NULL), '{ALLOW}', '{BLOCK}') AS verdict",
@@ -115,12 +117,10 @@ def _with_rule(rows: DataFrame, rules: DataFrame) -> DataFrame:
     lengths = rules.groupBy("domain").agg(*exprs("collect_set(length(prefix)) AS lengths"))
     domains = "transform(sequence(1, size(split(host, '[.]'))), labels -> substring_index(host, '.', -labels))"
     best = "max(struct(length(domain) + length(prefix), allows, concat(domain, prefix) AS rule)) AS best"
-    fitted = (
-        rows.selectExpr("host", "path", f"explode({domains}) AS domain")
-        .join(lengths, "domain")
-        .selectExpr("host", "path", "domain", "explode(transform(lengths, length -> left(path, length))) AS prefix")
-        .join(rules, ["domain", "prefix"])
-        .groupBy("host", "path")
-        .agg(*exprs(best))
-    )
-    return rows.join(materialize(fitted.select("host", "path", "best.rule", "best.allows")), ["host", "path"], "left")
+    prefixes = "explode(transform(lengths, length -> left(path, length))) AS prefix"
+    under_domains = rows.selectExpr("host", "path", f"explode({domains}) AS domain")
+    hot_domains = HotKeys(under_domains, ["domain"])
+    pieces = hot_domains.join(under_domains, lengths).selectExpr("host", "path", "domain", prefixes)
+    fitted = hot_domains.join(pieces, rules, also=["prefix"]).groupBy("host", "path").agg(*exprs(best))
+    decided = materialize(fitted.select("host", "path", "best.rule", "best.allows"))
+    return salted_join(rows, decided, ["host", "path"], "left")

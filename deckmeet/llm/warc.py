@@ -18,6 +18,7 @@ from deckmeet.functions import exprs, let, once
 from deckmeet.llm import urls
 from deckmeet.llm.capture_index import BLOCK_LINES, Shard, look_up, write_index
 from deckmeet.llm.shared_files import SharedFolder
+from deckmeet.operators.hot_keys import HotKeys, salted_join
 from deckmeet.session import task_count
 from deckmeet.sources.folders import read_facts, writing
 from deckmeet.sources.paths import folder_uri
@@ -60,7 +61,8 @@ def write_archive(
         written = materialize(written)
         responses = written.where("original_id IS NULL")
         originals = responses.groupBy(*exprs("id AS original_id")).agg(*exprs("min(record) AS original"))
-        entries = responses.unionByName(written.join(materialize(originals), "original_id"), allowMissingColumns=True)
+        revisits = salted_join(written.where("original_id IS NOT NULL"), materialize(originals), ["original_id"])
+        entries = responses.unionByName(revisits, allowMissingColumns=True)
         line = f"concat({urls.sort_key('url')}, ' {date:%Y%m%d%H%M%S} ', to_json(struct(url, record, original))) line"
         facts["shards"] = write_index(materialize(entries.selectExpr(line)), uri, block_lines)
 
@@ -99,17 +101,14 @@ def payload_digest(payload: str) -> str:
 def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     """Give each page whose payload another has too the ``original`` of that payload.
 
-    Payloads are compared by SHA-256, because the web has files made to collide under SHA-1.
+    Payloads are compared by SHA-256, because the web has files made to collide under SHA-1. The copies of a very
+    common one, such as the empty page, are dealt out among many tasks.
     """
     captures = pages.selectExpr("bigint(page_id) AS page_id", "url", "binary(nvl(html, '')) AS payload")
     captures = captures.selectExpr("*", "sha2(payload, 256) AS content")
-    originals = (
-        captures.where(f"length(payload) >= {min_bytes}")
-        .groupBy("content")
-        .agg(*exprs("max(struct(page_id, url)) AS original", "count(*) AS copies"))
-        .where("copies > 1")
-    )
-    return captures.join(materialize(originals.drop("copies")), "content", "left")
+    original = f"max(struct(page_id, url)) FILTER (WHERE length(payload) >= {min_bytes}) AS original"
+    repeated = materialize(captures.groupBy("content").agg(*exprs(original, "count(*) AS copies")).where("copies > 1"))
+    return HotKeys(repeated, ["content"], "copies").join(captures, repeated.drop("copies"), "left")
 
 
 def _records(captures: DataFrame, date: str) -> DataFrame:
