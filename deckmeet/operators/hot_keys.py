@@ -3,16 +3,17 @@
 Adaptive execution splits a skewed partition only above a size, and only where both sides of a join come straight from
 a shuffle. Here the load is measured first. Each hot key then gets *salts* in proportion to its rows: those rows are
 dealt out among the salts, and its few rows on the other side are repeated for each. Other keys are joined as usual.
+The salts are constants in the plan, so Spark still knows the size of the other side and broadcasts it if it is small.
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckmeet.functions import exprs
+from deckmeet.functions import exprs, sums
 from deckmeet.session import task_count
-from deckmeet.sources.scratch import materialize_measuring
 
 # A salt stands for at most this part of an average task, so that a few in one task do not overload it.
 _SHARES_PER_TASK = 4
@@ -32,12 +33,12 @@ class HotKeys:
         shares = _SHARES_PER_TASK * task_count(rows.sparkSession)
         # Equal numbers of different types have different hashes.
         typed = ", ".join(f"try_cast({key} AS {kind})" for key, kind in rows.select(*keys).dtypes)
-        self._keys, self._slot = list(keys), f"pmod(xxhash64({typed}), {shares * _SLOTS_PER_SHARE}) AS _slot"
-        counted = rows.groupBy(*exprs(self._slot)).agg(*exprs(f"sum(double({weight})) AS load"))
-        loads, measured = materialize_measuring(counted, "greatest(sum(load), 1) AS total")
-        salts = loads.selectExpr("_slot", f"int(ceil(load * {shares} / {measured.total}D)) AS _salts")
+        self._keys, self._slot = list(keys), f"pmod(xxhash64({typed}), {shares * _SLOTS_PER_SHARE})"
+        counted = rows.groupBy(*exprs(f"{self._slot} AS slot")).agg(*exprs(f"nvl(sum({weight}), 0) AS load"))
         # Fewer than ``shares`` slots can hold more than one share, whatever the size of the table.
-        self._salts = F.broadcast(salts.where("_salts > 1"))
+        heaviest = dict(counted.rollup("slot").agg(*sums("load")).orderBy(F.desc("load")).take(shares + 1))
+        total = heaviest.pop(None, 0)
+        self._salts = {slot: ceil(load * shares / total) for slot, load in heaviest.items() if load * shares > total}
 
     def join(self, many: DataFrame, few: DataFrame, how: str = "inner", also: Sequence[str] = ()) -> DataFrame:
         """The rows of ``many.join(few, [*keys, *also], how)``, where only ``many`` may have many rows of one key.
@@ -47,14 +48,15 @@ class HotKeys:
         """
         if how not in _JOIN_TYPES:
             raise ValueError(f"how must be one of {', '.join(_JOIN_TYPES)}")
-        dealt = self._salted(many, "spark_partition_id() % nvl(_salts, 1)")
-        repeated = self._salted(few, "explode(sequence(0, nvl(_salts, 1) - 1))")
+        if not self._salts:
+            return many.join(few, [*self._keys, *also], how)
+        by_slot = ", ".join(f"{slot}L, {salts}" for slot, salts in self._salts.items())
+        # A list of constants is hashed, whereas a map is searched from its start.
+        salts = f"if({self._slot} IN ({', '.join(map(str, self._salts))}), map({by_slot})[{self._slot}], 1)"
+        dealt = many.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
+        repeated = few.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
         return dealt.join(repeated, [*self._keys, *also, "_salt"], how).drop("_salt")
 
-    def _salted(self, rows: DataFrame, salt: str) -> DataFrame:
-        marked = rows.selectExpr("*", self._slot).join(self._salts, "_slot", "left")
-        return marked.selectExpr("* EXCEPT (_slot, _salts)", f"{salt} AS _salt")
-
 
 def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """``HotKeys.join`` with the load measured on ``many`` itself, whose keys are therefore read twice."""

@@ -44,6 +44,13 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, like_a_c
         assert largest_task(salted_join(many, few, ["key"], "left")) < 2 * rows / TASKS
 
 
+def test_a_small_side_is_still_broadcast_by_its_size(spark, capsys):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        salted_join(skewed(spark, 100_000), names(spark, 400), ["key"], "left").explain()
+    plan = capsys.readouterr().out
+    assert "_salt" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_the_load_may_be_measured_on_any_table_and_on_some_of_the_keys(spark):
     many, few = skewed(spark, 300), names(spark, 400).selectExpr("*", "length(name) - 1 AS part")
     plain = rows_of(many.join(few, ["key", "part"]))
