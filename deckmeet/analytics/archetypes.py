@@ -11,7 +11,7 @@ from deckmeet.operators.frames import for_each_value, spread
 from deckmeet.operators.graph import count_nodes
 from deckmeet.operators.matches import deck_matches, match_seats
 from deckmeet.operators.report import MIN_COUNT, frequent_nodes
-from deckmeet.operators.sub_decks import member_edges, twin_groups, with_archetypes, with_meetings
+from deckmeet.operators.sub_decks import archetype_edges, archetype_nodes, with_archetypes, with_meetings
 from deckmeet.sources.scratch import materialize_measuring
 
 # HyperLogLog sketches of 2^14 buckets have a relative standard error of 0.8%, and stay small while they
@@ -72,7 +72,7 @@ def heavy_matchups(archive: DataFrame, size: int = 6, one_in: int = 500, at_leas
     threshold = max(-(-matches // one_in), at_least)
     room = f"sum(count * if({repeats_a_card('rival')}, {comb(CARDS_PER_DECK, size)}, 1))"
     decks = both_ways(tables.pairs).groupBy("deck").agg(*exprs(f"{room} AS seats", "sum(wins) AS wins"))
-    edges = member_edges(tables, twin_groups(decks, [size], threshold), [size])
+    edges = archetype_edges(tables, archetype_nodes(decks, [size], threshold), [size])
     return edges.where(f"count >= {threshold}").selectExpr("source", "target", "count AS meetings")
 
 

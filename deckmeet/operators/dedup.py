@@ -13,7 +13,7 @@ from deckmeet.functions.times import seconds_as_micros, to_micros
 from deckmeet.operators.thinning import dropped_instants
 from deckmeet.operators.validation import PAIR_KEY, accepted_reports
 from deckmeet.schemas import REPORT_FIELDS
-from deckmeet.sources.scratch import materialize
+from deckmeet.sources.scratch import DENSE_CODEC, materialize
 
 DUPLICATE_SECONDS = 3
 
@@ -32,7 +32,7 @@ def drop_repeated_reports(
     adds their number as a column. The reports are stored first, so that deciding reads only keys and times.
     The lines cross the network once, spread by key and time and with copies already merged on the sending side.
     """
-    timed = materialize(reports.selectExpr("*", f"{to_micros('played_at')} AS at_us"))
+    timed = materialize(reports.selectExpr("*", f"{to_micros('played_at')} AS at_us"), compression=DENSE_CODEC)
     others = ", ".join(name for name in reports.columns if name != "raw")
     firsts = timed.groupBy("at_us", *keys).agg(*exprs(f"min(struct(raw, {others})) AS report", "count(*) AS tally"))
     kept = firsts.join(dropped_instants(timed, keys, [seconds_as_micros(seconds)]), ["at_us", *keys], "left_anti")

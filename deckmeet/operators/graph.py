@@ -17,7 +17,7 @@ from deckmeet.functions import exprs, sums
 from deckmeet.functions.decks import CARDS_PER_DECK, sizes_from
 from deckmeet.operators.deck_counts import count_deck_pairs, deck_tables, decks_of_pairs
 from deckmeet.operators.frames import spread
-from deckmeet.operators.sub_decks import member_edges, member_nodes, twin_groups, with_archetypes
+from deckmeet.operators.sub_decks import archetype_edges, archetype_nodes, with_archetypes
 from deckmeet.sources.scratch import materialize
 
 
@@ -58,8 +58,8 @@ def build_graph(matches: DataFrame, min_size: int = CARDS_PER_DECK) -> Graph:
         return full_deck_graph(materialize(count_deck_pairs(matches)))
     sizes = sizes_from(min_size)
     tables = deck_tables(matches)
-    groups = twin_groups(tables.decks, sizes)
-    return Graph(member_nodes(groups), member_edges(tables, groups, sizes).drop("count_source", "count_target"))
+    nodes = archetype_nodes(tables.decks, sizes)
+    return Graph(nodes, archetype_edges(tables, nodes, sizes).drop("count_source", "count_target"))
 
 
 def merge_graphs(*graphs: Graph, by: Sequence[str] = ()) -> Graph:

@@ -18,7 +18,7 @@ from deckmeet.functions.statistics import prediction
 from deckmeet.operators.deck_counts import DeckTables
 from deckmeet.operators.frames import scalar, with_both_ends
 from deckmeet.operators.graph import Graph, count_nodes, full_deck_edges
-from deckmeet.operators.sub_decks import member_edges, twin_groups
+from deckmeet.operators.sub_decks import archetype_edges, archetype_nodes
 from deckmeet.sources.scratch import materialize
 
 MIN_COUNT = 10
@@ -71,7 +71,7 @@ def full_deck_report(tables: DeckTables, min_count: int = MIN_COUNT, by: Sequenc
 def sub_deck_report(tables: DeckTables, min_size: int, min_count: int = MIN_COUNT) -> DataFrame:
     """The report from ``min_size`` cards up, without building the edges that it would discard."""
     sizes = sizes_from(min_size)
-    edges = member_edges(tables, twin_groups(tables.decks, sizes, min_count), sizes)
+    edges = archetype_edges(tables, archetype_nodes(tables.decks, sizes, min_count), sizes)
     edges = edges.withColumn("all_seats", scalar(tables.decks, "sum(seats)"))
     return _with_prediction(edges, f"(all_seats * {archetypes_per_deck('size')})")
 

@@ -1,37 +1,45 @@
 """Taking counted decks and deck pairs apart into archetypes and their meetings.
 
-At size 6 a deck has 28 archetypes and a deck pair 784 meetings, and adding those up is by far the largest
-shuffle in the library. But archetypes that occur in exactly the same decks are *twins*: they have the same
-counts and the same edges. So edges are added up between groups of twins, which are several times fewer,
-and only then spelled out for each member, which needs no further shuffle.
+At size 6 a deck has 28 archetypes and a deck pair 784 meetings, far too many to shuffle. So the archetypes
+are cut into *blocks* along their sort order, and a deck pair is sent to each *cell*, a pair of blocks, in
+which it has meetings. That makes about ten rows, as most archetypes of a deck begin with the same card. All
+meetings of an edge fall into one cell, and are listed and added up only there.
 """
 
 from collections.abc import Iterable, Sequence
+from math import comb, isqrt
 
 from pyspark.sql import DataFrame
-
-from deckmeet.functions import exprs, sums
-from deckmeet.functions.decks import CARD_LENGTH, archetype_size, chosen_cards, slot_choices
-from deckmeet.operators.deck_counts import PAIR_COUNTS, DeckTables
-from deckmeet.operators.frames import spread
+from pyspark.sql import functions as F
+
+from deckmeet.functions import exprs
+from deckmeet.functions.decks import CARDS_PER_DECK, archetype_size, chosen_cards, slot_choices
+from deckmeet.operators.deck_counts import DeckTables, both_ways
+from deckmeet.operators.edge_cells import COUNTED_EDGES, cell_edges
+from deckmeet.operators.frames import spread, with_both_ends
+from deckmeet.schemas import ddl
+from deckmeet.session import task_count
 from deckmeet.sources.scratch import materialize
 
 # The wins that a pair passes to the edge between archetype `a` of its source and `b` of its target.
 EDGE_WINS = "CASE WHEN a < b THEN wins WHEN a > b THEN target_wins ELSE seat1_wins END"
 EDGE_ENDS = ("least(a, b) AS source", "greatest(a, b) AS target")
 
+# The blocks give a few hundred cells; fewer if those would be nearly empty, more if they would not fit in memory.
+_USUAL_BLOCKS = 24
+_FEWEST_PAIRS_PER_CELL = 50
+_MOST_PAIRS_PER_CELL = 25_000
+_SAMPLE_PER_BLOCK = 200
+# The archetypes on one side of the deck pairs that a task sends to their cells.
+_ARCHETYPES_PER_TASK = 2_000_000
+
 
 def with_archetypes(rows: DataFrame, sizes: Iterable[int], deck: str = "deck") -> DataFrame:
     """One row per choice of slots among the sorted cards in a column, with its ``size`` and ``archetype``.
 
     A repeated card makes some choices give the same archetype, and each of them counts.
     """
-    return (
-        rows.selectExpr("*", f"{archetype_size(deck)} AS slots")
-        .selectExpr("*", f"explode({slot_choices(sizes)}) AS choice")
-        .where("choice < shiftleft(1, slots)")
-        .selectExpr(*rows.columns, "bit_count(choice) AS size", f"{chosen_cards(deck, 'choice')} AS archetype")
-    )
+    return _with_choices(rows, sizes, deck).drop("choice")
 
 
 def with_meetings(pairs: DataFrame, sizes: Iterable[int], form: str = "{}") -> DataFrame:
@@ -58,86 +66,79 @@ def archetype_meetings(pairs: DataFrame, sizes: Iterable[int]) -> DataFrame:
     return with_meetings(pairs, sizes).selectExpr("size", *EDGE_ENDS, "count", f"{EDGE_WINS} AS wins")
 
 
-def twin_groups(decks: DataFrame, sizes: Sequence[int], min_count: int = 1) -> DataFrame:
-    """The archetypes with at least ``min_count`` appearances, as a stored table with one row per group.
-
-    A row has the ``size``, the sorted ``members`` (all from one deck, so at most 70) and the ``count`` and
-    ``wins`` of each of them. Twins are recognised by an 88-bit fingerprint of the decks they occur in.
-    """
-    fingerprints = [f"sum(shiftright(xxhash64({seed}, deck), 20)) AS fingerprint{seed}" for seed in (0, 1)]
+def archetype_nodes(decks: DataFrame, sizes: Sequence[int], min_count: int = 1) -> DataFrame:
+    """The archetypes with at least ``min_count`` appearances, as a stored table with their ``count`` and ``wins``."""
     return materialize(
         with_archetypes(spread(decks, "deck"), sizes)
         .groupBy("size", "archetype")
-        .agg(*exprs("sum(seats) AS count", "sum(wins) AS wins", "min(xxhash64(deck)) AS first_deck", *fingerprints))
+        .agg(*exprs("sum(seats) AS count", "sum(wins) AS wins"))
         .where(f"count >= {min_count}")
-        .groupBy("size", "count", "wins", "first_deck", "fingerprint0", "fingerprint1")
-        .agg(*exprs("sort_array(collect_list(archetype)) AS members"))
-        .select("size", "members", "count", "wins")
     )
 
 
-def member_nodes(groups: DataFrame) -> DataFrame:
-    """The nodes of all members of twin groups."""
-    return groups.selectExpr("size", "explode(members) AS archetype", "count", "wins")
-
-
-def member_edges(tables: DeckTables, groups: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """The edges between all members of twin groups, with their ``count_source`` and ``count_target``.
+def archetype_edges(tables: DeckTables, nodes: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """The edges between the given nodes, with their ``count_source`` and ``count_target``.
 
-    Decks are reduced to their groups before they are paired, so archetypes outside the groups cost nothing.
-    Members and node counts travel along in the key, so the edges are never joined with anything. The
-    pairs are spread just before they fan out, because the joins gather those of a popular deck.
+    Decks are reduced to those nodes before they are paired, so other archetypes cost nothing. A node travels
+    with its deck as one number, made of its count and its choice of slots, so the edges are never joined with
+    anything. The pairs are spread just before they fan out, because the joins gather those of a popular deck.
     """
-    leaders = groups.selectExpr("members[0] AS archetype", "struct(array_join(members, ''), count) AS group")
+    pair_count = tables.pairs.count()
+    per_deck = sum(comb(CARDS_PER_DECK, size) for size in sizes)
+    tasks = max(task_count(nodes.sparkSession), pair_count * per_deck // _ARCHETYPES_PER_TASK)
+    bounds = F.lit(_block_bounds(tables.pairs, pair_count, sizes)).cast("array<string>")
+    placed = nodes.withColumn("bounds", bounds).selectExpr(
+        "archetype", "count", "size(filter(bounds, bound -> bound <= archetype)) AS block"
+    )
+    largest = nodes.selectExpr("coalesce(max(count), 0)").first()[0]
+    packed = f"{'int' if largest << CARDS_PER_DECK < 2**31 else 'bigint'}(shiftleft(count, {CARDS_PER_DECK}) + choice)"
     held = materialize(
-        with_archetypes(spread(tables.decks.select("deck"), "deck"), sizes)
+        _with_choices(spread(tables.decks.select("deck"), "deck"), sizes, "deck")
         # The optimizer does not count what an explode adds, and would take that side for small enough to broadcast.
-        .join(leaders.hint("merge"), "archetype")
-        .groupBy("deck", "size")
-        .agg(*exprs("collect_list(group) AS groups"))
+        .join(placed.hint("merge"), "archetype")
+        .repartition("deck")
+        .groupBy("deck", "block")
+        .agg(*exprs(f"sort_array(collect_list({packed})) AS nodes"))
+        .groupBy("deck")
+        .agg(*exprs("collect_list(struct(block, nodes)) AS blocks"))
     )
-    pairs = tables.pairs.join(held.selectExpr("deck AS source", "size", "groups AS of_source"), "source")
-    pairs = pairs.join(held.selectExpr("deck AS target", "size", "groups AS of_target"), ["target", "size"])
-    between_groups = (
-        spread(pairs, "source", "target")
-        .selectExpr("*", "inline(of_source) AS (a, count_a)")
-        .selectExpr("*", "inline(of_target) AS (b, count_b)")
-        .selectExpr(
-            "size",
-            *EDGE_ENDS,
-            "if(a < b, count_a, count_b) AS count_source",
-            "if(a < b, count_b, count_a) AS count_target",
-            "count",
-            "if(a < b, wins, target_wins) AS wins",
-            "if(a < b, target_wins, wins) AS target_wins",
-            "seat1_wins",
-        )
-        .groupBy("size", "source", "target", "count_source", "count_target")
-        .agg(*sums(*PAIR_COUNTS))
+    sides = """stack(2,
+        block_source, block_target, source, of_source, target, of_target, wins,
+        block_target, block_source, target, of_target, source, of_source, target_wins)"""
+    return (
+        with_both_ends(tables.pairs, held.hint("merge"), "deck", "blocks")
+        .repartition(tasks, "source", "target")
+        # Neighbouring rows with the same deck compress well.
+        .sortWithinPartitions("source", "target")
+        .selectExpr("*", "inline(blocks_source) AS (block_source, of_source)")
+        .selectExpr("*", "inline(blocks_target) AS (block_target, of_target)")
+        .selectExpr("count", "seat1_wins", f"{sides} AS (low, high, deck, of_deck, rival, of_rival, wins)")
+        .where("low <= high")
+        .repartition(tasks, "low", "high")
+        .groupBy("low", "high")
+        .applyInArrow(cell_edges, ddl(COUNTED_EDGES))
     )
-    return _spelled_out(between_groups)
-
 
-def _spelled_out(between_groups: DataFrame) -> DataFrame:
-    """Turn each edge between two groups into the edges between their members.
 
-    A group is the text of its members, one after the other. Where it meets itself, both seats hold all
-    members, so two different ones meet in both directions.
-    """
-    width = f"{CARD_LENGTH} * size"
+def _with_choices(rows: DataFrame, sizes: Iterable[int], deck: str) -> DataFrame:
+    archetype = ("bit_count(choice) AS size", f"{chosen_cards(deck, 'choice')} AS archetype")
     return (
-        between_groups.selectExpr("*", "source = target AS is_loop")
-        .selectExpr("*", f"explode(sequence(1, length(source), {width})) AS at_a")
-        .selectExpr("*", f"explode(sequence(1, length(target), {width})) AS at_b")
-        .selectExpr("*", f"substring(source, at_a, {width}) AS a", f"substring(target, at_b, {width}) AS b")
-        .where("NOT is_loop OR a <= b")
-        .selectExpr("*", "is_loop AND a < b AS meets_twice")
-        .selectExpr(
-            "size",
-            *EDGE_ENDS,
-            "if(meets_twice, 2 * count, count) AS count",
-            f"if(meets_twice, wins + target_wins, {EDGE_WINS}) AS wins",
-            "if(a < b, count_source, count_target) AS count_source",
-            "if(a < b, count_target, count_source) AS count_target",
-        )
+        rows.selectExpr("*", f"{archetype_size(deck)} AS slots")
+        .selectExpr("*", f"explode({slot_choices(sizes)}) AS choice")
+        .where("choice < shiftleft(1, slots)")
+        .selectExpr(*rows.columns, "choice", *archetype)
+    )
+
+
+def _block_bounds(pairs: DataFrame, pair_count: int, sizes: Sequence[int]) -> list[str]:
+    """Archetypes that cut all others into blocks with about equal work. No result depends on where they lie."""
+    fewest, most = (isqrt(2 * pair_count // per_cell) for per_cell in (_MOST_PAIRS_PER_CELL, _FEWEST_PAIRS_PER_CELL))
+    blocks = max(fewest, min(_USUAL_BLOCKS, most), 2)
+    choices = slot_choices(sizes)
+    drawn = (
+        both_ways(pairs.sample(min(1.0, _SAMPLE_PER_BLOCK * blocks / max(pair_count, 1)), seed=0))
+        .selectExpr("deck", f"{choices}[pmod(hash(deck, rival), size({choices}))] AS choice")
+        .selectExpr(chosen_cards("deck", "choice"))
     )
+    sample = sorted(archetype for (archetype,) in drawn.collect())
+    return [sample[len(sample) * block // blocks] for block in range(1, blocks) if sample]
