@@ -33,7 +33,7 @@ from deckmeet.sources.day_tables import DayTable
 from deckmeet.sources.folders import read_facts
 from deckmeet.sources.measuring import measure_during
 from deckmeet.sources.report_files import write_report
-from deckmeet.sources.scratch import materialize, temporary_scratch
+from deckmeet.sources.scratch import DENSE_CODEC, materialize, temporary_scratch
 
 LOOK_AHEAD = 10
 
@@ -51,12 +51,13 @@ class Delivery(NamedTuple):
     lines: int
 
 
-def apply_deliveries(lines: DataFrame, folder: str, look_ahead: int = LOOK_AHEAD) -> None:
+def apply_deliveries(lines: DataFrame, folder: str, look_ahead: int = LOOK_AHEAD, *, gzip: bool = False) -> None:
     """Apply each day of ``received_at`` among the lines, oldest first, with a commit and a report for each.
 
     A day that was applied before with the same number of lines is skipped. If it has grown since, it is
     applied again, and only its new lines make a difference. In a backlog, the changes of ``look_ahead``
-    deliveries are worked out in one pass over the feed, which alters nothing that is stored.
+    deliveries are worked out in one pass over the feed, which alters nothing that is stored. ``gzip``
+    compresses the reports.
     """
     batches = Batches(lines.sparkSession, folder)
     number = batches.next_number()
@@ -68,7 +69,7 @@ def apply_deliveries(lines: DataFrame, folder: str, look_ahead: int = LOOK_AHEAD
             reports, changes = plan_changes(batches, deliveries[0].number, _lines_of(lines, deliveries))
             for delivery in deliveries:
                 own = f"delivery = {delivery.number}"
-                _commit(batches, delivery, reports.where(own), changes.where(own))
+                _commit(batches, delivery, reports.where(own), changes.where(own), gzip)
 
 
 def delivery_figures(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,37 +92,40 @@ def stored_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 def plan_changes(batches: Batches, number: int, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The accepted reports among lines whose ``delivery`` is ``number`` or later, and the changes that they make."""
-    reports = materialize(accepted_reports(lines).select(*REPORT_FIELDS, "delivery"), partition_by="delivery")
+    stored = partial(materialize, partition_by="delivery", compression=DENSE_CODEC)
+    reports = stored(accepted_reports(lines).select(*REPORT_FIELDS, "delivery"))
     days = days_to_revise(reports, REPORTS.days(batches, number - 1), partial(REPORTS.read, batches, number - 1))
     known, earlier_changes = (table.read(batches, number - 1, days) for table in (REPORTS, CHANGES))
     changes = revise_matches(reports, known, current_matches(earlier_changes), days)
-    return reports, materialize(changes, partition_by="delivery")
+    return reports, stored(changes)
 
 
 def store_changes(batches: Batches, number: int, reports: DataFrame, changes: DataFrame) -> None:
     """Write one delivery's part of what ``plan_changes`` gave."""
-    REPORTS.append(batches, number, reports.drop("delivery"))
-    CHANGES.append(batches, number, changes)
+    REPORTS.append(batches, number, reports.drop("delivery"), gather=False)
+    CHANGES.append(batches, number, changes, gather=False)
 
 
-def store_graph_and_report(batches: Batches, number: int, difference: Graph, min_count: int = MIN_COUNT) -> int:
+def store_graph_and_report(
+    batches: Batches, number: int, difference: Graph, min_count: int = MIN_COUNT, *, gzip: bool = False
+) -> int:
     """Add counts to the graph of the batch before, and write the graph and its report; returns the report's rows."""
     before = [number - 1] if number else []
     merged = merge_graphs(Graph(batches.read("nodes", NODES, before), batches.read("edges", EDGES, before)), difference)
     graph = Graph(*(batches.write(number, name, rows.where("count > 0")) for name, rows in merged._asdict().items()))
     batches.supersede(number, [(number - 1, name) for name in Graph._fields])
-    folder = f"{batches.folder(number)}/report"
-    return measure_during(lambda rows: write_report(rows, folder), report_of_graph(graph, min_count), "count(*) n").n
+    write = partial(write_report, folder=f"{batches.folder(number)}/report", gzip=gzip)
+    return measure_during(write, report_of_graph(graph, min_count), "count(*) n").n
 
 
-def _commit(batches: Batches, delivery: Delivery, reports: DataFrame, changes: DataFrame) -> None:
+def _commit(batches: Batches, delivery: Delivery, reports: DataFrame, changes: DataFrame, gzip: bool) -> None:
     before = _facts(batches, delivery.number - 1)
     days = before["days"]
     newest = max([delivery.day, *days])
     with batches.writing(delivery.number) as facts:
         store_changes(batches, delivery.number, reports, changes)
         difference = full_deck_graph(count_deck_pairs(changes, weight="change"))
-        report_rows = store_graph_and_report(batches, delivery.number, difference)
+        report_rows = store_graph_and_report(batches, delivery.number, difference, gzip=gzip)
 
         counts = ("count_if(change > 0)", "count_if(change < 0)")
         added, withdrawn, played = changes.selectExpr(*counts, f"collect_set({day_number('played_at')})").first()

@@ -11,16 +11,23 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deckmeet.functions import exprs
-from deckmeet.functions.times import day_number, days_around, interval
-from deckmeet.operators.dedup import DUPLICATE_SECONDS, drop_repeated_reports
+from deckmeet.functions import exprs, once
+from deckmeet.functions.times import day_number, days_around, interval, seconds_as_micros, to_micros
+from deckmeet.operators.dedup import DUPLICATE_SECONDS
 from deckmeet.operators.frames import distinct_values
+from deckmeet.operators.thinning import dropped_instants
 from deckmeet.operators.validation import PAIR_KEY
 from deckmeet.schemas import REPORT_FIELDS
 from deckmeet.sources.scratch import materialize
 
 CHANGE_FIELDS = {**REPORT_FIELDS, "delivery": "bigint", "change": "bigint"}
 
+# Steps count the new deliveries from 1. The known reports arrive at step 0, and the clean ones are listed again at -1.
+_KNOWN, _CLEAN = 0, -1
+_INSTANT = (*PAIR_KEY, "at_us")
+# Keys are hashed into this many buckets where a bounded set has to stand in for them.
+_KEY_BUCKETS = 2**22
+
 
 def current_matches(changes: DataFrame) -> DataFrame:
     """The lines that were added and not withdrawn afterwards."""
@@ -60,36 +67,86 @@ def revise_matches(
     Both hold just the ``days`` that ``days_to_revise`` gave. ``new_reports`` may span several deliveries,
     numbered from 0 up in its ``delivery`` column. They are worked out together: a key is cleaned once for each
     delivery that touches it, from the reports that had arrived by then, and each outcome is compared with the
-    one before.
+    one before. That takes only keys and times. The lines cross the network once, to find each instant's smallest.
+    """
+    deliveries = sorted(distinct_values(new_reports, "delivery")) or [0]
+    numbers, last = f"array({', '.join(f'{number}L' for number in deliveries)})", len(deliveries)
+
+    def arriving(reports: DataFrame, step: int | str) -> DataFrame:
+        return reports.selectExpr(*REPORT_FIELDS, f"{to_micros('played_at')} AS at_us", f"int({step}) AS arrival")
+
+    new, known = arriving(new_reports, f"array_position({numbers}, delivery)"), arriving(known_reports, _KNOWN)
+    contested = _contested(new.union(known), arriving(clean, _CLEAN), days, seconds_as_micros(seconds))
+    # A known key that merely shares a bucket with a contested one has no new line and no verdict, so it stays as it is.
+    bucket = f"pmod(xxhash64({', '.join(PAIR_KEY)}), {_KEY_BUCKETS}) AS bucket"
+    buckets = contested.where(f"arrival = {_KNOWN}").selectExpr(bucket).distinct()
+    reopened = known.selectExpr("*", bucket).join(buckets.hint("broadcast"), "bucket", "left_semi").drop("bucket")
+
+    line = f"struct(raw, {', '.join(name for name in REPORT_FIELDS if name not in ('raw', *PAIR_KEY))}) AS line"
+    smallest = ", ".join(f"min(line) FILTER (WHERE arrival = {step})" for step in range(last + 1))
+    instants = (
+        new.unionByName(reopened)
+        .selectExpr(*_INSTANT, "arrival", line)
+        .unionByName(_dropped(contested, last, seconds_as_micros(seconds)), allowMissingColumns=True)
+        .groupBy(*_INSTANT)
+        .agg(*exprs(f"array({smallest}) AS lines", f"{_flags('dropped_at', last)} AS dropped"))
+    )
+    was, now = (f"if(dropped[{step}], NULL, array_min(slice(lines, 1, {step} + 1)))" for step in ("step - 1", "step"))
+    return (
+        instants.selectExpr("*", f"explode(sequence(1, {last})) AS step")
+        .where("lines[step] IS NOT NULL OR dropped[step] != dropped[step - 1]")
+        .selectExpr(*PAIR_KEY, f"{numbers}[step - 1] AS delivery", once(f"{was} AS was", f"{now} AS now"))
+        .where("was.raw IS DISTINCT FROM now.raw")
+        .selectExpr(*PAIR_KEY, "delivery", "stack(2, was, -1L, now, 1L) AS (line, change)")
+        .where("line IS NOT NULL")
+        .select("*", "line.*")
+        .select(*CHANGE_FIELDS)
+    )
+
+
+def _contested(reports: DataFrame, clean: DataFrame, days: Collection[int], gap_us: int) -> DataFrame:
+    """The instants to thin anew, each with its ``arrival`` and the ``steps`` at which its key gets new reports.
+
+    A new key with a single instant has nothing to decide, and is left out.
     """
     # Each run of consecutive days is revised apart, as nothing is known here of the days between two runs.
     runs = ", ".join(f"{day}L, {day - place}" for place, day in enumerate(sorted(days or [0])))
     # The join is on a struct so that no later step can reuse its partitioning, which leaves Spark free to
     # split the partition of a crowded key.
     key = f"struct({', '.join(PAIR_KEY)}, map({runs})[{day_number('played_at')}] AS run) AS key"
-    arrivals = exprs("min(played_at) AS since", "sort_array(collect_set(delivery)) AS deliveries")
-    touched = materialize(new_reports.groupBy(*exprs(key)).agg(*arrivals))
-
-    def affected(reports: DataFrame, arrival: str, condition: str) -> DataFrame:
-        rows = reports.selectExpr("*", key).join(touched, "key").where(condition)
-        return rows.selectExpr(*REPORT_FIELDS, f"{arrival} AS arrival", "deliveries")
-
-    # A clean match just before the first new report cannot change, but may suppress what follows it.
-    before = affected(clean, "-1L", f"played_at >= since - {interval(seconds)}")
-    candidates = (
-        affected(new_reports, "delivery", "true")
-        .union(affected(known_reports, "-1L", "played_at >= since"))
-        .union(before)
-        .selectExpr("*", "posexplode(deliveries) AS (step, delivery)")
-        .where("arrival <= delivery")
-        .selectExpr(*REPORT_FIELDS, "delivery", "get(deliveries, step + 1) AS next_delivery")
+    arrivals = exprs(
+        f"min(at_us) FILTER (WHERE arrival > {_KNOWN}) AS since",
+        f"sort_array(collect_set(arrival) FILTER (WHERE arrival > {_KNOWN})) AS steps",
+        f"min(at_us) < max(at_us) OR min(arrival) = {_KNOWN} AS is_contested",
     )
-    after = drop_repeated_reports(candidates, seconds, (*PAIR_KEY, "delivery"))
-    return (
-        after.selectExpr(*REPORT_FIELDS, "stack(2, delivery, 1, next_delivery, -1) AS (delivery, change)")
-        .union(before.selectExpr(*REPORT_FIELDS, "deliveries[0]", "-1"))
-        .where("delivery IS NOT NULL")
-        .groupBy(*REPORT_FIELDS, "delivery")
-        .agg(*exprs("sum(change) AS change"))
-        .where("change != 0")
+    touched = materialize(reports.groupBy(*exprs(key)).agg(*arrivals).where("since IS NOT NULL AND is_contested"))
+    return materialize(
+        reports.union(clean)
+        .selectExpr(key, "at_us", "arrival")
+        .join(touched, "key")
+        # A clean match just before the first new report cannot change, but may suppress what follows it.
+        .where(f"at_us >= since - if(arrival = {_CLEAN}, {gap_us}, 0)")
+        .select("key.*", "at_us", "arrival", "steps")
     )
+
+
+def _dropped(contested: DataFrame, last_step: int, gap_us: int) -> DataFrame:
+    """One row for each instant and each step, ``dropped_at``, after which it is too close to a kept one."""
+    present = (
+        contested.selectExpr("*", "posexplode(steps) AS (place, step)")
+        .where("arrival <= step")
+        .selectExpr(*_INSTANT, "step", f"coalesce(get(steps, place + 1) - 1, {last_step}) AS through")
+    )
+    before = (
+        contested.where(f"arrival <= {_KNOWN}")
+        .groupBy(*_INSTANT, *exprs("steps[0] - 1 AS through"))
+        .agg(*exprs("min(arrival) AS step"))
+        .where(f"step = {_KNOWN}")
+    )
+    after = dropped_instants(present, (*PAIR_KEY, "step", "through"), [gap_us]).select(*before.columns)
+    return before.union(after).selectExpr(*_INSTANT, "explode(sequence(step, through)) AS dropped_at")
+
+
+def _flags(step: str, last_step: int) -> str:
+    """Aggregate: for each step from 0 on, whether it is among the values of a column."""
+    return f"array({', '.join(f'max({step} <=> {number})' for number in range(last_step + 1))})"

@@ -64,7 +64,7 @@ def append_to_archive(spark: SparkSession, table_dir: str) -> DataFrame:
 def daily_incremental_run(spark: SparkSession, table_dir: str) -> DataFrame:
     """Apply the feed delivery by delivery, and show what each did to the clean matches and the report."""
     folder = scratch_folder(spark)
-    incremental.apply_deliveries(_lines(spark, table_dir), folder)
+    incremental.apply_deliveries(_lines(spark, table_dir), folder, gzip=True)
     return incremental.delivery_figures(spark, folder)
 
 

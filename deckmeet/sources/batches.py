@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deckmeet.sources import folders
 from deckmeet.sources.paths import file_system
+from deckmeet.sources.scratch import DENSE_CODEC
 from deckmeet.sources.tables import empty_table
 
 _PREFIX = "batch="
@@ -69,7 +70,7 @@ class Batches:
     def write(self, number: int, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write one Parquet table of a batch and return it as stored."""
         path = f"{self.folder(number)}/{table}"
-        rows.write.parquet(path, partitionBy=partition_by)
+        rows.write.parquet(path, partitionBy=partition_by, compression=DENSE_CODEC)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def read(self, table: str, schema: str, numbers: Sequence[int] | None = None) -> DataFrame:

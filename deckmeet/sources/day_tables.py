@@ -2,24 +2,25 @@
 
 A batch stores its rows in one sub-folder per day, and a list of the batches that hold each day's rows so far. When a
 day has gathered a few sub-folders, the newest are merged into the next batch. An older one is merged only once the
-newer ones outweigh it, so both a day's sub-folders and the times a row is rewritten stay logarithmic.
+newer ones outweigh it in bytes, so both a day's sub-folders and the times a row is rewritten stay logarithmic.
 """
 
 from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from deckmeet.functions.times import day_number
 from deckmeet.sources.batches import Batches
 from deckmeet.sources.folders import read_json, write_json
-from deckmeet.sources.paths import child_names
+from deckmeet.sources.paths import child_names, folder_bytes
 
 _MERGE_FROM = 4
 _PARTS = "_PARTS.json"
 _PREFIX = "day="
 
-# Per day, oldest first: the batches that hold its rows, each with the number of batches merged into it.
+# Per day, oldest first: the batches that hold its rows, each with the bytes that it holds of them.
 Parts = dict[int, list[tuple[int, int]]]
 
 
@@ -40,19 +41,26 @@ class DayTable:
         parts = {day: own for day, own in self._parts(batches, number).items() if days is None or day in days}
         return batches.read_folders(self._folders(parts), self.schema)
 
-    def append(self, batches: Batches, number: int, rows: DataFrame) -> None:
-        """Write the table of a batch: ``rows`` on top of those of the batch before."""
+    def append(self, batches: Batches, number: int, rows: DataFrame, *, gather: bool = True) -> None:
+        """Write the table of a batch: ``rows`` on top of those of the batch before.
+
+        Without ``gather``, only the rows of days that are being merged are shuffled into few files. The others are
+        written by the tasks that hold them, which suits wide rows from a stored table; it is read twice.
+        """
         parts = self._parts(batches, number - 1)
         merged = {day: newest for day, own in parts.items() if (newest := _due_for_merging(own))}
-        together = batches.read_folders(self._folders(merged), self.schema).unionByName(rows)
-        by_day = together.selectExpr("*", f"{day_number(self.time)} AS day").hint("rebalance", "day")
-        batches.write(number, self.name, by_day, "day")
-        for name in child_names(batches.spark, f"{batches.folder(number)}/{self.name}"):
+        earlier = batches.read_folders(self._folders(merged), self.schema)
+        earlier, new = (table.selectExpr("*", f"{day_number(self.time)} AS day") for table in (earlier, rows))
+        moves = F.lit(gather) | F.col("day").isin(list(merged))
+        gathered = earlier.unionByName(new.where(moves)).hint("rebalance", "day")
+        batches.write(number, self.name, gathered.unionByName(new.where(~moves)), "day")
+        folder = f"{batches.folder(number)}/{self.name}"
+        for name in child_names(batches.spark, folder):
             if name.startswith(_PREFIX):
                 day = int(name.removeprefix(_PREFIX))
                 own, gone = parts.get(day, []), merged.get(day, [])
-                parts[day] = [*own[: len(own) - len(gone)], (number, 1 + sum(weight for _, weight in gone))]
-        write_json(batches.spark, f"{batches.folder(number)}/{self.name}/{_PARTS}", list(parts.items()))
+                parts[day] = [*own[: len(own) - len(gone)], (number, folder_bytes(batches.spark, f"{folder}/{name}"))]
+        write_json(batches.spark, f"{folder}/{_PARTS}", list(parts.items()))
         batches.supersede(number, self._folders(merged))
 
     def _parts(self, batches: Batches, number: int) -> Parts:

@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from deckmeet.plans import named_queries
 from deckmeet.session import build_session, temporary_settings
@@ -50,6 +50,19 @@ def like_a_cluster(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def written(monkeypatch: pytest.MonkeyPatch) -> list[DataFrame]:
+    """Every table that is written as Parquet during the test."""
+    tables, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
+        tables.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return tables
+
+
 class Results:
     """The results of the named queries on one table folder, each computed once."""
 

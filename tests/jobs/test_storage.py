@@ -67,6 +67,17 @@ def test_a_hundred_batches_leave_few_folders_per_day_and_an_earlier_run_untouche
     assert len(list(tmp_path.glob("batch=[012]/rows/day=0/*.parquet"))) == 3
 
 
+def test_a_large_day_is_not_rewritten_for_a_few_late_rows(spark, tmp_path):
+    table, batches = DayTable("rows", "text string, at timestamp_ntz", "at"), Batches(spark, str(tmp_path))
+    for number, size in enumerate([5000, 1, 1, 1, 1, 1, 1]):
+        with batches.writing(number):
+            rows = spark.range(size).selectExpr("md5(string(id)) AS text", "TIMESTAMP_NTZ'1970-01-01' AS at")
+            table.append(batches, number, rows)
+    stored = table.read(batches, 6)
+    assert stored.count() == 5006
+    assert {local(file).parents[2].name for file in stored.inputFiles()} == {"batch=0", "batch=5", "batch=6"}
+
+
 def test_a_missing_shard_is_empty_but_freed_shards_are_an_error(spark):
     with temporary_scratch(spark):
         shards = store_shards(spark.range(6, numPartitions=3).selectExpr("id", "id % 2 * 2 AS shard"))
