@@ -1,6 +1,8 @@
 """Graph and report files carry any archetype exactly. The decks are made up for the tests."""
 
-from urllib.parse import unquote
+import gzip
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 from hypothesis import Phase, example, given, settings
 from hypothesis import strategies as st
@@ -8,9 +10,10 @@ from hypothesis import strategies as st
 from deckmeet.jobs import graphs, matchups
 from deckmeet.operators.graph import Graph
 from deckmeet.operators.report import REPORT_COLUMNS
+from deckmeet.plans.reports import matchup_report_subdecks
 from deckmeet.sources.graph_files import read_graph, write_graph
 from deckmeet.sources.report_files import read_report, write_report
-from tests.builders import DECK_A, frame, line, write_text
+from tests.builders import DECK_A, DECK_C, frame, line, write_tables, write_text
 from tests.support import rows_of, text_lines
 
 AWKWARD = [";", "\n", "\r", "%", "%3B", "%25", "\N{ZERO WIDTH NO-BREAK SPACE}", chr(0xFDD0), "\\", "\0"]
@@ -65,3 +68,12 @@ def test_each_file_is_decoded_by_its_own_folders_marker_however_it_is_reached(sp
     assert rows_of(read_report(spark, f"{folder}/mixed", "run_id"), "run_id", "source") == [(1, "a;"), (2, "a%3B")]
     for path in ("keyed", "keyed/run_id=0", "keyed/*/part-*"):
         assert rows_of(read_report(spark, f"{folder}/{path}"), "source") == [("a;",)]
+
+
+def test_the_sub_deck_report_is_stored_as_compressed_lines(spark, tmp_path):
+    feed = [{"raw": line(10 * number, decks=(DECK_A, DECK_C))} for number in range(10)]
+    report = matchup_report_subdecks(spark, write_tables(tmp_path, {"match_lines": feed}))
+    stored = b"".join(Path(urlparse(file).path).read_bytes() for file in report.inputFiles())
+    lines = gzip.decompress(stored).decode().splitlines()
+    assert len(lines) == report.count() == 65
+    assert f"{DECK_A};{DECK_C};10;10;10;10;5.00" in lines
