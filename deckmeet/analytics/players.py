@@ -68,8 +68,9 @@ def daily_ratings(archive: DataFrame, step: float = DAILY_STEP) -> DataFrame:
         f"sum(rating) + coalesce({step} * sum(surprise) / sum(played), 0) AS rating",
     )
     for (day,) in sorted(games.selectExpr("unix_date(day)").distinct().collect()):
+        # Left to itself, Spark would broadcast the ratings or the games, which takes them through the driver every day.
         results = (
-            with_both_ends(games.where(f"day = date_from_unix_date({day})"), ratings, "utag", "rating")
+            with_both_ends(games.where(f"day = date_from_unix_date({day})"), ratings.hint("merge"), "utag", "rating")
             .selectExpr("*", f"{surprise} AS source_surprise")
             .selectExpr("stack(2, source, source_surprise, target, -source_surprise) AS (utag, surprise)", "played")
         )
