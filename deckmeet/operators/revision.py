@@ -30,8 +30,12 @@ _KEY_BUCKETS = 2**22
 
 
 def current_matches(changes: DataFrame) -> DataFrame:
-    """The lines that were added and not withdrawn afterwards."""
-    added, withdrawn = changes.where("change > 0").alias("added"), changes.where("change < 0").alias("withdrawn")
+    """The lines that were added and not withdrawn afterwards.
+
+    The withdrawals are stored apart, so that Spark sees when they are few and then leaves the lines where they are.
+    """
+    added = changes.where("change > 0").alias("added")
+    withdrawn = materialize(changes.where("change < 0").select(*PAIR_KEY, "played_at", "delivery")).alias("withdrawn")
     same_match = " AND ".join(f"added.{name} = withdrawn.{name}" for name in (*PAIR_KEY, "played_at"))
     later = F.expr(f"{same_match} AND withdrawn.delivery > added.delivery")
     return added.join(withdrawn, later, "left_anti").select(*REPORT_FIELDS)

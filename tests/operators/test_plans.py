@@ -11,8 +11,10 @@ from deckmeet.operators.frames import top_per_group
 from deckmeet.operators.graph import build_graph
 from deckmeet.operators.matches import deck_matches
 from deckmeet.operators.pairs import join_in_blocks
+from deckmeet.operators.revision import current_matches
 from deckmeet.operators.validation import accepted_reports
 from deckmeet.session import temporary_settings
+from deckmeet.sources.scratch import materialize
 from deckmeet.sources.tables import read_table
 from tests.builders import write_tables
 from tests.odd_tables import odd_tables
@@ -69,3 +71,15 @@ def test_only_the_needed_player_fields_are_read(spark, table_dir, capsys):
 def test_top_rows_are_cut_before_the_shuffle(spark, table_dir, capsys):
     latest = top_per_group(read_table(spark, table_dir, "match_archive"), ["game_mode"], "played_at DESC", 3)
     assert re.search(r"WindowGroupLimit .*Partial", executed_plan(latest, capsys))
+
+
+def test_a_few_withdrawals_do_not_shuffle_the_clean_lines(spark, capsys):
+    changes = spark.range(5003).selectExpr(
+        *(f"md5(string(id % 5000)) AS {name}" for name in ("tag_lo", "tag_hi", "raw", "deck0", "deck1")),
+        *("0 AS round_no", "0 AS winner", "TIMESTAMP_NTZ'2024-01-01' AS played_at"),
+        *("id div 5000 AS delivery", "if(id < 5000, 1L, -1L) AS change"),
+    )
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        clean = current_matches(materialize(changes))
+        assert "Exchange hashpartitioning" not in executed_plan(clean, capsys)
+    assert clean.count() == 4997
