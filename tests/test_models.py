@@ -5,7 +5,9 @@ import string
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
+from deckmeet.models import features
 from deckmeet.models.accounts import score_accounts
 from deckmeet.models.completion import complete_later_decks, suggest_cards
 from deckmeet.models.embeddings import card_vectors
@@ -172,3 +174,20 @@ def test_the_substitute_is_the_best_of_all_cards_however_many_partners_they_have
         assert own.substitute in holding.keys() - {card}
         assert (score(card, own.substitute), own.similarity * (1 - own.together)) == pytest.approx((best, best))
     assert found["ff"].substitute == "00"
+
+
+@pytest.mark.parametrize("examples", [1000, 3000])
+def test_a_training_task_gets_no_more_examples_as_they_grow(spark, monkeypatch, examples):
+    loads, fit = [], LogisticRegression.fit
+
+    def measure_and_fit(learner, rows):
+        loads.extend(row["count"] for row in rows.selectExpr("spark_partition_id() t").groupBy("t").count().collect())
+        return fit(learner, rows)
+
+    monkeypatch.setattr(LogisticRegression, "fit", measure_and_fit)
+    monkeypatch.setattr(features, "EXAMPLES_PER_TASK", 200, raising=False)
+    rows = spark.range(examples, numPartitions=1).selectExpr("double(id % 2) AS label", "array(id % 2) AS tokens")
+    rows = features.with_features(rows, 2**16)
+    scored = features.with_probability(rows, rows, penalty=1, passes=3)
+    assert sum(loads) == examples and max(loads) <= 250
+    assert scored.where("(p > 0.5) = (label = 1)").count() == examples
