@@ -18,12 +18,12 @@ from deckmeet.sources.report_files import write_report
 RUN_KEY = "run_id"
 
 
-def graph_archive(archive: DataFrame, output: str, min_size: int = CARDS_PER_DECK) -> None:
-    """Count the graph of archived matches and write it to a graph folder."""
+def graph_archive(archive: DataFrame, output: str, min_size: int = CARDS_PER_DECK, *, gzip: bool = False) -> None:
+    """Count the graph of archived matches and write it to a graph folder; ``gzip`` compresses its files."""
     graph = build_graph(deck_matches(archive), min_size)
     with folders.writing(archive.sparkSession, output) as facts:
         facts["min_size"] = min_size
-        write_graph(graph, output)
+        write_graph(graph, output, gzip=gzip)
 
 
 def report_runs(spark: SparkSession, graph_folder: str, output: str, min_count: int = MIN_COUNT) -> None:

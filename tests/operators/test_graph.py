@@ -1,8 +1,11 @@
 """The graph, the report and the fit on worked examples and against match-by-match expansion."""
 
+import gzip
 import random
 from collections import Counter
 from itertools import combinations, product
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -13,7 +16,8 @@ from deckmeet.operators.fit import fit_reports
 from deckmeet.operators.graph import build_graph, merge_graphs
 from deckmeet.operators.matches import deck_matches
 from deckmeet.operators.report import report_of_graph, sub_deck_report
-from tests.builders import DECK_A, DECK_B, DECK_C, archive_frame, frame, match
+from deckmeet.plans.graphs import build_archetype_graph
+from tests.builders import DECK_A, DECK_B, DECK_C, archive_frame, frame, match, write_tables
 from tests.support import assert_same_rows, rows_of
 
 THIRTEEN_MATCHES = [
@@ -58,6 +62,15 @@ def test_graph_at_every_size_equals_expanding_each_match(spark):
     assert rows_of(graph.as_rows()) == expand(matches, min_size=1)
 
 
+def test_the_sub_deck_graph_is_stored_as_compressed_lines(spark, tmp_path):
+    graph = build_archetype_graph(spark, write_tables(tmp_path, {"match_archive": THIRTEEN_MATCHES}))
+    stored = b"".join(Path(urlparse(file).path).read_bytes() for file in graph.inputFiles())
+    expected = expand(THIRTEEN_MATCHES, min_size=7)
+    assert rows_of(graph) == expected
+    lines = (";".join(str(field) for field in row[2:] if field != "") for row in expected)
+    assert sorted(gzip.decompress(stored).decode().splitlines()) == sorted(lines)
+
+
 def test_pruning_before_pairing_gives_the_report_of_the_whole_graph(spark):
     matches = deck_matches(archive_frame(spark, THIRTEEN_MATCHES))
     whole = report_of_graph(build_graph(matches, min_size=5), min_count=12)
