@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deckmeet.functions import exprs, sums
 from deckmeet.functions.times import near_extent, time_extent
-from deckmeet.operators.archiving import as_archive_rows, mark_archived
+from deckmeet.operators.archiving import as_archive_rows, decoded_matches, mark_archived
 from deckmeet.operators.dedup import DUPLICATE_SECONDS, drop_repeated_reports
 from deckmeet.operators.validation import accepted_reports
 from deckmeet.schemas import TABLES
@@ -38,9 +38,8 @@ def append_matches(lines: DataFrame, folder: str, seconds: float = DUPLICATE_SEC
     """
     spark = lines.sparkSession
     archive = read_archive(spark, folder)
-    clean, extent = materialize_measuring(
-        drop_repeated_reports(accepted_reports(lines.select("raw")), seconds), *time_extent("played_at")
-    )
+    kept = drop_repeated_reports(accepted_reports(lines.select("raw")), seconds)
+    clean, extent = materialize_measuring(decoded_matches(kept), *time_extent("played_at"))
     marked = materialize(mark_archived(clean, archive.where(near_extent("played_at", extent, seconds)), seconds))
     release(clean)
 

@@ -9,6 +9,8 @@ from deckmeet.operators.matches import two_player_matches
 from deckmeet.operators.ordering import number_rows
 from deckmeet.operators.validation import ORDERED_TAGS, PAIR_KEY, with_details
 
+_DETAILS = ("played_at", "game", "game_mode", "round_no", "match_type", "winner", "players")
+
 
 def mark_archived(clean: DataFrame, archive: DataFrame, seconds: float = DUPLICATE_SECONDS) -> DataFrame:
     """Add ``archived``: whether the archive has the same tags and round at most ``seconds`` away.
@@ -37,9 +39,11 @@ def mark_archived(clean: DataFrame, archive: DataFrame, seconds: float = DUPLICA
     return clean.join(held, [*PAIR_KEY, "played_at"], "left").fillna(False, ["archived"])
 
 
-def as_archive_rows(clean: DataFrame, last_id: int) -> DataFrame:
-    """Decode clean matches to the archive's schema, numbering them on from ``last_id`` in time order."""
-    return with_details(number_rows(clean, "played_at", *PAIR_KEY)).selectExpr(
-        f"{last_id}L + position AS match_id",
-        *("played_at", "game", "game_mode", "round_no", "match_type", "winner", "players"),
-    )
+def decoded_matches(clean: DataFrame) -> DataFrame:
+    """Reduce clean matches to their tags and the values that the archive keeps, which are smaller than the lines."""
+    return with_details(clean).select("tag_lo", "tag_hi", *_DETAILS)
+
+
+def as_archive_rows(decoded: DataFrame, last_id: int) -> DataFrame:
+    """Give ``decoded_matches`` the archive's schema, numbering them on from ``last_id`` in time order."""
+    return number_rows(decoded, "played_at", *PAIR_KEY).selectExpr(f"{last_id}L + position AS match_id", *_DETAILS)

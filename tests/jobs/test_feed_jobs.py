@@ -56,6 +56,14 @@ def test_archive_gains_each_new_match_once(spark, tmp_path, monkeypatch):
     assert rows_of(stored, "match_id", "game_mode", "deck", "trophies")[2:] == added
 
 
+def test_archiving_carries_no_raw_line_beyond_cleaning(spark, tmp_path, written):
+    folder = str(tmp_path / "archive")
+    archive.create_archive(archive_frame(spark, [match()]), folder)
+    days = archive.append_matches(lines_frame(spark, [line(1), line(9)]), folder)
+    assert rows_of(days) == [(date(2024, 1, 1), 1, 1, 1, 2)]
+    assert sum("raw" in rows.columns for rows in written) == 1
+
+
 @pytest.mark.parametrize("look_ahead", [1, 3])
 def test_late_lines_withdraw_matches_and_bring_them_back(spark, tmp_path, look_ahead):
     steady = [line(100 * n) for n in range(1, 10)]
