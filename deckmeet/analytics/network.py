@@ -28,27 +28,48 @@ def pagerank(archive: DataFrame, damping: float = DAMPING) -> DataFrame:
 
     A deck without losses jumps to any deck alike, just as the damping does. Both therefore only scale the
     solution of ``value = 1 + damping * inflow``, which is solved first and then normalised.
+
+    Only decks with both wins and losses are iterated, under short ids. A deck without wins always has the value 1,
+    and one without losses passes nothing on, so a last step settles it.
     """
-    decks, pairs = deck_tables(deck_matches(archive))
-    defeats = both_ways(pairs).where("deck != rival AND losses > 0")
-    totals = materialize(defeats.groupBy("deck").agg(*exprs("sum(losses) AS all_losses")))
-    shares = defeats.join(totals, "deck").selectExpr("deck", "rival", "losses / all_losses AS share")
-    # An empty link to itself keeps a deck that beat no other among the values.
-    links = materialize(shares.union(decks.selectExpr("deck", "deck", "0d")))
+    games = both_ways(materialize(count_deck_pairs(deck_matches(archive))))
+    against_others = exprs(*(f"sum(if(deck != rival, {name}, 0)) AS {name}" for name in ("wins", "losses")))
+    decks = materialize(games.groupBy("deck").agg(*against_others).withColumn("id", F.monotonically_increasing_id()))
+    defeats = games.where("deck != rival AND losses > 0").selectExpr("deck AS source", "rival AS target", "losses")
+    shares = materialize(
+        with_both_ends(defeats, decks, "deck", "id", "wins", "losses").selectExpr(
+            "id_source AS loser",
+            "id_target AS winner",
+            "losses / losses_source AS share",
+            "wins_source > 0 AS varies",
+            "losses_target > 0 AS passed_on",
+        )
+    )
+    # What a deck gets from those without wins is fixed, and rides on an empty link to itself.
+    all_links = materialize(
+        shares.groupBy(*exprs("if(varies, loser, winner) AS loser"), "winner", "passed_on")
+        .agg(*exprs("sum(if(varies, share, 0)) AS share", "sum(if(varies, 0, share)) AS fixed"))
+        .sortWithinPartitions("loser", "winner")
+    )
+    links = all_links.where("passed_on AND winner IS NOT NULL")
+
+    def step(links: DataFrame, values: DataFrame) -> DataFrame:
+        # Unlike plain equality, <=> has both sides shuffled afresh, and only then can Spark split the links of
+        # a popular deck over several tasks. All steps share one shuffle of the links.
+        return (
+            links.join(values.hint("shuffle_hash"), F.expr("loser <=> id"), "left")
+            .groupBy(*exprs("winner AS id"))
+            .agg(*exprs(f"1 + {damping}d * sum(share * coalesce(value, 0) + fixed) AS value"))
+        )
 
     def walk(values: DataFrame) -> DataFrame:
-        values = values.withColumnRenamed("deck", "vertex")
         for _ in range(_STEPS_PER_PASS):
-            # Unlike plain equality, <=> has both sides shuffled afresh, and only then can Spark split the links of
-            # a popular deck over several tasks. All steps share one shuffle of the links.
-            values = (
-                links.join(values, F.expr("deck <=> vertex"))
-                .groupBy(*exprs("rival AS vertex"))
-                .agg(*exprs(f"1 + {damping}d * sum(share * value) AS value"))
-            )
-        return values.toDF("deck", "walked")
+            values = step(links, values)
+        return values.toDF("id", "walked")
 
-    values = solve_fixed_point(decks.selectExpr("deck", "1d + wins AS value"), "deck", walk, "walked")
+    start = decks.where("wins > 0 AND losses > 0").selectExpr("id", "1d + wins AS value")
+    reached = step(all_links, solve_fixed_point(start, "id", walk, "walked"))
+    values = materialize(decks.join(reached, "id", "left").selectExpr("deck", "coalesce(value, 1d) AS value"))
     return values.withColumn("total", scalar(values, "sum(value)")).selectExpr("deck", "value / total AS score")
 
 

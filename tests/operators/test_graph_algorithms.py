@@ -2,12 +2,14 @@
 
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 
+from deckmeet.analytics.network import pagerank
 from deckmeet.operators.communities import louvain
 from deckmeet.operators.components import connected_components, k_core
 from deckmeet.operators.fixed_point import solve_fixed_point
-from tests.builders import frame
+from tests.builders import archive_frame, frame, match
 from tests.support import assert_same_rows, rows_of, smallest_connected
 
 
@@ -49,3 +51,22 @@ def test_fixed_point_is_found_where_plain_iteration_would_crawl(spark):
     assert_same_rows(rows_of(solution), [(0, 0.999 / (1 - 0.999**2)), (1, 1 / (1 - 0.999**2))], tolerance=1e-5)
     with pytest.raises(ArithmeticError):
         solve_fixed_point(start, "vertex", other, "(other + 1)", max_passes=3)
+
+
+def test_pagerank_iterates_only_decks_with_both_wins_and_losses(spark, monkeypatch):
+    iterated = []
+
+    def count_and_solve(start, *arguments):
+        iterated.append(start.count())
+        return solve_fixed_point(start, *arguments)
+
+    monkeypatch.setattr("deckmeet.analytics.network.solve_fixed_point", count_and_solve)
+    defeats = [(0, 1), (0, 1), (1, 0), (1, 2), (0, 3), (4, 0), (5, 0), (5, 6), (6, 2), (7, 8), (9, 9), (4, 4)]
+    decks, moves = [f"{number:02}" * 8 for number in range(10)], np.zeros((10, 10))
+    for loser, winner in defeats:
+        moves[loser, winner] += loser != winner
+    moves[moves.sum(axis=1) == 0] = 1
+    scores = np.linalg.solve(np.eye(10) - 0.85 * moves.T / moves.sum(axis=1), np.full(10, 0.015))
+    ranked = pagerank(archive_frame(spark, [match(decks[winner], decks[loser]) for loser, winner in defeats]))
+    assert_same_rows(rows_of(ranked), zip(decks, scores.tolist(), strict=True), tolerance=1e-7)
+    assert iterated == [3]
